@@ -1,0 +1,37 @@
+"""Folder operations on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on the cluster's storage: local, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = str(path).rstrip("/")
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._as_path(self.path)
+        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._system.exists(self._location)
+
+    def is_file(self) -> bool:
+        return self._system.getFileStatus(self._location).isFile()
+
+    def glob(self, pattern: str) -> list[str]:
+        """The paths under this folder that match the pattern, sorted."""
+        found = self._system.globStatus(self._as_path(f"{self.path}/{pattern}")) or ()
+        return sorted(status.getPath().toString() for status in found)
+
+    def touch(self, name: str) -> None:
+        """Create an empty file, failing if it is already there."""
+        self._system.create(self._as_path(f"{self.path}/{name}"), False).close()
+
+    def size(self) -> int:
+        """The bytes stored under this path."""
+        return self._system.getContentSummary(self._location).getLength()
+
+    def signature(self) -> str:
+        """Text that changes when the path is replaced, or files under it come or go."""
+        status = self._system.getFileStatus(self._location)
+        return f"{status.getPath().toString()}|{status.getModificationTime()}|{self.size()}"

@@ -1,0 +1,81 @@
+"""Intermediate results on shared storage, where they outlive the executors that computed them."""
+
+import tempfile
+import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tableguard.sources.folders import Folder
+
+_CHOOSING_FOLDER = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset, and then gets a temporary folder. On a cluster no
+    such folder is visible to all executors.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    with _CHOOSING_FOLDER:
+        if context.getCheckpointDir() is None:
+            if not configured and context.master.partition("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tableguard-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
+
+
+def fresh_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return f"{shared_folder(spark)}/tableguard-{purpose}-{uuid.uuid4().hex}"
+
+
+class _ScratchFolder(Folder):
+    """A folder that this run creates under a new name, and therefore may remove."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, fresh_path(spark, "scratch"))
+        self._spark = spark
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(self.path)
+        return self._spark.read.schema(rows.schema).parquet(self.path)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        self._system.deleteOnExit(self._location)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, keep them as Parquet until the application ends, and read them back.
+
+    Besides cutting the lineage, this gives later steps column pruning and the true size, which
+    is what Spark checks before it broadcasts.
+    """
+    folder = _ScratchFolder(rows.sparkSession)
+    try:
+        return folder.hold(rows)
+    finally:
+        folder.remove_on_exit()
+
+
+def materialize_in_order(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, keeping their partitions and the order within each."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize the rows into ``spark`` for the length of a ``with`` block only."""
+    folder = _ScratchFolder(spark)
+    try:
+        yield folder.hold(rows)
+    finally:
+        folder.remove()
