@@ -1,0 +1,7 @@
+-- uses: load_verdicts, lost_references
+SELECT table_name, row_id, verdict, n_children
+FROM load_verdicts
+JOIN (SELECT parent_table AS table_name, key, count(*) AS n_children FROM lost_references GROUP BY parent_table, key)
+    USING (table_name, key)
+WHERE NOT is_strict
+QUALIFY row_id = min(row_id) OVER (PARTITION BY table_name, key)

@@ -1,0 +1,4 @@
+SELECT 'team_leader' AS table_name, row_id, coalesce(salary, 13000) AS salary, salary IS NULL AS defaulted
+FROM team_leader
+UNION ALL
+SELECT 'field_agent', row_id, coalesce(salary, 13000), salary IS NULL FROM field_agent
