@@ -6,10 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableguard.functions.predicates import all_present, any_missing, any_of, literal
+from tableguard.functions.predicates import all_present, any_of, literal
 from tableguard.model.rules import Check
+from tableguard.model.spec import Key, TableSpec
 from tableguard.operators.joins import lookup, without_match
-from tableguard.operators.keys import drop_copies
+from tableguard.operators.keys import drop_copies, possibly_contested
+from tableguard.operators.unions import stack, stack_by_table
 
 
 class ColumnTest(NamedTuple):
@@ -41,11 +43,6 @@ def failing_values(rows: DataFrame, tests: Sequence[ColumnTest]) -> DataFrame:
     )
 
 
-def null_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``row_id`` of each row with a null in its key."""
-    return rows.where(any_missing(key)).select("row_id").distinct()
-
-
 def key_sharers(rows: DataFrame, key: Sequence[str], *columns: str, **measures: str) -> DataFrame:
     """Every holder of a null-free key that has several, the first one included.
 
@@ -53,12 +50,38 @@ def key_sharers(rows: DataFrame, key: Sequence[str], *columns: str, **measures:
     further SQL aggregates in ``measures``. Holders are counted by aggregation and looked up
     afterwards, as a window would put a hot key into one task.
     """
-    holders = drop_copies(rows.where(all_present(key)), *key, *columns)
+    holders = rows.where(all_present(key)).selectExpr("row_id", *key, *columns).distinct()
     measures = {"n_holders": "count(*)", "first_row_id": "min(row_id)", **measures}
     shared = holders.groupBy(*key).agg(*(F.expr(f"{value} AS {name}") for name, value in measures.items()))
     return lookup(holders, shared.where("n_holders > 1"), key, "inner")
 
 
+def key_sharers_by_table(tables: Mapping[str, DataFrame], keys: Sequence[tuple[str, Key]]) -> DataFrame:
+    """``key_sharers`` for many pairs of table name and key at once, in the shuffles of a single one."""
+    suspects = possibly_contested([(tables[name], key) for name, key in keys])
+    alike = stack(
+        rows.selectExpr(
+            "row_id",
+            f"{literal(name)} AS table_name",
+            f"array('{index}', {', '.join(f'CAST({column} AS STRING)' for column in key)}) AS key",
+        )
+        for index, (rows, (name, key)) in enumerate(zip(suspects, keys))
+    )
+    return key_sharers(alike, ["table_name", "key"]).drop("key")
+
+
+def orphans_by_table(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
+    """The ``table_name``, ``row_id`` and ``parent_table`` of every broken reference, copies included."""
+
+    def orphans_of(parent: TableSpec) -> DataFrame:
+        children = [spec for spec in specs if parent in spec.parents]
+        references = stack_by_table(children, lambda spec: tables[spec.name].selectExpr("row_id", *parent.key))
+        found = orphans(references, tables[parent.name], parent.key)
+        return found.selectExpr("table_name", "row_id", f"{literal(parent.name)} AS parent_table")
+
+    return stack(map(orphans_of, dict.fromkeys(parent for spec in specs for parent in spec.parents)))
+
+
 def orphans(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose reference matches no parent row. A reference with any null passes."""
     return without_match(rows.where(all_present(key)), parent, key)

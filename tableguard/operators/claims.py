@@ -1,8 +1,8 @@
 """First come, first served under several unique keys at once.
 
 A refused row claims nothing, so each outcome can depend on the one before: of (a, 1), (b, 1) and
-(b, 2), the second loses 1 to the first, which leaves b free for the third. Two facts let Spark
-reach the same result as inserting one row at a time:
+(b, 2), the second loses 1 to the first, which leaves b free for the third. Rows that share no
+key win outright. For the rest, two facts give the same result as inserting one row at a time:
 
 * An open row that is the earliest on every one of its keys wins. This settles nearly all rows in
   a pass or two, hot keys included, but shortens a chain by only two links per pass.
@@ -16,10 +16,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableguard.functions.predicates import any_of
 from tableguard.model.spec import Key
 from tableguard.operators.components import BLOCK_ROWS
 from tableguard.operators.joins import lookup
-from tableguard.operators.keys import first_per_key
+from tableguard.operators.keys import first_per_key, possibly_contested
 from tableguard.operators.tangles import earliest_blocks, in_blocks, tangles
 from tableguard.operators.unions import stack
 from tableguard.sources.scratch import materialize
@@ -28,32 +29,36 @@ from tableguard.sources.scratch import materialize
 _STALLED_SHARE = 0.75
 
 
-def winning_claims(claims: DataFrame, keys: Sequence[Key], block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The claims that succeed when made one at a time in ``row_id`` order.
+def lost_claims(claims: DataFrame, keys: Sequence[Key], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The claims that fail when all are made one at a time in ``row_id`` order.
 
-    ``claims`` holds ``row_id`` and the key columns, none of them null. Copies count once.
+    ``claims`` holds ``row_id`` and the key columns, none of them null. Copies count once. Returns
+    ``row_id`` and ``lost``, which tells for each key whether an earlier winner had taken it.
     """
+    contested = materialize(stack(possibly_contested([(claims, key) for key in keys])).distinct())
+    winners = _winners(contested, keys, block_rows)
+    for index, key in enumerate(keys):
+        contested = lookup(contested, winners.selectExpr(*key, f"row_id AS holder_{index}"), key)
+    lost = [f"(holder_{index} < row_id) IS TRUE" for index in range(len(keys))]
+    return contested.where(any_of(lost)).selectExpr("row_id", f"array({', '.join(lost)}) AS lost")
+
+
+def _winners(claims: DataFrame, keys: Sequence[Key], block_rows: int) -> DataFrame:
     won: list[DataFrame] = []
-    columns = claims.columns
-    n_before = float("inf")
-    while True:
+    columns, n_open = claims.columns, claims.count()
+    while n_open > block_rows:
         winners = _earliest_on_every_key(claims.select(*columns), keys)
         if "block" in claims.columns:
-            played = _play_blocks(earliest_blocks(claims), keys).select(*columns)
-            winners = winners.unionByName(played).distinct()
+            winners = winners.unionByName(_play_blocks(earliest_blocks(claims), keys).select(*columns)).distinct()
         won.append(materialize(winners))
 
         claims = materialize(_still_open(claims, won[-1], keys))
-        n_open = claims.count()
-        if n_open <= block_rows:
-            break
-        if n_open > _STALLED_SHARE * n_before and "block" not in claims.columns:
+        n_before, n_open = n_open, claims.count()
+        if n_open > max(block_rows, _STALLED_SHARE * n_before) and "block" not in claims.columns:
             claims = materialize(in_blocks(tangles(claims, keys, block_rows), block_rows))
-        n_before = n_open
 
-    if n_open:
-        won.append(materialize(_play_blocks(claims.withColumn("block", F.lit(0)), keys).select(*columns)))
-    return stack(won)
+    last_block = claims.coalesce(1).withColumn("block", F.lit(0))
+    return stack([*won, materialize(_play_blocks(last_block, keys).select(*columns))])
 
 
 def _earliest_on_every_key(claims: DataFrame, keys: Sequence[Key]) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Copies, repeated keys, and which row came first."""
+"""Copies, repeated keys, and which row came first.
+
+Several operators here keep ``row_number() = 1`` of a window. Spark plans that as a group limit,
+which every task applies before the shuffle too, so a hot key sends on just one row per task.
+"""
 
 from collections.abc import Sequence
 
@@ -6,34 +10,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableguard.functions.predicates import all_present
-
-# The number of groups that the rows of one key are spread over before their first is chosen.
-LANES = 16384
+from tableguard.operators.unions import stack
+from tableguard.sources.scratch import materialize
 
 
 def drop_copies(rows: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``row_id``, cut down first to the given columns or expressions, if any.
-
-    Copies are equal in every column, so a plain ``distinct`` finds them. It is a hash aggregate
-    that thins them out before the shuffle.
-    """
-    return (rows.selectExpr("row_id", *columns) if columns else rows).distinct()
+    """One row per ``row_id``, cut down first to the given columns or expressions, if any."""
+    return _top_rows(rows.selectExpr("row_id", *columns) if columns else rows, "PARTITION BY row_id ORDER BY row_id")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str = "row_id") -> DataFrame:
-    """For each null-free key, the whole row that is lowest in ``order``, nulls included."""
-    return _pick_per_key(rows, key, "min_by", order)
+    """For each null-free key, the whole row that is first in ``order``, nulls included."""
+    return _top_rows(rows.where(all_present(key)), f"{_per_key(key)} ORDER BY {order}")
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: str = "row_id") -> DataFrame:
-    """For each null-free key, the whole row that is highest in ``order``, nulls included."""
-    return _pick_per_key(rows, key, "max_by", order)
+def _top_rows(rows: DataFrame, window: str) -> DataFrame:
+    return rows.selectExpr("*", f"row_number() OVER ({window}) AS nth").where("nth = 1").drop("nth")
 
 
-def _pick_per_key(rows: DataFrame, key: Sequence[str], pick: str, order: str) -> DataFrame:
-    # One aggregate per column, so that Catalyst can prune those that the caller never reads.
-    picked = [F.expr(f"{pick}({name}, {order}) AS {name}") for name in rows.columns if name not in key]
-    return rows.where(all_present(key)).groupBy(*key).agg(*picked).selectExpr(*rows.columns)
+def _per_key(key: Sequence[str]) -> str:
+    """Leading with a hash lets the window's sort compare one number instead of several texts."""
+    columns = ", ".join(key)
+    return f"PARTITION BY xxhash64({columns}), {columns}"
+
+
+def flag_first(rows: DataFrame, key: Sequence[str], among: str, is_hot: str | None) -> DataFrame:
+    """Drop copies and add ``is_first``: whether a row has its key's lowest ``row_id`` ``among`` some rows.
+
+    Copies share their key, so for ordinary keys one shuffle and sort does both. That would put a
+    hot key into one task. The rows for which ``is_hot`` holds, as found by ``hot_key_test``, are
+    spread by ``row_id`` instead and compared with their key's minimum; there are few such keys.
+    """
+    contends = f"(({among}) AND {all_present(key)}) IS TRUE"
+    ordinary = rows.where(f"NOT {is_hot}") if is_hot else rows
+    flagged = (
+        ordinary.selectExpr("*", f"lag(row_id) OVER ({_per_key(key)} ORDER BY {contends} DESC, row_id) AS previous")
+        .where("previous IS DISTINCT FROM row_id")
+        .selectExpr("* EXCEPT (previous)", f"previous IS NULL AND {contends} AS is_first")
+    )
+    if not is_hot:
+        return flagged
+    hot = rows.where(is_hot)
+    firsts = hot.where(contends).groupBy(*key).agg(F.expr("min(row_id) AS row_id"))
+    compared = drop_copies(hot).join(F.broadcast(firsts.selectExpr("row_id", "true AS is_first")), "row_id", "left")
+    return flagged.unionByName(compared.fillna(False, ["is_first"]))
 
 
 def contested_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -47,21 +67,16 @@ def contested_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def flag_first(rows: DataFrame, key: Sequence[str], among: str = "true") -> DataFrame:
-    """Add ``is_first``: whether a row has the lowest ``row_id`` of its key ``among`` certain rows.
+def possibly_contested(keyed: Sequence[tuple[DataFrame, Sequence[str]]]) -> list[DataFrame]:
+    """For each table and key, a few rows that include all whose key another ``row_id`` has too.
 
-    A window over the key alone would send a hot key to one task. Instead each key is spread over
-    ``LANES`` groups, and only the first row of each goes on to a final. Rows that are out of the
-    running form groups of their own. The rows must be free of copies.
+    Contests are rare, so they are first sought among 64-bit hashes of the keys, in one narrow
+    shuffle for all tables. A collision merely lets a row through to the exact test that follows.
     """
-
-    def still_first(group: str) -> str:
-        columns = ", ".join((*key, "is_first", group))
-        window = f"PARTITION BY xxhash64({columns}), {columns} ORDER BY row_id"
-        return f"is_first AND row_number() OVER ({window}) = 1 AS is_first"
-
-    return (
-        rows.selectExpr("*", f"({among}) IS TRUE AS is_first")
-        .selectExpr(*rows.columns, still_first(f"IF(is_first, pmod(xxhash64(row_id), {LANES}), row_id)"))
-        .selectExpr(*rows.columns, still_first("IF(is_first, 0, row_id)"))
-    )
+    hashed = [
+        rows.where(all_present(key)).selectExpr("*", f"xxhash64({index}, {', '.join(key)}) AS digest")
+        for index, (rows, key) in enumerate(keyed)
+    ]
+    shared = contested_keys(stack(rows.selectExpr("row_id", "digest") for rows in hashed), ["digest"])
+    shared = materialize(shared.select("digest"))
+    return [rows.join(shared, "digest", "left_semi").drop("digest") for rows in hashed]

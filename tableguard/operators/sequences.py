@@ -15,19 +15,31 @@ from tableguard.functions.predicates import all_of, any_of, literal
 from tableguard.model.spec import TableSpec
 from tableguard.operators.components import BLOCK_ROWS
 from tableguard.operators.joins import distinct_keys, lookup, with_match, without_match
-from tableguard.operators.keys import last_per_key
+from tableguard.operators.keys import drop_copies, first_per_key
 from tableguard.operators.requests import names_column
 from tableguard.operators.tangles import earliest_blocks, in_blocks, tangles
 from tableguard.operators.unions import stack
-from tableguard.operators.updates import refuse_unmatched, screen_updates, updatable_parents
-from tableguard.operators.validation import FROM_THE_START, keys_since, refuse_duplicates, refuse_stored_keys, screen
-from tableguard.operators.verdicts import UNFAULTED, with_verdict
+from tableguard.operators.updates import screen_updates, updatable_parents
+from tableguard.operators.validation import FROM_THE_START, refuse_duplicates, refuse_stored_keys, screen
+from tableguard.operators.verdicts import UNFAULTED, refuse, with_verdict
 from tableguard.sources.scratch import materialize
 
 IS_INSERT = "request.verb = 'insert'"
 IS_UPDATE = "request.verb = 'update'"
 
 
+def screen_requests(requests: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Make the tests of typed inserts and updates that don't involve the table's own rows."""
+    inserts, updates = requests.where(IS_INSERT), requests.where(IS_UPDATE)
+    return stack([screen(inserts, spec, parents), screen_updates(updates, spec, parents)])
+
+
+def rows_concerned(stored: DataFrame, requests: DataFrame, spec: TableSpec) -> DataFrame:
+    """The stored rows that share a key or a unique value with any request."""
+    matches = [with_match(stored, requests, key) for key in spec.keys.values()]
+    return matches[0] if len(matches) == 1 else drop_copies(stack(matches))
+
+
 def judge_in_sequence(
     requests: DataFrame,
     spec: TableSpec,
@@ -35,12 +47,12 @@ def judge_in_sequence(
     parents: Mapping[str, DataFrame],
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Give each typed insert and update the verdict it would get in ``row_id`` order.
+    """Give each screened insert and update the verdict it would get in ``row_id`` order.
 
     A key that is taken makes a request a ``duplicate``, whether a stored or a new row holds it.
+    ``stored`` need only hold the rows concerned; it is read several times, and so are the requests.
+    ``parents`` holds the result of ``keys_since`` for each parent table.
     """
-    inserts = screen(requests.where(IS_INSERT), spec, parents)
-    requests = materialize(stack([inserts, screen_updates(requests.where(IS_UPDATE), spec, parents)]))
     if requests.where(_depends_on_order(spec)).isEmpty():
         return with_verdict(_judge_in_bulk(requests, spec, stored))
 
@@ -49,16 +61,29 @@ def judge_in_sequence(
     return with_verdict(stack([in_order, _judge_in_bulk(requests.join(played, "row_id", "left_anti"), spec, stored)]))
 
 
-def rows_since(stored: DataFrame, judged: DataFrame, spec: TableSpec) -> DataFrame:
-    """The keys of stored rows and accepted inserts, each with the request ``since`` which it exists."""
-    inserted = judged.where(f"{IS_INSERT} AND {UNFAULTED}").selectExpr(*spec.key, "row_id AS since")
-    return stored.selectExpr(*spec.key, f"{FROM_THE_START} AS since").unionByName(inserted)
+def keys_since(stored: DataFrame, requests: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each key of a stored row or an unfaulted insert, with the request ``since`` which it exists."""
+    inserted = requests.where(f"{IS_INSERT} AND {UNFAULTED}").selectExpr(*spec.key, "row_id AS since")
+    keys = stored.selectExpr(*spec.key, f"{FROM_THE_START} AS since").unionByName(inserted)
+    return keys.groupBy(*spec.key).agg(F.expr("min(since) AS since"))
+
+
+def refuse_out_of_turn(requests: DataFrame, keys: DataFrame, spec: TableSpec) -> DataFrame:
+    """Refuse inserts that come after the request ``since`` which their key exists, and updates that don't."""
+    faults = {
+        "duplicate:key": f"{IS_INSERT} AND since < row_id",
+        "unmatched:key": f"{IS_UPDATE} AND (since < row_id) IS NOT TRUE",
+    }
+    return refuse(lookup(requests, keys, spec.key), faults).drop("since")
 
 
 def _judge_in_bulk(requests: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
-    inserts = refuse_duplicates(refuse_stored_keys(requests.where(IS_INSERT), spec, stored), spec)
-    inserts = materialize(inserts.withColumn("reasons", F.expr("replace(reasons, 'stored:', 'duplicate:')")))
-    return stack([inserts, refuse_unmatched(requests.where(IS_UPDATE), spec, rows_since(stored, inserts, spec))])
+    if spec.unique:
+        offered = requests.where(IS_INSERT)
+        inserts = materialize(refuse_stored_keys(offered, spec, stored, offered))
+        inserts = inserts.withColumn("reasons", F.expr("replace(reasons, 'stored:', 'duplicate:')"))
+        requests = materialize(stack([refuse_duplicates(inserts, spec, offered), requests.where(IS_UPDATE)]))
+    return refuse_out_of_turn(requests, keys_since(stored, requests, spec), spec)
 
 
 def _composite_parents(spec: TableSpec) -> list[TableSpec]:
@@ -81,7 +106,7 @@ def _judge_in_order(
     keys, references = list(spec.keys.values()), _composite_parents(spec)
     tracked = list(dict.fromkeys(column for key in (*keys, *(parent.key for parent in references)) for column in key))
 
-    rows = materialize(stack(with_match(stored.select(*tracked), requests, key) for key in keys).distinct())
+    rows = stored.select(*tracked)
     events = requests.selectExpr(
         "row_id",
         *tracked,
@@ -103,11 +128,10 @@ def _judge_in_order(
         block = materialize(earliest_blocks(waiting))
         facts = [concerning(block, rows, key, "row") for key in keys]
         for parent in references:
-            known = keys_since(parents[parent.name], parent.key)
-            facts += [concerning(block, known, (column,), parent.name) for column in parent.key]
+            facts += [concerning(block, parents[parent.name], (column,), parent.name) for column in parent.key]
         decided.append(materialize(_play_blocks(stack([block, *facts]), spec, tracked)))
 
-        changed = last_per_key(decided[-1].where(UNFAULTED), spec.key).select(*tracked)
+        changed = first_per_key(decided[-1].where(UNFAULTED), spec.key, order="row_id DESC").select(*tracked)
         rows = materialize(without_match(rows, changed, spec.key).unionByName(changed))
         waiting = materialize(waiting.join(decided[-1], "row_id", "left_anti"))
     return stack(decided).select("row_id", "reasons")

@@ -13,31 +13,28 @@ from pyspark.sql import functions as F
 from tableguard.model.spec import TableSpec
 from tableguard.operators.joins import lookup, with_match
 from tableguard.operators.requests import names_column
-from tableguard.operators.validation import keys_since, refuse_with_references
+from tableguard.operators.validation import refuse_with_references
 from tableguard.operators.verdicts import refuse, with_verdict
 
 
 def judge_updates(updates: DataFrame, spec: TableSpec, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Give typed update requests their verdict. An update is applied or refused whole.
-
-    Repairs and checks do not run on update.
-    """
-    return with_verdict(refuse_unmatched(screen_updates(updates, spec, parents), spec, rows))
+    """Give typed update requests their verdict against a table's ``rows``. Each is applied or refused whole."""
+    # Narrowing the table to the wanted keys first spares it a shuffle when the updates are few.
+    picked = with_match(rows.selectExpr(*spec.key), updates, spec.key).distinct().selectExpr("*", "true AS is_stored")
+    matched = lookup(screen_updates(updates, spec, parents), picked, spec.key)
+    return with_verdict(refuse(matched, {"unmatched:key": "is_stored IS NULL"}).drop("is_stored"))
 
 
 def screen_updates(updates: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Refuse updates that clear a required column, or give a whole reference that ``parents`` lack."""
+    """Refuse updates that clear a required column, or give a whole reference that ``parents`` lack.
+
+    Repairs and checks do not run on update.
+    """
     cleared = {f"missing:{name}": f"{name} IS NULL AND {names_column(name)}" for name in spec.required}
     tested = [parent for parent in updatable_parents(spec) if parent.name in parents]
     return refuse_with_references(updates, cleared, tested, parents)
 
 
-def refuse_unmatched(updates: DataFrame, spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """Refuse updates whose key picks no row. Rows with a ``since`` exist only for later updates."""
-    matched = lookup(updates, keys_since(with_match(rows, updates, spec.key), spec.key, "row_since"), spec.key)
-    return refuse(matched, {"unmatched:key": "(row_since <= row_id) IS NOT TRUE"}).drop("row_since")
-
-
 def updatable_parents(spec: TableSpec) -> list[TableSpec]:
     """The parents whose reference lies outside the key, so that an update can change it."""
     return [parent for parent in spec.parents if not set(parent.key) <= set(spec.key)]

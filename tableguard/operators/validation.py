@@ -6,15 +6,16 @@ row that passes the first four gets to claim a key.
 """
 
 from collections.abc import Collection, Iterable, Mapping
+from itertools import chain
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tableguard.functions.predicates import all_present, any_of, names_where
-from tableguard.model.spec import Key, TableSpec
-from tableguard.operators.claims import winning_claims
-from tableguard.operators.joins import distinct_keys, lookup, with_match
-from tableguard.operators.keys import flag_first
+from tableguard.model.spec import TableSpec
+from tableguard.operators.claims import lost_claims
+from tableguard.operators.joins import lookup, with_match
+from tableguard.operators.keys import drop_copies, flag_first
+from tableguard.operators.skew import hot_key_test
 from tableguard.operators.verdicts import UNFAULTED, refuse, with_verdict
 
 # The place in the order of submission of a row that was there before all others.
@@ -29,23 +30,23 @@ def judge(
     stored: DataFrame | None = None,
     enforced: Collection[str] = (),
 ) -> DataFrame:
-    """Judge copy-free rows as if they were inserted one at a time in ``row_id`` order.
+    """Judge rows as if they were inserted one at a time in ``row_id`` order. Copies count once.
 
     Args:
         rows: The rows to insert. Those that already carry ``reasons`` keep them.
         spec: The rules of their table.
-        parents: The rows of each parent table, by name. If one has a ``since`` column, its rows
-            count only for children with a higher ``row_id``.
+        parents: Each parent table by name, with one row per key. If one has a ``since`` column, its
+            rows count only for children with a higher ``row_id``.
         stored: The rows already in the table, whose keys are taken.
         enforced: The names of the checks that reject a row. The others only warn.
 
     Returns:
         The repaired rows with ``verdict``, ``reasons``, ``failed_checks`` and ``repaired``.
     """
-    rows = screen(rows, spec, parents, enforced)
+    screened = screen(rows, spec, parents, enforced)
     if stored is not None:
-        rows = refuse_stored_keys(rows, spec, stored)
-    return with_verdict(refuse_duplicates(rows, spec))
+        screened = refuse_stored_keys(screened, spec, stored, offered=rows)
+    return with_verdict(refuse_duplicates(screened, spec, offered=rows))
 
 
 def repair(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -78,27 +79,19 @@ def refuse_with_references(
     rows: DataFrame, faults: Mapping[str, str], specs: Iterable[TableSpec], parents: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Refuse rows for the given faults, and for each null-free reference that finds no parent."""
-    faults = dict(faults)
-    helpers = []
+    faults, helpers = dict(faults), []
     for spec in specs:
-        since = f"{spec.name}_since"
-        helpers.append(since)
-        rows = lookup(rows, keys_since(parents[spec.name], spec.key, since), spec.key)
-        faults[f"orphan:{spec.name}"] = f"{all_present(spec.key)} AND ({since} <= row_id) IS NOT TRUE"
+        parent, helper = parents[spec.name], f"{spec.name}_since"
+        since = "since" if "since" in parent.columns else FROM_THE_START
+        rows = lookup(rows, parent.selectExpr(*spec.key, f"{since} AS {helper}"), spec.key)
+        faults[f"orphan:{spec.name}"] = f"{all_present(spec.key)} AND ({helper} <= row_id) IS NOT TRUE"
+        helpers.append(helper)
     return refuse(rows, faults).drop(*helpers)
 
 
-def keys_since(rows: DataFrame, key: Key, name: str = "since") -> DataFrame:
-    """Each key once, with the request since which it exists: the rows' ``since``, or else the start."""
-    if "since" not in rows.columns:
-        return distinct_keys(rows, key).selectExpr("*", f"{FROM_THE_START} AS {name}")
-    return rows.groupBy(*key).agg(F.min("since").alias(name))
-
-
-def refuse_stored_keys(rows: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
-    """Refuse rows with a key that a stored row holds."""
+def refuse_stored_keys(rows: DataFrame, spec: TableSpec, stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """Refuse rows with a key that a stored row holds. ``offered`` is a cheap source of their keys."""
     faults = {}
-    offered = rows
     for index, (name, key) in enumerate(spec.keys.items()):
         # Narrowing the table to the offered keys first spares it a shuffle when the batch is small.
         taken = with_match(stored.selectExpr(*key), offered, key).distinct()
@@ -107,23 +100,19 @@ def refuse_stored_keys(rows: DataFrame, spec: TableSpec, stored: DataFrame) -> D
     return refuse(rows, faults).drop(*faults.values())
 
 
-def refuse_duplicates(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Refuse rows with a key that an earlier accepted row holds."""
-    if len(spec.keys) > 1:
-        return _refuse_duplicates_of_several_keys(rows, spec)
-    for name, key in spec.keys.items():
-        flagged = flag_first(rows, key, among=UNFAULTED)
-        rows = refuse(flagged, {f"duplicate:{name}": "NOT is_first"}).drop("is_first")
-    return rows
+def refuse_duplicates(rows: DataFrame, spec: TableSpec, offered: DataFrame) -> DataFrame:
+    """Drop copies, and refuse rows with a key that an earlier accepted row holds.
 
+    ``offered`` is a cheap source of the rows' keys, from which to learn the hot ones.
+    """
+    if not spec.keys:
+        return drop_copies(rows)
+    if len(spec.keys) == 1:
+        ((name, key),) = spec.keys.items()
+        flagged = flag_first(rows, key, among=UNFAULTED, is_hot=hot_key_test(offered, key))
+        return refuse(flagged, {f"duplicate:{name}": "NOT is_first"}).drop("is_first")
 
-def _refuse_duplicates_of_several_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
     keys = list(spec.keys.values())
-    key_columns = dict.fromkeys(column for key in keys for column in key)
-    winners = winning_claims(rows.where(UNFAULTED).selectExpr("row_id", *key_columns), keys)
-
-    holders = {name: f"holder_{index}" for index, name in enumerate(spec.keys)}
-    for name, key in spec.keys.items():
-        rows = lookup(rows, winners.selectExpr(*key, f"row_id AS {holders[name]}"), key)
-    faults = {f"duplicate:{name}": f"{holder} < row_id" for name, holder in holders.items()}
-    return refuse(rows, faults).drop(*holders.values())
+    claims = rows.where(UNFAULTED).selectExpr("row_id", *dict.fromkeys(chain(*keys)))
+    faults = {f"duplicate:{name}": f"lost[{index}]" for index, name in enumerate(spec.keys)}
+    return refuse(drop_copies(rows).join(lost_claims(claims, keys), "row_id", "left"), faults).drop("lost")

@@ -85,7 +85,7 @@ def insert_requests(space: Workspace, specs: Sequence[TableSpec], batch: str | N
         table = space.seeded(spec)
         if not table.has(label):
             stored = table.read()
-            parents = {parent.name: space.current(parent) for parent in spec.parents}
+            parents = space.parent_keys(spec.parents)
             with staged(space.spark, requested_rows(space.submitted(WRITE_REQUEST), spec, "insert")) as rows:
                 table.write(past_stored_rows(judge(rows, spec, parents, stored=stored), stored), Mode.APPEND, label)
         space.log_inserts(spec, table.written(label), Mode.APPEND, label)

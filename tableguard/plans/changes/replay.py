@@ -7,19 +7,27 @@ Only new and changed rows are written, so the stored tables are scanned but not
 
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableguard.concurrency import run_parents_first
+from tableguard.concurrency import run_each, run_parents_first
 from tableguard.functions.predicates import literal, one_of
 from tableguard.model.roles import ROLES, Role, is_granted
 from tableguard.model.spec import TableSpec
 from tableguard.model.tables import AGENT_KEY, FIELD_AGENT, MODEL, WRITE_REQUEST
-from tableguard.operators.joins import with_match, without_match
+from tableguard.operators.joins import distinct_keys, without_match
 from tableguard.operators.keys import drop_copies
 from tableguard.operators.raises import replay_salaries
 from tableguard.operators.requests import as_rows, names_column, past_stored_rows, requests_for
-from tableguard.operators.sequences import IS_INSERT, IS_UPDATE, judge_in_sequence, rows_since
+from tableguard.operators.sequences import (
+    IS_INSERT,
+    IS_UPDATE,
+    judge_in_sequence,
+    keys_since,
+    rows_concerned,
+    screen_requests,
+)
 from tableguard.operators.unions import stack
 from tableguard.operators.updates import apply_patches, as_patches
 from tableguard.operators.validation import FROM_THE_START
@@ -36,6 +44,14 @@ REQUEST_JOURNAL = replace(WRITE_REQUEST, name="request_journal")
 _SUPPORTED = f"verb IN ('insert', 'update') OR (verb = 'raise' AND target_table = {literal(FIELD_AGENT.name)})"
 
 
+class _TableChange(NamedTuple):
+    """A table before the replay, those of its rows that the requests concern, and the typed requests."""
+
+    stored: DataFrame
+    concerned: DataFrame
+    requests: DataFrame
+
+
 def replay_write_requests(
     spark: SparkSession,
     data_dir: str,
@@ -46,7 +62,7 @@ def replay_write_requests(
 ) -> DataFrame:
     """Apply every insert, update and raise in order, under grants, repairs, keys and references.
 
-    An empty ``out`` is first loaded from the input's tables. New incidents are logged. Applied
+    Tables that ``out`` lacks are first loaded from the input. New incidents are logged. Applied
     requests are kept in the ``request_journal`` table and refused ones in its quarantine, so a log
     that has grown can be replayed again and only its new requests count.
 
@@ -58,7 +74,7 @@ def replay_write_requests(
     journal, label = space.table(REQUEST_JOURNAL), space.label("replay", batch, [WRITE_REQUEST])
     if not journal.has(label):
         if not all(space.table(spec).exists() for spec in MODEL):
-            load_tables(space, MODEL)
+            load_tables(space, MODEL, keep_stored=True)
         requests = materialize(_admit(space, roles))
         verdicts = _apply(space, requests.where(ACCEPTED).select(*WRITE_REQUEST.columns), label)
         decided = requests.select(*WRITE_REQUEST.columns).join(verdicts, "row_id")
@@ -81,42 +97,55 @@ def _admit(space: Workspace, roles: Sequence[Role]) -> DataFrame:
 
 def _apply(space: Workspace, requests: DataFrame, label: str) -> DataFrame:
     """Commit each table's changes, and return the verdict and reasons of every request."""
-    calls = raise_calls(requests)
     targets = {name for (name,) in requests.select("target_table").distinct().collect()}
-    verdicts = [calls]
-
-    def settle(spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
-        table = space.table(spec)
-        stored = table.read(before=label)
-        if spec.name not in targets:
-            return stored
-        typed = as_rows(requests_for(requests, spec, "insert", "update"), spec)
-        judged = materialize(judge_in_sequence(typed, spec, stored, parents))
-        verdicts.append(judged)
-
-        applied = judged.where(ACCEPTED)
-        changed = _changed_agents(stored, applied, calls) if spec is FIELD_AGENT else _changed(spec, stored, applied)
-        table.write(stack([changed.selectExpr("*", "'accepted' AS verdict"), judged.where(REFUSED)]), Mode.UPSERT, label)
+    specs = [spec for spec in MODEL if spec.name in targets]
+    calls = materialize(raise_calls(requests))
+    changes = dict(zip(specs, run_each(space.spark, lambda spec: _gather(space, spec, requests, label), specs)))
+
+    def judge(spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
+        if spec not in changes:
+            stored = distinct_keys(space.table(spec).read(), spec.key)
+            return stored.selectExpr("*", f"{FROM_THE_START} AS since")
+        change = changes[spec]
+        screened = materialize(screen_requests(change.requests, spec, parents))
+        judged = materialize(judge_in_sequence(screened, spec, change.concerned, parents))
+        changes[spec] = change._replace(requests=judged)
+        return keys_since(change.stored, judged, spec)
+
+    def commit(spec: TableSpec) -> None:
+        change = changes[spec]
+        applied = change.requests.where(ACCEPTED)
+        rows = _changed_rows(spec, change)
+        if spec is FIELD_AGENT:
+            rows = rows.drop("salary").join(_final_salaries(change.stored, applied, calls), list(AGENT_KEY))
+        rows = rows.selectExpr("*", "'accepted' AS verdict")
+        space.table(spec).write(stack([rows, change.requests.where(REFUSED)]), Mode.UPSERT, label)
         space.log_inserts(spec, applied.where(IS_INSERT), Mode.APPEND, label)
-        return rows_since(stored, judged, spec)
 
-    run_parents_first(space.spark, settle, MODEL)
-    return stack(judged.select("row_id", "verdict", "reasons") for judged in verdicts)
+    run_parents_first(space.spark, judge, specs)
+    run_each(space.spark, commit, specs)
+    judged = (calls, *(change.requests for change in changes.values()))
+    return stack(part.select("row_id", "verdict", "reasons") for part in judged)
+
+
+def _gather(space: Workspace, spec: TableSpec, requests: DataFrame, label: str) -> _TableChange:
+    stored = space.table(spec).read(before=label)
+    typed = materialize(as_rows(requests_for(requests, spec, "insert", "update"), spec))
+    # A raise can concern any agent.
+    concerned = stored if spec is FIELD_AGENT else materialize(rows_concerned(stored, typed, spec))
+    return _TableChange(stored, concerned, typed)
 
 
-def _changed(spec: TableSpec, stored: DataFrame, applied: DataFrame, *, every_row: bool = False) -> DataFrame:
-    """The inserted rows and the updated stored ones, with their final values."""
-    updates = applied.where(IS_UPDATE)
-    inserted = past_stored_rows(applied.where(IS_INSERT), stored).select(*spec.columns, "request_id", "failed_checks")
-    rows = stack([inserted, stored if every_row else with_match(stored, updates, spec.key)])
-    return apply_patches(rows, as_patches(updates, spec.key, spec.updatable), spec.key, spec.updatable).select(
-        *rows.columns
-    )
+def _changed_rows(spec: TableSpec, change: _TableChange) -> DataFrame:
+    """The inserted rows and the stored ones concerned, with their final values."""
+    applied = change.requests.where(ACCEPTED)
+    inserted = past_stored_rows(applied.where(IS_INSERT), change.stored)
+    rows = stack([inserted.select(*spec.columns, "request_id", "failed_checks"), change.concerned])
+    patches = as_patches(applied.where(IS_UPDATE), spec.key, spec.updatable)
+    return apply_patches(rows, patches, spec.key, spec.updatable).selectExpr(*rows.columns)
 
 
-def _changed_agents(stored: DataFrame, applied: DataFrame, calls: DataFrame) -> DataFrame:
-    """All agents with their final values, since a raise can reach any of them."""
+def _final_salaries(stored: DataFrame, applied: DataFrame, calls: DataFrame) -> DataFrame:
     starts = stored.selectExpr(f"{FROM_THE_START} AS row_id", *AGENT_KEY, "salary")
     changes = applied.where(f"{IS_INSERT} OR {names_column('salary')}").select(*starts.columns)
-    salaries = replay_salaries(starts.unionByName(changes), calls.where(ACCEPTED), AGENT_KEY).drop("n_raises")
-    return _changed(FIELD_AGENT, stored, applied, every_row=True).drop("salary").join(salaries, list(AGENT_KEY))
+    return replay_salaries(starts.unionByName(changes), calls.where(ACCEPTED), AGENT_KEY).drop("n_raises")

@@ -29,7 +29,7 @@ def merge_operation_updates(
     space, spec = Workspace(spark, data_dir, out), OPERATION_ONGOING
     label = space.label("merge", batch, [WRITE_REQUEST])
     updates = requested_rows(space.submitted(WRITE_REQUEST), spec, "update")
-    parents = {TEAM_LEADER.name: space.current(TEAM_LEADER)}
+    parents = space.parent_keys([TEAM_LEADER])
     _merge(space, spec, _stored_rows(space, spec), updates, spec.updatable, parents, label)
     return space.table(spec).written(label, extra="n_updates bigint").select("row_id", *spec.updatable, "n_updates")
 
@@ -78,6 +78,9 @@ def _merge(
     table = space.table(spec)
     if table.has(label):
         return
-    with staged(space.spark, judge_updates(updates, spec, rows, parents)) as judged:
+    with (
+        staged(space.spark, updates) as typed,
+        staged(space.spark, judge_updates(typed, spec, space.current(spec), parents)) as judged,
+    ):
         merged = apply_patches(rows, as_patches(judged.where(ACCEPTED), spec.key, columns), spec.key, columns)
         table.write(stack([merged.selectExpr("*", "'accepted' AS verdict"), judged.where(REFUSED)]), Mode.SNAPSHOT, label)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tableguard.concurrency import run_parents_first, with_ancestors
 from tableguard.model.spec import TableSpec
-from tableguard.operators.keys import drop_copies
+from tableguard.operators.joins import distinct_keys
 from tableguard.operators.validation import judge
 from tableguard.sources.commits import Mode
 from tableguard.sources.workspace import Workspace
@@ -35,7 +35,12 @@ def check_names(specs: Iterable[TableSpec]) -> frozenset[str]:
 
 
 def load_tables(
-    space: Workspace, specs: Sequence[TableSpec], *, enforced: Collection[str] = (), run: str | None = None
+    space: Workspace,
+    specs: Sequence[TableSpec],
+    *,
+    enforced: Collection[str] = (),
+    run: str | None = None,
+    keep_stored: bool = False,
 ) -> Load:
     """Replace the given tables, and all they refer to, with the input's acceptable rows.
 
@@ -47,6 +52,7 @@ def load_tables(
         specs: The tables to load.
         enforced: The ``<table>.<check>`` names of the checks that reject. The others only warn.
         run: A name for this load, in place of the one derived from the input files.
+        keep_stored: Load only the tables that the root lacks, and leave the others as they are.
     """
     specs = with_ancestors(specs)
     if unknown := set(enforced) - check_names(specs):
@@ -56,8 +62,10 @@ def load_tables(
     def load(spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
         table = space.table(spec)
         if not table.has(label):
+            if keep_stored and table.exists():
+                return distinct_keys(table.read(), spec.key)
             rejecting = [check.name for check in spec.checks if f"{spec.name}.{check.name}" in enforced]
-            table.write(judge(drop_copies(space.submitted(spec)), spec, parents, enforced=rejecting), Mode.LOAD, label)
+            table.write(judge(space.submitted(spec), spec, parents, enforced=rejecting), Mode.LOAD, label)
         accepted = table.written(label)
         space.log_inserts(spec, accepted, Mode.LOAD, label)
         return accepted

@@ -3,30 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableguard.functions.predicates import literal
+from tableguard.functions.predicates import any_missing, literal
 from tableguard.functions.text import folded
-from tableguard.model.spec import TableSpec
 from tableguard.model.tables import FINAL_REPORT, INCIDENT, MODEL, OPERATION_TABLES
-from tableguard.operators.checks import key_sharers, null_keys, orphans
+from tableguard.operators.checks import key_sharers, key_sharers_by_table, orphans, orphans_by_table
 from tableguard.operators.joins import lookup
-from tableguard.operators.keys import drop_copies
+from tableguard.operators.keys import drop_copies, possibly_contested
 from tableguard.operators.tangles import tangles
 from tableguard.operators.unions import stack, stack_by_table
-from tableguard.sources.files import read_table
+from tableguard.sources.files import read_table, read_tables
 
 _FOLDED_NAME = f"{folded('incident_name')} AS folded_name"
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rows whose primary key has a null or is shared; all holders of a shared key are listed."""
-
-    def problems(spec: TableSpec) -> DataFrame:
-        rows = read_table(spark, data_dir, spec)
-        nulls = null_keys(rows, spec.key).selectExpr("row_id", "'null_key' AS problem")
-        shared = key_sharers(rows, spec.key).selectExpr("row_id", "'repeated' AS problem", "n_holders", "first_row_id")
-        return stack([nulls, shared])
-
-    return stack_by_table(MODEL, problems)
+    tables = read_tables(spark, data_dir, MODEL)
+    nulls = stack_by_table(MODEL, lambda spec: tables[spec.name].where(any_missing(spec.key)).selectExpr("row_id"))
+    shared = key_sharers_by_table(tables, [(spec.name, spec.key) for spec in MODEL])
+    return stack(
+        [nulls.distinct().selectExpr("*", "'null_key' AS problem"), shared.selectExpr("*", "'repeated' AS problem")]
+    )
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,17 +35,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each reference in the model that matches no parent row, not even a faulty one."""
-    tables = {spec.name: read_table(spark, data_dir, spec) for spec in MODEL}
-
-    def orphans_of(parent: TableSpec) -> DataFrame:
-        # All children of one parent share a join, so its keys are shuffled once.
-        children = [spec for spec in MODEL if parent in spec.parents]
-        references = stack_by_table(children, lambda spec: tables[spec.name].selectExpr("row_id", *parent.key))
-        found = orphans(references, tables[parent.name], parent.key)
-        return found.selectExpr("table_name", "row_id", f"{literal(parent.name)} AS parent_table")
-
-    parents = dict.fromkeys(parent for spec in MODEL for parent in spec.parents)
-    return stack(map(orphans_of, parents)).distinct()
+    return orphans_by_table(read_tables(spark, data_dir, MODEL), MODEL).distinct()
 
 
 def check_key_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +79,10 @@ def incident_conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A group is named by its lowest ``row_id``. Rows in conflict with nothing are left out.
     """
-    incidents = drop_copies(read_table(spark, data_dir, INCIDENT), "incident_name", "incident_no")
-    members = tangles(incidents, list(INCIDENT.keys.values())).select("row_id", "tangle")
+    incidents = read_table(spark, data_dir, INCIDENT).select("row_id", "incident_name", "incident_no")
+    keys = list(INCIDENT.keys.values())
+    suspects = drop_copies(stack(possibly_contested([(incidents, key) for key in keys])))
+    members = tangles(suspects, keys).select("row_id", "tangle")
     groups = members.groupBy("tangle").agg(F.min("row_id").alias("group_id"), F.count("*").alias("group_size"))
     return lookup(members, groups.where("group_size > 1"), ["tangle"], "inner").drop("tangle")
 

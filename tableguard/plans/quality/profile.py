@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableguard.functions.predicates import all_present, any_missing, any_of
+from tableguard.functions.predicates import all_present, any_missing, any_of, literal
 from tableguard.model.spec import TableSpec
 from tableguard.model.tables import AGENT_KEY, INCIDENT_KEY, ITEM_KEY, LEADER_KEY, MODEL, OPERATION_COMPLETED
-from tableguard.operators.joins import lookup
-from tableguard.operators.keys import contested_keys, drop_copies
+from tableguard.operators.checks import key_sharers_by_table, orphans_by_table
 from tableguard.operators.sketches import approx_distinct, heavy_values
-from tableguard.operators.unions import stack_by_table
-from tableguard.operators.validation import refuse_with_references
-from tableguard.operators.verdicts import UNFAULTED
-from tableguard.sources.files import read_table
+from tableguard.operators.unions import stack, stack_by_table
+from tableguard.sources.files import read_table, read_tables
 
+_FAULT_KINDS = ("limit", "missing", "check", "orphan", "repeated")
 _REFERENCES = {"incident": INCIDENT_KEY, "item": ITEM_KEY, "agent": AGENT_KEY, "leader": LEADER_KEY}
 
 
@@ -23,28 +21,35 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike a load, this repairs nothing and judges each kind on its own. A row may count under
     several, and a faulty row still holds its key and still serves as a parent.
     """
-    tables = {spec.name: read_table(spark, data_dir, spec) for spec in MODEL}
+    tables = read_tables(spark, data_dir, MODEL)
 
-    def counts(spec: TableSpec) -> DataFrame:
-        rows = refuse_with_references(tables[spec.name], {}, spec.parents, tables)
-        for index, key in enumerate(spec.keys.values()):
-            firsts = contested_keys(tables[spec.name], key).withColumnRenamed("first_row_id", f"first_{index}")
-            rows = lookup(rows, firsts, key)
-        faults = {
-            "limit": any_of(field.over_limit for field in spec.limited_fields),
-            "missing": any_missing(spec.not_null),
-            "check": any_of(check.fails for check in spec.checks),
-            "orphan": f"(NOT {UNFAULTED})",
-            "repeated": any_of(f"first_{index} < row_id" for index in range(len(spec.keys))),
-        }
-        flags = drop_copies(rows, *(f"{fault} IS TRUE AS has_{kind}" for kind, fault in faults.items()))
-        return flags.selectExpr(
-            "count(*) AS n_rows",
-            *(f"count_if(has_{kind}) AS n_{kind}" for kind in faults),
-            f"count_if(NOT {any_of(f'has_{kind}' for kind in faults)}) AS n_clean",
+    def row_faults(spec: TableSpec) -> DataFrame:
+        return tables[spec.name].selectExpr(
+            "row_id",
+            f"{any_of(field.over_limit for field in spec.limited_fields)} AS has_limit",
+            f"{any_missing(spec.not_null)} AS has_missing",
+            f"{any_of(check.fails for check in spec.checks)} AS has_check",
         )
 
-    return stack_by_table(MODEL, counts)
+    sharers = key_sharers_by_table(tables, [(spec.name, key) for spec in MODEL for key in spec.keys.values()])
+    findings = [
+        stack_by_table(MODEL, row_faults),
+        orphans_by_table(tables, MODEL).selectExpr("table_name", "row_id", "true AS has_orphan"),
+        sharers.selectExpr("table_name", "row_id", "first_row_id < row_id AS has_repeated"),
+        # A finding about no row keeps an empty table in the summary.
+        spark.sql(f"SELECT explode(array({', '.join(literal(spec.name) for spec in MODEL)})) AS table_name"),
+    ]
+    return (
+        stack(findings)
+        .groupBy("table_name", "row_id")
+        .agg(*(F.expr(f"bool_or(has_{kind}) IS TRUE AS has_{kind}") for kind in _FAULT_KINDS))
+        .groupBy("table_name")
+        .agg(
+            F.expr("count(row_id) AS n_rows"),
+            *(F.expr(f"count_if(has_{kind}) AS n_{kind}") for kind in _FAULT_KINDS),
+            F.expr(f"count(row_id) FILTER (WHERE NOT {any_of(f'has_{kind}' for kind in _FAULT_KINDS)}) AS n_clean"),
+        )
+    )
 
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,11 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     raise FileNotFoundError(f"{data_dir} holds no table {spec.name!r}")
 
 
+def read_tables(spark: SparkSession, data_dir: str, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
+    """Several tables by name."""
+    return {spec.name: read_table(spark, data_dir, spec) for spec in specs}
+
+
 def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec, batch_bytes: int) -> DataFrame:
     """Read a table's files as they arrive, about ``batch_bytes`` of them in each micro-batch."""
     submitted = _submitted(spark, data_dir, spec)

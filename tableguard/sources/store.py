@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tableguard.model.spec import Key, TableSpec
 from tableguard.operators.joins import without_match
-from tableguard.operators.keys import last_per_key
+from tableguard.operators.keys import first_per_key
 from tableguard.operators.requests import REQUEST_SCHEMA
 from tableguard.operators.verdicts import ACCEPTED, VERDICT_SCHEMA
 from tableguard.sources.commits import Commit, CommitLog, Mode, since_last
@@ -61,7 +61,7 @@ class StoredTable:
             return rows
         changes = self._scan(upserts, "rows", extra, "commit_no int")
         if len(upserts) > 1:
-            changes = last_per_key(changes, self.key, order="commit_no")
+            changes = first_per_key(changes, self.key, order="commit_no DESC")
         changes = changes.select(*rows.columns)
         return without_match(rows, changes, self.key).unionByName(changes) if base else changes
 

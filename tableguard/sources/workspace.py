@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableguard.model.spec import Key, TableSpec
 from tableguard.operators.audit import log_rows
+from tableguard.operators.joins import distinct_keys
 from tableguard.sources.commits import Mode
 from tableguard.sources.files import fingerprint, read_table
 from tableguard.sources.scratch import fresh_path
@@ -34,14 +35,18 @@ class Workspace:
         """A table of the output root."""
         return StoredTable.of(self.spark, self.root, spec)
 
-    def current(self, spec: TableSpec, before: str | None = None, prepare: Prepare | None = None) -> DataFrame:
+    def current(self, spec: TableSpec, prepare: Prepare | None = None) -> DataFrame:
         """The rows that a change applies to: the stored ones, or else the input's after ``prepare``."""
         table = self.table(spec)
-        if table.exists(before):
-            return table.read(before)
+        if table.exists():
+            return table.read()
         rows = self.submitted(spec)
         return prepare(rows) if prepare else rows
 
+    def parent_keys(self, parents: Iterable[TableSpec]) -> dict[str, DataFrame]:
+        """The keys that each of these tables currently holds, by table name."""
+        return {parent.name: distinct_keys(self.current(parent), parent.key) for parent in parents}
+
     def seeded(self, spec: TableSpec, prepare: Prepare | None = None) -> StoredTable:
         """A table of the output root, first copied from the input if the root lacks it."""
         table = self.table(spec)

@@ -47,12 +47,12 @@ def stream_ingest(
 
 def _ingest(space: Workspace, spec: TableSpec, batch: DataFrame, label: str) -> None:
     table = space.table(spec)
-    arrivals = screen(batch, spec, {parent.name: space.current(parent) for parent in spec.parents})
+    arrivals = screen(batch, spec, space.parent_keys(spec.parents))
     contenders = arrivals.selectExpr("*", "true AS is_new")
     if table.exists():
         holders = with_match(table.read(), batch, spec.key)
         contenders = stack([contenders, holders.selectExpr("*", "'' AS reasons", "false AS is_new")])
-    judged = with_verdict(refuse_duplicates(contenders, spec))
+    judged = with_verdict(refuse_duplicates(contenders, spec, offered=batch))
     table.write(judged.where(f"is_new OR {REFUSED}").drop("is_new"), Mode.UPSERT, label)
     table.compact_if_due()
 

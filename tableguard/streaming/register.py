@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableguard.model.tables import AGENT_KEY, FIELD_AGENT, WRITE_REQUEST
-from tableguard.operators.joins import with_match, without_match
+from tableguard.operators.joins import lookup, with_match, without_match
 from tableguard.operators.requests import as_rows, past_stored_rows, requests_for
+from tableguard.operators.sequences import IS_INSERT, IS_UPDATE, refuse_out_of_turn, screen_requests
 from tableguard.operators.unions import stack
-from tableguard.operators.updates import apply_patches, as_patches, judge_updates, patch_schema
-from tableguard.operators.validation import FROM_THE_START, refuse_duplicates, screen
-from tableguard.operators.verdicts import ACCEPTED, REFUSED, with_verdict
+from tableguard.operators.updates import apply_patches, as_patches, patch_schema
+from tableguard.operators.validation import FROM_THE_START
+from tableguard.operators.verdicts import ACCEPTED, REFUSED, UNFAULTED, refuse, with_verdict
 from tableguard.plans.changes.payroll import agent_register
 from tableguard.sources.commits import Mode
 from tableguard.sources.files import stream_table
@@ -53,33 +54,35 @@ def stream_agent_upserts(
 
 def _merge_batch(table: StoredTable, batch: DataFrame, label: str) -> None:
     register = table.read(before=label, extra=_BOOKKEEPING)
-    with (
-        staged(table.spark, _judge_inserts(batch, register)) as claims,
-        staged(table.spark, _judge_updates(batch, claims.where(ACCEPTED), table.quarantine(before=label))) as updates,
-    ):
-        patches = as_patches(updates.where(ACCEPTED), AGENT_KEY, _COLUMNS)
-        agents = claims.where(ACCEPTED).select(*FIELD_AGENT.columns, "request_id", "verdict", "failed_checks")
+    with staged(table.spark, _judge(batch, register, table.quarantine(before=label))) as judged:
+        applied = judged.where(ACCEPTED)
+        inserted = past_stored_rows(applied.where(IS_INSERT), register.where("request_id IS NULL"))
+        inserted = inserted.select(*FIELD_AGENT.columns, "request_id", "reasons", "failed_checks")
+
+        # An accepted insert of a present agent is an earlier one that came late, and takes over.
+        present = lookup(register, inserted.selectExpr(*AGENT_KEY, "true AS is_displaced"), AGENT_KEY)
+        present = refuse(present, {"duplicate:key": "is_displaced"})
+        agents = with_verdict(stack([inserted, present.select(*FIELD_AGENT.columns, "request_id", "reasons")]))
+
+        patches = as_patches(applied.where(IS_UPDATE), AGENT_KEY, _COLUMNS)
         agents = apply_patches(agents, stack([patches, register.select(*patches.columns)]), AGENT_KEY, _COLUMNS)
-        refused = stack([claims, updates.where("is_new")]).where(REFUSED).drop("is_new")
-        table.write(stack([agents, refused]), Mode.SNAPSHOT, label)
+        table.write(stack([agents, judged.where(f"is_new AND {REFUSED}").drop("is_new")]), Mode.SNAPSHOT, label)
 
-        released = updates.where(f"{ACCEPTED} AND NOT is_new")
+        released = applied.where("NOT is_new")
         if not released.isEmpty():
             table.write(without_match(table.quarantine(), released, ["request_id"]), Mode.RETRY, f"{label}-retry")
 
 
-def _judge_inserts(batch: DataFrame, register: DataFrame) -> DataFrame:
-    """Let new inserts and present agents contest each key. Agents who were loaded always keep theirs."""
-    inserts = screen(batch.where("request.verb = 'insert'"), FIELD_AGENT, parents=None)
-    inserts = past_stored_rows(inserts, register.where("request_id IS NULL")).selectExpr("*", "true AS is_new")
-    present = register.selectExpr(*FIELD_AGENT.columns, "request_id", "'' AS reasons", "false AS is_new")
-    return with_verdict(refuse_duplicates(stack([inserts, present]), FIELD_AGENT))
-
-
-def _judge_updates(batch: DataFrame, agents: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Judge the new updates, and once more those that were waiting for an agent who has now come."""
-    updates = batch.where("request.verb = 'update'")
-    waiting = with_match(quarantine.where("verdict = 'unmatched'"), agents.where("is_new"), AGENT_KEY)
-    waiting = waiting.withColumn("reasons", F.lit("")).select(*updates.columns)
-    both = stack([updates.selectExpr("*", "true AS is_new"), waiting.selectExpr("*", "false AS is_new")])
-    return judge_updates(both, FIELD_AGENT, agents.selectExpr("*", f"coalesce(request_id, {FROM_THE_START}) AS since"), {})
+def _judge(batch: DataFrame, register: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Judge the new requests, and once more the waiting updates of agents who are now being inserted."""
+    batch = screen_requests(batch, FIELD_AGENT, parents={})
+    inserts = batch.where(f"{IS_INSERT} AND {UNFAULTED}")
+    keys = (
+        stack(rows.select(*AGENT_KEY, "request_id") for rows in (register, inserts))
+        .groupBy(*AGENT_KEY)
+        .agg(F.expr(f"min(coalesce(request_id, {FROM_THE_START})) AS since"))
+    )
+    waiting = with_match(quarantine.where("verdict = 'unmatched'"), inserts, AGENT_KEY)
+    waiting = waiting.withColumn("reasons", F.lit("")).selectExpr(*batch.columns, "false AS is_new")
+    requests = batch.selectExpr("*", "true AS is_new").unionByName(waiting)
+    return with_verdict(refuse_out_of_turn(requests, keys, FIELD_AGENT))
