@@ -58,7 +58,7 @@ def scorecard_after_corrections(
             success_label("success").alias("label_after"),
         )
     )
-    return space.save("corrected_scorecard", scorecard)
+    return space.save("corrected_scorecard", scorecard, label)
 
 
 def _stored_rows(space: Workspace, spec: TableSpec) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 
 from tableguard.session import build_session
 from tests.support.messy import messy_tables
+from tests.support.organisation import small_tables
 from tests.support.tables import write_tables
 
 pytest.register_assert_rewrite("tests.support.compare")
@@ -50,3 +51,8 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="session")
+def small_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("small"), **small_tables())

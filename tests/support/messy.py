@@ -130,6 +130,8 @@ def _request(chance, tables):
         fresh = {"agent_letter": "N", "leader_letter": "N", "incident_name": chance.choice("uvwxyz"), "item_no": 3}
         fresh["incident_no"] = chance.randrange(20, 27)
         values |= {name: value for name, value in fresh.items() if name in values and chance.random() < 0.7}
+    elif "code_name" in values:
+        values["code_name"] = "N01"
     keep = 0.55 if verb == "update" else 0.97
     return {
         "entered_at": _moment(chance),
