@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tableguard.catalog import register_for_sql
 from tableguard.jobs import JOBS, Job
 from tableguard.session import build_session
+from tableguard.sources.commits import CommitLog
+from tableguard.sources.folders import Folder
 
 # How an argument of each type is given. Arguments of other types can be passed from Python only.
 _OPTIONS = {
@@ -28,10 +30,21 @@ def sql(spark: SparkSession, data_dir: str, *, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def superseded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the folders under an output root that a later load or publication has replaced.
+
+    No job deletes them; that is left to whoever owns the storage and its retention policy.
+    """
+    root = Folder(spark, data_dir)
+    tables = {path.rpartition("/")[0] for path in root.glob("{*,roles/*,routed/*}/[0-9]*-*-*")}
+    paths = [(old.path,) for table in sorted(tables) for old in CommitLog(spark, table).superseded()]
+    return spark.createDataFrame(paths, "path string")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tableguard", description="Run a job over a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {**JOBS, "sql": sql}.items():
+    for name, job in {**JOBS, "sql": sql, "superseded": superseded}.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)

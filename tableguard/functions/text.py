@@ -1,5 +1,7 @@
 """Comparing, ordering and splitting text."""
 
+from collections.abc import Iterable
+
 
 def folded(text: str) -> str:
     """The text as a comparison that ignores case and trailing spaces sees it."""
@@ -11,6 +13,11 @@ def swedish_sort_key(text: str) -> str:
     return f"translate(lower({text}), 'åä', 'äå')"
 
 
+def joined(parts: Iterable[str]) -> str:
+    """A name and a number as one text, such as ``K/7``; null if any part is."""
+    return "(" + " || '/' || ".join(parts) + ")"
+
+
 def words(text: str) -> str:
     """The lower-cased runs of letters and digits in a text, as an array."""
     return rf"regexp_extract_all(lower({text}), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"

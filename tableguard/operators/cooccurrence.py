@@ -1,51 +1,68 @@
 """How often two members share a group: the sparse product of a membership matrix with itself."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TILE_MEMBERS = 64
+from tableguard.operators.joins import distinct_keys, lookup
+from tableguard.operators.skew import by_route, hot_key_test
+
+# A group of about this many rows is cut into tiles, with about this many members along each side.
+LARGE_GROUP_ROWS = 1000
+TILE_MEMBERS = 128
 
 
 def shared_totals(
-    members: DataFrame, group: Sequence[str], weights: Sequence[str], tile_members: int = TILE_MEMBERS
+    rows: DataFrame,
+    group: Sequence[str],
+    weights: Mapping[str, str],
+    large_group_rows: int = LARGE_GROUP_ROWS,
+    tile_members: int = TILE_MEMBERS,
 ) -> DataFrame:
     """Sum each group's weights for every two members it holds.
 
     Args:
-        members: One row per group and distinct ``member``, with the group's ``n_members`` and weights.
+        rows: Rows with a null-free group and a ``member``, which may repeat or be null.
         group: The columns that identify a group.
-        weights: Numeric columns that are equal throughout a group.
-        tile_members: About how many members lie along each side of a tile.
+        weights: SQL aggregates over a group's rows, by name.
+        large_group_rows: The size from which a group is no longer given to one task.
+        tile_members: The size of the pieces that such a group is cut into.
 
     Returns:
         One row per ``first`` and greater ``second`` member who ever shared a group, with the sums.
 
-    A large group's matrix is cut into tiles that go to different tasks, so no group is gathered
-    whole. A tile's cells feed straight into the partial sums: what gets shuffled is memberships
-    and totals, never a row per group and pair.
+    A small group is one tile of the matrix; a large one is cut into tiles for different tasks. A
+    tile's cells feed straight into the partial sums, so what gets shuffled is memberships and
+    totals, never a row per group and pair.
     """
-    strips = f"CAST(ceil(n_members / {tile_members}) AS INT)"
-    tiles = (
-        members.selectExpr(
-            *group,
-            *weights,
-            "member",
-            f"pmod(hash(member), {strips}) AS strip",
-            f"explode(sequence(0, {strips} - 1)) AS facing",
-        )
-        .selectExpr("*", "least(strip, facing) AS across", "greatest(strip, facing) AS down")
-        .groupBy(*group, *weights, "across", "down")
-        .agg(
-            F.expr("collect_list(member) FILTER (WHERE strip = across) AS members_across"),
-            F.expr("collect_list(member) FILTER (WHERE strip != across) AS members_down"),
+    measures = [F.expr(aggregate).alias(name) for name, aggregate in weights.items()]
+
+    def one_tile(part: DataFrame) -> DataFrame:
+        gathered = part.groupBy(*group).agg(*measures, F.collect_set("member").alias("across"))
+        return gathered.selectExpr(*weights, "true AS on_diagonal", "across", "across AS down")
+
+    def many_tiles(part: DataFrame) -> DataFrame:
+        strips = F.expr(f"CAST(ceil(count(DISTINCT member) / {tile_members}) AS INT) AS strips")
+        return (
+            lookup(distinct_keys(part, (*group, "member")), part.groupBy(*group).agg(*measures, strips), group)
+            .selectExpr("*", "pmod(hash(member), strips) AS strip", "explode(sequence(0, strips - 1)) AS facing")
+            .selectExpr("*", "least(strip, facing) AS low", "greatest(strip, facing) AS high")
+            # Tiles are far more work than bytes, so adaptive execution must not merge their partitions.
+            .repartition(part.sparkSession.sparkContext.defaultParallelism, *group, "low", "high")
+            .groupBy(*group, *weights, "low", "high")
+            .agg(
+                F.expr("collect_list(member) FILTER (WHERE strip = low) AS across"),
+                F.expr("collect_list(member) FILTER (WHERE strip = high) AS down"),
+            )
+            .selectExpr(*weights, "low = high AS on_diagonal", "across", "down")
         )
-    )
+
     return (
-        tiles.selectExpr("*", "explode(members_across) AS one")
-        .selectExpr("*", "explode(IF(across = down, members_across, members_down)) AS other")
-        .where("across != down OR one < other")
+        by_route(rows, hot_key_test(rows, group, large_group_rows), one_tile, many_tiles)
+        .selectExpr("*", "explode(across) AS one")
+        .selectExpr("*", "explode(down) AS other")
+        .where("NOT on_diagonal OR one < other")
         .selectExpr("least(one, other) AS first", "greatest(one, other) AS second", *weights)
         .groupBy("first", "second")
         .agg(*(F.sum(weight).alias(weight) for weight in weights))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableguard.functions.predicates import all_present
+from tableguard.operators.skew import by_route
 from tableguard.operators.unions import stack
 from tableguard.sources.scratch import materialize
 
@@ -29,9 +30,9 @@ def _top_rows(rows: DataFrame, window: str) -> DataFrame:
 
 
 def _per_key(key: Sequence[str]) -> str:
-    """Leading with a hash lets the window's sort compare one number instead of several texts."""
+    """Leading a wide key with its hash lets the window's sort compare one number instead of many texts."""
     columns = ", ".join(key)
-    return f"PARTITION BY xxhash64({columns}), {columns}"
+    return f"PARTITION BY xxhash64({columns}), {columns}" if len(key) > 2 else f"PARTITION BY {columns}"
 
 
 def flag_first(rows: DataFrame, key: Sequence[str], among: str, is_hot: str | None) -> DataFrame:
@@ -39,21 +40,24 @@ def flag_first(rows: DataFrame, key: Sequence[str], among: str, is_hot: str | No
 
     Copies share their key, so for ordinary keys one shuffle and sort does both. That would put a
     hot key into one task. The rows for which ``is_hot`` holds, as found by ``hot_key_test``, are
-    spread by ``row_id`` instead and compared with their key's minimum; there are few such keys.
+    spread by ``row_id`` instead and compared with their key's minimum. Those minimums are
+    broadcast, as ``MOST_HOT_KEYS`` bounds their number.
     """
     contends = f"(({among}) AND {all_present(key)}) IS TRUE"
-    ordinary = rows.where(f"NOT {is_hot}") if is_hot else rows
-    flagged = (
-        ordinary.selectExpr("*", f"lag(row_id) OVER ({_per_key(key)} ORDER BY {contends} DESC, row_id) AS previous")
-        .where("previous IS DISTINCT FROM row_id")
-        .selectExpr("* EXCEPT (previous)", f"previous IS NULL AND {contends} AS is_first")
-    )
-    if not is_hot:
-        return flagged
-    hot = rows.where(is_hot)
-    firsts = hot.where(contends).groupBy(*key).agg(F.expr("min(row_id) AS row_id"))
-    compared = drop_copies(hot).join(F.broadcast(firsts.selectExpr("row_id", "true AS is_first")), "row_id", "left")
-    return flagged.unionByName(compared.fillna(False, ["is_first"]))
+
+    def by_window(part: DataFrame) -> DataFrame:
+        return (
+            part.selectExpr("*", f"lag(row_id) OVER ({_per_key(key)} ORDER BY {contends} DESC, row_id) AS previous")
+            .where("previous IS DISTINCT FROM row_id")
+            .selectExpr("* EXCEPT (previous)", f"previous IS NULL AND {contends} AS is_first")
+        )
+
+    def by_minimum(part: DataFrame) -> DataFrame:
+        firsts = part.where(contends).groupBy(*key).agg(F.expr("min(row_id) AS row_id"))
+        flags = F.broadcast(firsts.selectExpr("row_id", "true AS is_first"))
+        return drop_copies(part).join(flags, "row_id", "left").fillna(False, ["is_first"])
+
+    return by_route(rows, is_hot, by_window, by_minimum)
 
 
 def contested_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

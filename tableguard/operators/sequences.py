@@ -1,9 +1,7 @@
 """Judging a table's inserts and updates together, as if they ran one at a time.
 
-Nearly all requests can be judged in bulk, because rows are never deleted and their keys never
-change. Two kinds of update cannot: one that moves a unique value, and so frees another, and one
-that names half of a reference and keeps the row's other half. Only the tangles that hold such an
-update are played through in order, a bounded block per task.
+Rows are never deleted and their keys never change, so a key exists ever since the first good
+insert of it. Comparing a request's number with that one settles nearly all requests in bulk.
 """
 
 from collections.abc import Mapping
@@ -11,22 +9,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableguard.functions.predicates import all_of, any_of, literal
 from tableguard.model.spec import TableSpec
 from tableguard.operators.components import BLOCK_ROWS
-from tableguard.operators.joins import distinct_keys, lookup, with_match, without_match
-from tableguard.operators.keys import drop_copies, first_per_key
-from tableguard.operators.requests import names_column
-from tableguard.operators.tangles import earliest_blocks, in_blocks, tangles
+from tableguard.operators.in_order import depends_on_order, judge_in_order
+from tableguard.operators.joins import lookup, with_match
+from tableguard.operators.keys import drop_copies
+from tableguard.operators.requests import IS_INSERT, IS_UPDATE
 from tableguard.operators.unions import stack
-from tableguard.operators.updates import screen_updates, updatable_parents
+from tableguard.operators.updates import screen_updates
 from tableguard.operators.validation import FROM_THE_START, refuse_duplicates, refuse_stored_keys, screen
 from tableguard.operators.verdicts import UNFAULTED, refuse, with_verdict
 from tableguard.sources.scratch import materialize
 
-IS_INSERT = "request.verb = 'insert'"
-IS_UPDATE = "request.verb = 'update'"
-
 
 def screen_requests(requests: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Make the tests of typed inserts and updates that don't involve the table's own rows."""
@@ -53,10 +47,10 @@ def judge_in_sequence(
     ``stored`` need only hold the rows concerned; it is read several times, and so are the requests.
     ``parents`` holds the result of ``keys_since`` for each parent table.
     """
-    if requests.where(_depends_on_order(spec)).isEmpty():
+    if requests.where(depends_on_order(spec)).isEmpty():
         return with_verdict(_judge_in_bulk(requests, spec, stored))
 
-    played = _judge_in_order(requests.where(UNFAULTED), spec, stored, parents, block_rows)
+    played = judge_in_order(requests, spec, stored, parents, block_rows)
     in_order = requests.drop("reasons").join(played, "row_id")
     return with_verdict(stack([in_order, _judge_in_bulk(requests.join(played, "row_id", "left_anti"), spec, stored)]))
 
@@ -84,106 +78,3 @@ def _judge_in_bulk(requests: DataFrame, spec: TableSpec, stored: DataFrame) -> D
         inserts = inserts.withColumn("reasons", F.expr("replace(reasons, 'stored:', 'duplicate:')"))
         requests = materialize(stack([refuse_duplicates(inserts, spec, offered), requests.where(IS_UPDATE)]))
     return refuse_out_of_turn(requests, keys_since(stored, requests, spec), spec)
-
-
-def _composite_parents(spec: TableSpec) -> list[TableSpec]:
-    return [parent for parent in updatable_parents(spec) if len(parent.key) > 1]
-
-
-def _depends_on_order(spec: TableSpec) -> str:
-    moves_unique = [names_column(column) for key in spec.unique for column in key]
-    names_half = [
-        any_of(f"{column} IS NOT NULL" for column in parent.key) + " AND NOT " + all_of(map(names_column, parent.key))
-        for parent in _composite_parents(spec)
-    ]
-    return all_of([IS_UPDATE, UNFAULTED, any_of(moves_unique + names_half)])
-
-
-def _judge_in_order(
-    requests: DataFrame, spec: TableSpec, stored: DataFrame, parents: Mapping[str, DataFrame], block_rows: int
-) -> DataFrame:
-    """The ``row_id`` and ``reasons`` of every request in a tangle whose order matters."""
-    keys, references = list(spec.keys.values()), _composite_parents(spec)
-    tracked = list(dict.fromkeys(column for key in (*keys, *(parent.key for parent in references)) for column in key))
-
-    rows = stored.select(*tracked)
-    events = requests.selectExpr(
-        "row_id",
-        *tracked,
-        "request.verb AS kind",
-        "request.cells.col_name AS named",
-        f"{_depends_on_order(spec)} AS depends_on_order",
-    )
-    # A stored row connects the requests for its key with those that want its unique values.
-    tangled = tangles(stack([events, rows.selectExpr("*", "xxhash64(*) AS row_id")]), keys, block_rows)
-    waiting = with_match(tangled.where("kind IS NOT NULL"), tangled.where("depends_on_order"), ["tangle"])
-    waiting = materialize(in_blocks(waiting, block_rows))
-
-    def concerning(block: DataFrame, facts: DataFrame, columns: tuple[str, ...], kind: str) -> DataFrame:
-        wanted = distinct_keys(block, ("block", *columns))
-        return lookup(wanted, facts, columns, "inner").selectExpr("*", f"{literal(kind)} AS kind")
-
-    decided = []
-    while not waiting.isEmpty():
-        block = materialize(earliest_blocks(waiting))
-        facts = [concerning(block, rows, key, "row") for key in keys]
-        for parent in references:
-            facts += [concerning(block, parents[parent.name], (column,), parent.name) for column in parent.key]
-        decided.append(materialize(_play_blocks(stack([block, *facts]), spec, tracked)))
-
-        changed = first_per_key(decided[-1].where(UNFAULTED), spec.key, order="row_id DESC").select(*tracked)
-        rows = materialize(without_match(rows, changed, spec.key).unionByName(changed))
-        waiting = materialize(waiting.join(decided[-1], "row_id", "left_anti"))
-    return stack(decided).select("row_id", "reasons")
-
-
-def _play_blocks(blocks: DataFrame, spec: TableSpec, tracked: list[str]) -> DataFrame:
-    """Run each block's requests against the rows and parent keys that were sent along with it."""
-    primary, keys = spec.key, spec.keys
-    references = {parent.name: parent.key for parent in _composite_parents(spec)}
-
-    def play(block):
-        import pyarrow as pa
-
-        holders: dict[tuple, dict] = {}
-        parent_since: dict[tuple, int] = {}
-
-        def value(name, columns, row):
-            return (name, *(row[column] for column in columns))
-
-        def store(row, old=None):
-            for name, key in keys.items():
-                if old:
-                    holders.pop(value(name, key, old), None)
-                holders[value(name, key, row)] = row
-
-        def faults(row, old, event):
-            orphaned = [
-                f"orphan:{name}"
-                for name, key in references.items()
-                if not set(key).isdisjoint(event["named"])
-                and None not in (reference := value(name, key, row))
-                and parent_since.get(reference, float("inf")) > event["row_id"]
-            ]
-            taken = [f"duplicate:{name}" for name, key in keys.items() if holders.get(value(name, key, row), old) is not old]
-            return ",".join(orphaned or taken)
-
-        outcomes = []
-        for event in block.sort_by("row_id", null_placement="at_start").to_pylist():
-            kind, row = event["kind"], {column: event[column] for column in tracked}
-            if kind in references:
-                parent_since[value(kind, references[kind], row)] = event["since"]
-            elif kind == "row":
-                store(row)
-            else:
-                old = holders.get(value("key", primary, row)) if kind == "update" else None
-                if old:
-                    row = old | {column: row[column] for column in tracked if column in event["named"]}
-                reasons = "unmatched:key" if kind == "update" and not old else faults(row, old, event)
-                if not reasons:
-                    store(row, old)
-                outcomes.append({"row_id": event["row_id"], **row, "reasons": reasons})
-        schema = block.select(["row_id", *tracked]).schema.append(pa.field("reasons", pa.string()))
-        return pa.Table.from_pylist(outcomes, schema)
-
-    return blocks.groupBy("block").applyInArrow(play, blocks.selectExpr("row_id", *tracked, "kind AS reasons").schema)

@@ -8,34 +8,63 @@ from pyspark.sql import functions as F
 
 from tableguard.functions.predicates import all_present, literal
 
+# A scan may have a million tasks. Their sketches are merged in this many groups before one task gets them all.
+_MERGE_GROUP = "pmod(spark_partition_id(), 512) AS merge_group"
 
-def approx_distinct(columns: Sequence[str], register_bits: int = 14) -> Column:
+
+def value_digest(columns: Sequence[str]) -> str:
+    """SQL for a 64-bit hash of the columns together; null if any of them is."""
+    return f"IF({all_present(columns)}, xxhash64({', '.join(columns)}), NULL)"
+
+
+def approx_distinct(columns: Sequence[str], register_bits: int = 12) -> Column:
     """An aggregate that estimates the distinct null-free values of the columns, by HyperLogLog.
 
-    The standard error is 1.04 / sqrt(2 ** register_bits), 0.8 % by default. Small counts are all
+    The standard error is 1.04 / sqrt(2 ** register_bits), 1.6 % by default. Small counts are all
     but exact, which those of ``approx_count_distinct`` are not.
     """
-    digest = f"IF({all_present(columns)}, xxhash64({', '.join(columns)}), NULL)"
-    return F.expr(f"hll_sketch_estimate(hll_sketch_agg({digest}, {register_bits}))")
+    return F.expr(f"hll_sketch_estimate(hll_sketch_agg({value_digest(columns)}, {register_bits}))")
+
+
+def count_digests(rows: DataFrame, group: str, register_bits: int = 14) -> DataFrame:
+    """For each of a few huge groups: ``n_rows`` with a ``row_id``, ``n_digests``, and ``approx_distinct``."""
+    return (
+        rows.selectExpr("*", _MERGE_GROUP)
+        .groupBy(group, "merge_group")
+        .agg(
+            F.count("row_id").alias("n_rows"),
+            F.count("digest").alias("n_digests"),
+            F.hll_sketch_agg("digest", register_bits).alias("sketch"),
+        )
+        .groupBy(group)
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_digests").alias("n_digests"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        )
+    )
 
 
 def heavy_values(rows: DataFrame, values: Mapping[str, str], share: float) -> DataFrame:
     """Find the values on at least ``share`` of the rows, for several text expressions in one scan.
 
-    Returns ``kind`` (a name from ``values``), ``value`` and ``approx_rows``. The frequent-items
-    sketch is sized so that a count is off by less than a quarter of the share. So no heavy value
-    is missed, and none on under half the share is reported.
+    Returns ``kind`` (a name from ``values``), ``value`` and ``approx_rows``. A frequent-items
+    sketch with m counters is off by at most 3.5 / m of the rows, here under a quarter of the share.
+    So no heavy value is missed, and none on under half the share is reported.
     """
-    threshold = 0.75 * share
-    most_found, tracked = ceil(2 / share) + 1, ceil(64 / share)
+    most_found, counters = ceil(2 / share), ceil(15 / share)
     sketches = ", ".join(
-        f"{literal(kind)}, approx_top_k({value}, {most_found}, {tracked}) FILTER (WHERE {value} IS NOT NULL)"
+        f"{literal(kind)}, approx_top_k_accumulate({value}, {counters}) FILTER (WHERE {value} IS NOT NULL)"
         for kind, value in values.items()
     )
     return (
-        rows.selectExpr("count(*) AS n_rows", f"map({sketches}) AS sketches")
-        .selectExpr("n_rows", "explode(sketches) AS (kind, counts)")
-        .selectExpr("n_rows", "kind", "inline(counts) AS (value, approx_rows)")
-        .where(f"approx_rows >= {threshold} * n_rows")
+        rows.selectExpr("*", _MERGE_GROUP)
+        .groupBy("merge_group")
+        .agg(F.expr("count(*) AS n_rows"), F.expr(f"map({sketches}) AS sketches"))
+        .selectExpr("n_rows", "explode(sketches) AS (kind, sketch)")
+        .groupBy("kind")
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
+        .selectExpr("n_rows", "kind", f"inline(approx_top_k_estimate(sketch, {most_found})) AS (value, approx_rows)")
+        .where(f"approx_rows >= {0.75 * share} * n_rows")
         .drop("n_rows")
     )

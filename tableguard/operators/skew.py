@@ -1,12 +1,14 @@
 """Telling the few keys that are too big for one task from the many that are not."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableguard.functions.predicates import one_of
 
+Route = Callable[[DataFrame], DataFrame]
+
 # A key with about this many rows or more is hot.
 HOT_ROWS = 10_000
 # Past this many hot keys, each further one holds under a ten-thousandth of the table.
@@ -25,3 +27,27 @@ def hot_key_test(rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_ROWS)
     frequent = sightings.groupBy("digest").count().where(f"count >= {min(_SIGHTINGS, hot_rows)}")
     hottest = frequent.orderBy(F.desc("count")).take(MOST_HOT_KEYS)
     return one_of(digest, (row.digest for row in hottest)) if hottest else None
+
+
+def by_route(rows: DataFrame, is_hot: str | None, ordinary: Route, hot: Route) -> DataFrame:
+    """Compute one result in two ways: a cheap one that gives each key to one task, and one for hot keys."""
+    if is_hot is None:
+        return ordinary(rows)
+    return ordinary(rows.where(f"NOT {is_hot}")).unionByName(hot(rows.where(is_hot)))
+
+
+def aggregate_with_distinct_counts(
+    rows: DataFrame, key: Sequence[str], counted: Mapping[str, str], *measures: Column, hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """Group by the key, adding to ``measures`` the exact number of distinct values of several expressions.
+
+    For several ``count(DISTINCT)`` Spark copies each row once per count and shuffles twice. That
+    is worth it only for hot keys. The others can gather their few values in sets, in one shuffle.
+    """
+
+    def counting_by(aggregate: str) -> Route:
+        counts = [F.expr(aggregate.format(value)).cast("bigint").alias(name) for name, value in counted.items()]
+        return lambda part: part.groupBy(*key).agg(*measures, *counts)
+
+    is_hot = hot_key_test(rows, key, hot_rows)
+    return by_route(rows, is_hot, counting_by("size(collect_set({}))"), counting_by("count(DISTINCT {})"))

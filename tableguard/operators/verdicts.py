@@ -27,6 +27,11 @@ def refuse(rows: DataFrame, faults: Mapping[str, str]) -> DataFrame:
     return rows.withColumn("reasons", F.expr(found))
 
 
+def as_accepted(rows: DataFrame) -> DataFrame:
+    """Give rows that need no judging their ``verdict``, so that they can be stacked with refused ones."""
+    return rows.withColumn("verdict", F.lit("accepted"))
+
+
 def with_verdict(rows: DataFrame) -> DataFrame:
     """Sum up each row's reasons in a ``verdict``."""
     return rows.withColumn("verdict", F.expr(f"IF({UNFAULTED}, 'accepted', substring_index(reasons, ':', 1))"))

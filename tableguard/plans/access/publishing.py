@@ -16,7 +16,9 @@ from tableguard.sources.folders import Folder
 from tableguard.sources.workspace import Workspace
 
 
-def publish_leader_role(spark: SparkSession, data_dir: str, out: str | None = None, *, role: Role = LEADER) -> DataFrame:
+def publish_leader_role(
+    spark: SparkSession, data_dir: str, out: str | None = None, *, role: Role = LEADER
+) -> DataFrame:
     """Publish what leaders may read, and list each dataset's columns and row count."""
     return _publish_and_describe(Workspace(spark, data_dir, out), role)
 

@@ -19,19 +19,12 @@ from tableguard.model.tables import AGENT_KEY, FIELD_AGENT, MODEL, WRITE_REQUEST
 from tableguard.operators.joins import distinct_keys, without_match
 from tableguard.operators.keys import drop_copies
 from tableguard.operators.raises import replay_salaries
-from tableguard.operators.requests import as_rows, names_column, past_stored_rows, requests_for
-from tableguard.operators.sequences import (
-    IS_INSERT,
-    IS_UPDATE,
-    judge_in_sequence,
-    keys_since,
-    rows_concerned,
-    screen_requests,
-)
+from tableguard.operators.requests import IS_INSERT, IS_UPDATE, as_rows, names_column, past_stored_rows, requests_for
+from tableguard.operators.sequences import judge_in_sequence, keys_since, rows_concerned, screen_requests
 from tableguard.operators.unions import stack
 from tableguard.operators.updates import apply_patches, as_patches
 from tableguard.operators.validation import FROM_THE_START
-from tableguard.operators.verdicts import ACCEPTED, REFUSED, refuse, with_verdict
+from tableguard.operators.verdicts import ACCEPTED, REFUSED, as_accepted, refuse, with_verdict
 from tableguard.plans.changes.payroll import raise_calls
 from tableguard.plans.loading.loader import load_tables
 from tableguard.sources.commits import Mode
@@ -75,7 +68,8 @@ def replay_write_requests(
     if not journal.has(label):
         if not all(space.table(spec).exists() for spec in MODEL):
             load_tables(space, MODEL, keep_stored=True)
-        requests = materialize(_admit(space, roles))
+        # Sorted by target, so that each table's scan skips the pages of the others.
+        requests = materialize(_admit(space, roles).sortWithinPartitions("target_table", "verb"))
         verdicts = _apply(space, requests.where(ACCEPTED).select(*WRITE_REQUEST.columns), label)
         decided = requests.select(*WRITE_REQUEST.columns).join(verdicts, "row_id")
         journal.write(decided.unionByName(requests.where(REFUSED)), Mode.APPEND, label)
@@ -118,8 +112,7 @@ def _apply(space: Workspace, requests: DataFrame, label: str) -> DataFrame:
         rows = _changed_rows(spec, change)
         if spec is FIELD_AGENT:
             rows = rows.drop("salary").join(_final_salaries(change.stored, applied, calls), list(AGENT_KEY))
-        rows = rows.selectExpr("*", "'accepted' AS verdict")
-        space.table(spec).write(stack([rows, change.requests.where(REFUSED)]), Mode.UPSERT, label)
+        space.table(spec).write(stack([as_accepted(rows), change.requests.where(REFUSED)]), Mode.UPSERT, label)
         space.log_inserts(spec, applied.where(IS_INSERT), Mode.APPEND, label)
 
     run_parents_first(space.spark, judge, specs)

@@ -11,7 +11,7 @@ from tableguard.operators.keys import first_per_key
 from tableguard.operators.requests import names_column, requested_rows
 from tableguard.operators.unions import stack
 from tableguard.operators.updates import apply_patches, as_patches, judge_updates
-from tableguard.operators.verdicts import ACCEPTED, REFUSED
+from tableguard.operators.verdicts import ACCEPTED, REFUSED, as_accepted
 from tableguard.plans.reports.scorecards import success_label
 from tableguard.sources.commits import Mode
 from tableguard.sources.scratch import staged
@@ -83,4 +83,4 @@ def _merge(
         staged(space.spark, judge_updates(typed, spec, space.current(spec), parents)) as judged,
     ):
         merged = apply_patches(rows, as_patches(judged.where(ACCEPTED), spec.key, columns), spec.key, columns)
-        table.write(stack([merged.selectExpr("*", "'accepted' AS verdict"), judged.where(REFUSED)]), Mode.SNAPSHOT, label)
+        table.write(stack([as_accepted(merged), judged.where(REFUSED)]), Mode.SNAPSHOT, label)

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tableguard.functions.text import folded
 from tableguard.model.tables import AGENT_KEY, MAX_OPERATION_WEEKS, OPERATION_KEY
 from tableguard.operators.joins import lookup
-from tableguard.operators.keys import first_per_key
 from tableguard.plans.learning.holdout import DEFAULT_CUTOFF, dated_before, report_quality
-from tableguard.plans.operation_rows import IS_COMPLETED, read_operations
+from tableguard.plans.operation_rows import IS_COMPLETED, latest_status, read_operations
 from tableguard.sources.scratch import staged
 from tableguard.sources.workspace import Workspace
 
@@ -68,8 +67,7 @@ def _describe(rows: DataFrame) -> DataFrame:
         F.expr("datediff(max(end_date), start_date) AS days"),
         F.least(F.count_distinct(*AGENT_KEY), F.lit(_LARGE_CREW)).alias("crew"),
     )
-    operations = first_per_key(versions, OPERATION_KEY, order=f"NOT {IS_COMPLETED}")
-    return operations.selectExpr("*", f"{folded('operation_type')} AS kind")
+    return latest_status(versions).selectExpr("*", f"{folded('operation_type')} AS kind")
 
 
 def _shrunk(value: str, prior: float, prior_weight: int) -> str:

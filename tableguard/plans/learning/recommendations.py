@@ -65,7 +65,7 @@ def suggest_items(
             "rank",
             *ITEM_KEY,
             "score",
-            "CASE WHEN own_use > appeal THEN 'own_use' WHEN from_everyone THEN 'everyone' ELSE 'specialty' END AS basis",
+            "IF(own_use > appeal, 'own_use', IF(from_everyone, 'everyone', 'specialty')) AS basis",
         )
     )
 

@@ -36,9 +36,9 @@ def classify_report_type(
     in_training = f"is_management IS NOT NULL AND {dated_before('report_date', cutoff)}"
     # A word counts once per entry, so that one endlessly repeated line cannot outvote the rest.
     terms = f"array_distinct(transform({words('entry_text')}, word -> pmod(hash(word), {_TERMS}))) AS terms"
-    entries = lookup(drop_copies(space.submitted(REPORT_ENTRY), *REPORT_KEY, "entry_text"), reports, REPORT_KEY, "inner")
+    texts = drop_copies(space.submitted(REPORT_ENTRY), *REPORT_KEY, "entry_text")
 
-    with staged(spark, entries.selectExpr(*reports.columns, terms)) as entries:
+    with staged(spark, lookup(texts, reports, REPORT_KEY, "inner").selectExpr(*reports.columns, terms)) as entries:
         occurrences = entries.selectExpr(*reports.columns, "explode(terms) AS term")
         evidence = (
             occurrences.where(f"NOT ({in_training})")

@@ -12,7 +12,7 @@ from tableguard.model.tables import AGENT_KEY, FIELD_AGENT, LEADER_KEY, OPERATIO
 from tableguard.operators.joins import lookup
 from tableguard.operators.keys import first_per_key
 from tableguard.plans.learning.holdout import DEFAULT_CUTOFF, dated_before, report_quality
-from tableguard.plans.operation_rows import IS_COMPLETED, read_operations
+from tableguard.plans.operation_rows import IS_COMPLETED, latest_status, read_operations
 from tableguard.sources.scratch import staged
 from tableguard.sources.workspace import Workspace
 
@@ -65,8 +65,7 @@ def _describe(rows: DataFrame, agents: DataFrame) -> DataFrame:
             ),
         )
     )
-    operations = first_per_key(versions, OPERATION_KEY, order=f"NOT {IS_COMPLETED}")
-    return operations.selectExpr("*", f"{folded('operation_type')} AS kind")
+    return latest_status(versions).selectExpr("*", f"{folded('operation_type')} AS kind")
 
 
 def _score(training: DataFrame, scored: DataFrame) -> DataFrame:
@@ -75,8 +74,8 @@ def _score(training: DataFrame, scored: DataFrame) -> DataFrame:
         return scored.withColumn("p_success", F.lit((n_successful + 1) / (n_operations + 2)))
     regression = LogisticRegression(regParam=_PRIOR_STRENGTH / n_operations, standardization=False, tol=1e-4)
     probability = vector_to_array(F.col("probability"))[1]
-    # Six decimals hide the noise that the order of summing gradients leaves in the last bits.
-    return regression.fit(training).transform(scored).withColumn("p_success", F.round(probability, 6))
+    # Four decimals hide the noise that the order of summing gradients leaves in the last bits.
+    return regression.fit(training).transform(scored).withColumn("p_success", F.round(probability, 4))
 
 
 def ranking_quality(labelled: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 -- uses: operation_rows
-SELECT table_name, row_id, incident_name, if(known_at IS NULL, 'waiting', 'released') AS outcome, known_at AS released_at
+SELECT table_name, row_id, incident_name,
+       if(known_at IS NULL, 'waiting', 'released') AS outcome, known_at AS released_at
 FROM (
     SELECT table_name, row_id, incident_name, entered_at FROM operation_rows
     UNION SELECT 'final_report', row_id, incident_name, entered_at FROM final_report

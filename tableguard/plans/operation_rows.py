@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableguard.functions.predicates import all_present
 from tableguard.model.tables import OPERATION_COMPLETED, OPERATION_KEY, OPERATION_ONGOING
+from tableguard.operators.keys import first_per_key
 from tableguard.operators.unions import stack
 from tableguard.sources.files import read_table
 
@@ -33,3 +34,8 @@ def read_operations(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_completed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completed rows that belong to an operation."""
     return read_table(spark, data_dir, OPERATION_COMPLETED).where(IN_AN_OPERATION)
+
+
+def latest_status(versions: DataFrame) -> DataFrame:
+    """Of one row per operation and ``status``, keep the completed one where there are both."""
+    return first_per_key(versions, OPERATION_KEY, order=f"{IS_COMPLETED} DESC")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableguard.functions.predicates import all_present, any_missing, any_of, literal
+from tableguard.functions.predicates import any_missing, any_of, literal
+from tableguard.functions.text import joined
 from tableguard.model.spec import TableSpec
 from tableguard.model.tables import AGENT_KEY, INCIDENT_KEY, ITEM_KEY, LEADER_KEY, MODEL, OPERATION_COMPLETED
 from tableguard.operators.checks import key_sharers_by_table, orphans_by_table
-from tableguard.operators.sketches import approx_distinct, heavy_values
+from tableguard.operators.sketches import count_digests, heavy_values, value_digest
 from tableguard.operators.unions import stack, stack_by_table
 from tableguard.sources.files import read_table, read_tables
 
@@ -36,8 +37,7 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         stack_by_table(MODEL, row_faults),
         orphans_by_table(tables, MODEL).selectExpr("table_name", "row_id", "true AS has_orphan"),
         sharers.selectExpr("table_name", "row_id", "first_row_id < row_id AS has_repeated"),
-        # A finding about no row keeps an empty table in the summary.
-        spark.sql(f"SELECT explode(array({', '.join(literal(spec.name) for spec in MODEL)})) AS table_name"),
+        _table_names(spark),
     ]
     return (
         stack(findings)
@@ -55,18 +55,20 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each table's distinct keys in one scan, to size a load and gauge duplication."""
 
-    def estimate(spec: TableSpec) -> DataFrame:
-        return read_table(spark, data_dir, spec).agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"count_if({all_present(spec.key)}) AS n_keyed"),
-            approx_distinct(spec.key).alias("approx_keys"),
-        )
+    def keys(spec: TableSpec) -> DataFrame:
+        return read_table(spark, data_dir, spec).selectExpr("row_id", f"{value_digest(spec.key)} AS digest")
 
-    return stack_by_table(MODEL, estimate)
+    counts = count_digests(stack([stack_by_table(MODEL, keys), _table_names(spark)]), "table_name")
+    return counts.withColumnsRenamed({"n_digests": "n_keyed", "approx_distinct": "approx_keys"})
 
 
 def approx_heavy_references(spark: SparkSession, data_dir: str, *, share: float = 0.01) -> DataFrame:
     """Find the incidents, items, agents and leaders on at least ``share`` of the completed rows."""
-    references = {kind: " || '/' || ".join(key) for kind, key in _REFERENCES.items()}
+    references = {kind: joined(key) for kind, key in _REFERENCES.items()}
     heavy = heavy_values(read_table(spark, data_dir, OPERATION_COMPLETED), references, share)
     return heavy.selectExpr("kind AS ref_kind", "value AS ref_key", "approx_rows")
+
+
+def _table_names(spark: SparkSession) -> DataFrame:
+    """A row without a ``row_id`` for each table, which keeps empty tables in a summary."""
+    return spark.sql(f"SELECT explode(array({', '.join(literal(spec.name) for spec in MODEL)})) AS table_name")

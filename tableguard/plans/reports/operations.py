@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tableguard.functions.dates import runs_over, sunday_week
 from tableguard.functions.predicates import all_present
+from tableguard.functions.text import joined
 from tableguard.model.tables import (
     AGENT_KEY,
     ITEM_KEY,
@@ -14,8 +15,15 @@ from tableguard.model.tables import (
     OPERATION_KEY,
 )
 from tableguard.operators.joins import distinct_keys
-from tableguard.operators.keys import first_per_key
-from tableguard.plans.operation_rows import IS_COMPLETED, SUCCEEDED, read_all_rows, read_completed, read_operations
+from tableguard.operators.skew import aggregate_with_distinct_counts
+from tableguard.plans.operation_rows import (
+    IS_COMPLETED,
+    SUCCEEDED,
+    latest_status,
+    read_all_rows,
+    read_completed,
+    read_operations,
+)
 from tableguard.sources.files import read_table
 from tableguard.sources.workspace import Workspace
 
@@ -44,26 +52,17 @@ def normalize_operations(spark: SparkSession, data_dir: str, out: str | None = N
 
     Completed rows override ongoing ones. End date and leader come from the first row submitted.
     """
-    rows = read_operations(spark, data_dir)
-    per_status = [*OPERATION_KEY, "status"]
-    header = ("end_date", *LEADER_KEY)
-    headers = (
-        rows.groupBy(*per_status, *header, "success")
-        .agg(F.min("row_id").alias("row_id"))
-        .groupBy(*per_status)
-        .agg(
-            *(F.min_by(column, "row_id").alias(column) for column in header),
-            F.min("success").alias("success"),
-            F.expr("count(*) > 1 AS conflicting"),
-        )
-    )
-    sizes = rows.groupBy(*per_status).agg(
-        F.count_distinct(*AGENT_KEY).alias("n_agents"), F.count_distinct(*ITEM_KEY).alias("n_items")
+    header = f"struct(end_date, {', '.join(LEADER_KEY)})"
+    versions = aggregate_with_distinct_counts(
+        read_operations(spark, data_dir),
+        (*OPERATION_KEY, "status"),
+        {"n_agents": joined(AGENT_KEY), "n_items": joined(ITEM_KEY), "n_variants": f"struct({header}, success)"},
+        F.expr(f"min_by({header}, row_id) AS header"),
+        F.expr("min(success) AS success"),
     )
-    versions = headers.join(sizes, per_status).select(
-        *per_status, *header, "success", "n_agents", "n_items", "conflicting"
+    operations = latest_status(versions).selectExpr(
+        *OPERATION_KEY, "status", "header.*", "success", "n_agents", "n_items", "n_variants > 1 AS conflicting"
     )
-    operations = first_per_key(versions, OPERATION_KEY, order=f"NOT {IS_COMPLETED}")
     return Workspace(spark, data_dir, out).save("operation", operations)
 
 
@@ -106,18 +105,24 @@ def weekly_operation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate duration percentiles per operation type, to judge whether the five-week cap suits it.
+    """Give duration percentiles per operation type, to judge whether the five-week cap suits it.
 
-    Each estimate is a real duration whose rank is off by at most a ten-thousandth.
+    Durations are whole days, so a histogram of them is smaller than a quantile sketch would be,
+    merges just as well before the shuffle, and has no error.
     """
-    return (
+    histogram = (
         read_table(spark, data_dir, OPERATION_COMPLETED)
         .where("operation_type IS NOT NULL AND end_date > start_date")
+        .groupBy("operation_type", F.datediff("end_date", "start_date").alias("days"))
+        .agg(F.count("*").alias("n"))
+    )
+    share = "sum(n) OVER (PARTITION BY operation_type ORDER BY days) / sum(n) OVER (PARTITION BY operation_type)"
+    return (
+        histogram.withColumn("share_so_far", F.expr(share))
         .groupBy("operation_type")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.expr(f"count_if({_OVERRAN}) AS n_over_cap"),
-            F.expr("percentile_approx(datediff(end_date, start_date), array(0.5, 0.9, 0.99), 10000) AS days"),
+            F.expr("sum(n) AS n_rows"),
+            F.expr(f"sum(IF(days > {7 * MAX_OPERATION_WEEKS}, n, 0)) AS n_over_cap"),
+            *(F.expr(f"min(days) FILTER (WHERE share_so_far >= {p / 100}) AS p{p}_days") for p in (50, 90, 99)),
         )
-        .selectExpr("* EXCEPT (days)", "days[0] AS p50_days", "days[1] AS p90_days", "days[2] AS p99_days")
     )

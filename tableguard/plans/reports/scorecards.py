@@ -7,7 +7,6 @@ from tableguard.functions.numbers import percent_label
 from tableguard.functions.predicates import all_present
 from tableguard.model.tables import AGENT_KEY, OPERATION_COMPLETED, OPERATION_KEY
 from tableguard.operators.cooccurrence import shared_totals
-from tableguard.operators.joins import distinct_keys, lookup
 from tableguard.plans.operation_rows import SUCCEEDED, read_completed
 from tableguard.sources.files import read_table
 
@@ -58,20 +57,9 @@ def agent_scorecard_full_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_pair_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for two agents who have worked together, their shared operations and successes."""
-    rows = read_completed(spark, data_dir)
-    crews = (
-        rows.groupBy(*OPERATION_KEY)
-        .agg(
-            F.count_distinct(*AGENT_KEY).alias("n_members"),
-            F.expr("1L AS n_operations"),
-            F.expr(f"CAST({SUCCEEDED} AS BIGINT) AS n_successful"),
-        )
-        .where("n_members > 1")
-    )
-    members = lookup(distinct_keys(rows, (*OPERATION_KEY, *AGENT_KEY)), crews, OPERATION_KEY, "inner")
-    totals = shared_totals(
-        members.withColumn("member", F.struct(*AGENT_KEY)), OPERATION_KEY, ["n_operations", "n_successful"]
-    )
+    member = f"IF({all_present(AGENT_KEY)}, struct({', '.join(AGENT_KEY)}), NULL) AS member"
+    weights = {"n_operations": "1L", "n_successful": f"CAST({SUCCEEDED} AS BIGINT)"}
+    totals = shared_totals(read_completed(spark, data_dir).selectExpr("*", member), OPERATION_KEY, weights)
     return totals.selectExpr(
         "first.agent_letter AS first_letter",
         "first.agent_no AS first_no",

@@ -78,6 +78,6 @@ def approx_leader_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*LEADER_KEY)
         .agg(
             F.count("*").alias("n_rows"),
-            *(approx_distinct(columns, register_bits=13).alias(name) for name, columns in counted.items()),
+            *(approx_distinct(columns).alias(name) for name, columns in counted.items()),
         )
     )

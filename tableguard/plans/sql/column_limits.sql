@@ -10,7 +10,8 @@ FROM (VALUES
     (['report_type'], 'text', 0, 9223372036854775807),
     (['leader_no', 'agent_no', 'ordinal', 'success', 'percent'], 'integer', -128, 127),
     (['type_code', 'item_no'], 'integer', -32768, 32767),
-    (['salary', 'n_successful', 'n_operations', 'n_lines', 'n_follow_ups', 'below'], 'integer', -2147483648, 2147483647),
+    (['salary', 'n_successful', 'n_operations', 'n_lines', 'n_follow_ups', 'below'],
+        'integer', -2147483648, 2147483647),
     (['incident_no'], 'integer', -9223372036854775808, 9223372036854775807),
     (['success_share'], 'decimal', NULL, NULL),
     (['start_date', 'end_date', 'report_date'], 'date', NULL, NULL)

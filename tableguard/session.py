@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A full load compiles more than the default 100 classes, and would evict those it needs again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The aggregates here have long text keys or a few hundred groups, which these defaults slow down.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",

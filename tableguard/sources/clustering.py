@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 def clustered(rows: DataFrame, column: str, files: int | None = None) -> DataFrame:
     """Arrange rows read from a table so that writing them gives files ordered by ``column``.
 
-    Ranges are cut by the column and then by position in the input. A hot value, even one made of
-    identical rows, thus fills several neighbouring files instead of a single huge one. Without
-    ``files``, adaptive execution sizes them.
+    Ranges are cut by the column, then by ``row_id``, and last by position in the input. A hot value,
+    even one made of copies, thus fills several neighbouring files instead of a single huge one.
+    Without ``files``, adaptive execution sizes them.
     """
     count = () if files is None else (files,)
     return (
         rows.withColumn("input_position", F.monotonically_increasing_id())
-        .repartitionByRange(*count, column, "input_position")
+        .repartitionByRange(*count, column, "row_id", "input_position")
         .drop("input_position")
         .sortWithinPartitions(column)
     )

@@ -60,18 +60,23 @@ class CommitLog:
     """The commits in one folder. It allows any number of readers but one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._folder = Folder(spark, path)
+        self.folder = Folder(spark, path)
 
     def history(self, before: str | None = None) -> list[Commit]:
         """The finished commits since the last load, stopping short of the label ``before``."""
-        markers = self._folder.glob(f"*/{_MARKER}")
+        markers = self.folder.glob(f"*/{_MARKER}")
         finished = sorted(Commit.at(marker.removesuffix(f"/{_MARKER}")) for marker in markers)
         current = since_last(finished, {Mode.LOAD})
         return list(takewhile(lambda commit: commit.label != before, current))
 
     def attempts(self) -> list[Commit]:
         """Every folder that was ever started, finished or not."""
-        return sorted(Commit.at(path) for path in self._folder.glob("[0-9]*-*-*"))
+        return sorted(Commit.at(path) for path in self.folder.glob("[0-9]*-*-*"))
+
+    def superseded(self) -> list[Commit]:
+        """The folders that nothing reads any more: those before the last load, and abandoned ones."""
+        current = self.history()
+        return [old for old in self.attempts() if current and old < current[-1] and old not in current]
 
     def find(self, label: str) -> Commit | None:
         return next((commit for commit in self.history() if commit.label == label), None)
@@ -86,7 +91,7 @@ class CommitLog:
             return done
         number = 1 + max((attempt.number for attempt in self.attempts()), default=0)
         name = f"{number:06d}-{mode}-{label}"
-        commit = Commit(number, mode, label, f"{self._folder.path}/{name}")
+        commit = Commit(number, mode, label, f"{self.folder.path}/{name}")
         write(commit)
-        self._folder.touch(f"{name}/{_MARKER}")
+        self.folder.touch(f"{name}/{_MARKER}")
         return commit

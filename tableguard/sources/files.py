@@ -14,6 +14,13 @@ def _submitted(spark: SparkSession, data_dir: str, spec: TableSpec) -> Folder:
     return Folder(spark, f"{data_dir}/{spec.name}.parquet")
 
 
+def _stored(spark: SparkSession, data_dir: str, spec: TableSpec) -> StoredTable:
+    table = StoredTable.of(spark, data_dir, spec)
+    if not table.exists():
+        raise FileNotFoundError(f"{data_dir} holds no table {spec.name!r}")
+    return table
+
+
 def has_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:
     """Whether ``read_table`` would find the table."""
     return _submitted(spark, data_dir, spec).exists() or StoredTable.of(spark, data_dir, spec).exists()
@@ -27,10 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     submitted = _submitted(spark, data_dir, spec)
     if submitted.exists():
         return spark.read.schema(spec.schema).parquet(submitted.path)
-    stored = StoredTable.of(spark, data_dir, spec)
-    if stored.exists():
-        return stored.read()
-    raise FileNotFoundError(f"{data_dir} holds no table {spec.name!r}")
+    return _stored(spark, data_dir, spec).read()
 
 
 def read_tables(spark: SparkSession, data_dir: str, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
@@ -50,11 +54,10 @@ def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec, batch_byte
 
 def fingerprint(spark: SparkSession, data_dir: str, specs: Iterable[TableSpec], *settings: object) -> str:
     """A short name for these tables' present files, and the settings they are processed with."""
-    digest = hashlib.sha256(repr(settings).encode())
+    signatures = []
     for spec in specs:
-        submitted = _submitted(spark, data_dir, spec)
-        if submitted.exists():
-            digest.update(submitted.signature().encode())
-        if not (submitted.exists() and submitted.is_file()):
-            digest.update(repr(sorted(read_table(spark, data_dir, spec).inputFiles())).encode())
-    return digest.hexdigest()[:12]
+        files = _submitted(spark, data_dir, spec)
+        if not files.exists():
+            files = Folder(spark, _stored(spark, data_dir, spec).path)
+        signatures.append(files.signature())
+    return hashlib.sha256(repr((signatures, settings)).encode()).hexdigest()[:12]

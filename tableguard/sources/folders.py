@@ -34,4 +34,5 @@ class Folder:
     def signature(self) -> str:
         """Text that changes when the path is replaced, or files under it come or go."""
         status = self._system.getFileStatus(self._location)
-        return f"{status.getPath().toString()}|{status.getModificationTime()}|{self.size()}"
+        content = self._system.getContentSummary(self._location)
+        return f"{status.getPath()}|{status.getModificationTime()}|{content.getFileCount()}|{content.getLength()}"

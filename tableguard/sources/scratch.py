@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     with _CHOOSING_FOLDER:
         if context.getCheckpointDir() is None:
-            if not configured and context.master.partition("[")[0] != "local":
+            if not configured and not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tableguard-"))
     return (configured or context.getCheckpointDir()).rstrip("/")

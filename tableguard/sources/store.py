@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableguard.model.spec import Key, TableSpec
-from tableguard.operators.joins import without_match
+from tableguard.operators.joins import lookup, with_match
 from tableguard.operators.keys import first_per_key
 from tableguard.operators.requests import REQUEST_SCHEMA
 from tableguard.operators.verdicts import ACCEPTED, VERDICT_SCHEMA
@@ -45,25 +45,35 @@ class StoredTable:
     def of(cls, spark: SparkSession, root: str, spec: TableSpec) -> "StoredTable":
         return cls(spark, f"{root}/{spec.name}", spec.stored_schema, spec.key)
 
-    def exists(self, before: str | None = None) -> bool:
-        """Whether anything has been committed, or had been before the label ``before``."""
-        return bool(self._log.history(before))
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return bool(self._log.history())
 
     def has(self, label: str) -> bool:
         """Whether the work with this label is done."""
         return self._log.find(label) is not None
 
-    def read(self, before: str | None = None, extra: str = "") -> DataFrame:
-        """The rows as they are now, or as they were before the label ``before`` was committed."""
+    def read(self, before: str | None = None, extra: str = "", keys_of: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now, or as they were before the label ``before`` was committed.
+
+        With ``keys_of``, only the rows whose key occurs in that frame are kept and merged.
+        """
+
+        def scan(commits: Sequence[Commit], *extras: str) -> DataFrame:
+            rows = self._scan(commits, "rows", extra, *extras)
+            return rows if keys_of is None else with_match(rows, keys_of, self.key)
+
         base, upserts = self._live_commits(before)
-        rows = self._scan(base, "rows", extra)
         if not upserts:
-            return rows
-        changes = self._scan(upserts, "rows", extra, "commit_no int")
+            return scan(base)
+        rows = changes = scan(upserts, "commit_no int")
         if len(upserts) > 1:
-            changes = first_per_key(changes, self.key, order="commit_no DESC")
-        changes = changes.select(*rows.columns)
-        return without_match(rows, changes, self.key).unionByName(changes) if base else changes
+            rows = first_per_key(changes, self.key, order="commit_no DESC")
+        if base:
+            changed = changes.groupBy(*self.key).agg(F.max("commit_no").alias("changed_in"))
+            kept = lookup(scan(base, "commit_no int"), changed, self.key)
+            rows = rows.unionByName(kept.where("changed_in IS NULL OR changed_in < commit_no").drop("changed_in"))
+        return rows.drop("commit_no")
 
     def quarantine(self, before: str | None = None) -> DataFrame:
         """The refused rows with their reasons and, if they came as text, the original request."""
@@ -124,14 +134,15 @@ class StoredTable:
 
     def _scan(self, commits: Sequence[Commit], part: str, *extras: str) -> DataFrame:
         schema = ", ".join(filter(None, (self.schema, *extras)))
-        paths = [path for c in commits for path in Folder(self.spark, c.path).glob(f"part={part}")]
+        wanted = {commit.path for commit in commits}
+        paths = [path for path in self._log.folder.glob(f"*/part={part}") if path.rpartition("/")[0] in wanted]
         if not paths:
             return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
         return self.spark.read.schema(schema).parquet(*paths)
 
 
 def _write_parts(rows: DataFrame, commit: Commit) -> None:
-    if commit.mode is Mode.UPSERT:
+    if commit.mode not in _REPLACE_ROWS:
         rows = rows.withColumn("commit_no", F.lit(commit.number))
     if "verdict" not in rows.columns:
         rows.write.parquet(f"{commit.path}/part=rows")

@@ -9,11 +9,10 @@ from tableguard.concurrency import run_each
 from tableguard.functions.predicates import literal, one_of
 from tableguard.model.spec import TableSpec
 from tableguard.model.tables import MODEL, OPERATION_ONGOING, WRITE_REQUEST, table_named
-from tableguard.operators.joins import with_match
 from tableguard.operators.requests import as_rows, requests_for
 from tableguard.operators.unions import stack
 from tableguard.operators.validation import missing_values, refuse_duplicates, repair, screen
-from tableguard.operators.verdicts import REFUSED, refuse, with_verdict
+from tableguard.operators.verdicts import REFUSED, as_accepted, refuse, with_verdict
 from tableguard.sources.commits import Mode
 from tableguard.sources.files import stream_table
 from tableguard.sources.store import StoredTable
@@ -41,8 +40,7 @@ def stream_ingest(
     run_stream(space, "ingest", arrivals, as_batch_job(spark, partial(_ingest, space, spec)), every)
 
     table = space.table(spec)
-    accepted = table.read().selectExpr("*", "'accepted' AS verdict")
-    return stack([accepted, table.quarantine()]).select("row_id", "end_date", "verdict")
+    return stack([as_accepted(table.read()), table.quarantine()]).select("row_id", "end_date", "verdict")
 
 
 def _ingest(space: Workspace, spec: TableSpec, batch: DataFrame, label: str) -> None:
@@ -50,7 +48,7 @@ def _ingest(space: Workspace, spec: TableSpec, batch: DataFrame, label: str) ->
     arrivals = screen(batch, spec, space.parent_keys(spec.parents))
     contenders = arrivals.selectExpr("*", "true AS is_new")
     if table.exists():
-        holders = with_match(table.read(), batch, spec.key)
+        holders = table.read(keys_of=batch)
         contenders = stack([contenders, holders.selectExpr("*", "'' AS reasons", "false AS is_new")])
     judged = with_verdict(refuse_duplicates(contenders, spec, offered=batch))
     table.write(judged.where(f"is_new OR {REFUSED}").drop("is_new"), Mode.UPSERT, label)
@@ -72,7 +70,7 @@ def stream_route_requests(
     """
     space = Workspace(spark, data_dir, out)
     inserts = once_per_key(stream_table(spark, data_dir, WRITE_REQUEST, batch_bytes).where("verb = 'insert'"))
-    run_stream(space, "route", inserts, as_batch_job(spark, partial(_route, space)), every)
+    run_stream(space, "route", inserts, as_batch_job(spark, partial(_route, space), "target_table"), every)
 
     outcomes = [_routed(space, WRITE_REQUEST).quarantine().selectExpr("target_table", "verdict AS outcome")]
     for spec in MODEL:

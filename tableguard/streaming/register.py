@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tableguard.model.tables import AGENT_KEY, FIELD_AGENT, WRITE_REQUEST
 from tableguard.operators.joins import lookup, with_match, without_match
-from tableguard.operators.requests import as_rows, past_stored_rows, requests_for
-from tableguard.operators.sequences import IS_INSERT, IS_UPDATE, refuse_out_of_turn, screen_requests
+from tableguard.operators.requests import IS_INSERT, IS_UPDATE, as_rows, past_stored_rows, requests_for
+from tableguard.operators.sequences import refuse_out_of_turn, screen_requests
 from tableguard.operators.unions import stack
 from tableguard.operators.updates import apply_patches, as_patches, patch_schema
 from tableguard.operators.validation import FROM_THE_START

@@ -8,6 +8,8 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tableguard.sources.commits import Mode
@@ -28,6 +30,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_CLUSTER_STATE_PARTITIONS = 200
 _STARTING = threading.Lock()
 
 
@@ -41,9 +44,6 @@ def once_per_key(stream: DataFrame, key: Sequence[str] = ("row_id",)) -> DataFra
     key = list(key)
 
     def thin_out(batches):
-        import numpy as np
-        import pyarrow as pa
-
         for batch in batches:
             keys = pa.table(batch.select(key)).append_column("position", pa.array(np.arange(len(batch))))
             firsts = keys.group_by(key, use_threads=False).aggregate([("position", "min")])
@@ -65,15 +65,16 @@ def into_table(table: StoredTable, mode: Mode) -> BatchHandler:
     return commit
 
 
-def as_batch_job(spark: SparkSession, job: BatchHandler) -> BatchHandler:
+def as_batch_job(spark: SparkSession, job: BatchHandler, *sorted_by: str) -> BatchHandler:
     """A handler that gives ``job`` each micro-batch as an ordinary table in the ``spark`` session.
 
     The job can then read it repeatedly without running the stream's stateful steps again, and its
-    joins get adaptive execution, which the stream's own session turns off.
+    joins get adaptive execution, which the stream's own session turns off. Sorting lets filters on
+    those columns skip most of the batch.
     """
 
     def stage(batch: DataFrame, label: str) -> None:
-        with staged(spark, batch) as rows:
+        with staged(spark, batch.sortWithinPartitions(*sorted_by) if sorted_by else batch) as rows:
             job(rows, label)
 
     return stage
@@ -91,7 +92,7 @@ def run_stream(space: Workspace, name: str, stream: DataFrame, handle: BatchHand
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(lambda batch, number: handle(batch, f"{name}-{number}"))
     )
-    with _STARTING, _state_on_disk(space.spark):
+    with _STARTING, _state_defaults(space.spark):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -100,11 +101,16 @@ def run_stream(space: Workspace, name: str, stream: DataFrame, handle: BatchHand
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session has not chosen, just while a query copies them."""
-    unset = [setting for setting in _STATE_SETTINGS if spark.conf.get(setting, None) is None]
+    # A stream keeps its first number of partitions for good, and a cluster may still be starting up.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if spark.sparkContext.master.startswith("local") else max(cores, _CLUSTER_STATE_PARTITIONS)
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+
+    unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
     for setting in unset:
-        spark.conf.set(setting, _STATE_SETTINGS[setting])
+        spark.conf.set(setting, defaults[setting])
     try:
         yield
     finally:

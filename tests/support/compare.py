@@ -42,7 +42,8 @@ def assert_matches_sql(actual, data_dir, name):
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     ours, theirs = Counter(tuples(actual)), Counter(tuples(expected))
-    assert {"unexpected": list(ours - theirs)[:5], "lacking": list(theirs - ours)[:5]} == {"unexpected": [], "lacking": []}
+    unexpected, lacking = list(ours - theirs)[:5], list(theirs - ours)[:5]
+    assert unexpected == lacking == []
 
 
 @contextmanager

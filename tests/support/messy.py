@@ -8,11 +8,11 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from tableguard.model.tables import MODEL, OBSERVATION, REPORT_ENTRY
+from tableguard.model.tables import FIELD_AGENT, INCIDENT, MODEL, OBSERVATION, OPERATION_TABLES, REPORT_ENTRY
 
 _ROWS = {
-    "team_leader": 16,
-    "field_agent": 24,
+    "team_leader": 30,
+    "field_agent": 40,
     "equipment_type": 12,
     "incident": 60,
     "equipment": 24,
@@ -81,7 +81,7 @@ _POOLS = {
 _BAD_TEXTS = [" 7", "7 ", "7\n", "12.5", "1e2", "n/a", "", "+", "٧", "9" * 20, "2024-02-30", "0999-01-01", "2017-1"]
 
 
-def messy_tables(seed, requests=900):
+def messy_tables(seed, requests=1500):
     """Every table as a shuffled list of dicts, with copies in all but the registers."""
     chance = random.Random(seed)
     tables = {spec.name: _rows(chance, spec) for spec in (*MODEL, REPORT_ENTRY, OBSERVATION)}
@@ -96,18 +96,28 @@ def messy_tables(seed, requests=900):
 
 
 def _rows(chance, spec):
-    return [{name: _value(chance, spec, name) for name in spec.columns[1:]} for _ in range(_ROWS[spec.name])]
+    rows = [_values(chance, spec.columns[1:]) for _ in range(_ROWS[spec.name])]
+    if spec.name == "incident":
+        # More names make longer chains; a last clean attempt leaves the usual names registered.
+        for row in rows[::3] + rows[1::3]:
+            row["incident_name"] = chance.choice(["Glow ", "GLOW", *"abcdefgh"])
+        for number, name in enumerate(_POOLS["incident_name"][0], start=100):
+            rows.append(_values(chance, spec.columns[1:], 0) | {"incident_name": name, "incident_no": number})
+    return rows
 
 
-def _value(chance, spec, name):
+def _values(chance, names, oddness=None):
+    oddness = chance.choice([0, 0.2]) if oddness is None else oddness
+    return {name: _value(chance, name, oddness) for name in names}
+
+
+def _value(chance, name, oddness):
     if name == "entered_at":
         return _moment(chance)
     if name == "observed_at":
         return chance.choice([None, _moment(chance), _moment(chance)])
     usual, odd = _POOLS[name]
-    if (spec.name, name) == ("incident", "incident_name"):
-        usual = [*usual, "Glow ", "GLOW", *"abcdefgh"]
-    if chance.random() < 0.88:
+    if chance.random() >= oddness:
         return chance.choice(usual)
     return chance.choice(odd if name == "actor" else [None, None, *odd])
 
@@ -118,11 +128,12 @@ def _moment(chance):
 
 
 def _request(chance, tables):
-    spec = chance.choice([*MODEL, MODEL[1], MODEL[1], MODEL[3]])
+    spec = chance.choice([*MODEL, *OPERATION_TABLES, FIELD_AGENT, INCIDENT])
     verb = chance.choices(["insert", "update", "raise", "delete"], [20, 20, 3, 1])[0]
-    values = {name: _value(chance, spec, name) for name in spec.declared}
+    values = _values(chance, spec.declared)
     if verb == "raise":
-        values = {"percent": chance.choice([10, 7, -3, 127, -128, 128, None]), "below": chance.choice([20000, 2**31 - 1])}
+        percent = chance.choice([10, 7, -3, 127, -128, 128, None])
+        values = {"percent": percent, "below": chance.choice([20000, 2**31 - 1])}
     elif chance.random() < 0.4:
         stored = chance.choice(tables[spec.name])
         values |= {name: stored[name] for name in spec.key}
@@ -135,7 +146,7 @@ def _request(chance, tables):
     keep = 0.55 if verb == "update" else 0.97
     return {
         "entered_at": _moment(chance),
-        "actor": _value(chance, spec, "actor"),
+        "actor": _value(chance, "actor", 0.1),
         "actor_role": chance.choices(["owner", "leader", "agent", "Leader", None], [20, 10, 2, 1, 1])[0],
         "verb": verb,
         "target_table": spec.name if chance.random() < 0.97 else chance.choice(["incident_log", "Incident"]),

@@ -33,14 +33,15 @@ def request(verb, table, role="owner", **values):
     }
 
 
-def incident(name, number, **others):
-    return {"incident_name": name, "incident_no": number, "place": "pier", "actor": "made.up", "entered_at": ENTERED} | others
+def incident(name, number):
+    return {"incident_name": name, "incident_no": number, "place": "pier", "actor": "made.up", "entered_at": ENTERED}
 
 
 def small_tables():
     """41 rows that all load. Two salaries are too low, and no code name has the right form."""
     types = [(5566, 1), (5566, 2), (23, 1), (120, 1), (45, 1), (120, 2)]
     items = ["a423", "a425", "b156", "c1010", "d189", "c1011"]
+    reports = [("2011-06-29", "R6", "I2"), ("2011-07-17", "G89", "I3"), ("2014-01-09", "G88", "I4")]
     tables = {
         "incident": [incident("I1", 5), incident("I2", 1888), incident("I3", 1566), incident("I4", 1288)],
         "team_leader": [
@@ -81,7 +82,7 @@ def small_tables():
         "final_report": [
             {"report_date": date.fromisoformat(day), "title": name, "incident_name": name}
             | _key("agent_letter", "agent_no", agent)
-            for day, agent, name in [("2011-06-29", "R6", "I2"), ("2011-07-17", "G89", "I3"), ("2014-01-09", "G88", "I4")]
+            for day, agent, name in reports
         ],
     }
     return {name: in_order({"entered_at": ENTERED} | row for row in rows) for name, rows in tables.items()}

@@ -25,7 +25,8 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, small_dir, out, tm
     assert by_key(spark.read.parquet(saved).where("raised"), "agent_no", "new_salary") == {6: 7500}
 
 
-def test_sql_sees_views_warnings_and_functions(spark, small_dir, out, capsys):
+@pytest.mark.usefixtures("spark")
+def test_sql_sees_views_warnings_and_functions(small_dir, out, capsys):
     main(["load_operations", small_dir, "--out", out])
     statement = """
         SELECT concat_ws('/',
@@ -36,3 +37,12 @@ def test_sql_sees_views_warnings_and_functions(spark, small_dir, out, capsys):
     """
     main(["sql", out, "--statement", statement])
     assert "50 %/5/4/5500/58 %/6" in capsys.readouterr().out
+
+
+@pytest.mark.usefixtures("spark")
+def test_replaced_editions_are_listed_for_retention(small_dir, out, capsys):
+    for _ in range(2):
+        main(["publish_agent_role", small_dir, "--out", out])
+    main(["superseded", out])
+    listed = capsys.readouterr().out
+    assert "roles/agent/000001-load" in listed and "000002" not in listed

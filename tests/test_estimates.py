@@ -14,11 +14,13 @@ def data_dir(request):
 
 
 def test_key_cardinality(spark, data_dir):
-    found = by_key(quality.approx_key_cardinality(spark, data_dir), "table_name", "struct(n_rows, n_keyed, approx_keys)")
+    estimates = quality.approx_key_cardinality(spark, data_dir)
+    found = by_key(estimates, "table_name", "struct(n_rows, n_keyed, approx_keys)")
     assert len(found) == len(MODEL)
     for spec in MODEL:
         key = " || '|' || ".join(spec.key)
-        ((rows, keyed, keys),) = tuples(query(data_dir, f"SELECT count(*), count({key}), count(DISTINCT {key}) FROM {spec.name}"))
+        exact = f"SELECT count(*), count({key}), count(DISTINCT {key}) FROM {spec.name}"
+        ((rows, keyed, keys),) = tuples(query(data_dir, exact))
         assert found[spec.name] == (rows, keyed, pytest.approx(keys, rel=0.05, abs=2 if keys else 0))
 
 

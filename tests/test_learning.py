@@ -55,6 +55,10 @@ def operations(data_dir):
     return past, rest
 
 
+def is_held_out(day):
+    return day is not None and day >= CUTOFF
+
+
 def reported_quality(spark, out, result):
     return spark.read.parquet(f"{out}/{result}_quality/*/part=rows").first()
 
@@ -86,9 +90,8 @@ def test_duration_beats_the_overall_median(spark, data_dir, sample_dir, out):
 
 
 def test_report_types_are_mostly_right(spark, data_dir, sample_dir, out):
-    found = by_key(
-        learning.classify_report_type(spark, data_dir, out), "struct(report_date, title)", "struct(status, predicted_type)"
-    )
+    predictions = learning.classify_report_type(spark, data_dir, out)
+    found = by_key(predictions, "struct(report_date, title)", "struct(status, predicted_type)")
     types = {(day, title): kind for day, title, kind in tuples(query(data_dir, REPORTS))}
     held_out = {key: "held_out" for key, kind in types.items() if kind in REPORT_TYPE.values and key[0] >= CUTOFF}
     unlabelled = {key: "unlabelled" for key, kind in types.items() if kind not in REPORT_TYPE.values}
@@ -106,11 +109,11 @@ def test_report_types_are_mostly_right(spark, data_dir, sample_dir, out):
 def test_held_out_answers_do_not_leak_into_predictions(spark, messy_dir, tmp_path, job):
     tables, swapped = messy_tables(seed=1), dict(zip(REPORT_TYPE.values, reversed(REPORT_TYPE.values)))
     tables["operation_completed"] = [
-        row | {"success": 0, "end_date": date(2024, 3, 3)} if row["start_date"] and row["start_date"] >= CUTOFF else row
+        row | {"success": 0, "end_date": date(2024, 3, 3)} if is_held_out(row["start_date"]) else row
         for row in tables["operation_completed"]
     ]
     tables["final_report"] = [
-        row | {"report_type": swapped.get(row["report_type"])} if row["report_date"] and row["report_date"] >= CUTOFF else row
+        row | {"report_type": swapped.get(row["report_type"])} if is_held_out(row["report_date"]) else row
         for row in tables["final_report"]
     ]
     assert bag(job(spark, write_tables(tmp_path, **tables))) == bag(job(spark, messy_dir))
@@ -137,7 +140,8 @@ def test_every_agent_gets_five_new_registered_items_if_there_are_that_many(spark
 
 def test_suggestions_are_the_top_of_the_ranking_of_the_whole_catalogue(spark, tmp_path):
     chance = random.Random(4)
-    agents = [{"agent_letter": "A", "agent_no": n, "specialty": chance.choice(["maps", "radio", None])} for n in range(12)]
+    specialties = ["maps", "radio", None]
+    agents = [{"agent_letter": "A", "agent_no": n, "specialty": chance.choice(specialties)} for n in range(12)]
     items = [{"item_name": "kit", "item_no": n} for n in range(40)]
     favourites = [agent | item for agent in agents for item in chance.sample(items[:36], 3 * agent["agent_no"])]
     data_dir = write_tables(

@@ -54,9 +54,9 @@ def test_operators_work_for_a_table_outside_the_model(spark):
         checks=(Range("pages", "pages", 1),),
         repairs=(FillDefault("pages", 100),),
     )
-    offered = [(1, "a", 0, 1), (2, "a", None, 1), (2, "a", None, 1), (3, "a", 5, None), (4, "long", 0, 9), (5, "b", 5, 1)]
+    offered = [(1, "a", 0, 1), (2, "a", None, 1), (3, "a", 5, None), (4, "long", 0, 9), (5, "b", 5, 1)]
     judged = judge(
-        spark.createDataFrame(offered, book.schema),
+        spark.createDataFrame(offered * 2, book.schema),
         book,
         {"shelf": spark.sql("SELECT 1 AS shelf_no")},
         stored=spark.sql("SELECT 'b' AS isbn"),

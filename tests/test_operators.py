@@ -8,16 +8,17 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tableguard.operators.audit import log_rows
 from tableguard.model.tables import INCIDENT
+from tableguard.operators.audit import log_rows
 from tableguard.operators.claims import lost_claims
 from tableguard.operators.cooccurrence import shared_totals
 from tableguard.operators.joins import lookup
 from tableguard.operators.keys import flag_first
 from tableguard.operators.ordering import numbered
 from tableguard.operators.raises import replay_salaries
-from tableguard.operators.skew import hot_key_test
+from tableguard.operators.skew import aggregate_with_distinct_counts, hot_key_test
 from tableguard.operators.tangles import tangles
 from tests.support import compare
 from tests.support.compare import bag, by_key
@@ -102,19 +103,27 @@ def test_numbering_runs_through_all_partitions(spark):
     assert max(Counter(row.part for row in listing).values()) < 1000
 
 
-@pytest.mark.parametrize("tile_members", [3, 64])
-def test_shared_totals_count_each_pair_once_per_group(spark, tile_members):
+@pytest.mark.parametrize("large_group_rows", [1, 10, 1000])
+def test_shared_totals_count_each_pair_once_per_group(spark, large_group_rows):
     chance = random.Random(0)
-    groups = [chance.sample(range(30), size) for size in (1, 2, 3, 4, 7, 25, 30)]
+    groups = [chance.sample(range(30), size) for size in (0, 1, 2, 3, 4, 7, 25, 30)]
     expected = Counter()
     for weight, members in enumerate(groups):
         expected.update(dict.fromkeys(combinations(sorted(members), 2), weight))
-    rows = [(index, index, len(members), member) for index, members in enumerate(groups) for member in members]
+    rows = [(index, member) for index, members in enumerate(groups) for member in [*members, *members, None]]
 
-    totals = shared_totals(frame(spark, rows, "g", "w", "n_members", "member"), ["g"], ["w"], tile_members)
+    totals = shared_totals(frame(spark, rows, "g", "member"), ["g"], {"w": "min(g)"}, large_group_rows, tile_members=3)
     assert by_key(totals, "struct(first, second)", "w") == expected
 
 
+@pytest.mark.parametrize("hot_rows", [1, 4, 1000])
+def test_distinct_counts_are_the_same_by_either_route(spark, hot_rows):
+    values = [(0, 1, 1), (0, 1, 2), (0, 1, None), (0, None, 3), (1, None, None), (None, 1, 1)]
+    rows = frame(spark, values, "k", "a", "b")
+    counts = aggregate_with_distinct_counts(rows, ["k"], {"a": "a", "b": "b"}, F.count("*"), hot_rows=hot_rows)
+    assert bag(counts) == Counter([(0, 4, 1, 3), (1, 1, 0, 0), (None, 1, 1, 1)])
+
+
 @pytest.mark.parametrize("calls_per_pass", [7, 12, 1000])
 def test_salary_replay_is_the_same_in_one_pass_or_several(spark, calls_per_pass):
     chance = random.Random(3)

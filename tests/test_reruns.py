@@ -165,4 +165,4 @@ def test_allowed_and_denied_requests_go_to_separate_folders(spark, messy_dir, ou
     denied = access.write_permission_audit(spark, messy_dir, out)
     allowed = space.table(WRITE_REQUEST).read()
     assert set(denied.inputFiles()).isdisjoint(allowed.inputFiles())
-    assert bag(denied, "row_id") + bag(allowed, "row_id") == dict.fromkeys(bag(space.submitted(WRITE_REQUEST), "row_id"), 1)
+    assert bag(denied, "row_id") + bag(allowed, "row_id") == bag(space.submitted(WRITE_REQUEST).distinct(), "row_id")

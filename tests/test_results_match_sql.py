@@ -17,7 +17,8 @@ def data_dir(request):
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The selected jobs' results. On input this small they mostly wait, so several run at once."""
-    selected = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.path == request.path)
+    tests = [item for item in request.session.items if item.path == request.path]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in selected}
     pool.shutdown(cancel_futures=True)

@@ -15,7 +15,7 @@ AGENT = "agent_letter || agent_no"
 
 def test_rebuild_accepts_everything_with_nine_warnings_and_one_repair(spark, small_dir, out):
     counts = loading.rebuild_dataset(spark, small_dir, out).where("table_name != 'incident_log'")
-    assert counts.selectExpr("sum(n_offered)", "sum(n_accepted)", "sum(n_warned)", "sum(n_repaired)").first() == (41, 41, 9, 1)
+    assert counts.groupBy().sum("n_offered", "n_accepted", "n_warned", "n_repaired").first() == (41, 41, 9, 1)
 
     space = Workspace(spark, small_dir, out)
     ends = by_key(space.table(OPERATION_ONGOING).read(), "code_name", "end_date")
@@ -71,5 +71,6 @@ def test_report_dated_five_years_early_is_found(spark, small_dir):
 
 
 def test_a_user_gets_only_their_own_agents_equipment(spark, small_dir):
-    assert by_key(access.own_equipment_rows(spark, small_dir, user="agent.G"), AGENT, "item_no") == {"G89": 189, "G88": 1011}
+    own = access.own_equipment_rows(spark, small_dir, user="agent.G")
+    assert by_key(own, AGENT, "item_no") == {"G89": 189, "G88": 1011}
     assert access.own_equipment_rows(spark, small_dir, user="x' OR 'a'='a").isEmpty()

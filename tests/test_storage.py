@@ -45,10 +45,18 @@ def test_each_mode_changes_the_rows_as_promised(table, pairs):
     assert by_key(table.read(before="step3"), "k", "v") == steps[2][2]
 
 
+def test_an_upsert_does_not_hide_rows_appended_after_it(table, pairs):
+    table.write(pairs("(1, 'old'), (2, 'b')"), Mode.APPEND)
+    table.write(pairs("(1, 'new')"), Mode.UPSERT)
+    table.write(pairs("(1, 'too')"), Mode.APPEND)
+    assert bag(table.read(keys_of=pairs("(1, '')")), "v") == {("new",): 1, ("too",): 1}
+
+
 def test_quarantine_outlives_a_snapshot_but_not_a_load(table, pairs):
     judged = pairs("(1, 'a', 'accepted', 'size'), (2, 'b', 'limit', '')", "k, v, verdict, failed_checks")
     table.write(judged, Mode.LOAD)
-    assert [bag(part, "k") for part in (table.read(), table.quarantine(), table.warnings())] == [{(k,): 1} for k in (1, 2, 1)]
+    assert bag(table.read(), "k") == bag(table.warnings(), "k") == {(1,): 1}
+    assert bag(table.quarantine(), "k") == {(2,): 1}
     table.write(pairs("(3, 'c')"), Mode.SNAPSHOT)
     assert table.quarantine().count() == 1
     table.write(pairs("(3, 'c')"), Mode.LOAD)

@@ -57,7 +57,9 @@ def test_order_redelivery_and_stops_change_nothing(spark, tmp_path, job, streame
 
 
 def test_audit_logs_each_name_once_and_never_changes_an_entry(spark, tmp_path):
-    data_dir, first, log = deliver_in_three_parts(spark, streaming.stream_audit, ["incident"], "incident_arrival_log", tmp_path)
+    data_dir, first, log = deliver_in_three_parts(
+        spark, streaming.stream_audit, ["incident"], "incident_arrival_log", tmp_path
+    )
     fit, logged = set(tuples(query(data_dir, FIT_INCIDENTS))), bag(log)
     assert first <= logged and set(logged) <= fit
     assert sorted(entry[2] for entry in logged.elements()) == sorted({row[2] for row in fit})
@@ -69,6 +71,7 @@ def test_a_backlog_is_taken_in_several_batches(spark, tmp_path, out):
     scorecard = streaming.stream_agent_scorecard(spark, tmp_path, out, batch_bytes=1)
     assert by_key(scorecard, "agent_no", "n_operations") == {6: 2, 89: 1}
     assert len(list((tmp_path / "out" / "live_scorecard").iterdir())) == 3
+    assert any((tmp_path / "out" / "_checkpoints").rglob("*.changelog"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
