@@ -20,7 +20,7 @@ from tableguard.functions.predicates import any_of
 from tableguard.model.spec import Key
 from tableguard.operators.components import BLOCK_ROWS
 from tableguard.operators.joins import lookup
-from tableguard.operators.keys import first_per_key, possibly_contested
+from tableguard.operators.keys import first_per_key, possibly_contested_on_any
 from tableguard.operators.tangles import earliest_blocks, in_blocks, tangles
 from tableguard.operators.unions import stack
 from tableguard.sources.scratch import materialize
@@ -35,7 +35,7 @@ def lost_claims(claims: DataFrame, keys: Sequence[Key], block_rows: int = BLOCK_
     ``claims`` holds ``row_id`` and the key columns, none of them null. Copies count once. Returns
     ``row_id`` and ``lost``, which tells for each key whether an earlier winner had taken it.
     """
-    contested = materialize(stack(possibly_contested([(claims, key) for key in keys])).distinct())
+    contested = possibly_contested_on_any(claims, keys)
     winners = _winners(contested, keys, block_rows)
     for index, key in enumerate(keys):
         contested = lookup(contested, winners.selectExpr(*key, f"row_id AS holder_{index}"), key)

@@ -84,3 +84,8 @@ def possibly_contested(keyed: Sequence[tuple[DataFrame, Sequence[str]]]) -> list
     shared = contested_keys(stack(rows.selectExpr("row_id", "digest") for rows in hashed), ["digest"])
     shared = materialize(shared.select("digest"))
     return [rows.join(shared, "digest", "left_semi").drop("digest") for rows in hashed]
+
+
+def possibly_contested_on_any(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """The rows of one table that may be contested on any of several keys, materialized and without copies."""
+    return materialize(drop_copies(stack(possibly_contested([(rows, key) for key in keys]))))

@@ -1,13 +1,14 @@
 """Salary raises: one call, or a whole history of calls mixed with individual changes."""
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tableguard.functions.numbers import add_percent, raised_if_below
 from tableguard.functions.predicates import in_range
+from tableguard.operators.ordering import numbered
 from tableguard.operators.validation import FROM_THE_START
 from tableguard.sources.scratch import materialize
 
@@ -63,23 +64,23 @@ def replay_salaries(
     They are computed in parallel, and people are never joined to calls.
     """
     changes = changes.selectExpr("row_id", *key, "CAST(salary AS BIGINT) AS salary", "0L AS n_raises")
-    carried = changes.limit(0)
-    for page, is_last in _pages(calls, calls_per_pass):
-        if is_last:
-            return _play_page(carried.unionByName(changes), page, key)
-        within = F.col("row_id") <= page[-1].row_id
-        played = _play_page(carried.unionByName(changes.where(within)), page, key)
-        carried = materialize(played.selectExpr(f"{FROM_THE_START} AS row_id", "*"))
-        changes = changes.where(~within)
-
-
-def _pages(calls: DataFrame, size: int) -> Iterator[tuple[list[Row], bool]]:
-    """The calls in order, at most ``size`` at a time, each page with whether it is the last."""
-    remaining = calls = calls.select("row_id", "percent", "below")
-    while True:
-        page = remaining.orderBy("row_id").take(size)
-        yield page, len(page) < size
-        remaining = calls.where(F.col("row_id") > page[-1].row_id)
+    calls = calls.select("row_id", "percent", "below")
+    page = calls.take(calls_per_pass + 1)
+    if len(page) <= calls_per_pass:
+        return _play_page(changes, sorted(page), key)
+    return _play_in_passes(changes, calls, key, calls_per_pass)
+
+
+def _play_in_passes(changes: DataFrame, calls: DataFrame, key: Sequence[str], calls_per_pass: int) -> DataFrame:
+    # Both are stored in order, so that each pass reads only the files of its own stretch of history.
+    calls = materialize(numbered(calls, "row_id", name="call_no"))
+    changes = upcoming = materialize(changes.orderBy("row_id"))
+    for first in range(1, calls.count() + 1, calls_per_pass):
+        page = sorted(calls.where(in_range("call_no", first, first + calls_per_pass - 1)).drop("call_no").collect())
+        is_due = F.col("row_id") <= page[-1].row_id
+        played = materialize(_play_page(upcoming.where(is_due), page, key))
+        upcoming = played.selectExpr(f"{FROM_THE_START} AS row_id", "*").unionByName(changes.where(~is_due))
+    return _play_page(upcoming, [], key)
 
 
 def _play_page(changes: DataFrame, page: list[Row], key: Sequence[str]) -> DataFrame:

@@ -74,7 +74,7 @@ def refuse_out_of_turn(requests: DataFrame, keys: DataFrame, spec: TableSpec) ->
 def _judge_in_bulk(requests: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
     if spec.unique:
         offered = requests.where(IS_INSERT)
-        inserts = materialize(refuse_stored_keys(offered, spec, stored, offered))
+        inserts = refuse_stored_keys(offered, spec, stored, offered)
         inserts = inserts.withColumn("reasons", F.expr("replace(reasons, 'stored:', 'duplicate:')"))
         requests = materialize(stack([refuse_duplicates(inserts, spec, offered), requests.where(IS_UPDATE)]))
     return refuse_out_of_turn(requests, keys_since(stored, requests, spec), spec)

@@ -17,6 +17,7 @@ from tableguard.operators.joins import lookup, with_match
 from tableguard.operators.keys import drop_copies, flag_first
 from tableguard.operators.skew import hot_key_test
 from tableguard.operators.verdicts import UNFAULTED, refuse, with_verdict
+from tableguard.sources.scratch import materialize
 
 # The place in the order of submission of a row that was there before all others.
 FROM_THE_START = f"{-(2**63)}L"
@@ -97,7 +98,9 @@ def refuse_stored_keys(rows: DataFrame, spec: TableSpec, stored: DataFrame, offe
         taken = with_match(stored.selectExpr(*key), offered, key).distinct()
         faults[f"stored:{name}"] = f"taken_{index}"
         rows = lookup(rows, taken.selectExpr("*", f"true AS taken_{index}"), key)
-    return refuse(rows, faults).drop(*faults.values())
+    refused = refuse(rows, faults).drop(*faults.values())
+    # Settling several keys takes several passes, which should not each scan the table again.
+    return materialize(refused) if spec.unique else refused
 
 
 def refuse_duplicates(rows: DataFrame, spec: TableSpec, offered: DataFrame) -> DataFrame:

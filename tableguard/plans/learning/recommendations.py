@@ -19,7 +19,7 @@ from tableguard.sources.files import read_table
 from tableguard.sources.scratch import materialize
 
 _PAIR = (*AGENT_KEY, *ITEM_KEY)
-# Uses from this many upwards share one learned rate.
+# Uses from this many upwards share one learned rate, so the rates are a handful of rows to broadcast.
 _MANY_USES = 5
 # What the taste of all agents counts for, next to that of agents with the same specialty.
 _EVERYONE_WEIGHT = 0.25

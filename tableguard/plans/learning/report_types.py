@@ -18,7 +18,7 @@ from tableguard.plans.learning.holdout import DEFAULT_CUTOFF, dated_before, repo
 from tableguard.sources.scratch import staged
 from tableguard.sources.workspace import Workspace
 
-# Words are hashed into this many terms, which bounds the model whatever the vocabulary.
+# Words are hashed into this many terms, which bounds the model that is broadcast, whatever the vocabulary.
 _TERMS = 2**20
 
 

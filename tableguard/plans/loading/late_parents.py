@@ -11,6 +11,7 @@ from tableguard.operators.keys import drop_copies
 from tableguard.operators.unions import stack, stack_by_table
 from tableguard.operators.verdicts import refuse, with_verdict
 from tableguard.sources.commits import Mode
+from tableguard.sources.scratch import materialize
 from tableguard.sources.store import StoredTable
 from tableguard.sources.workspace import Workspace
 
@@ -25,7 +26,7 @@ def late_parent_retry(spark: SparkSession, data_dir: str, out: str | None = None
     """
     space = Workspace(spark, data_dir, out)
     label = space.label("arrivals", None, (INCIDENT, *_CHILDREN))
-    known = space.submitted(INCIDENT).groupBy(*INCIDENT.key).agg(F.min("entered_at").alias("known_at"))
+    known = materialize(space.submitted(INCIDENT).groupBy(*INCIDENT.key).agg(F.min("entered_at").alias("known_at")))
 
     def hold_and_retry(spec: TableSpec) -> None:
         table = space.table(spec)

@@ -8,7 +8,7 @@ from tableguard.functions.text import folded
 from tableguard.model.tables import FINAL_REPORT, INCIDENT, MODEL, OPERATION_TABLES
 from tableguard.operators.checks import key_sharers, key_sharers_by_table, orphans, orphans_by_table
 from tableguard.operators.joins import lookup
-from tableguard.operators.keys import drop_copies, possibly_contested
+from tableguard.operators.keys import drop_copies, possibly_contested_on_any
 from tableguard.operators.tangles import tangles
 from tableguard.operators.unions import stack, stack_by_table
 from tableguard.sources.files import read_table, read_tables
@@ -81,8 +81,7 @@ def incident_conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     incidents = read_table(spark, data_dir, INCIDENT).select("row_id", "incident_name", "incident_no")
     keys = list(INCIDENT.keys.values())
-    suspects = drop_copies(stack(possibly_contested([(incidents, key) for key in keys])))
-    members = tangles(suspects, keys).select("row_id", "tangle")
+    members = tangles(possibly_contested_on_any(incidents, keys), keys).select("row_id", "tangle")
     groups = members.groupBy("tangle").agg(F.min("row_id").alias("group_id"), F.count("*").alias("group_size"))
     return lookup(members, groups.where("group_size > 1"), ["tangle"], "inner").drop("tangle")
 

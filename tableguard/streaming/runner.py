@@ -19,8 +19,8 @@ from tableguard.sources.workspace import Workspace
 
 BatchHandler = Callable[[DataFrame, str], None]
 
-# The input taken per micro-batch, so that a large backlog is worked off in restartable steps.
-BATCH_BYTES = 64 * 2**30
+# A backlog is worked off in restartable steps of this size: a few waves of tasks on a large cluster.
+BATCH_BYTES = 4 * 2**40
 
 # A repeat may come any time later, so keys are remembered for good. That needs state off the heap.
 _STATE_SETTINGS = {
