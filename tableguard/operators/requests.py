@@ -33,19 +33,22 @@ def as_rows(requests: DataFrame, spec: TableSpec) -> DataFrame:
     all columns are null and the reason is ``malformed:cells``. The row takes its ``row_id``, actor
     and time from the request, and keeps the original as ``request_id`` and ``request``.
     """
-    declared = ", ".join(map(literal, spec.declared))
-    named_once_each = f"array_size(array_intersect(cells.col_name, array({declared}))) = array_size(cells)"
-    texts = requests.selectExpr("*", f"map_from_entries(IF({named_once_each}, cells, NULL)) AS texts")
-
-    text_of = {field.name: f"texts[{literal(field.name)}]" for field in spec.fields}
+    located = requests.selectExpr(
+        "*", *(f"int(array_position(cells.col_name, {literal(name)})) AS {name}_at" for name in spec.declared)
+    )
+    # Only if as many columns are found as there are cells does each cell name a column of its own.
+    is_usable = " + ".join(f"int({name}_at > 0)" for name in spec.declared) + " = array_size(cells)"
+    texts = located.selectExpr("*", f"({is_usable}) IS TRUE AS is_usable").selectExpr(
+        "*", *(f"IF(is_usable, get(cells, {name}_at - 1).col_text, NULL) AS {name}_text" for name in spec.declared)
+    )
     values = ", ".join(
-        f"CAST({parse_text(text_of[f.name], f.narrow_type, f.width)} AS {f.type}) AS {f.name}" for f in spec.fields
+        f"CAST({parse_text(f'{f.name}_text', f.narrow_type, f.width)} AS {f.type}) AS {f.name}" for f in spec.fields
     )
     # Filters cannot be pushed through a generator, so later ones won't parse the texts again.
     typed = texts.selectExpr("*", f"inline(array(struct({values})))")
 
-    faults = {"malformed:cells": "texts IS NULL"}
-    faults |= {f"malformed:{name}": f"{name} IS NULL AND {text} IS NOT NULL" for name, text in text_of.items()}
+    faults = {"malformed:cells": "NOT is_usable"}
+    faults |= {f"malformed:{name}": f"{name} IS NULL AND {name}_text IS NOT NULL" for name in spec.declared}
     return typed.selectExpr(
         "row_id",
         *spec.declared,
