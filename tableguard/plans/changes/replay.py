@@ -16,7 +16,7 @@ from tableguard.functions.predicates import literal, one_of
 from tableguard.model.roles import ROLES, Role, is_granted
 from tableguard.model.spec import TableSpec
 from tableguard.model.tables import AGENT_KEY, FIELD_AGENT, MODEL, WRITE_REQUEST
-from tableguard.operators.joins import distinct_keys, without_match
+from tableguard.operators.joins import distinct_keys
 from tableguard.operators.keys import drop_copies
 from tableguard.operators.raises import replay_salaries
 from tableguard.operators.requests import IS_INSERT, IS_UPDATE, as_rows, names_column, past_stored_rows, requests_for
@@ -29,10 +29,9 @@ from tableguard.plans.changes.payroll import raise_calls
 from tableguard.plans.loading.loader import load_tables
 from tableguard.sources.commits import Mode
 from tableguard.sources.scratch import materialize
+from tableguard.sources.store import StoredTable
 from tableguard.sources.workspace import Workspace
 
-REQUEST_JOURNAL = replace(WRITE_REQUEST, name="request_journal")
-
 # Rows are never deleted, and only agents' salaries can be raised.
 _SUPPORTED = f"verb IN ('insert', 'update') OR (verb = 'raise' AND target_table = {literal(FIELD_AGENT.name)})"
 
@@ -56,31 +55,46 @@ def replay_write_requests(
     """Apply every insert, update and raise in order, under grants, repairs, keys and references.
 
     Tables that ``out`` lacks are first loaded from the input. New incidents are logged. Applied
-    requests are kept in the ``request_journal`` table and refused ones in its quarantine, so a log
-    that has grown can be replayed again and only its new requests count.
+    requests are kept in the ``request_journal`` table and refused ones in its quarantine. A log
+    that has grown can be replayed again, and only its new requests count.
 
     Returns one row per new request. Its verdict is ``accepted``, or else ``denied``,
     ``unknown_table``, ``unsupported``, ``malformed``, ``limit``, ``missing``, ``orphan``,
     ``duplicate`` or ``unmatched``, with the details in ``reasons``.
     """
     space = Workspace(spark, data_dir, out)
-    journal, label = space.table(REQUEST_JOURNAL), space.label("replay", batch, [WRITE_REQUEST])
-    if not journal.has(label):
-        if not all(space.table(spec).exists() for spec in MODEL):
-            load_tables(space, MODEL, keep_stored=True)
-        # Sorted by target, so that each table's scan skips the pages of the others.
-        requests = materialize(_admit(space, roles).sortWithinPartitions("target_table", "verb"))
-        verdicts = _apply(space, requests.where(ACCEPTED).select(*WRITE_REQUEST.columns), label)
-        decided = requests.select(*WRITE_REQUEST.columns).join(verdicts, "row_id")
-        journal.write(decided.unionByName(requests.where(REFUSED)), Mode.APPEND, label)
+    if not all(space.table(spec).exists() for spec in MODEL):
+        load_tables(space, MODEL, keep_stored=True)
+    intake, journal = _open_records(space)
+
+    def finish(label: str) -> None:
+        if not journal.has(label):
+            requests = intake.written(label)
+            decided = requests.join(_apply(space, requests, label), "row_id")
+            journal.write(decided.unionByName(intake.refused(label).select(*decided.columns)), Mode.APPEND, label)
+
+    # A batch that was stopped is finished as it was taken in, even if the log has grown since.
+    finish(intake.commits.history()[-1].label)
+    label = space.label("replay", batch, [WRITE_REQUEST])
+    intake.write(_admit(space.submitted(WRITE_REQUEST), intake, roles), Mode.APPEND, label, sorted_by="target_table")
+    finish(label)
     return journal.outcome(label).select("row_id", "actor", "verb", "target_table", "verdict", "reasons")
 
 
-def _admit(space: Workspace, roles: Sequence[Role]) -> DataFrame:
-    """The requests not seen before, judged on sender, target and verb alone."""
-    requests, journal = drop_copies(space.submitted(WRITE_REQUEST)), space.table(REQUEST_JOURNAL)
-    if journal.exists():
-        requests = without_match(requests, stack([journal.read(), journal.quarantine()]), ["row_id"])
+def _open_records(space: Workspace) -> list[StoredTable]:
+    """The tables of requests taken in and of requests decided. Both start afresh after a reload."""
+    loads = [space.table(spec).commits.history()[0].number for spec in MODEL]
+    start = f"loads-{'.'.join(map(str, loads))}"
+    records = [space.table(replace(WRITE_REQUEST, name=name)) for name in ("request_intake", "request_journal")]
+    for table in records:
+        if not table.has(start):
+            table.commits.commit(Mode.LOAD, start, write=lambda _: None)
+    return records
+
+
+def _admit(submitted: DataFrame, intake: StoredTable, roles: Sequence[Role]) -> DataFrame:
+    """The requests not taken in before, judged on sender, target and verb alone."""
+    requests = drop_copies(submitted).join(stack([intake.read(), intake.quarantine()]), "row_id", "left_anti")
     faults = {
         "denied:grant": f"NOT {is_granted(roles)}",
         "unknown_table:target": f"NOT {one_of('target_table', (spec.name for spec in MODEL))}",

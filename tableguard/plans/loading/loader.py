@@ -45,7 +45,8 @@ def load_tables(
     """Replace the given tables, and all they refer to, with the input's acceptable rows.
 
     A table starts as soon as its parents are stored. If the load is stopped, calling it again on
-    the same input skips what was committed. Changed input, or another ``run`` name, loads afresh.
+    the same input skips what was committed. A table is loaded afresh if it or the input has changed
+    since, or under another ``run`` name.
 
     Args:
         space: Where to read and write.
@@ -61,7 +62,7 @@ def load_tables(
 
     def load(spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
         table = space.table(spec)
-        if not table.has(label):
+        if not table.commits.is_as_loaded(label):
             if keep_stored and table.exists():
                 return distinct_keys(table.read(), spec.key)
             rejecting = [check.name for check in spec.checks if f"{spec.name}.{check.name}" in enforced]

@@ -81,17 +81,23 @@ class CommitLog:
     def find(self, label: str) -> Commit | None:
         return next((commit for commit in self.history() if commit.label == label), None)
 
-    def commit(self, mode: Mode, label: str | None, write: Callable[[Commit], None]) -> Commit:
-        """Have ``write`` fill a new folder, unless this label is already committed."""
+    def is_as_loaded(self, label: str) -> bool:
+        """Whether the last load has this label, and only stages labelled ``<label>-...`` followed it."""
+        labels = [commit.label for commit in self.history()]
+        return labels[:1] == [label] and all(later.startswith(f"{label}-") for later in labels[1:])
+
+    def commit(self, mode: Mode, label: str | None, write: Callable[[Commit], None]) -> None:
+        """Have ``write`` fill a new folder, unless the work with this label is done.
+
+        A load is done only while nothing else has changed the table, so repeating it resets the table.
+        """
         if label is None:
             label = uuid.uuid4().hex[:12]
         elif not _LABEL.fullmatch(label):
             raise ValueError(f"label {label!r} may only hold letters, digits, '_', '.' and '-'")
-        elif done := self.find(label):
-            return done
+        elif self.is_as_loaded(label) if mode is Mode.LOAD else self.find(label):
+            return
         number = 1 + max((attempt.number for attempt in self.attempts()), default=0)
         name = f"{number:06d}-{mode}-{label}"
-        commit = Commit(number, mode, label, f"{self.folder.path}/{name}")
-        write(commit)
+        write(Commit(number, mode, label, f"{self.folder.path}/{name}"))
         self.folder.touch(f"{name}/{_MARKER}")
-        return commit

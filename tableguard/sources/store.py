@@ -39,7 +39,7 @@ class StoredTable:
         self.path = path
         self.schema = schema
         self.key = key
-        self._log = CommitLog(spark, path)
+        self.commits = CommitLog(spark, path)
 
     @classmethod
     def of(cls, spark: SparkSession, root: str, spec: TableSpec) -> "StoredTable":
@@ -47,11 +47,11 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._log.history())
+        return bool(self.commits.history())
 
     def has(self, label: str) -> bool:
         """Whether the work with this label is done."""
-        return self._log.find(label) is not None
+        return self.commits.find(label) is not None
 
     def read(self, before: str | None = None, extra: str = "", keys_of: DataFrame | None = None) -> DataFrame:
         """The rows as they are now, or as they were before the label ``before`` was committed.
@@ -77,12 +77,12 @@ class StoredTable:
 
     def quarantine(self, before: str | None = None) -> DataFrame:
         """The refused rows with their reasons and, if they came as text, the original request."""
-        commits = since_last(self._log.history(before), _REPLACE_QUARANTINE)
+        commits = since_last(self.commits.history(before), _REPLACE_QUARANTINE)
         return self._scan(commits, "quarantine", _JUDGEMENT)
 
     def warnings(self) -> DataFrame:
         """The rows, accepted or not, that failed a check; ``failed_checks`` names which."""
-        return self._scan(self._log.history(), "warnings", _JUDGEMENT)
+        return self._scan(self.commits.history(), "warnings", _JUDGEMENT)
 
     def written(self, label: str, extra: str = "") -> DataFrame:
         """The rows that one commit stored."""
@@ -96,17 +96,18 @@ class StoredTable:
         """Every row that one commit stored or refused, with its verdict."""
         return self._scan([self._commit(label)], "{rows,quarantine}", _JUDGEMENT, extra)
 
-    def write(self, rows: DataFrame, mode: Mode, label: str | None = None) -> None:
+    def write(self, rows: DataFrame, mode: Mode, label: str | None = None, sorted_by: str | None = None) -> None:
         """Commit the rows, unless this label is already committed.
 
         If they carry a ``verdict``, those that were not accepted go to the quarantine, and only
-        those keep the text of their ``request``.
+        those keep the text of their ``request``. Files that are ``sorted_by`` a column let a filter
+        on it skip most pages.
         """
         if mode is Mode.UPSERT and not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        self._log.commit(mode, label, lambda commit: _write_parts(rows, commit))
+        self.commits.commit(mode, label, lambda commit: _write_parts(rows, commit, sorted_by))
 
-    def compact_if_due(self, extra: str = "") -> None:
+    def compact_if_due(self) -> None:
         """Fold upserts into a snapshot once they outweigh the rows they apply to.
 
         Waiting that long keeps the cost of compaction proportional to the data written.
@@ -114,16 +115,16 @@ class StoredTable:
         base, upserts = self._live_commits()
         is_due = upserts and len(upserts) % UPSERTS_PER_COMPACTION == 0
         if is_due and self._bytes(upserts) >= self._bytes(base):
-            self.write(self.read(extra=extra), Mode.SNAPSHOT)
+            self.write(self.read(), Mode.SNAPSHOT)
 
     def _commit(self, label: str) -> Commit:
-        commit = self._log.find(label)
+        commit = self.commits.find(label)
         if commit is None:
             raise LookupError(f"{self.path} has no commit labelled {label!r}")
         return commit
 
     def _live_commits(self, before: str | None = None) -> tuple[list[Commit], list[Commit]]:
-        live = since_last(self._log.history(before), _REPLACE_ROWS)
+        live = since_last(self.commits.history(before), _REPLACE_ROWS)
         return (
             [commit for commit in live if commit.mode is not Mode.UPSERT],
             [commit for commit in live if commit.mode is Mode.UPSERT],
@@ -135,21 +136,22 @@ class StoredTable:
     def _scan(self, commits: Sequence[Commit], part: str, *extras: str) -> DataFrame:
         schema = ", ".join(filter(None, (self.schema, *extras)))
         wanted = {commit.path for commit in commits}
-        paths = [path for path in self._log.folder.glob(f"*/part={part}") if path.rpartition("/")[0] in wanted]
+        paths = [path for path in self.commits.folder.glob(f"*/part={part}") if path.rpartition("/")[0] in wanted]
         if not paths:
             return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
         return self.spark.read.schema(schema).parquet(*paths)
 
 
-def _write_parts(rows: DataFrame, commit: Commit) -> None:
+def _write_parts(rows: DataFrame, commit: Commit, sorted_by: str | None) -> None:
     if commit.mode not in _REPLACE_ROWS:
         rows = rows.withColumn("commit_no", F.lit(commit.number))
     if "verdict" not in rows.columns:
-        rows.write.parquet(f"{commit.path}/part=rows")
+        (rows.sortWithinPartitions(sorted_by) if sorted_by else rows).write.parquet(f"{commit.path}/part=rows")
         return
     if "request" in rows.columns:
         rows = rows.withColumn("request", F.expr(f"IF({ACCEPTED}, NULL, request)"))
     part = f"IF({ACCEPTED}, 'rows', 'quarantine')"
     if "failed_checks" in rows.columns and commit.mode is not Mode.RETRY:
         part = f"explode(IF(failed_checks != '', array({part}, 'warnings'), array({part})))"
-    rows.selectExpr("*", f"{part} AS part").write.partitionBy("part").parquet(commit.path)
+    rows = rows.selectExpr("*", f"{part} AS part")
+    (rows.sortWithinPartitions("part", sorted_by) if sorted_by else rows).write.partitionBy("part").parquet(commit.path)

@@ -1,5 +1,7 @@
 """The shape of the physical plans, and behaviour when nothing is small enough to broadcast."""
 
+from inspect import signature
+
 import pytest
 
 from tableguard.jobs import JOBS
@@ -7,7 +9,7 @@ from tableguard.model.tables import OPERATION_COMPLETED, OPERATION_KEY
 from tableguard.operators.joins import lookup, with_match, without_match
 from tableguard.operators.keys import drop_copies, first_per_key
 from tableguard.operators.skew import hot_key_test
-from tableguard.plans import access, quality, reports
+from tableguard.plans import quality, reports
 from tableguard.sources.files import read_table
 from tests.support.compare import assert_matches_sql, settings
 from tests.support.messy import messy_tables
@@ -43,7 +45,7 @@ def skewed_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("skewed"), **tables)
 
 
-@pytest.mark.parametrize("name", [*quality.__all__, *reports.__all__, *access.__all__])
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if "out" not in signature(job).parameters])
 def test_no_cross_join_and_no_row_by_row_python(spark, messy_dir, plan_of, name):
     plan = plan_of(JOBS[name](spark, messy_dir))
     assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))

@@ -44,7 +44,7 @@ def test_replay_agrees_with_one_request_at_a_time(spark, out, request, data):
     assert bag(space.log(INCIDENT).read(), "incident_name") == dict.fromkeys(tables["incident"], 1)
 
 
-def test_order_matters_and_no_request_counts_twice(spark, tmp_path, out):
+def test_each_request_sees_only_what_came_before_it(spark, tmp_path, out):
     row = operation("Q42", "2025-01-01", "2025-01-09", "new", "A12", "N1", "a423")
     newcomer = {"agent_letter": "N", "agent_no": 1}
     story = [
@@ -61,15 +61,33 @@ def test_order_matters_and_no_request_counts_twice(spark, tmp_path, out):
     ]
     data_dir = write_tables(tmp_path / "in", **small_tables(), write_request=in_order(sent for _, sent in story))
     apply_raise(spark, data_dir, out, percent=20, below=6000)
-    with stopped_at("request_journal"):
-        replay_write_requests(spark, data_dir, out)
     verdicts = by_key(replay_write_requests(spark, data_dir, out), "row_id", "verdict")
     assert verdicts == dict(enumerate((verdict for verdict, _ in story), start=1))
-
-    add_file(data_dir, "write_request", in_order([request("raise", "field_agent", percent=1, below=15000)], start=99))
-    assert by_key(replay_write_requests(spark, data_dir, out), "row_id", "verdict") == {99: "accepted"}
     salaries = by_key(read_table(spark, out, FIELD_AGENT), "agent_no", "salary")
-    assert (salaries[6], salaries[1], salaries[18]) == (13332, 14443, 15500)
+    assert (salaries[6], salaries[1], salaries[18]) == (13200, 14300, 15500)
+
+
+def test_a_raise_counts_once_across_stops_and_a_growing_log_but_again_after_a_reload(spark, tmp_path, out):
+    def send_raise(row_id):
+        sent = request("raise", "field_agent", percent=100, below=99999)
+        add_file(data_dir, "write_request", in_order([sent], start=row_id))
+
+    def salary_after_replay():
+        replay_write_requests(spark, data_dir, out)
+        return by_key(read_table(spark, out, FIELD_AGENT), "agent_no", "salary")[6]
+
+    data_dir = write_tables(tmp_path / "in", **small_tables())
+    space = Workspace(spark, data_dir, out)
+    load_tables(space, MODEL)
+    send_raise(1)
+    with stopped_at("field_agent", committed=True):
+        replay_write_requests(spark, data_dir, out)
+    send_raise(2)
+    assert salary_after_replay() == salary_after_replay() == 20000
+
+    load_tables(space, MODEL)
+    assert by_key(read_table(spark, out, FIELD_AGENT), "agent_no", "salary")[6] == 5000
+    assert salary_after_replay() == 20000
 
 
 def test_renumbering_incidents_is_exact_across_blocks(spark, tmp_path):
