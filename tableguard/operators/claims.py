@@ -57,6 +57,7 @@ def _winners(claims: DataFrame, keys: Sequence[Key], block_rows: int) -> DataFra
         if n_open > max(block_rows, _STALLED_SHARE * n_before) and "block" not in claims.columns:
             claims = materialize(in_blocks(tangles(claims, keys, block_rows), block_rows))
 
+    # What is left has been counted, and fits in one block.
     last_block = claims.coalesce(1).withColumn("block", F.lit(0))
     return stack([*won, materialize(_play_blocks(last_block, keys).select(*columns))])
 

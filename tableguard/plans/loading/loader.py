@@ -58,7 +58,7 @@ def load_tables(
     specs = with_ancestors(specs)
     if unknown := set(enforced) - check_names(specs):
         raise ValueError(f"unknown checks {sorted(unknown)}; choose from {sorted(check_names(specs))}")
-    label = space.label("load", run, specs, sorted(enforced))
+    label = space.label("run", run, specs, sorted(enforced))
 
     def load(spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
         table = space.table(spec)

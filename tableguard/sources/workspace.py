@@ -25,7 +25,8 @@ class Workspace:
         self.spark = spark
         self.data_dir = str(data_dir)
         self.root = str(out or fresh_path(spark, "out"))
-        logger.info("reading %s, writing to %s", self.data_dir, self.root)
+        if not out:
+            logger.info("writing to %s", self.root)
 
     def submitted(self, spec: TableSpec) -> DataFrame:
         """A table of the input folder."""

@@ -24,7 +24,9 @@ def add_file(folder, name, rows):
     schema = pa.schema([(field.name, _ARROW_TYPES.get(field.type, _CELLS)) for field in table_named(name).all_fields])
     files = Path(folder) / f"{name}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), files / f"part-{len(list(files.iterdir())):03d}.parquet")
+    # Written under a name that Spark ignores, so that a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(rows, schema), files / "_incoming")
+    (files / "_incoming").rename(files / f"part-{len(list(files.iterdir())):03d}.parquet")
 
 
 def write_tables(folder, **tables):

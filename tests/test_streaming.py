@@ -1,6 +1,8 @@
 """Streams must end up as if everything had come at once, however it is cut up, reordered or stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -75,6 +77,23 @@ def test_a_backlog_is_taken_in_several_batches(spark, tmp_path, out):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, out):
+    first, second = small_tables()["incident"][:2]
+    add_file(tmp_path, "incident", [first])
+    with ThreadPoolExecutor(1) as pool:
+        log = pool.submit(streaming.stream_audit, spark, tmp_path, out, every="1 second")
+        while not (spark.streams.active or log.done()):
+            time.sleep(0.1)
+        for running in spark.streams.active:
+            try:
+                running.processAllAvailable()
+                add_file(tmp_path, "incident", [first, second])
+                running.processAllAvailable()
+            finally:
+                running.stop()
+        assert by_key(log.result(), "incident_name", "incident_no") == {"I1": 5, "I2": 1888}
+
+
 def test_a_late_insert_takes_over_and_releases_the_updates_that_waited_for_it(spark, tmp_path, out):
     key = {"agent_letter": "N", "agent_no": 1}
     too_early, late_insert, *others = in_order(
