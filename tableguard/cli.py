@@ -8,10 +8,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tableguard.catalog import register_for_sql
+from tableguard.folders import Folder
 from tableguard.jobs import JOBS, Job
 from tableguard.session import build_session
 from tableguard.sources.commits import CommitLog
-from tableguard.sources.folders import Folder
 
 # How an argument of each type is given. Arguments of other types can be passed from Python only.
 _OPTIONS = {

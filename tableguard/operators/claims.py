@@ -23,7 +23,7 @@ from tableguard.operators.joins import lookup
 from tableguard.operators.keys import first_per_key, possibly_contested_on_any
 from tableguard.operators.tangles import earliest_blocks, in_blocks, tangles
 from tableguard.operators.unions import stack
-from tableguard.sources.scratch import materialize
+from tableguard.scratch import materialize
 
 # A pass that leaves more than this share of its rows open has run into long chains.
 _STALLED_SHARE = 0.75

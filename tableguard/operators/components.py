@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableguard.operators.joins import lookup
-from tableguard.sources.scratch import materialize
+from tableguard.scratch import materialize
 
 # The most rows of a few numbers or keys that one task is asked to hold in memory.
 BLOCK_ROWS = 250_000

@@ -21,7 +21,7 @@ from tableguard.operators.tangles import earliest_blocks, in_blocks, tangles
 from tableguard.operators.unions import stack
 from tableguard.operators.updates import updatable_parents
 from tableguard.operators.verdicts import UNFAULTED
-from tableguard.sources.scratch import materialize
+from tableguard.scratch import materialize
 
 
 def depends_on_order(spec: TableSpec) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tableguard.functions.predicates import all_present
 from tableguard.operators.skew import by_route
 from tableguard.operators.unions import stack
-from tableguard.sources.scratch import materialize
+from tableguard.scratch import materialize
 
 
 def drop_copies(rows: DataFrame, *columns: str) -> DataFrame:

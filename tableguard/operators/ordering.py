@@ -5,7 +5,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableguard.sources.scratch import materialize_in_order
+from tableguard.scratch import materialize_in_order
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _PLACE_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"

@@ -10,7 +10,7 @@ from tableguard.functions.numbers import add_percent, raised_if_below
 from tableguard.functions.predicates import in_range
 from tableguard.operators.ordering import numbered
 from tableguard.operators.validation import FROM_THE_START
-from tableguard.sources.scratch import materialize
+from tableguard.scratch import materialize
 
 # The most raise calls that one pass sends to every task.
 CALLS_PER_PASS = 50_000

@@ -19,7 +19,7 @@ from tableguard.operators.unions import stack
 from tableguard.operators.updates import screen_updates
 from tableguard.operators.validation import FROM_THE_START, refuse_duplicates, refuse_stored_keys, screen
 from tableguard.operators.verdicts import UNFAULTED, refuse, with_verdict
-from tableguard.sources.scratch import materialize
+from tableguard.scratch import materialize
 
 
 def screen_requests(requests: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:

@@ -10,7 +10,7 @@ from tableguard.operators.components import BLOCK_ROWS, connected_components
 from tableguard.operators.joins import lookup
 from tableguard.operators.keys import contested_keys
 from tableguard.operators.ordering import numbered
-from tableguard.sources.scratch import materialize
+from tableguard.scratch import materialize
 
 
 def tangles(rows: DataFrame, keys: Sequence[Key], block_rows: int = BLOCK_ROWS) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tableguard.functions.predicates import literal
 from tableguard.model.spec import TableSpec
@@ -17,3 +17,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def stack_by_table(specs: Iterable[TableSpec], rows_of: Callable[[TableSpec], DataFrame]) -> DataFrame:
     """Stack one result per table, with a leading ``table_name`` column."""
     return stack(rows_of(spec).selectExpr(f"{literal(spec.name)} AS table_name", "*") for spec in specs)
+
+
+def table_placeholders(spark: SparkSession, specs: Iterable[TableSpec]) -> DataFrame:
+    """A row with only a ``table_name`` for each table. Stacked in, it keeps empty tables in a summary."""
+    return spark.sql(f"SELECT explode(array({', '.join(literal(spec.name) for spec in specs)})) AS table_name")

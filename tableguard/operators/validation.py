@@ -17,7 +17,7 @@ from tableguard.operators.joins import lookup, with_match
 from tableguard.operators.keys import drop_copies, flag_first
 from tableguard.operators.skew import hot_key_test
 from tableguard.operators.verdicts import UNFAULTED, refuse, with_verdict
-from tableguard.sources.scratch import materialize
+from tableguard.scratch import materialize
 
 # The place in the order of submission of a row that was there before all others.
 FROM_THE_START = f"{-(2**63)}L"

@@ -7,12 +7,12 @@ holds exactly what the role may read at that time, so a withdrawn dataset is not
 from pyspark.sql import DataFrame, SparkSession
 
 from tableguard.concurrency import run_each
+from tableguard.folders import Folder
 from tableguard.functions.predicates import literal
 from tableguard.model.roles import AGENT, LEADER, Role
 from tableguard.operators.unions import stack
 from tableguard.plans.access.views import DATASETS, TableReader
 from tableguard.sources.commits import Commit, CommitLog, Mode
-from tableguard.sources.folders import Folder
 from tableguard.sources.workspace import Workspace
 
 

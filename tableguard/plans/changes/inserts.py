@@ -19,9 +19,9 @@ from tableguard.operators.requests import past_stored_rows, requested_rows
 from tableguard.operators.unions import stack_by_table
 from tableguard.operators.validation import judge
 from tableguard.operators.verdicts import ACCEPTED, with_verdict
+from tableguard.scratch import staged
 from tableguard.sources.commits import Mode
 from tableguard.sources.files import read_table
-from tableguard.sources.scratch import staged
 from tableguard.sources.workspace import Workspace
 
 

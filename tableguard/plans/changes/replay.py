@@ -27,8 +27,8 @@ from tableguard.operators.validation import FROM_THE_START
 from tableguard.operators.verdicts import ACCEPTED, REFUSED, as_accepted, refuse, with_verdict
 from tableguard.plans.changes.payroll import raise_calls
 from tableguard.plans.loading.loader import load_tables
+from tableguard.scratch import materialize
 from tableguard.sources.commits import Mode
-from tableguard.sources.scratch import materialize
 from tableguard.sources.store import StoredTable
 from tableguard.sources.workspace import Workspace
 

@@ -13,8 +13,8 @@ from tableguard.operators.unions import stack
 from tableguard.operators.updates import apply_patches, as_patches, judge_updates
 from tableguard.operators.verdicts import ACCEPTED, REFUSED, as_accepted
 from tableguard.plans.reports.scorecards import success_label
+from tableguard.scratch import staged
 from tableguard.sources.commits import Mode
-from tableguard.sources.scratch import staged
 from tableguard.sources.workspace import Workspace
 
 

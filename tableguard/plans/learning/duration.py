@@ -12,7 +12,7 @@ from tableguard.model.tables import AGENT_KEY, MAX_OPERATION_WEEKS, OPERATION_KE
 from tableguard.operators.joins import lookup
 from tableguard.plans.learning.holdout import DEFAULT_CUTOFF, dated_before, report_quality
 from tableguard.plans.operation_rows import IS_COMPLETED, latest_status, read_operations
-from tableguard.sources.scratch import staged
+from tableguard.scratch import staged
 from tableguard.sources.workspace import Workspace
 
 _LONGEST_DAYS = 365

@@ -15,8 +15,8 @@ from tableguard.operators.joins import distinct_keys, lookup, with_match, withou
 from tableguard.operators.keys import first_per_key
 from tableguard.operators.ordering import numbered
 from tableguard.operators.unions import stack
+from tableguard.scratch import materialize
 from tableguard.sources.files import read_table
-from tableguard.sources.scratch import materialize
 
 _PAIR = (*AGENT_KEY, *ITEM_KEY)
 # Uses from this many upwards share one learned rate, so the rates are a handful of rows to broadcast.

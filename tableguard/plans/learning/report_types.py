@@ -15,7 +15,7 @@ from tableguard.model.tables import FIELD_REPORT, FINAL_REPORT, MANAGEMENT_REPOR
 from tableguard.operators.joins import lookup
 from tableguard.operators.keys import drop_copies, first_per_key
 from tableguard.plans.learning.holdout import DEFAULT_CUTOFF, dated_before, report_quality
-from tableguard.sources.scratch import staged
+from tableguard.scratch import staged
 from tableguard.sources.workspace import Workspace
 
 # Words are hashed into this many terms, which bounds the model that is broadcast, whatever the vocabulary.

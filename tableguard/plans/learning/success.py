@@ -13,7 +13,7 @@ from tableguard.operators.joins import lookup
 from tableguard.operators.keys import first_per_key
 from tableguard.plans.learning.holdout import DEFAULT_CUTOFF, dated_before, report_quality
 from tableguard.plans.operation_rows import IS_COMPLETED, latest_status, read_operations
-from tableguard.sources.scratch import staged
+from tableguard.scratch import staged
 from tableguard.sources.workspace import Workspace
 
 # The commonest competence levels each get a weight. Agents of any other level count as average.

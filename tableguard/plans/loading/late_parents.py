@@ -10,8 +10,8 @@ from tableguard.operators.joins import lookup, without_match
 from tableguard.operators.keys import drop_copies
 from tableguard.operators.unions import stack, stack_by_table
 from tableguard.operators.verdicts import refuse, with_verdict
+from tableguard.scratch import materialize
 from tableguard.sources.commits import Mode
-from tableguard.sources.scratch import materialize
 from tableguard.sources.store import StoredTable
 from tableguard.sources.workspace import Workspace
 

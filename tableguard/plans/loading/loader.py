@@ -24,6 +24,10 @@ class Load:
         """The rows that the load stored."""
         return self.space.table(spec).written(self.label)
 
+    def refused(self, spec: TableSpec) -> DataFrame:
+        """The rows that the load quarantined, with their reasons."""
+        return self.space.table(spec).refused(self.label)
+
     def outcome(self, spec: TableSpec) -> DataFrame:
         """Every row that was offered, repaired and with its verdict."""
         return self.space.table(spec).outcome(self.label)
@@ -34,6 +38,12 @@ def check_names(specs: Iterable[TableSpec]) -> frozenset[str]:
     return frozenset(f"{spec.name}.{check.name}" for spec in specs for check in spec.checks)
 
 
+def require_known_checks(names: Collection[str], specs: Sequence[TableSpec]) -> None:
+    """Raise for a misspelt check name, which would otherwise be ignored without notice."""
+    if unknown := set(names) - check_names(specs):
+        raise ValueError(f"unknown checks {sorted(unknown)}; choose from {sorted(check_names(specs))}")
+
+
 def load_tables(
     space: Workspace,
     specs: Sequence[TableSpec],
@@ -56,8 +66,7 @@ def load_tables(
         keep_stored: Load only the tables that the root lacks, and leave the others as they are.
     """
     specs = with_ancestors(specs)
-    if unknown := set(enforced) - check_names(specs):
-        raise ValueError(f"unknown checks {sorted(unknown)}; choose from {sorted(check_names(specs))}")
+    require_known_checks(enforced, specs)
     label = space.label("run", run, specs, sorted(enforced))
 
     def load(spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:

@@ -9,30 +9,32 @@ from tableguard.functions.predicates import literal
 from tableguard.model.spec import TableSpec
 from tableguard.model.tables import INCIDENT, MODEL
 from tableguard.operators.keys import first_per_key
-from tableguard.operators.unions import stack, stack_by_table
+from tableguard.operators.unions import stack, stack_by_table, table_placeholders
 from tableguard.operators.verdicts import ACCEPTED
-from tableguard.plans.loading.loader import Load, check_names, load_tables
+from tableguard.plans.loading.loader import Load, check_names, load_tables, require_known_checks
 from tableguard.sources.workspace import Workspace
 
 
 def rebuild_dataset(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Reload all tables with checks as warnings, and count what became of each table's rows."""
     load = load_tables(Workspace(spark, data_dir, out), MODEL)
-
-    def counts(spec: TableSpec) -> DataFrame:
-        return load.outcome(spec).selectExpr(
-            "count(*) AS n_offered",
+    rows = stack_by_table(MODEL, lambda spec: load.outcome(spec).selectExpr("verdict", "repaired", "failed_checks"))
+    counts = (
+        stack([rows, table_placeholders(spark, MODEL)])
+        .groupBy("table_name")
+        .agg(
+            F.expr("count(verdict) AS n_offered"),
             *(
-                f"count_if(verdict = '{verdict}') AS n_{verdict}"
+                F.expr(f"count_if(verdict = '{verdict}') AS n_{verdict}")
                 for verdict in ("accepted", "limit", "missing", "orphan", "duplicate")
             ),
-            f"count_if({ACCEPTED} AND repaired) AS n_repaired",
-            f"count_if({ACCEPTED} AND failed_checks != '') AS n_warned",
+            F.expr(f"count_if({ACCEPTED} AND repaired) AS n_repaired"),
+            F.expr(f"count_if({ACCEPTED} AND failed_checks != '') AS n_warned"),
         )
-
+    )
     log = load.space.log(INCIDENT).written(load.label)
     logged = log.selectExpr("'incident_log' AS table_name", "count(*) AS n_offered", "count(*) AS n_accepted")
-    return stack([stack_by_table(MODEL, counts), logged]).fillna(0)
+    return stack([counts, logged]).fillna(0)
 
 
 def rebuild_dataset_strict(
@@ -42,12 +44,9 @@ def rebuild_dataset_strict(
 
     ``warn_only`` names checks, such as ``field_agent.salary``, that should not reject after all.
     """
-    if unknown := set(warn_only) - check_names(MODEL):
-        raise ValueError(f"unknown checks {sorted(unknown)}; choose from {sorted(check_names(MODEL))}")
+    require_known_checks(warn_only, MODEL)
     load = load_tables(Workspace(spark, data_dir, out), MODEL, enforced=check_names(MODEL) - set(warn_only))
-    return stack_by_table(
-        MODEL, lambda spec: load.space.table(spec).refused(load.label).selectExpr("row_id", "verdict AS reason")
-    )
+    return stack_by_table(MODEL, lambda spec: load.refused(spec).selectExpr("row_id", "verdict AS reason"))
 
 
 def load_warnings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -77,16 +76,13 @@ def rejected_parent_impact(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def _children_lost(load: Load, parent: TableSpec) -> DataFrame:
-    def refused(spec: TableSpec) -> DataFrame:
-        return load.space.table(spec).refused(load.label)
-
     lacks_parent = f"array_contains(split(reasons, ','), {literal(f'orphan:{parent.name}')})"
     children = stack(
-        refused(child).where(lacks_parent).select(*parent.key) for child in MODEL if parent in child.parents
+        load.refused(child).where(lacks_parent).select(*parent.key) for child in MODEL if parent in child.parents
     )
     lost = children.groupBy(*parent.key).agg(F.count("*").alias("n_children"))
     return (
-        first_per_key(refused(parent), parent.key)
+        first_per_key(load.refused(parent), parent.key)
         .join(lost, list(parent.key))
         .select("row_id", "verdict", "n_children")
     )

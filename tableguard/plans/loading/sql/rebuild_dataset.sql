@@ -1,6 +1,8 @@
--- uses: model_tables, load_verdicts, fill_default, clamp_end_date
+-- uses: model_tables, load_verdicts, clamp_end_date
 WITH repaired AS (
-    SELECT table_name, row_id, true AS was_repaired FROM fill_default WHERE defaulted
+    SELECT 'team_leader' AS table_name, row_id, true AS was_repaired FROM team_leader WHERE salary IS NULL
+    UNION
+    SELECT 'field_agent', row_id, true FROM field_agent WHERE salary IS NULL
     UNION
     SELECT table_name, row_id, true FROM operation_rows JOIN clamp_end_date USING (table_name, row_id)
     WHERE end_by_week != end_date

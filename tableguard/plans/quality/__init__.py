@@ -9,7 +9,7 @@ from tableguard.plans.quality.keys import (
     missing_parent_worklist,
 )
 from tableguard.plans.quality.profile import approx_heavy_references, approx_key_cardinality, data_quality_summary
-from tableguard.plans.quality.repairs import clamp_end_date, fill_default
+from tableguard.plans.quality.repairs import clamp_end_date
 from tableguard.plans.quality.values import (
     check_allowed_values,
     check_date_order,
@@ -38,7 +38,6 @@ __all__ = [
     "check_unique",
     "clamp_end_date",
     "data_quality_summary",
-    "fill_default",
     "incident_conflict_groups",
     "missing_parent_worklist",
 ]

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableguard.functions.predicates import any_missing, any_of, literal
+from tableguard.functions.predicates import any_missing, any_of
 from tableguard.functions.text import joined
 from tableguard.model.spec import TableSpec
 from tableguard.model.tables import AGENT_KEY, INCIDENT_KEY, ITEM_KEY, LEADER_KEY, MODEL, OPERATION_COMPLETED
 from tableguard.operators.checks import key_sharers_by_table, orphans_by_table
 from tableguard.operators.sketches import count_digests, heavy_values, value_digest
-from tableguard.operators.unions import stack, stack_by_table
+from tableguard.operators.unions import stack, stack_by_table, table_placeholders
 from tableguard.sources.files import read_table, read_tables
 
 _FAULT_KINDS = ("limit", "missing", "check", "orphan", "repeated")
@@ -37,7 +37,7 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         stack_by_table(MODEL, row_faults),
         orphans_by_table(tables, MODEL).selectExpr("table_name", "row_id", "true AS has_orphan"),
         sharers.selectExpr("table_name", "row_id", "first_row_id < row_id AS has_repeated"),
-        _table_names(spark),
+        table_placeholders(spark, MODEL),
     ]
     return (
         stack(findings)
@@ -58,7 +58,7 @@ def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     def keys(spec: TableSpec) -> DataFrame:
         return read_table(spark, data_dir, spec).selectExpr("row_id", f"{value_digest(spec.key)} AS digest")
 
-    counts = count_digests(stack([stack_by_table(MODEL, keys), _table_names(spark)]), "table_name")
+    counts = count_digests(stack([stack_by_table(MODEL, keys), table_placeholders(spark, MODEL)]), "table_name")
     return counts.withColumnsRenamed({"n_digests": "n_keyed", "approx_distinct": "approx_keys"})
 
 
@@ -67,8 +67,3 @@ def approx_heavy_references(spark: SparkSession, data_dir: str, *, share: float
     references = {kind: joined(key) for kind, key in _REFERENCES.items()}
     heavy = heavy_values(read_table(spark, data_dir, OPERATION_COMPLETED), references, share)
     return heavy.selectExpr("kind AS ref_kind", "value AS ref_key", "approx_rows")
-
-
-def _table_names(spark: SparkSession) -> DataFrame:
-    """A row without a ``row_id`` for each table, which keeps empty tables in a summary."""
-    return spark.sql(f"SELECT explode(array({', '.join(literal(spec.name) for spec in MODEL)})) AS table_name")

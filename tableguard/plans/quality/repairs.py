@@ -1,13 +1,11 @@
-"""Previews of what the write-time repairs do."""
+"""A preview of what the duration cap does to end dates."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableguard.functions.dates import capped_end, sunday_week
-from tableguard.model.spec import TableSpec
-from tableguard.model.tables import MAX_OPERATION_WEEKS, OPERATION_TABLES, STAFF_TABLES
+from tableguard.model.tables import MAX_OPERATION_WEEKS, OPERATION_TABLES
 from tableguard.operators.keys import drop_copies
 from tableguard.operators.unions import stack_by_table
-from tableguard.operators.validation import repair
 from tableguard.sources.files import read_table
 
 
@@ -24,12 +22,3 @@ def clamp_end_date(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{capped_end('start_date', 'end_date', MAX_OPERATION_WEEKS, 'week_number')} AS end_by_week",
         f"{capped_end('start_date', 'end_date', MAX_OPERATION_WEEKS, 'elapsed')} AS end_by_days",
     )
-
-
-def fill_default(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each staff row's salary as a load would store it, and whether it is the default filled in."""
-
-    def salaries(spec: TableSpec) -> DataFrame:
-        return repair(read_table(spark, data_dir, spec), spec).selectExpr("row_id", "salary", "repaired AS defaulted")
-
-    return stack_by_table(STAFF_TABLES, salaries)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableguard.sources.folders import Folder
+from tableguard.folders import Folder
 
 _CHOOSING_FOLDER = threading.Lock()
 

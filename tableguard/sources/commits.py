@@ -14,7 +14,7 @@ from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
-from tableguard.sources.folders import Folder
+from tableguard.folders import Folder
 
 _MARKER = "_COMMITTED"
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")

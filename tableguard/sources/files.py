@@ -5,8 +5,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableguard.folders import Folder
 from tableguard.model.spec import TableSpec
-from tableguard.sources.folders import Folder
 from tableguard.sources.store import StoredTable
 
 

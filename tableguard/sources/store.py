@@ -12,13 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableguard.folders import Folder
 from tableguard.model.spec import Key, TableSpec
 from tableguard.operators.joins import lookup, with_match
 from tableguard.operators.keys import first_per_key
 from tableguard.operators.requests import REQUEST_SCHEMA
 from tableguard.operators.verdicts import ACCEPTED, VERDICT_SCHEMA
 from tableguard.sources.commits import Commit, CommitLog, Mode, since_last
-from tableguard.sources.folders import Folder
 
 UPSERTS_PER_COMPACTION = 16
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tableguard.model.spec import Key, TableSpec
 from tableguard.operators.audit import log_rows
 from tableguard.operators.joins import distinct_keys
+from tableguard.scratch import fresh_path
 from tableguard.sources.commits import Mode
 from tableguard.sources.files import fingerprint, read_table
-from tableguard.sources.scratch import fresh_path
 from tableguard.sources.store import StoredTable
 
 logger = logging.getLogger(__name__)

@@ -19,9 +19,9 @@ from tableguard.operators.updates import apply_patches, as_patches, patch_schema
 from tableguard.operators.validation import FROM_THE_START
 from tableguard.operators.verdicts import ACCEPTED, REFUSED, UNFAULTED, refuse, with_verdict
 from tableguard.plans.changes.payroll import agent_register
+from tableguard.scratch import staged
 from tableguard.sources.commits import Mode
 from tableguard.sources.files import stream_table
-from tableguard.sources.scratch import staged
 from tableguard.sources.store import StoredTable
 from tableguard.sources.workspace import Workspace
 from tableguard.streaming.runner import BATCH_BYTES, as_batch_job, once_per_key, run_stream

@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tableguard.scratch import staged
 from tableguard.sources.commits import Mode
-from tableguard.sources.scratch import staged
 from tableguard.sources.store import StoredTable
 from tableguard.sources.workspace import Workspace
 

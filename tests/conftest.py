@@ -23,6 +23,10 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving, which zoneless timestamps must not notice.
             "spark.sql.session.timeZone": "Europe/Stockholm",
+            # Faster than the default on a local disk.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
             "spark.driver.memory": "6g",
         },
     )

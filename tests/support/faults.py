@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
-from tableguard.sources.folders import Folder
+from tableguard.folders import Folder
 
 
 @contextmanager

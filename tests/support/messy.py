@@ -25,7 +25,7 @@ _ROWS = {
 }
 _REGISTERS = ("team_leader", "field_agent", "equipment_type")
 
-_LETTER = (["A", "B", "Ö"], ["", "a", "AB", "A ", "Å"])
+_LETTER = (["A", "B", "Ö"], ["", "a", "AB", "A ", "A\u030a"])
 _NUMBER = ([1, 7, 99], [0, 13, 100, 127, 128, -128, -129])
 _DATES = (
     [date(2017, 1, 1), date(2017, 1, 7), date(2023, 12, 1)],
@@ -42,13 +42,13 @@ _POOLS = {
     "agent_no": _NUMBER,
     "salary": ([12000, 12345, 25000, None], [0, -5, 11999, 25001, 35001, 59999, 60000, 2**31 - 1, -(2**31)]),
     "first_name": (["Alva", "Ysmer", "Hedrix"], ["ysmer", "x" * 26]),
-    "last_name": (["Berg", "Lund", "Kvoldrath", "Vaskelöv"], ["Vaskelöv"]),
+    "last_name": (["Berg", "Lund", "Kvoldrath", "Vaskelöv"], ["Vaskelo\u0308v"]),
     "n_successful": _COUNT,
     "n_operations": _COUNT,
     "n_lines": _COUNT,
     "n_follow_ups": _COUNT,
     "success_share": ([Decimal("0.50")], [Decimal("-9.99")]),
-    "competence": (["zon", "åter", "Äldre", "över"], ["", "ÅTER", "åter", "x" * 31]),
+    "competence": (["zon", "åter", "Äldre", "över"], ["", "ÅTER", "a\u030ater", "x" * 31]),
     "specialty": (["diving", "signals"], ["", "Diving "]),
     "user_name": (["agent.one", "agent.two", "agent.three"], ["Agent.one", "o'hara"]),
     "type_code": ([10, 32767], [32768, -32769]),
@@ -72,7 +72,7 @@ _POOLS = {
     ),
     "success": ([0, 1, 1], [-1, 2, 100, 127, 200, -200]),
     "title": (["Debrief", "Summary", "Notes"], ["", "debrief", "x" * 31]),
-    "report_type": (["Ledningsrapport", "Fältrapport"], ["", "fältrapport", "Fältrapport"]),
+    "report_type": (["Ledningsrapport", "Fältrapport"], ["", "fältrapport", "Fa\u0308ltrapport"]),
     "entry_kind": (["line", "follow_up"], ["Line", "note"]),
     "seq": _COUNT,
     "entry_text": (["budget plan", "mud rain"], ["", "a\nb", "mud " * 6000]),

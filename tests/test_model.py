@@ -58,8 +58,8 @@ def test_operators_work_for_a_table_outside_the_model(spark):
     judged = judge(
         spark.createDataFrame(offered * 2, book.schema),
         book,
-        {"shelf": spark.sql("SELECT 1 AS shelf_no")},
-        stored=spark.sql("SELECT 'b' AS isbn"),
+        {"shelf": spark.createDataFrame([(1, 1)], shelf.schema)},
+        stored=spark.createDataFrame([(1, "b", 5, 1)], book.schema),
         enforced=["pages"],
     )
     assert by_key(judged, "row_id", "struct(pages, reasons)") == {

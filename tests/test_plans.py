@@ -51,7 +51,7 @@ def test_no_cross_join_and_no_row_by_row_python(spark, messy_dir, plan_of, name)
     assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
 
 
-@pytest.mark.parametrize("name", ["table_scan", "all_operations", "operation_history_view", "fill_default"])
+@pytest.mark.parametrize("name", ["table_scan", "all_operations", "operation_history_view", "leader_stats_view"])
 def test_row_by_row_jobs_do_not_shuffle(spark, messy_dir, plan_of, name):
     assert "Exchange" not in plan_of(JOBS[name](spark, messy_dir))
 

@@ -10,8 +10,8 @@ from tableguard.operators.requests import as_rows
 from tableguard.operators.sequences import judge_in_sequence, screen_requests
 from tableguard.plans.changes import apply_raise, replay_write_requests
 from tableguard.plans.loading.loader import load_tables
+from tableguard.scratch import materialize
 from tableguard.sources.files import read_table
-from tableguard.sources.scratch import materialize
 from tableguard.sources.workspace import Workspace
 from tests.support import one_at_a_time
 from tests.support.compare import bag, by_key

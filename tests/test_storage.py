@@ -8,11 +8,11 @@ import pytest
 from tableguard.model.tables import INCIDENT, OPERATION_COMPLETED
 from tableguard.plans import layout
 from tableguard.plans.layout.clustering import clustered_write
+from tableguard.scratch import materialize, shared_folder, staged
 from tableguard.sources import store
 from tableguard.sources.clustering import file_ranges, verify_clustered
 from tableguard.sources.commits import Mode
 from tableguard.sources.files import fingerprint, read_table
-from tableguard.sources.scratch import materialize, shared_folder, staged
 from tableguard.sources.store import StoredTable
 from tableguard.sources.workspace import Workspace
 from tests.support.compare import bag, by_key, settings
