@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableguard.folders import Folder
 
 _CHOOSING_FOLDER = threading.Lock()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -79,3 +80,18 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield folder.hold(rows)
     finally:
         folder.remove()
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops an action's shuffle files as soon as the action is over.
+
+    Otherwise they wait for garbage collection, and a job of several materialized steps needs disk for
+    all its shuffles at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
