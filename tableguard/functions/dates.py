@@ -39,7 +39,7 @@ def ends_after(start: str, end: str, mode: OrderMode = "calendar") -> str:
     if mode == "calendar":
         return f"({end} > {start})"
     if mode == "day_year":
-        return f"(32 * year({end}) + day({end}) > 32 * year({start}) + day({start}))"
+        return f"(year({end}) > year({start}) OR (year({end}) = year({start}) AND day({end}) > day({start})))"
     raise ValueError(f"unknown date order mode {mode!r}")
 
 

@@ -73,8 +73,8 @@ TEAM_LEADER = TableSpec(
     fields=(
         *_LEADER,
         *_EMPLOYEE,
-        Field("n_successful", "int"),
-        Field("n_operations", "int"),
+        Field("n_successful", "int", stored_type="bigint"),
+        Field("n_operations", "int", stored_type="bigint"),
         Field("success_share", "decimal(3,2)"),
     ),
     key=LEADER_KEY,
@@ -204,6 +204,9 @@ WRITE_REQUEST = TableSpec(
     ),
 )
 
+# Requests sent after a load, to put its records right.
+CORRECTION_REQUEST = replace(WRITE_REQUEST, name="correction_request")
+
 # What the cells of a raise request name, in place of its target's columns.
 RAISE_CALL = TableSpec(
     "raise_call",
@@ -225,7 +228,9 @@ MODEL = (
     FINAL_REPORT,
 )
 
-ALL_TABLES = (*MODEL, REPORT_ENTRY, OBSERVATION, WRITE_REQUEST)
+PARENT_TABLES = tuple(spec for spec in MODEL if any(spec in child.parents for child in MODEL))
+
+ALL_TABLES = (*MODEL, REPORT_ENTRY, OBSERVATION, WRITE_REQUEST, CORRECTION_REQUEST)
 
 
 def table_named(name: str) -> TableSpec:

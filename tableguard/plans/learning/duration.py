@@ -17,8 +17,6 @@ from tableguard.sources.workspace import Workspace
 
 _LONGEST_DAYS = 365
 _USABLE = f"{IS_COMPLETED} AND days BETWEEN 1 AND {_LONGEST_DAYS}"
-# Crews of this size or more share one factor.
-_LARGE_CREW = 8
 # How many operations a type, or a crew size, needs before its own figure gets half the weight.
 _TYPE_PRIOR, _CREW_PRIOR = 2, 30
 
@@ -65,7 +63,7 @@ def _describe(rows: DataFrame) -> DataFrame:
     """One row per operation with its status, type, crew size and days. Completed rows override ongoing ones."""
     versions = rows.groupBy(*OPERATION_KEY, "status").agg(
         F.expr("datediff(max(end_date), start_date) AS days"),
-        F.least(F.count_distinct(*AGENT_KEY), F.lit(_LARGE_CREW)).alias("crew"),
+        F.count_distinct(*AGENT_KEY).alias("crew"),
     )
     return latest_status(versions).selectExpr("*", f"{folded('operation_type')} AS kind")
 

@@ -1,7 +1,7 @@
 """New favourite items for each agent.
 
 An item's score estimates the chance that the agent would favour it, from two things learned
-across all agents: how often an item used successfully so many times is a favourite, and how
+across all agents: how much each successful use adds to the odds of being a favourite, and how
 popular the item is among the agent's peers. Agents are never paired with the whole catalogue, yet
 the suggestions are exactly the best-scoring ones in it.
 """
@@ -9,18 +9,26 @@ the suggestions are exactly the best-scoring ones in it.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tableguard.functions.predicates import all_present
 from tableguard.functions.text import folded
-from tableguard.model.tables import AGENT_EQUIPMENT, AGENT_KEY, EQUIPMENT, FIELD_AGENT, ITEM_KEY, OPERATION_COMPLETED
+from tableguard.model.tables import (
+    AGENT_EQUIPMENT,
+    AGENT_KEY,
+    EQUIPMENT,
+    FIELD_AGENT,
+    ITEM_KEY,
+    OPERATION_COMPLETED,
+    OPERATION_KEY,
+)
 from tableguard.operators.joins import distinct_keys, lookup, with_match, without_match
 from tableguard.operators.keys import first_per_key
 from tableguard.operators.ordering import numbered
 from tableguard.operators.unions import stack
+from tableguard.plans.operation_rows import IN_AN_OPERATION, SUCCEEDED
 from tableguard.scratch import materialize
 from tableguard.sources.files import read_table
 
 _PAIR = (*AGENT_KEY, *ITEM_KEY)
-# Uses from this many upwards share one learned rate, so the rates are a handful of rows to broadcast.
-_MANY_USES = 5
 # What the taste of all agents counts for, next to that of agents with the same specialty.
 _EVERYONE_WEIGHT = 0.25
 
@@ -42,7 +50,7 @@ def suggest_items(
     memberships = _peer_groups(agents)
     history = materialize(_history(agents, equipment, favourites, completed))
     interests = _interests(history)
-    charts = materialize(_charts(interests, memberships, equipment))
+    charts = materialize(_charts(interests, memberships, equipment, per_agent))
 
     used = interests.where("NOT is_favourite").selectExpr(*_PAIR, "interest AS own_use")
     used = lookup(lookup(used, memberships, AGENT_KEY), charts, ("peers", *ITEM_KEY))
@@ -79,33 +87,39 @@ def _peer_groups(agents: DataFrame) -> DataFrame:
 def _history(agents: DataFrame, equipment: DataFrame, favourites: DataFrame, completed: DataFrame) -> DataFrame:
     """One row per registered agent and item they favour or have used in a successful operation."""
     favoured = distinct_keys(favourites, _PAIR).selectExpr(*_PAIR, "false AS is_use")
-    used = distinct_keys(completed.where("success = 1"), OPERATION_COMPLETED.key).selectExpr(*_PAIR, "true AS is_use")
+    uses = completed.where(IN_AN_OPERATION).groupBy(*OPERATION_COMPLETED.key).agg(F.expr("min(success) AS success"))
+    successful = uses.groupBy(*OPERATION_KEY).agg(F.expr(f"{SUCCEEDED} AS is_use")).where("is_use")
+    used = lookup(uses, successful, OPERATION_KEY, "inner").where(all_present(_PAIR)).select(*favoured.columns)
     pairs = (
         stack([favoured, used])
         .groupBy(*_PAIR)
-        .agg(F.expr("bool_or(NOT is_use) AS is_favourite"), F.expr(f"least(count_if(is_use), {_MANY_USES}) AS uses"))
+        .agg(F.expr("bool_or(NOT is_use) AS is_favourite"), F.expr("count_if(is_use) AS uses"))
     )
     return with_match(with_match(pairs, agents, AGENT_KEY), equipment, ITEM_KEY)
 
 
 def _interests(history: DataFrame) -> DataFrame:
-    """Add ``interest``: 1 for a favourite, else the share of favourites among items used that often.
+    """Add ``interest``: 1 for a favourite, else the chance that odds in proportion to its uses give.
 
     It is a decimal so that its sums, and with them the order of ties, don't vary between runs.
     """
-    rate = "CAST((count_if(is_favourite) + 1) / (count(*) + 2) AS DECIMAL(7, 6)) AS rate"
-    rates = history.groupBy("uses").agg(F.expr(rate))
-    return history.join(F.broadcast(rates), "uses").selectExpr("*", "IF(is_favourite, 1, rate) AS interest")
+    uses_for_even_odds = history.selectExpr(
+        "(coalesce(sum(uses) FILTER (WHERE NOT is_favourite), 0) + 1) / (count_if(is_favourite AND uses > 0) + 1)"
+    ).first()[0]
+    chance = f"CAST(uses / (uses + double({uses_for_even_odds})) AS DECIMAL(16, 15))"
+    return history.selectExpr("*", f"IF(is_favourite, 1, {chance}) AS interest")
 
 
-def _charts(interests: DataFrame, memberships: DataFrame, equipment: DataFrame) -> DataFrame:
+def _charts(interests: DataFrame, memberships: DataFrame, equipment: DataFrame, wanted: int) -> DataFrame:
     """Each peer group's items by falling ``appeal``, at consecutive ``position`` numbers.
 
-    Everyone's chart ends with the items nobody has touched, so that it covers the catalogue.
+    Everyone's chart ends with the first items that nobody has touched. They are new to every agent,
+    so ``wanted`` of them are enough.
     """
-    catalogue = distinct_keys(equipment, ITEM_KEY).selectExpr("*", "'everyone' AS peers", "0 AS interest")
+    untouched = without_match(distinct_keys(equipment, ITEM_KEY), interests, ITEM_KEY).orderBy(*ITEM_KEY).limit(wanted)
+    spares = untouched.selectExpr("*", "'everyone' AS peers", "0 AS interest")
     totals = (
-        stack([lookup(interests, memberships, AGENT_KEY).select(*catalogue.columns), catalogue])
+        stack([lookup(interests, memberships, AGENT_KEY).select(*spares.columns), spares])
         .groupBy("peers", *ITEM_KEY)
         .agg(F.expr("double(sum(interest)) AS total"))
     )

@@ -1,24 +1,24 @@
 """Each operation's chance of success, by logistic regression on its type, leader and crew."""
 
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableguard.functions.predicates import literal
 from tableguard.functions.text import folded
 from tableguard.model.tables import AGENT_KEY, FIELD_AGENT, LEADER_KEY, OPERATION_KEY
 from tableguard.operators.joins import lookup
 from tableguard.operators.keys import first_per_key
 from tableguard.plans.learning.holdout import DEFAULT_CUTOFF, dated_before, report_quality
-from tableguard.plans.operation_rows import IS_COMPLETED, latest_status, read_operations
+from tableguard.plans.operation_rows import IS_COMPLETED, read_operations
 from tableguard.scratch import staged
 from tableguard.sources.workspace import Workspace
 
-# The commonest competence levels each get a weight. Agents of any other level count as average.
-_COMPETENCE_LEVELS = 12
-_HASHED_FEATURES = 2**14
+_EVIDENCE = ("kind", "leader", "levels")
+_HASHED_FEATURES = 2**13
 # The L2 penalty, in operations: a leader needs some history before their weight leaves zero.
 _PRIOR_STRENGTH = 3.0
 _SCORE_BINS = 10_000
@@ -30,15 +30,13 @@ def predict_operation_success(
     """Score the ongoing operations, and the completed ones that started on or after ``cutoff``.
 
     The evidence is what is known when an operation starts: its type, its leader, and the share of
-    its crew at each competence level. Its own outcome and end date play no part.
+    its registered crew at each competence level, however rare. Its own outcome and end date play no part.
     """
     space = Workspace(spark, data_dir, out)
     in_training = f"{IS_COMPLETED} AND {dated_before('start_date', cutoff)}"
     with staged(spark, _describe(read_operations(spark, data_dir), space.submitted(FIELD_AGENT))) as operations:
-        evidence = [name for name in operations.columns if name not in (*OPERATION_KEY, "status", "label")]
-        hasher = FeatureHasher(inputCols=evidence, categoricalCols=["leader"], outputCol="features")
-        features = hasher.setNumFeatures(_HASHED_FEATURES).transform(operations)
-        scored = _score(features.where(f"{in_training} AND label IS NOT NULL"), features.where(f"NOT ({in_training})"))
+        training = operations.where(f"{in_training} AND label IS NOT NULL")
+        scored = _score(training, operations.where(f"NOT ({in_training})"))
         predictions = space.save("success_prediction", scored.select(*OPERATION_KEY, "status", "p_success", "label"))
     report_quality(space, "success_prediction", ranking_quality(predictions.where("label IS NOT NULL")))
     return predictions.drop("label")
@@ -47,35 +45,53 @@ def predict_operation_success(
 def _describe(rows: DataFrame, agents: DataFrame) -> DataFrame:
     """One row per operation with its status, label and evidence. Completed rows override ongoing ones."""
     levels = first_per_key(agents, AGENT_KEY).selectExpr(*AGENT_KEY, f"xxhash64({folded('competence')}) AS level")
-    commonest = levels.groupBy("level").count().orderBy(F.desc("count"), "level").take(_COMPETENCE_LEVELS)
     members = rows.groupBy(*OPERATION_KEY, "status", *AGENT_KEY).agg(
         F.expr("min(success) FILTER (WHERE success IN (0, 1)) AS label"),
         F.expr(f"min_by(xxhash64({', '.join(LEADER_KEY)}), row_id) AS leader"),
         F.expr("min(row_id) AS row_id"),
     )
-    versions = (
+
+    def of_latest(aggregate: str) -> str:
+        return f"IF(bool_or({IS_COMPLETED}), {aggregate} FILTER (WHERE {IS_COMPLETED}), {aggregate})"
+
+    # Only registered agents have a level, so the register bounds each list.
+    return (
         lookup(members, levels, AGENT_KEY)
-        .groupBy(*OPERATION_KEY, "status")
+        .groupBy(*OPERATION_KEY)
         .agg(
-            F.expr("min(label) AS label"),
-            F.expr("min_by(leader, row_id) AS leader"),
-            *(
-                F.expr(f"count_if(level = {literal(row.level)}) / count(*) AS share_{rank}")
-                for rank, row in enumerate(commonest)
-            ),
+            F.expr(f"{of_latest('min(status)')} AS status"),
+            F.expr(f"{of_latest('min(label)')} AS label"),
+            F.expr(f"{of_latest('min_by(leader, row_id)')} AS leader"),
+            F.expr(f"sort_array({of_latest('collect_list(level)')}) AS levels"),
         )
+        .selectExpr("*", f"{folded('operation_type')} AS kind")
     )
-    return latest_status(versions).selectExpr("*", f"{folded('operation_type')} AS kind")
+
+
+def _with_features(operations: DataFrame) -> DataFrame:
+    steps = (
+        FeatureHasher(
+            inputCols=["kind", "leader"], categoricalCols=["leader"], outputCol="setting", numFeatures=_HASHED_FEATURES
+        ),
+        HashingTF(inputCol="levels", outputCol="heads", numFeatures=_HASHED_FEATURES),
+        Normalizer(inputCol="heads", outputCol="shares", p=1.0),
+        VectorAssembler(inputCols=["setting", "shares"], outputCol="features"),
+    )
+    return reduce(lambda rows, step: step.transform(rows), steps, operations)
 
 
 def _score(training: DataFrame, scored: DataFrame) -> DataFrame:
+    """Operations with the same evidence and outcome are fitted as one weighted row."""
     n_operations, n_successful = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if n_successful in (0, n_operations):
         return scored.withColumn("p_success", F.lit((n_successful + 1) / (n_operations + 2)))
-    regression = LogisticRegression(regParam=_PRIOR_STRENGTH / n_operations, standardization=False, tol=1e-4)
+    regression = LogisticRegression(
+        weightCol="count", regParam=_PRIOR_STRENGTH / n_operations, standardization=False, tol=1e-4
+    )
+    model = regression.fit(_with_features(training.groupBy(*_EVIDENCE, "label").count()))
     probability = vector_to_array(F.col("probability"))[1]
     # Four decimals hide the noise that the order of summing gradients leaves in the last bits.
-    return regression.fit(training).transform(scored).withColumn("p_success", F.round(probability, 4))
+    return model.transform(_with_features(scored)).withColumn("p_success", F.round(probability, 4))
 
 
 def ranking_quality(labelled: DataFrame) -> DataFrame:

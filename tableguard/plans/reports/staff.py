@@ -24,8 +24,8 @@ from tableguard.sources.workspace import Workspace
 
 # The statistics kept in the leader register, and the fresh value of each.
 _REGISTER_STATISTICS = {
-    "n_successful": "try_cast(fresh.n_successful AS INT)",
-    "n_operations": "try_cast(fresh.n_total AS INT)",
+    "n_successful": "fresh.n_successful",
+    "n_operations": "fresh.n_total",
     "success_share": "fresh.success_share",
 }
 
@@ -54,8 +54,7 @@ def agent_operation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def leader_operation_stats(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Count each leader's operations and share of successes, and refresh the register with them.
 
-    The share is of completed operations, and null without any. A count too large for the
-    register's 32-bit column is stored there as null; the returned counts are always exact.
+    The share is of completed operations, and null without any.
     """
     space = Workspace(spark, data_dir, out)
     leaders = space.current(TEAM_LEADER)

@@ -92,7 +92,8 @@ def messy_tables(seed, requests=1500):
         if name not in _REGISTERS:
             rows += chance.choices(rows, k=len(rows) // 5)
         chance.shuffle(rows)
-    return tables
+    corrections = [_request(chance, tables) | {"row_id": 2**33 + index} for index in range(requests // 4)]
+    return tables | {"correction_request": corrections + corrections[::7]}
 
 
 def _rows(chance, spec):

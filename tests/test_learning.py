@@ -163,3 +163,52 @@ def test_suggestions_recover_hidden_favourites_far_better_than_popularity(spark,
     popular = dict(Counter(pair[2:] for pair in bag(shown.dropna(), *PAIR)).most_common(5))
     assert len(recovered) >= 0.4 * len(hidden)
     assert len(recovered) >= 5 * sum(pair[2:] in popular for pair in hidden)
+
+
+def completed_rows(operations):
+    """Rows for (year, days, success, agent numbers, item number) tuples, each an operation of its own."""
+    return in_order(
+        {
+            "code_name": "Q42",
+            "operation_type": "watch",
+            "start_date": date(year, 1, 1),
+            "end_date": date(year, 1, 1 + days),
+            "incident_name": f"case {number}",
+            "success": success,
+            "agent_letter": "A",
+            "agent_no": agent,
+            "item_name": "kit",
+            "item_no": item,
+        }
+        for number, (year, days, success, crew, item) in enumerate(operations)
+        for agent in crew
+    )
+
+
+def test_the_rarest_of_many_competence_levels_moves_a_score(spark, tmp_path):
+    agents = [{"agent_letter": "A", "agent_no": n, "competence": f"level {(n + 1) // 2}"} for n in range(41)]
+    past = [(2020, 5, 0 if agent == 0 else turn % 2, [agent], 1) for agent in range(41) for turn in range(20)]
+    rows = completed_rows([(2024, 5, 1, [0], 1), (2024, 5, 1, [1], 1), *past])
+    data_dir = write_tables(tmp_path, field_agent=in_order(agents), operation_completed=rows)
+    scores = by_key(learning.predict_operation_success(spark, data_dir), "incident_name", "p_success")
+    assert scores["case 0"] < scores["case 1"] - 0.2
+
+
+def test_large_crews_of_different_sizes_get_different_durations(spark, tmp_path):
+    crews = [(10, range(8)), (20, range(20))]
+    rows = completed_rows((year, days, 1, crew, 1) for year in (2024, *[2020] * 60) for days, crew in crews)
+    predicted = learning.predict_operation_duration(spark, write_tables(tmp_path, operation_completed=rows))
+    days = by_key(predicted, "incident_name", "predicted_days")
+    assert days["case 0"] < 13 and days["case 1"] > 17
+
+
+def test_more_uses_rank_higher_and_uses_in_failed_operations_do_not_count(spark, tmp_path):
+    rows = completed_rows([(2020, 5, 1, [1], 1)] * 5 + [(2020, 5, 1, [1], 2)] * 18 + [(2020, 5, 1, [1, 2], 3)] * 30)
+    data_dir = write_tables(
+        tmp_path,
+        field_agent=in_order([{"agent_letter": "A", "agent_no": 1}]),
+        equipment=in_order({"item_name": "kit", "item_no": n} for n in (1, 2, 3)),
+        operation_completed=[row | {"success": int(row["agent_no"] == 1)} for row in rows],
+    )
+    scores = by_key(learning.recommend_equipment(spark, data_dir), "item_no", "score")
+    assert scores[2] > scores[1] > scores[3] == 0
