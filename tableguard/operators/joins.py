@@ -38,3 +38,9 @@ def with_match(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFra
 def without_match(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``. A key with a null occurs nowhere."""
     return lookup(rows, distinct_keys(other, key), key, "left_anti").selectExpr(*rows.columns)
+
+
+def fits_a_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's limit for broadcast joins."""
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

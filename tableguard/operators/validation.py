@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tableguard.functions.predicates import all_present, any_of, names_where
 from tableguard.model.spec import TableSpec
 from tableguard.operators.claims import lost_claims
-from tableguard.operators.joins import lookup, with_match
+from tableguard.operators.joins import distinct_keys, fits_a_broadcast, lookup, with_match
 from tableguard.operators.keys import drop_copies, flag_first
 from tableguard.operators.skew import hot_key_test
 from tableguard.operators.verdicts import UNFAULTED, refuse, with_verdict
@@ -79,15 +79,25 @@ def screen(
 def refuse_with_references(
     rows: DataFrame, faults: Mapping[str, str], specs: Iterable[TableSpec], parents: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Refuse rows for the given faults, and for each null-free reference that finds no parent."""
-    faults, helpers = dict(faults), []
+    """Refuse rows for the given faults, and for each null-free reference that finds no parent.
+
+    Joining a large parent would shuffle the whole rows. Only their distinct references go to meet it
+    instead, and the few that it lacks are stored, so that Spark knows their size when it joins them back.
+    """
+    faults, helpers, flagged = dict(faults), [], rows
     for spec in specs:
-        parent, helper = parents[spec.name], f"{spec.name}_since"
+        parent, helper = parents[spec.name], f"{spec.name}_found"
         since = "since" if "since" in parent.columns else FROM_THE_START
-        rows = lookup(rows, parent.selectExpr(*spec.key, f"{since} AS {helper}"), spec.key)
-        faults[f"orphan:{spec.name}"] = f"{all_present(spec.key)} AND ({helper} <= row_id) IS NOT TRUE"
+        keys = parent.selectExpr(*spec.key, f"{since} AS {helper}")
+        if since != FROM_THE_START or fits_a_broadcast(keys):
+            flagged = lookup(flagged, keys, spec.key)
+            faults[f"orphan:{spec.name}"] = f"{all_present(spec.key)} AND ({helper} <= row_id) IS NOT TRUE"
+        else:
+            unknown = materialize(distinct_keys(rows, spec.key).join(keys, list(spec.key), "left_anti"))
+            flagged = lookup(flagged, unknown.selectExpr("*", f"false AS {helper}"), spec.key)
+            faults[f"orphan:{spec.name}"] = f"NOT {helper}"
         helpers.append(helper)
-    return refuse(rows, faults).drop(*helpers)
+    return refuse(flagged, faults).drop(*helpers)
 
 
 def refuse_stored_keys(rows: DataFrame, spec: TableSpec, stored: DataFrame, offered: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableguard.functions.predicates import any_missing, any_of
+from tableguard.functions.predicates import all_present, any_missing, any_of, literal
 from tableguard.functions.text import joined
-from tableguard.model.spec import TableSpec
+from tableguard.model.spec import Key, TableSpec
 from tableguard.model.tables import AGENT_KEY, INCIDENT_KEY, ITEM_KEY, LEADER_KEY, MODEL, OPERATION_COMPLETED
-from tableguard.operators.checks import key_sharers_by_table, orphans_by_table
+from tableguard.operators.joins import lookup
 from tableguard.operators.sketches import count_digests, heavy_values, value_digest
 from tableguard.operators.unions import stack, stack_by_table, table_placeholders
+from tableguard.scratch import materialize
 from tableguard.sources.files import read_table, read_tables
 
 _FAULT_KINDS = ("limit", "missing", "check", "orphan", "repeated")
@@ -21,28 +22,41 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unlike a load, this repairs nothing and judges each kind on its own. A row may count under
     several, and a faulty row still holds its key and still serves as a parent.
+
+    Each table is scanned twice. The first scan finds the few keys that are referred to but not held, or
+    held more than once. The second flags the rows, and only their ids and flags are shuffled.
     """
     tables = read_tables(spark, data_dir, MODEL)
+    held = [f"held_{n}" for n in range(max(len(spec.keys) for spec in MODEL))]
+    named = [f"named_{n}" for n in range(max(len(spec.parents) for spec in MODEL))]
 
-    def row_faults(spec: TableSpec) -> DataFrame:
+    def describe(spec: TableSpec) -> DataFrame:
         return tables[spec.name].selectExpr(
             "row_id",
-            f"{any_of(field.over_limit for field in spec.limited_fields)} AS has_limit",
+            f"{any_of(field.over_limit for field in spec.limited_fields)} IS TRUE AS has_limit",
             f"{any_missing(spec.not_null)} AS has_missing",
-            f"{any_of(check.fails for check in spec.checks)} AS has_check",
+            f"{any_of(check.fails for check in spec.checks)} IS TRUE AS has_check",
+            *(f"{_key_digest(spec, key)} AS {slot}" for slot, key in zip(held, spec.keys.values())),
+            *(f"{_key_digest(parent, parent.key)} AS {slot}" for slot, parent in zip(named, spec.parents)),
         )
 
-    sharers = key_sharers_by_table(tables, [(spec.name, key) for spec in MODEL for key in spec.keys.values()])
-    findings = [
-        stack_by_table(MODEL, row_faults),
-        orphans_by_table(tables, MODEL).selectExpr("table_name", "row_id", "true AS has_orphan"),
-        sharers.selectExpr("table_name", "row_id", "first_row_id < row_id AS has_repeated"),
-        table_placeholders(spark, MODEL),
-    ]
+    rows = stack_by_table(MODEL, describe)
+    uses = [f"{slot}, row_id" for slot in held] + [f"{slot}, bigint(NULL)" for slot in named]
+    troubled = materialize(
+        rows.selectExpr(f"stack({len(uses)}, {', '.join(uses)}) AS (digest, holder)")
+        .where("digest IS NOT NULL")
+        .groupBy("digest")
+        .agg(F.expr("min(holder) AS first_holder"), F.expr("max(holder) AS last_holder"))
+        .where("first_holder IS NULL OR first_holder < last_holder")
+    )
+    for slot in (*held, *named):
+        rows = lookup(rows, troubled.selectExpr(f"digest AS {slot}", f"struct(first_holder) AS {slot}_trouble"), [slot])
+    is_orphan = any_of(f"{slot}_trouble IS NOT NULL AND {slot}_trouble.first_holder IS NULL" for slot in named)
+    is_repeated = any_of(f"{slot}_trouble.first_holder < row_id" for slot in held)
+    flagged = rows.selectExpr("*", f"{is_orphan} AS has_orphan", f"{is_repeated} IS TRUE AS has_repeated")
+    once = flagged.select("table_name", "row_id", *(f"has_{kind}" for kind in _FAULT_KINDS)).distinct()
     return (
-        stack(findings)
-        .groupBy("table_name", "row_id")
-        .agg(*(F.expr(f"bool_or(has_{kind}) IS TRUE AS has_{kind}") for kind in _FAULT_KINDS))
+        stack([once, table_placeholders(spark, MODEL)])
         .groupBy("table_name")
         .agg(
             F.expr("count(row_id) AS n_rows"),
@@ -52,6 +66,12 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _key_digest(spec: TableSpec, key: Key) -> str:
+    """SQL for 128 bits that stand for a key's value, too many for two values to share; null if any part is."""
+    halves = (f"xxhash64({literal(f'{half} {spec.name} {key}')}, {', '.join(key)}) AS {half}" for half in ("low", "high"))
+    return f"IF({all_present(key)}, struct({', '.join(halves)}), NULL)"
+
+
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each table's distinct keys in one scan, to size a load and gauge duplication."""
 

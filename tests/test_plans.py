@@ -1,14 +1,16 @@
 """The shape of the physical plans, and behaviour when nothing is small enough to broadcast."""
 
+import re
 from inspect import signature
 
 import pytest
 
 from tableguard.jobs import JOBS
-from tableguard.model.tables import OPERATION_COMPLETED, OPERATION_KEY
-from tableguard.operators.joins import lookup, with_match, without_match
+from tableguard.model.tables import MODEL, OPERATION_COMPLETED, OPERATION_KEY
+from tableguard.operators.joins import distinct_keys, lookup, with_match, without_match
 from tableguard.operators.keys import drop_copies, first_per_key
 from tableguard.operators.skew import hot_key_test
+from tableguard.operators.validation import judge
 from tableguard.plans import quality, reports
 from tableguard.sources.files import read_table
 from tests.support.compare import assert_matches_sql, settings
@@ -96,3 +98,22 @@ def test_hot_keys_are_found_and_others_are_not(spark, skewed_dir, messy_dir):
 def test_results_hold_with_hot_keys_and_no_broadcasts(spark, skewed_dir, name):
     with settings(spark, AS_IF_HUGE):
         assert_matches_sql(JOBS[name](spark, skewed_dir).toArrow(), skewed_dir, name)
+
+
+def test_the_quality_summary_reads_each_table_once_more_after_finding_its_troubled_keys(spark, messy_dir, plan_of):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(quality.data_quality_summary(spark, messy_dir))
+    assert [plan.count(f"/{spec.name}.parquet") for spec in MODEL] == [1] * len(MODEL)
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_whole_rows_are_shuffled_once_even_if_a_parent_is_too_large_to_broadcast(spark, sample_dir, plan_of):
+    spec = OPERATION_COMPLETED
+    rows = read_table(spark, sample_dir, spec)
+    parents = {parent.name: distinct_keys(read_table(spark, sample_dir, parent), parent.key) for parent in spec.parents}
+    expected = set(judge(rows, spec, parents).collect())
+    parents["incident"] = parents["incident"].union(spark.range(100_000).selectExpr("string(id)"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        judged = judge(rows, spec, parents)
+        assert len(re.findall(r"Exchange hashpartitioning\((key_digest|_w0|xxhash64)", plan_of(judged))) == 1
+        assert set(judged.collect()) == expected
