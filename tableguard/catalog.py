@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 from tableguard.functions.dates import add_weeks, sunday_week
 from tableguard.functions.numbers import add_percent, percent_label
 from tableguard.model.tables import ALL_TABLES, OPERATION_COMPLETED
+from tableguard.plans.access.own_rows import offer_own_views
 from tableguard.plans.access.views import VIEWS
 from tableguard.plans.reports.scorecards import score_numbers
 from tableguard.sources.files import has_table
@@ -18,17 +19,20 @@ _FUNCTIONS = {
 }
 
 
-def register_for_sql(spark: SparkSession, data_dir: str) -> list[str]:
+def register_for_sql(spark: SparkSession, data_dir: str, user: str | None = None) -> list[str]:
     """Offer what a folder holds as temporary views, and return their names.
 
-    Besides the tables there are the role views and ``agent_scorecard``. A loaded root also gives
-    ``<table>_quarantine``, ``<table>_warnings`` and ``incident_log``.
+    Besides the tables there are the role views, ``agent_scorecard``, and ``my_operations`` and
+    ``my_equipment`` for ``user`` or else the session's user. A loaded root also gives
+    ``<table>_quarantine``, ``<table>_warnings``, ``<table>_waiting`` and ``incident_log``.
     """
     space = Workspace(spark, data_dir, out=data_dir)
     views = {spec.name: space.submitted(spec) for spec in ALL_TABLES if has_table(spark, data_dir, spec)}
     for spec in ALL_TABLES:
         if (table := space.table(spec)).exists():
             views |= {f"{spec.name}_quarantine": table.quarantine(), f"{spec.name}_warnings": table.warnings()}
+        if space.waiting(spec).exists():
+            views[f"{spec.name}_waiting"] = space.waiting(spec).quarantine()
         if spec.audited and space.log(spec).exists():
             views[f"{spec.name}_log"] = space.log(spec).read()
     for view in VIEWS:
@@ -41,4 +45,4 @@ def register_for_sql(spark: SparkSession, data_dir: str) -> list[str]:
         rows.createOrReplaceTempView(name)
     for signature, body in _FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
-    return list(views)
+    return [*views, *offer_own_views(spark, data_dir, user)]

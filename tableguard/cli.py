@@ -3,15 +3,17 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableguard.catalog import register_for_sql
 from tableguard.folders import Folder
 from tableguard.jobs import JOBS, Job
+from tableguard.model.tables import ALL_TABLES
 from tableguard.session import build_session
 from tableguard.sources.commits import CommitLog
+from tableguard.sources.store import StoredTable
 
 # How an argument of each type is given. Arguments of other types can be passed from Python only.
 _OPTIONS = {
@@ -24,27 +26,40 @@ _OPTIONS = {
 }
 
 
-def sql(spark: SparkSession, data_dir: str, *, statement: str) -> DataFrame:
+def sql(spark: SparkSession, data_dir: str, *, statement: str, user: str | None = None) -> DataFrame:
     """Run a Spark SQL statement over a folder's tables, views, quarantines and warnings."""
-    register_for_sql(spark, data_dir)
+    register_for_sql(spark, data_dir, user)
     return spark.sql(statement)
 
 
 def superseded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the folders under an output root that a later load or publication has replaced.
+    """List the folders under an output root that a later load, snapshot or publication has replaced.
 
     No job deletes them; that is left to whoever owns the storage and its retention policy.
     """
     root = Folder(spark, data_dir)
-    tables = {path.rpartition("/")[0] for path in root.glob("{*,roles/*,routed/*}/[0-9]*-*-*")}
-    paths = [(old.path,) for table in sorted(tables) for old in CommitLog(spark, table).superseded()]
+    tables = {path.rpartition("/")[0] for path in root.glob("{*,editions/*,intake/*,routed/*}/[0-9]*-*-*")}
+    paths = [(old,) for table in sorted(tables) for old in CommitLog(spark, table).superseded()]
     return spark.createDataFrame(paths, "path string")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the pending upserts of a root's tables, and name the manifest that lists each table's current rows."""
+    manifests = []
+    for spec in ALL_TABLES:
+        if (table := StoredTable.of(spark, data_dir, spec)).exists():
+            table.compact()
+            manifests.append((spec.name, f"{table.commits.history()[-1].path}/_MANIFEST"))
+    return spark.createDataFrame(manifests, "table_name string, manifest string")
+
+
+COMMANDS = {**JOBS, "sql": sql, "compact": compact, "superseded": superseded}
+
+
+def build_parser(jobs: Mapping[str, Job] = COMMANDS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tableguard", description="Run a job over a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {**JOBS, "sql": sql, "superseded": superseded}.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -68,8 +83,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             )
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = COMMANDS) -> None:
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, save, show = arguments.pop("job"), arguments.pop("save"), arguments.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tableguard").setLevel(logging.INFO)

@@ -8,6 +8,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._as_path(self.path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -15,6 +16,10 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def uri(self) -> str:
+        """The path with its scheme and host, for readers that don't know the cluster's default file system."""
+        return self._system.makeQualified(self._location).toUri().toString()
+
     def is_file(self) -> bool:
         return self._system.getFileStatus(self._location).isFile()
 
@@ -27,6 +32,18 @@ class Folder:
         """Create an empty file, failing if it is already there."""
         self._system.create(self._as_path(f"{self.path}/{name}"), False).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, failing if it is already there."""
+        stream = self._system.create(self._as_path(f"{self.path}/{name}"), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def close_to_others(self) -> None:
+        """Leave this folder readable by its owner only, on file systems that have permissions."""
+        self._system.setPermission(self._location, self._jvm.org.apache.hadoop.fs.permission.FsPermission("700"))
+
     def size(self) -> int:
         """The bytes stored under this path."""
         return self._system.getContentSummary(self._location).getLength()

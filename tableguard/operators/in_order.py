@@ -1,130 +1,181 @@
-"""Playing requests through in order, for the few that cannot be judged in bulk.
+"""Folding requests in order, for the few that cannot be judged in bulk.
 
-Two kinds of update make a verdict depend on the verdicts before it: one that moves a unique value,
-and so frees another, and one that names half of a reference and keeps the row's other half. Only
-the tangles that hold such an update are played, many side by side and a bounded block per task.
+Two kinds of update make a verdict depend on the verdicts before it: one that names half of a reference
+and keeps the row's other half, and one that moves a unique value and so frees another. Requests that
+can affect one another form a *chain*. Chains are folded side by side with SQL's ``aggregate``, and a
+long one a bounded page at a time. A fold notes one letter per request, which stands for its outcome.
 """
 
 from collections.abc import Mapping
 from itertools import chain
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableguard.functions.predicates import all_of, any_of, literal
+from tableguard.functions.predicates import all_of, all_present, any_of, literal
 from tableguard.model.spec import Key, TableSpec
-from tableguard.operators.joins import distinct_keys, lookup, with_match, without_match
+from tableguard.operators.joins import distinct_keys, lookup, with_match
 from tableguard.operators.keys import first_per_key
-from tableguard.operators.requests import IS_UPDATE, names_column
-from tableguard.operators.tangles import earliest_blocks, in_blocks, tangles
+from tableguard.operators.ordering import numbered, with_counts_before
+from tableguard.operators.requests import IS_INSERT, IS_UPDATE, names_column
+from tableguard.operators.tangles import tangles
 from tableguard.operators.unions import stack
 from tableguard.operators.updates import updatable_parents
+from tableguard.operators.validation import FROM_THE_START
 from tableguard.operators.verdicts import UNFAULTED
 from tableguard.scratch import materialize
 
+# The most requests of one chain that are folded within one row.
+PAGE_ROWS = 10_000
+
+_PASSED = "-"
+
 
 def depends_on_order(spec: TableSpec) -> str:
     """SQL that is true for a screened update of one of those two kinds."""
     moves_unique = [names_column(column) for column in chain(*spec.unique)]
-    names_half = [
-        any_of(f"{column} IS NOT NULL" for column in key) + " AND NOT " + all_of(map(names_column, key))
-        for key in _composite_references(spec).values()
-    ]
+    names_half = [_names_only(*pair) for key in _two_part_references(spec).values() for pair in (key, key[::-1])]
     return all_of([IS_UPDATE, UNFAULTED, any_of(moves_unique + names_half)])
 
 
-def judge_in_order(
-    requests: DataFrame, spec: TableSpec, stored: DataFrame, parents: Mapping[str, DataFrame], block_rows: int
+def judge_half_references(
+    requests: DataFrame, spec: TableSpec, stored: DataFrame, parents: Mapping[str, DataFrame], page_rows: int
 ) -> DataFrame:
-    """The ``row_id`` and ``reasons`` of every unfaulted request in a tangle whose order matters."""
-    tracked = list(dict.fromkeys(chain(*spec.keys.values(), *_composite_references(spec).values())))
-    rows = stored.select(*tracked)
-    events = requests.where(UNFAULTED).selectExpr(
+    """The ``row_id`` and ``reasons`` of the updates that name half of a reference and passed all other tests.
+
+    A row's history is cut wherever all its references are set, and each stretch is a chain. Other updates
+    apply whatever came before, so those between two halves are merged first and take no place in it.
+    """
+    references = _two_part_references(spec)
+    columns = list(chain(*references.values()))
+    steps = _half_reference_steps(requests, spec, stored, columns)
+    fails = {}
+    for parent, key in references.items():
+        for given, kept in (key, key[::-1]):
+            # The width of the kept column bounds how many parents can share the given one.
+            partners = parents[parent].groupBy(given).agg(F.expr(f"collect_list(struct({kept}, since)) AS {given}_with"))
+            steps = lookup(steps, partners, [given])
+        fails[f"orphan:{parent}"] = any_of(
+            f"e.{given} IS NOT NULL AND NOT e.sets_{kept} AND {_before_half(kept)} IS NOT NULL AND"
+            f" exists(e.{given}_with, p -> p.{kept} = {_before_half(kept)} AND p.since <= e.row_id) IS NOT TRUE"
+            for given, kept in (key, key[::-1])
+        )
+    values = (f"IF(passed AND e.sets_{name}, e.{name}, {_before_half(name)}) AS {name}" for name in columns)
+    fold = _fold("held", fails, f"struct({', '.join(values)})")
+
+    carried = steps.selectExpr("chain", f"struct({', '.join(columns)}) AS held").limit(0)
+    folded = []
+    for page in _pages(steps, page_rows):
+        folded.append(materialize(_folded(page, carried, fold)))
+        carried = folded[-1].select("chain", "held")
+    return _outcomes(stack(folded), list(fails))
+
+
+def judge_moved_values(requests: DataFrame, spec: TableSpec, stored: DataFrame, page_rows: int) -> DataFrame:
+    """The ``row_id`` and ``reasons`` of the updates of a table's unique column, and of the inserts they affect.
+
+    A chain is a tangle of such requests that share keys or values, directly or through stored rows.
+    """
+    ((value,),) = spec.unique
+    tracked, key = (*spec.key, value), f"struct({', '.join(spec.key)}) AS key"
+    claims = requests.where(f"{UNFAULTED} AND {all_present(tracked)}").selectExpr(
+        "row_id", *tracked, f"{IS_UPDATE} AS is_update"
+    )
+    linked = stack([claims, stored.selectExpr(*tracked, f"xxhash64({', '.join(tracked)}) AS row_id")])
+    tangled = tangles(linked, list(spec.keys.values())).where("is_update IS NOT NULL")
+    tangled = with_match(tangled, tangled.where("is_update"), ["tangle"]).withColumnRenamed("tangle", "chain")
+
+    is_held = "array_contains(state.held.key, e.key)"
+    fails = {
+        "unmatched:key": f"e.is_update AND NOT {is_held}",
+        "duplicate:key": f"NOT e.is_update AND {is_held}",
+        f"duplicate:{value}": f"exists(state.held, r -> r.{value} = e.{value} AND r.key != e.key)",
+    }
+    moved = f"array_append(filter(state.held, r -> r.key != e.key), struct(e.key AS key, e.{value} AS {value}))"
+    fold = _fold("coalesce(held, array())", fails, f"IF(passed, {moved}, state.held)")
+
+    versions, folded = [stored.selectExpr(*tracked, "0 AS version")], []
+    for page in _pages(numbered(tangled.selectExpr("*", key), "chain", "row_id", name="turn"), page_rows):
+        held = _rows_in_play(stack(versions), page, spec).groupBy("chain")
+        carried = held.agg(F.expr(f"collect_list(struct({key}, {value})) AS held"))
+        folded.append(materialize(_folded(page, carried, fold)))
+        versions.append(folded[-1].selectExpr("inline(held)").selectExpr("key.*", value, f"{len(folded)} AS version"))
+    return _outcomes(stack(folded), list(fails))
+
+
+def _two_part_references(spec: TableSpec) -> dict[str, Key]:
+    return {parent.name: parent.key for parent in updatable_parents(spec) if len(parent.key) > 1}
+
+
+def _names_only(given: str, kept: str) -> str:
+    return f"{given} IS NOT NULL AND NOT {names_column(kept)}"
+
+
+def _before_half(column: str) -> str:
+    return f"IF(e.preset_{column} IS NULL, state.held.{column}, e.preset_{column}.{column})"
+
+
+def _half_reference_steps(requests: DataFrame, spec: TableSpec, stored: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per half update, with ``preset_<column>``: what other writes have set since the half before it."""
+    halves = requests.where(depends_on_order(spec))
+    sets = {f"sets_{name}": f"({IS_INSERT} OR {names_column(name)})" for name in columns}
+    written = requests.where(f"{UNFAULTED} AND {any_of(sets.values())}").selectExpr(
         "row_id",
-        *tracked,
-        "request.verb AS kind",
-        "request.cells.col_name AS named",
-        f"{depends_on_order(spec)} AS depends_on_order",
+        *spec.key,
+        *columns,
+        *(f"{test} AS {name}" for name, test in sets.items()),
+        f"{depends_on_order(spec)} AS is_half",
+    )
+    starts = stored.selectExpr(FROM_THE_START, *spec.key, *columns, *["true"] * len(sets), "false")
+    history = with_match(written.union(starts), halves, spec.key).selectExpr("*", f"{all_of(sets)} AS is_cut")
+    counted = with_counts_before(history, {"cuts": "is_cut", "turn": "is_half"}, *spec.key, "row_id")
+    return (
+        counted.groupBy(F.expr("cuts + int(is_cut) AS chain"), "turn")
+        .agg(
+            *(F.expr(f"max({name}) FILTER (WHERE is_half) AS {name}") for name in ("row_id", *columns, *sets)),
+            *(
+                F.expr(f"max_by(struct({name}), row_id) FILTER (WHERE sets_{name} AND NOT is_half) AS preset_{name}")
+                for name in columns
+            ),
+        )
+        .where("row_id IS NOT NULL")
     )
 
-    def play(blocks: DataFrame, current: DataFrame) -> DataFrame:
-        facts = [_wanted_by(blocks, current, key, "row") for key in spec.keys.values()]
-        for parent, key in _composite_references(spec).items():
-            facts += [_wanted_by(blocks, parents[parent], (column,), parent) for column in key]
-        return materialize(_play_blocks(stack([blocks, *facts]), spec, tracked))
-
-    decided = []
-    waiting = materialize(_entangled(events, rows, spec, block_rows))
-    while waiting.count() > block_rows:
-        if "block" not in waiting.columns:
-            waiting = materialize(in_blocks(waiting, block_rows))
-        decided.append(play(materialize(earliest_blocks(waiting)), rows))
-        changed = first_per_key(decided[-1].where(UNFAULTED), spec.key, order="row_id DESC").select(*tracked)
-        rows = materialize(without_match(rows, changed, spec.key).unionByName(changed))
-        waiting = materialize(waiting.join(decided[-1], "row_id", "left_anti"))
-    decided.append(play(waiting.withColumn("block", F.lit(0)), rows))
-    return stack(decided).select("row_id", "reasons")
-
-
-def _composite_references(spec: TableSpec) -> dict[str, Key]:
-    return {parent.name: parent.key for parent in updatable_parents(spec) if len(parent.key) > 1}
+
+def _rows_in_play(versions: DataFrame, page: DataFrame, spec: TableSpec) -> DataFrame:
+    """The latest version of each row that has, or once had, a key or value that a page asks for."""
+    asked = (lookup(versions, distinct_keys(page, ("chain", *key)), key, "inner") for key in spec.keys.values())
+    wanted = distinct_keys(stack(asked), ("chain", *spec.key))
+    return first_per_key(lookup(versions, wanted, spec.key, "inner"), spec.key, order="version DESC")
+
+
+def _pages(steps: DataFrame, page_rows: int) -> list[DataFrame]:
+    """The first page of every chain, the second, and so on. Turns are consecutive within a chain.
+
+    The steps are stored once, sorted by page, so that a pass reads little but its own.
+    """
+    firsts = steps.groupBy("chain").agg(F.expr("min(turn) AS first_turn"))
+    paged = lookup(steps, firsts, ["chain"]).selectExpr(*steps.columns, f"(turn - first_turn) DIV {page_rows} AS page")
+    paged = materialize(paged.sortWithinPartitions("page"))
+    last = paged.agg(F.max("page")).first()[0] or 0
+    return [paged.where(f"page = {number}") for number in range(last + 1)]
+
+
+def _fold(start: str, fails: Mapping[str, str], held_after: str) -> str:
+    """SQL that folds ``events``. Conditions see ``state.held`` and the event ``e``; ``held_after`` also ``passed``."""
+    cases = " ".join(f"WHEN {test} THEN '{number}'" for number, test in enumerate(fails.values()))
+    after = f"struct({held_after} AS held, state.marks || mark AS marks)".replace("passed", f"mark = '{_PASSED}'")
+    step = f"transform(array(CASE {cases} ELSE '{_PASSED}' END), mark -> {after})[0]"
+    return f"aggregate(events, struct({start} AS held, nullif('', '{_PASSED}') AS marks), (state, e) -> {step})"
+
+
+def _folded(page: DataFrame, carried: DataFrame, fold: str) -> DataFrame:
+    event = F.struct("turn", *page.drop("turn", "chain", "page").columns)
+    chains = page.groupBy("chain").agg(F.sort_array(F.collect_list(event)).alias("events"))
+    return chains.join(carried, "chain", "left").selectExpr("chain", "events.row_id", f"inline(array({fold}))")
 
 
-def _entangled(events: DataFrame, rows: DataFrame, spec: TableSpec, block_rows: int) -> DataFrame:
-    """The requests that share a ``tangle`` with an update which depends on order."""
-    if spec.unique:
-        # A stored row connects the requests for its key with those that want its unique values.
-        linked = stack([events, rows.selectExpr("*", "xxhash64(*) AS row_id")])
-        events = tangles(linked, list(spec.keys.values()), block_rows).where("kind IS NOT NULL")
-    else:
-        events = events.selectExpr("*", f"xxhash64({', '.join(spec.key)}) AS tangle")
-    return with_match(events, events.where("depends_on_order"), ["tangle"])
-
-
-def _wanted_by(blocks: DataFrame, facts: DataFrame, columns: Key, kind: str) -> DataFrame:
-    """A copy of each fact for every block with a request that matches it in these columns."""
-    wanted = distinct_keys(blocks, ("block", *columns))
-    return lookup(wanted, facts, columns, "inner").selectExpr("*", f"{literal(kind)} AS kind")
-
-
-def _play_blocks(blocks: DataFrame, spec: TableSpec, tracked: list[str]) -> DataFrame:
-    """Run each block's requests against the rows and parent keys that were sent along with it."""
-    keys, references = spec.keys, _composite_references(spec)
-
-    def values_of(row: dict, column_sets: dict[str, Key]) -> dict[str, tuple]:
-        return {name: (name, *(row[column] for column in columns)) for name, columns in column_sets.items()}
-
-    def attempt(event: dict, row: dict, holders: dict, parent_since: dict) -> tuple[dict, str]:
-        old = holders.get(values_of(row, keys)["key"]) if event["kind"] == "update" else None
-        if event["kind"] == "update":
-            if old is None:
-                return row, "unmatched:key"
-            row = old | {column: row[column] for column in event["named"] if column in row}
-        for name, value in values_of(row, references).items():
-            is_given = None not in value and not set(references[name]).isdisjoint(event["named"])
-            if is_given and parent_since.get(value, float("inf")) > event["row_id"]:
-                return row, f"orphan:{name}"
-        for name, value in values_of(row, keys).items():
-            if holders.get(value, old) is not old:
-                return row, f"duplicate:{name}"
-        for value in values_of(old or row, keys).values():
-            holders.pop(value, None)
-        holders.update(dict.fromkeys(values_of(row, keys).values(), row))
-        return row, ""
-
-    def play(block):
-        holders, parent_since, outcomes = {}, {}, []
-        for event in block.sort_by("row_id", null_placement="at_start").to_pylist():
-            row = {column: event[column] for column in tracked}
-            if event["kind"] in references:
-                parent_since[values_of(row, references)[event["kind"]]] = event["since"]
-            elif event["kind"] == "row":
-                holders.update(dict.fromkeys(values_of(row, keys).values(), row))
-            else:
-                row, reasons = attempt(event, row, holders, parent_since)
-                outcomes.append({"row_id": event["row_id"], **row, "reasons": reasons})
-        schema = block.select(["row_id", *tracked]).schema.append(pa.field("reasons", pa.string()))
-        return pa.Table.from_pylist(outcomes, schema)
-
-    return blocks.groupBy("block").applyInArrow(play, blocks.selectExpr("row_id", *tracked, "kind AS reasons").schema)
+def _outcomes(folded: DataFrame, reasons: list[str]) -> DataFrame:
+    spelled = " ".join(f"WHEN '{number}' THEN {literal(reason)}" for number, reason in enumerate(reasons))
+    marked = folded.selectExpr("inline(arrays_zip(row_id, split(marks, ''))) AS (row_id, mark)")
+    return marked.selectExpr("row_id", f"CASE mark {spelled} ELSE '' END AS reasons")

@@ -1,11 +1,12 @@
 """Numbering all rows of a table without moving them to one partition."""
 
+from collections.abc import Mapping
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableguard.scratch import materialize_in_order
+from tableguard.scratch import materialize, materialize_in_order
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _PLACE_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
@@ -20,6 +21,22 @@ def numbered(rows: DataFrame, *order: str, name: str = "sort_no") -> DataFrame:
     """
     ordered = materialize_in_order(rows.orderBy(*map(F.expr, order)))
     sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = f"get(array({', '.join(f'{start}L' for start in starts)}), spark_partition_id())"
-    return ordered.selectExpr(f"{start} + {_PLACE_IN_PARTITION} AS {name}", "*")
+    return ordered.selectExpr(f"{_sum_before(sizes, 'spark_partition_id()')} + {_PLACE_IN_PARTITION} + 1 AS {name}", "*")
+
+
+def with_counts_before(rows: DataFrame, conditions: Mapping[str, str], *order: str) -> DataFrame:
+    """Add, under each name, how many rows earlier in a unique order meet its condition.
+
+    As in ``numbered``, ranges of the order are counted apart and offset by those before them.
+    """
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
+    counts = {name: F.expr(f"count_if({condition})") for name, condition in conditions.items()}
+    totals = ranged.groupBy("range_no").agg(*(count.alias(name) for name, count in counts.items())).collect()
+    earlier = Window.partitionBy("range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = {name: F.expr(_sum_before({row.range_no: row[name] for row in totals}, "range_no")) for name in counts}
+    return ranged.select(*rows.columns, *((offsets[name] + counts[name].over(earlier)).alias(name) for name in counts))
+
+
+def _sum_before(sizes: Mapping[int, int], partition: str) -> str:
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    return f"get(array({', '.join(f'{start}L' for start in starts)}), {partition})"

@@ -1,19 +1,19 @@
 """Salary raises: one call, or a whole history of calls mixed with individual changes."""
 
-import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableguard.functions.numbers import add_percent, raised_if_below
 from tableguard.functions.predicates import in_range
-from tableguard.operators.ordering import numbered
-from tableguard.operators.validation import FROM_THE_START
+from tableguard.operators.joins import lookup
+from tableguard.operators.ordering import with_counts_before
+from tableguard.operators.unions import stack
 from tableguard.scratch import materialize
 
-# The most raise calls that one pass sends to every task.
-CALLS_PER_PASS = 50_000
+# The most raise calls in one page, which is one row that is joined to everyone it applies to.
+CALLS_PER_PASS = 20_000
 
 _HIT = (
     "pay.salary < call.below"
@@ -21,7 +21,7 @@ _HIT = (
 )
 _COMPOUNDED = f"""
     aggregate(
-        slice(calls, first_call + 1, end_call - first_call),
+        slice(coalesce(calls, array()), int(next_call - page_start) + 1, int(played_to - next_call)),
         named_struct('salary', salary, 'n_raises', n_raises),
         (pay, call) -> IF(
             {_HIT},
@@ -61,60 +61,41 @@ def replay_salaries(
 
     Raises compound and each result is a whole number, so they have to be applied in turn. But a
     change wipes out what came before it, which makes the stretches between changes independent.
-    They are computed in parallel, and people are never joined to calls.
+    They are computed in parallel, each joined to one page of calls per pass.
     """
-    changes = changes.selectExpr("row_id", *key, "CAST(salary AS BIGINT) AS salary", "0L AS n_raises")
-    calls = calls.select("row_id", "percent", "below")
-    page = calls.take(calls_per_pass + 1)
-    if len(page) <= calls_per_pass:
-        return _play_page(changes, sorted(page), key)
-    return _play_in_passes(changes, calls, key, calls_per_pass)
-
-
-def _play_in_passes(changes: DataFrame, calls: DataFrame, key: Sequence[str], calls_per_pass: int) -> DataFrame:
-    # Both are stored in order, so that each pass reads only the files of its own stretch of history.
-    calls = materialize(numbered(calls, "row_id", name="call_no"))
-    changes = upcoming = materialize(changes.orderBy("row_id"))
-    for first in range(1, calls.count() + 1, calls_per_pass):
-        page = sorted(calls.where(in_range("call_no", first, first + calls_per_pass - 1)).drop("call_no").collect())
-        is_due = F.col("row_id") <= page[-1].row_id
-        played = materialize(_play_page(upcoming.where(is_due), page, key))
-        upcoming = played.selectExpr(f"{FROM_THE_START} AS row_id", "*").unionByName(changes.where(~is_due))
-    return _play_page(upcoming, [], key)
-
-
-def _play_page(changes: DataFrame, page: list[Row], key: Sequence[str]) -> DataFrame:
-    calls = _constant([call.asDict() for call in page], "array<struct<row_id bigint, percent int, below int>>")
-    # Of the changes between two calls only the last matters, which bounds the rows per person.
+    changes = changes.selectExpr("row_id", *key, "CAST(salary AS BIGINT) AS salary", "false AS is_call")
+    calls = calls.selectExpr("row_id", "percent", "below", "true AS is_call")
+    history = with_counts_before(stack([changes, calls]), {"next_call": "is_call"}, "row_id")
+    n_calls = history.where("is_call").count()
+    page_start = F.expr(f"next_call - next_call % {calls_per_pass} AS page_start")
+    page = F.expr("sort_array(collect_list(struct(next_call, percent, below))) AS calls")
+    pages = history.where("is_call").groupBy(page_start).agg(page)
+
+    def play_a_page(stretches: DataFrame) -> DataFrame:
+        return (
+            lookup(stretches.select("*", page_start), pages, ["page_start"])
+            .selectExpr("*", f"least(end_call, page_start + {calls_per_pass}) AS played_to")
+            .selectExpr(*key, "end_call", "is_last", "played_to", f"inline(array({_COMPOUNDED}))")
+            .withColumnRenamed("played_to", "next_call")
+        )
+
+    # Of the changes between two calls only the last matters.
+    next_change = F.lead("next_call").over(Window.partitionBy(*key).orderBy("next_call"))
     stretches = (
-        changes.withColumn("first_call", _calls_before(calls, len(page), F.col("row_id")))
-        .groupBy(*key, "first_call")
-        .agg(F.max_by("salary", "row_id").alias("salary"), F.sum("n_raises").alias("n_raises"))
+        history.where("NOT is_call")
+        .groupBy(*key, "next_call")
+        .agg(F.expr("max_by(salary, row_id) AS salary"), F.expr("sum(0) AS n_raises"))
+        .withColumns({"end_call": F.coalesce(next_change, F.lit(n_calls)), "is_last": next_change.isNull()})
     )
-    # These few bytes take long to compute, so adaptive execution must not merge their partitions.
-    partitions = changes.sparkSession.sparkContext.defaultParallelism
-    next_change = F.lead("first_call", 1, len(page)).over(Window.partitionBy(*key).orderBy("first_call"))
+    finished = []
+    if n_calls > calls_per_pass:
+        pages = materialize(pages)
+        while not stretches.isEmpty():
+            played = materialize(play_a_page(stretches))
+            finished.append(played.where("next_call = end_call"))
+            stretches = played.where("next_call < end_call")
     return (
-        stretches.repartition(partitions, *key)
-        .withColumn("end_call", next_change)
-        .withColumn("calls", calls)
-        .selectExpr(*key, "first_call", f"inline(array({_COMPOUNDED}))")
+        stack([*finished, play_a_page(stretches)])
         .groupBy(*key)
-        .agg(F.max_by("salary", "first_call").alias("salary"), F.sum("n_raises").alias("n_raises"))
+        .agg(F.max_by("salary", "is_last").alias("salary"), F.sum("n_raises").alias("n_raises"))
     )
-
-
-def _constant(value: object, data_type: str) -> Column:
-    """A nested constant that reaches the JVM as one text instead of element by element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
-def _calls_before(calls: Column, n_calls: int, row_id: Column) -> Column:
-    """How many of the sorted calls precede ``row_id``, by binary search."""
-    strides = _constant([2**bit for bit in reversed(range(n_calls.bit_length()))], "array<int>")
-
-    def advance(passed: Column, stride: Column) -> Column:
-        ahead = passed + stride
-        return F.when(F.get(calls, ahead - 1)["row_id"] < row_id, ahead).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableguard.model.spec import TableSpec
-from tableguard.operators.components import BLOCK_ROWS
-from tableguard.operators.in_order import depends_on_order, judge_in_order
+from tableguard.operators.in_order import PAGE_ROWS, depends_on_order, judge_half_references, judge_moved_values
 from tableguard.operators.joins import lookup, with_match
 from tableguard.operators.keys import drop_copies
 from tableguard.operators.requests import IS_INSERT, IS_UPDATE
@@ -39,7 +38,7 @@ def judge_in_sequence(
     spec: TableSpec,
     stored: DataFrame,
     parents: Mapping[str, DataFrame],
-    block_rows: int = BLOCK_ROWS,
+    page_rows: int = PAGE_ROWS,
 ) -> DataFrame:
     """Give each screened insert and update the verdict it would get in ``row_id`` order.
 
@@ -47,12 +46,16 @@ def judge_in_sequence(
     ``stored`` need only hold the rows concerned; it is read several times, and so are the requests.
     ``parents`` holds the result of ``keys_since`` for each parent table.
     """
-    if requests.where(depends_on_order(spec)).isEmpty():
-        return with_verdict(_judge_in_bulk(requests, spec, stored))
-
-    played = judge_in_order(requests, spec, stored, parents, block_rows)
-    in_order = requests.drop("reasons").join(played, "row_id")
-    return with_verdict(stack([in_order, _judge_in_bulk(requests.join(played, "row_id", "left_anti"), spec, stored)]))
+    order_matters = not requests.where(depends_on_order(spec)).isEmpty()
+    if spec.unique:
+        moves = judge_moved_values(requests, spec, stored, page_rows) if order_matters else None
+        requests = materialize(_settle_unique_values(requests, spec, stored, moves))
+    judged = refuse_out_of_turn(requests, keys_since(stored, requests, spec), spec)
+    if order_matters and not spec.unique:
+        halves = judge_half_references(judged, spec, stored, parents, page_rows)
+        judged = judged.join(halves.withColumnRenamed("reasons", "folded"), "row_id", "left")
+        judged = judged.withColumn("reasons", F.coalesce("folded", "reasons")).drop("folded")
+    return with_verdict(judged)
 
 
 def keys_since(stored: DataFrame, requests: DataFrame, spec: TableSpec) -> DataFrame:
@@ -71,10 +74,13 @@ def refuse_out_of_turn(requests: DataFrame, keys: DataFrame, spec: TableSpec) ->
     return refuse(lookup(requests, keys, spec.key), faults).drop("since")
 
 
-def _judge_in_bulk(requests: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
-    if spec.unique:
-        offered = requests.where(IS_INSERT)
-        inserts = refuse_stored_keys(offered, spec, stored, offered)
-        inserts = inserts.withColumn("reasons", F.expr("replace(reasons, 'stored:', 'duplicate:')"))
-        requests = materialize(stack([refuse_duplicates(inserts, spec, offered), requests.where(IS_UPDATE)]))
-    return refuse_out_of_turn(requests, keys_since(stored, requests, spec), spec)
+def _settle_unique_values(requests: DataFrame, spec: TableSpec, stored: DataFrame, moves: DataFrame | None) -> DataFrame:
+    """Decide which inserts get both their keys. ``moves`` has the reasons of the requests judged in order."""
+    settled = []
+    if moves is not None:
+        settled.append(requests.drop("reasons").join(moves, "row_id"))
+        requests = requests.join(moves, "row_id", "left_anti")
+    offered = requests.where(IS_INSERT)
+    inserts = refuse_stored_keys(offered, spec, stored, offered)
+    inserts = inserts.withColumn("reasons", F.expr("replace(reasons, 'stored:', 'duplicate:')"))
+    return stack([refuse_duplicates(inserts, spec, offered), requests.where(IS_UPDATE), *settled])

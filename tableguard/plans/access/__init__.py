@@ -4,7 +4,8 @@ They produce the right data; they are no security boundary. Storage permissions
 folders decide who can read it.
 """
 
-from tableguard.plans.access.permissions import own_equipment_rows, write_permission_audit
+from tableguard.plans.access.own_rows import own_equipment_rows, own_operations_view
+from tableguard.plans.access.permissions import write_permission_audit
 from tableguard.plans.access.publishing import publish_agent_role, publish_leader_role
 from tableguard.plans.access.views import (
     historic_incidents,
@@ -21,6 +22,7 @@ __all__ = [
     "leader_stats_view",
     "operation_history_view",
     "own_equipment_rows",
+    "own_operations_view",
     "publish_agent_role",
     "publish_leader_role",
     "write_permission_audit",

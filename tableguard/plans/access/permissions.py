@@ -1,30 +1,17 @@
-"""Row-level reads and the screening of writes."""
+"""The screening of writes."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tableguard.model.roles import ROLES, Role, is_granted
-from tableguard.model.tables import AGENT_EQUIPMENT, AGENT_KEY, FIELD_AGENT, WRITE_REQUEST
-from tableguard.operators.joins import distinct_keys, lookup
+from tableguard.model.tables import WRITE_REQUEST
 from tableguard.operators.keys import drop_copies
 from tableguard.operators.verdicts import refuse, with_verdict
 from tableguard.sources.commits import Mode
-from tableguard.sources.files import read_table
 from tableguard.sources.workspace import Workspace
 
 
-def own_equipment_rows(spark: SparkSession, data_dir: str, *, user: str | None = None) -> DataFrame:
-    """Give every user, or just ``user``, the favourite-equipment rows of the agents they log in as."""
-    agents = read_table(spark, data_dir, FIELD_AGENT)
-    if user is not None:
-        agents = agents.where(F.col("user_name") == user)
-    identities = distinct_keys(agents, ("user_name", *AGENT_KEY))
-    owned = lookup(read_table(spark, data_dir, AGENT_EQUIPMENT), identities, AGENT_KEY, "inner")
-    return owned.select("user_name", *AGENT_EQUIPMENT.columns).distinct()
-
-
 def write_permission_audit(
     spark: SparkSession, data_dir: str, out: str | None = None, *, roles: Sequence[Role] = ROLES
 ) -> DataFrame:

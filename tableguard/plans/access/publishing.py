@@ -1,9 +1,12 @@
-"""Publishing a role's datasets as ``<root>/roles/<role>/<edition>/<dataset>/``.
+"""Publishing a role's datasets, each in its own folder under the role's root.
 
-Each publication is a complete new edition that replaces the previous one in a single step. It
-holds exactly what the role may read at that time, so a withdrawn dataset is not carried over.
+Each publication is a complete new edition in ``<root>/editions/<role>/``, and the current edition is the
+role's root. It holds exactly what the role may read, so a withdrawn dataset is not under it. Nothing is
+deleted: earlier editions are closed to all but their owner, and listed for retention.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tableguard.concurrency import run_each
@@ -15,6 +18,8 @@ from tableguard.plans.access.views import DATASETS, TableReader
 from tableguard.sources.commits import Commit, CommitLog, Mode
 from tableguard.sources.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 
 def publish_leader_role(
     spark: SparkSession, data_dir: str, out: str | None = None, *, role: Role = LEADER
@@ -44,7 +49,19 @@ def publish_for_role(
 
         run_each(space.spark, write, role.reads)
 
-    _editions(space.spark, space.root, role.name).commit(Mode.LOAD, label, write_edition)
+    editions = _editions(space.spark, space.root, role.name)
+    editions.commit(Mode.LOAD, label, write_edition)
+    for path in editions.superseded():
+        Folder(space.spark, path).close_to_others()
+    logger.info("the root of role %s is %s", role.name, role_root(space.spark, space.root, role.name))
+
+
+def role_root(spark: SparkSession, root: str, role_name: str) -> str:
+    """The one folder that a role needs to be able to read."""
+    editions = _editions(spark, root, role_name).history()
+    if not editions:
+        raise FileNotFoundError(f"nothing is published for role {role_name!r} under {root}")
+    return editions[-1].path
 
 
 def open_role(spark: SparkSession, root: str, role_name: str) -> dict[str, DataFrame]:
@@ -52,10 +69,7 @@ def open_role(spark: SparkSession, root: str, role_name: str) -> dict[str, DataF
 
     Views of datasets that the role has lost are dropped.
     """
-    editions = _editions(spark, root, role_name).history()
-    if not editions:
-        raise FileNotFoundError(f"nothing is published for role {role_name!r} under {root}")
-    paths = {path.rpartition("/")[2]: path for path in Folder(spark, editions[-1].path).glob("[a-z]*")}
+    paths = {path.rpartition("/")[2]: path for path in Folder(spark, role_root(spark, root, role_name)).glob("[a-z]*")}
     datasets = dict(zip(paths, run_each(spark, lambda path: spark.read.parquet(path), paths.values())))
     for name in DATASETS:
         if name in datasets:
@@ -66,7 +80,7 @@ def open_role(spark: SparkSession, root: str, role_name: str) -> dict[str, DataF
 
 
 def _editions(spark: SparkSession, root: str, role_name: str) -> CommitLog:
-    return CommitLog(spark, f"{root}/roles/{role_name}")
+    return CommitLog(spark, f"{root}/editions/{role_name}")
 
 
 def _publish_and_describe(space: Workspace, role: Role) -> DataFrame:

@@ -1,13 +1,15 @@
 """Jobs that change tables which already hold rows.
 
 Requests come from the input folder. A table is taken from the output root if it is stored there,
-and otherwise from the input folder too. Each job labels its commits with ``batch``, by default a
-fingerprint of the request files, so sending the same batch again changes nothing.
+and otherwise from the input folder too. Each job records the requests it has taken in, so one that
+is sent again changes nothing, whichever file, folder or batch it comes in.
 """
 
 from tableguard.plans.changes.inserts import append_rows, audit_incident_inserts, conform_schema, ingest_batch
 from tableguard.plans.changes.payroll import apply_raise, raise_payroll_impact, salary_history_replay
 from tableguard.plans.changes.replay import replay_write_requests
+from tableguard.plans.changes.retry import retry_quarantine
+from tableguard.plans.changes.spellings import merge_incident_spellings
 from tableguard.plans.changes.updates import merge_operation_updates, scorecard_after_corrections
 
 __all__ = [
@@ -16,9 +18,11 @@ __all__ = [
     "audit_incident_inserts",
     "conform_schema",
     "ingest_batch",
+    "merge_incident_spellings",
     "merge_operation_updates",
     "raise_payroll_impact",
     "replay_write_requests",
+    "retry_quarantine",
     "salary_history_replay",
     "scorecard_after_corrections",
 ]

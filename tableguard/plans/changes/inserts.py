@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tableguard.concurrency import run_each
+from tableguard.functions.predicates import one_of
 from tableguard.model.spec import TableSpec
 from tableguard.model.tables import (
     FINAL_REPORT,
@@ -14,14 +15,16 @@ from tableguard.model.tables import (
     WRITE_REQUEST,
     table_named,
 )
+from tableguard.operators.joins import with_match
 from tableguard.operators.keys import drop_copies
-from tableguard.operators.requests import past_stored_rows, requested_rows
-from tableguard.operators.unions import stack_by_table
+from tableguard.operators.requests import as_rows, past_stored_rows, requested_rows, requests_for
+from tableguard.operators.unions import stack, stack_by_table
 from tableguard.operators.validation import judge
 from tableguard.operators.verdicts import ACCEPTED, with_verdict
 from tableguard.scratch import staged
 from tableguard.sources.commits import Mode
 from tableguard.sources.files import read_table
+from tableguard.sources.intake import apply_once
 from tableguard.sources.workspace import Workspace
 
 
@@ -45,8 +48,13 @@ def append_rows(spark: SparkSession, data_dir: str, out: str | None = None, *, b
     """
     space = Workspace(spark, data_dir, out)
     table = space.seeded(FINAL_REPORT, prepare=drop_copies)
-    rows = with_verdict(requested_rows(space.submitted(WRITE_REQUEST), FINAL_REPORT, "insert"))
-    table.write(past_stored_rows(rows, table.read()), Mode.APPEND, space.label("append", batch, [WRITE_REQUEST]))
+
+    def append(requests: DataFrame, label: str) -> None:
+        rows = with_verdict(as_rows(requests, FINAL_REPORT))
+        table.write(past_stored_rows(rows, table.row_ids()), Mode.APPEND, label)
+
+    submitted = requests_for(space.submitted(WRITE_REQUEST), FINAL_REPORT, "insert")
+    apply_once(space, "append", submitted, [FINAL_REPORT], append, batch)
     return table.read(extra="request_id bigint").selectExpr(
         "IF(request_id IS NULL, 'stored', 'appended') AS origin",
         "coalesce(request_id, row_id) AS row_id",
@@ -60,8 +68,8 @@ def ingest_batch(spark: SparkSession, data_dir: str, out: str | None = None, *,
     Returns each request's verdict and, if it was accepted, the end date that was stored.
     """
     space = Workspace(spark, data_dir, out)
-    label = insert_requests(space, OPERATION_TABLES, batch)
-    return stack_by_table(OPERATION_TABLES, lambda spec: space.table(spec).outcome(label)).selectExpr(
+    outcomes = _insert_batch(space, "insert-operations", OPERATION_TABLES, batch)
+    return outcomes.selectExpr(
         "request_id AS row_id", "table_name AS target_table", "verdict", f"IF({ACCEPTED}, end_date, NULL) AS end_date"
     )
 
@@ -71,24 +79,34 @@ def audit_incident_inserts(
 ) -> DataFrame:
     """Insert the requested incidents whose name and number are free, and return who added which, and when."""
     space = Workspace(spark, data_dir, out)
-    return space.log(INCIDENT).written(insert_requests(space, [INCIDENT], batch))
+    inserted = _insert_batch(space, "insert-incidents", [INCIDENT], batch).where(ACCEPTED)
+    return with_match(space.log(INCIDENT).read(), inserted, INCIDENT.declared)
+
+
+def insert_into(space: Workspace, spec: TableSpec, requests: DataFrame, label: str) -> None:
+    """Judge and append the inserts for one stored table, and log them, unless that is done under this label."""
+    table = space.table(spec)
+    if not table.has(label):
+        with staged(space.spark, as_rows(requests_for(requests, spec, "insert"), spec)) as rows:
+            judged = judge(rows, spec, space.parent_keys(spec.parents), stored=table.read())
+            table.write(past_stored_rows(judged, table.row_ids()), Mode.APPEND, label)
+    space.log_inserts(spec, table.written(label), Mode.APPEND, label)
 
 
-def insert_requests(space: Workspace, specs: Sequence[TableSpec], batch: str | None = None) -> str:
-    """Judge and append the insert requests for tables that don't refer to one another.
+def _insert_batch(space: Workspace, job: str, specs: Sequence[TableSpec], batch: str | None) -> DataFrame:
+    """Insert into tables that don't refer to one another, and return the outcome of each submitted request.
 
-    Returns the label under which each table, quarantine and log holds the outcome.
+    A request that an earlier batch brought is shown with the verdict it got then.
     """
-    label = space.label("insert", batch, [WRITE_REQUEST])
-
-    def insert(spec: TableSpec) -> None:
-        table = space.seeded(spec)
-        if not table.has(label):
-            stored = table.read()
-            parents = space.parent_keys(spec.parents)
-            with staged(space.spark, requested_rows(space.submitted(WRITE_REQUEST), spec, "insert")) as rows:
-                table.write(past_stored_rows(judge(rows, spec, parents, stored=stored), stored), Mode.APPEND, label)
-        space.log_inserts(spec, table.written(label), Mode.APPEND, label)
-
-    run_each(space.spark, insert, specs)
-    return label
+    targets = one_of("target_table", (spec.name for spec in specs))
+    submitted = space.submitted(WRITE_REQUEST).where(f"verb = 'insert' AND {targets}")
+
+    def insert(requests: DataFrame, label: str) -> None:
+        run_each(space.spark, lambda spec: insert_into(space, spec, requests, label), specs)
+
+    run_each(space.spark, space.seeded, specs)
+    labels = apply_once(space, job, submitted, specs, insert, batch).all_labels
+    outcomes = stack_by_table(specs, lambda spec: stack(map(space.table(spec).outcome, labels)))
+    if len(labels) == 1:
+        return outcomes
+    return with_match(outcomes, submitted.withColumnRenamed("row_id", "request_id"), ["request_id", "entered_at"])

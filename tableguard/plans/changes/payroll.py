@@ -13,13 +13,14 @@ from tableguard.model.tables import (
     WRITE_REQUEST,
 )
 from tableguard.operators.joins import with_match
-from tableguard.operators.keys import drop_copies, first_per_key
+from tableguard.operators.keys import first_per_key
 from tableguard.operators.raises import raise_salaries, replay_salaries
-from tableguard.operators.requests import as_rows, names_column, requested_rows, requests_for
+from tableguard.operators.requests import as_rows, names_column, requests_for
 from tableguard.operators.validation import FROM_THE_START, missing_values, repair
 from tableguard.operators.verdicts import ACCEPTED, UNFAULTED, refuse, with_verdict
 from tableguard.sources.commits import Mode
 from tableguard.sources.files import read_table
+from tableguard.sources.intake import apply_once
 from tableguard.sources.workspace import Workspace
 
 
@@ -68,16 +69,22 @@ def salary_history_replay(
 ) -> DataFrame:
     """Play salary updates and compounding raises in order, store the register, and list each agent's pay."""
     space = Workspace(spark, data_dir, out)
-    table, label = space.table(FIELD_AGENT), space.label("salaries", batch, [WRITE_REQUEST])
-    if not table.has(label):
-        requests = space.submitted(WRITE_REQUEST)
+    table = space.table(FIELD_AGENT)
+
+    def play(requests: DataFrame, label: str) -> None:
+        if table.has(label):
+            return
         agents = space.current(FIELD_AGENT, prepare=agent_register)
-        updates = requested_rows(requests, FIELD_AGENT, "update").where(f"{UNFAULTED} AND {names_column('salary')}")
+        updates = as_rows(requests.where("verb = 'update'"), FIELD_AGENT)
+        updates = updates.where(f"{UNFAULTED} AND {names_column('salary')}")
         starts = first_per_key(agents, AGENT_KEY).selectExpr(f"{FROM_THE_START} AS row_id", *AGENT_KEY, "salary")
         changes = starts.unionByName(with_match(updates.select(*starts.columns), agents, AGENT_KEY))
         salaries = replay_salaries(changes, raise_calls(requests).where(ACCEPTED), AGENT_KEY)
         before = agents.withColumn("start_salary", F.expr("CAST(salary AS INT)")).drop("salary")
         table.write(before.join(salaries, list(AGENT_KEY), "left"), Mode.SNAPSHOT, label)
+
+    submitted = requests_for(space.submitted(WRITE_REQUEST), FIELD_AGENT, "update", "raise")
+    label = apply_once(space, "salaries", submitted, [FIELD_AGENT], play, batch).label
     return table.written(label, extra="start_salary int, n_raises bigint").selectExpr(
         *AGENT_KEY, "start_salary", "CAST(salary AS INT) AS final_salary", "n_raises"
     )
@@ -89,6 +96,6 @@ def agent_register(submitted: DataFrame) -> DataFrame:
 
 
 def raise_calls(requests: DataFrame) -> DataFrame:
-    """The requests to raise agents' salaries, typed and with a verdict."""
-    calls = as_rows(drop_copies(requests_for(requests, FIELD_AGENT, "raise")), RAISE_CALL)
+    """Of some distinct requests, those to raise agents' salaries, typed and with a verdict."""
+    calls = as_rows(requests_for(requests, FIELD_AGENT, "raise"), RAISE_CALL)
     return with_verdict(refuse(calls, missing_values(RAISE_CALL)))

@@ -5,7 +5,8 @@ a comparison of two request numbers, and lets each table be settled as soon as i
 Only new and changed rows are written, so the stored tables are scanned but not rewritten.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -15,9 +16,8 @@ from tableguard.concurrency import run_each, run_parents_first
 from tableguard.functions.predicates import literal, one_of
 from tableguard.model.roles import ROLES, Role, is_granted
 from tableguard.model.spec import TableSpec
-from tableguard.model.tables import AGENT_KEY, FIELD_AGENT, MODEL, WRITE_REQUEST
+from tableguard.model.tables import AGENT_KEY, FIELD_AGENT, MODEL, WRITE_REQUEST, table_named
 from tableguard.operators.joins import distinct_keys
-from tableguard.operators.keys import drop_copies
 from tableguard.operators.raises import replay_salaries
 from tableguard.operators.requests import IS_INSERT, IS_UPDATE, as_rows, names_column, past_stored_rows, requests_for
 from tableguard.operators.sequences import judge_in_sequence, keys_since, rows_concerned, screen_requests
@@ -26,12 +26,15 @@ from tableguard.operators.updates import apply_patches, as_patches
 from tableguard.operators.validation import FROM_THE_START
 from tableguard.operators.verdicts import ACCEPTED, REFUSED, as_accepted, refuse, with_verdict
 from tableguard.plans.changes.payroll import raise_calls
-from tableguard.plans.loading.loader import load_tables
-from tableguard.scratch import materialize
+from tableguard.plans.loading.loader import ensure_loaded
+from tableguard.scratch import staged
 from tableguard.sources.commits import Mode
-from tableguard.sources.store import StoredTable
+from tableguard.sources.intake import apply_once
 from tableguard.sources.workspace import Workspace
 
+# Stores rows until the batch is done, and returns them as read back.
+Keep = Callable[[DataFrame], DataFrame]
+
 # Rows are never deleted, and only agents' salaries can be raised.
 _SUPPORTED = f"verb IN ('insert', 'update') OR (verb = 'raise' AND target_table = {literal(FIELD_AGENT.name)})"
 
@@ -49,6 +52,7 @@ def replay_write_requests(
     data_dir: str,
     out: str | None = None,
     *,
+    feed: str = WRITE_REQUEST.name,
     roles: Sequence[Role] = ROLES,
     batch: str | None = None,
 ) -> DataFrame:
@@ -56,45 +60,32 @@ def replay_write_requests(
 
     Tables that ``out`` lacks are first loaded from the input. New incidents are logged. Applied
     requests are kept in the ``request_journal`` table and refused ones in its quarantine. A log
-    that has grown can be replayed again, and only its new requests count.
+    that has grown can be replayed again, and only its new requests count. ``feed`` names the table of
+    requests, such as ``correction_request``.
 
     Returns one row per new request. Its verdict is ``accepted``, or else ``denied``,
     ``unknown_table``, ``unsupported``, ``malformed``, ``limit``, ``missing``, ``orphan``,
     ``duplicate`` or ``unmatched``, with the details in ``reasons``.
     """
     space = Workspace(spark, data_dir, out)
-    if not all(space.table(spec).exists() for spec in MODEL):
-        load_tables(space, MODEL, keep_stored=True)
-    intake, journal = _open_records(space)
-
-    def finish(label: str) -> None:
-        if not journal.has(label):
-            requests = intake.written(label)
-            decided = requests.join(_apply(space, requests, label), "row_id")
-            journal.write(decided.unionByName(intake.refused(label).select(*decided.columns)), Mode.APPEND, label)
-
-    # A batch that was stopped is finished as it was taken in, even if the log has grown since.
-    finish(intake.commits.history()[-1].label)
-    label = space.label("replay", batch, [WRITE_REQUEST])
-    intake.write(_admit(space.submitted(WRITE_REQUEST), intake, roles), Mode.APPEND, label, sorted_by="target_table")
-    finish(label)
+    ensure_loaded(space)
+    journal = space.table(replace(WRITE_REQUEST, name="request_journal"))
+
+    def replay(requests: DataFrame, label: str) -> None:
+        if journal.has(label):
+            return
+        admitted = _admit(requests, roles)
+        allowed = admitted.where(ACCEPTED).select(*requests.columns)
+        with ExitStack() as scratch:
+            verdicts = _apply(space, allowed, label, keep=lambda rows: scratch.enter_context(staged(spark, rows)))
+            journal.write(allowed.join(verdicts, "row_id").unionByName(admitted.where(REFUSED)), Mode.APPEND, label)
+
+    label = apply_once(space, "replay", space.submitted(table_named(feed)), MODEL, replay, batch).label
     return journal.outcome(label).select("row_id", "actor", "verb", "target_table", "verdict", "reasons")
 
 
-def _open_records(space: Workspace) -> list[StoredTable]:
-    """The tables of requests taken in and of requests decided. Both start afresh after a reload."""
-    loads = [space.table(spec).commits.history()[0].number for spec in MODEL]
-    start = f"loads-{'.'.join(map(str, loads))}"
-    records = [space.table(replace(WRITE_REQUEST, name=name)) for name in ("request_intake", "request_journal")]
-    for table in records:
-        if not table.has(start):
-            table.commits.commit(Mode.LOAD, start, write=lambda _: None)
-    return records
-
-
-def _admit(submitted: DataFrame, intake: StoredTable, roles: Sequence[Role]) -> DataFrame:
-    """The requests not taken in before, judged on sender, target and verb alone."""
-    requests = drop_copies(submitted).join(stack([intake.read(), intake.quarantine()]), "row_id", "left_anti")
+def _admit(requests: DataFrame, roles: Sequence[Role]) -> DataFrame:
+    """Judge requests on sender, target and verb alone."""
     faults = {
         "denied:grant": f"NOT {is_granted(roles)}",
         "unknown_table:target": f"NOT {one_of('target_table', (spec.name for spec in MODEL))}",
@@ -103,27 +94,27 @@ def _admit(submitted: DataFrame, intake: StoredTable, roles: Sequence[Role]) ->
     return with_verdict(refuse(requests, faults))
 
 
-def _apply(space: Workspace, requests: DataFrame, label: str) -> DataFrame:
+def _apply(space: Workspace, requests: DataFrame, label: str, keep: Keep) -> DataFrame:
     """Commit each table's changes, and return the verdict and reasons of every request."""
     targets = {name for (name,) in requests.select("target_table").distinct().collect()}
     specs = [spec for spec in MODEL if spec.name in targets]
-    calls = materialize(raise_calls(requests))
-    changes = dict(zip(specs, run_each(space.spark, lambda spec: _gather(space, spec, requests, label), specs)))
+    calls = keep(raise_calls(requests))
+    changes = dict(zip(specs, run_each(space.spark, lambda spec: _gather(space, spec, requests, label, keep), specs)))
 
     def judge(spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
         if spec not in changes:
             stored = distinct_keys(space.table(spec).read(), spec.key)
             return stored.selectExpr("*", f"{FROM_THE_START} AS since")
         change = changes[spec]
-        screened = materialize(screen_requests(change.requests, spec, parents))
-        judged = materialize(judge_in_sequence(screened, spec, change.concerned, parents))
+        screened = keep(screen_requests(change.requests, spec, parents))
+        judged = keep(judge_in_sequence(screened, spec, change.concerned, parents))
         changes[spec] = change._replace(requests=judged)
         return keys_since(change.stored, judged, spec)
 
     def commit(spec: TableSpec) -> None:
         change = changes[spec]
         applied = change.requests.where(ACCEPTED)
-        rows = _changed_rows(spec, change)
+        rows = _changed_rows(spec, change, space.table(spec).row_ids())
         if spec is FIELD_AGENT:
             rows = rows.drop("salary").join(_final_salaries(change.stored, applied, calls), list(AGENT_KEY))
         space.table(spec).write(stack([as_accepted(rows), change.requests.where(REFUSED)]), Mode.UPSERT, label)
@@ -135,18 +126,18 @@ def _apply(space: Workspace, requests: DataFrame, label: str) -> DataFrame:
     return stack(part.select("row_id", "verdict", "reasons") for part in judged)
 
 
-def _gather(space: Workspace, spec: TableSpec, requests: DataFrame, label: str) -> _TableChange:
+def _gather(space: Workspace, spec: TableSpec, requests: DataFrame, label: str, keep: Keep) -> _TableChange:
     stored = space.table(spec).read(before=label)
-    typed = materialize(as_rows(requests_for(requests, spec, "insert", "update"), spec))
+    typed = keep(as_rows(requests_for(requests, spec, "insert", "update"), spec))
     # A raise can concern any agent.
-    concerned = stored if spec is FIELD_AGENT else materialize(rows_concerned(stored, typed, spec))
+    concerned = stored if spec is FIELD_AGENT else keep(rows_concerned(stored, typed, spec))
     return _TableChange(stored, concerned, typed)
 
 
-def _changed_rows(spec: TableSpec, change: _TableChange) -> DataFrame:
+def _changed_rows(spec: TableSpec, change: _TableChange, used_ids: DataFrame) -> DataFrame:
     """The inserted rows and the stored ones concerned, with their final values."""
     applied = change.requests.where(ACCEPTED)
-    inserted = past_stored_rows(applied.where(IS_INSERT), change.stored)
+    inserted = past_stored_rows(applied.where(IS_INSERT), used_ids)
     rows = stack([inserted.select(*spec.columns, "request_id", "failed_checks"), change.concerned])
     patches = as_patches(applied.where(IS_UPDATE), spec.key, spec.updatable)
     return apply_patches(rows, patches, spec.key, spec.updatable).selectExpr(*rows.columns)

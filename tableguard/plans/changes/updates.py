@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tableguard.model.spec import TableSpec
 from tableguard.model.tables import AGENT_KEY, OPERATION_COMPLETED, OPERATION_ONGOING, TEAM_LEADER, WRITE_REQUEST
 from tableguard.operators.keys import first_per_key
-from tableguard.operators.requests import names_column, requested_rows
+from tableguard.operators.requests import as_rows, names_column, requests_for
 from tableguard.operators.unions import stack
 from tableguard.operators.updates import apply_patches, as_patches, judge_updates
 from tableguard.operators.verdicts import ACCEPTED, REFUSED, as_accepted
 from tableguard.plans.reports.scorecards import success_label
 from tableguard.scratch import staged
 from tableguard.sources.commits import Mode
+from tableguard.sources.intake import apply_once
 from tableguard.sources.workspace import Workspace
 
 
@@ -23,14 +24,17 @@ def merge_operation_updates(
 ) -> DataFrame:
     """Merge updates of end date and leader into the ongoing operations, the last value of each column winning.
 
-    Returns every stored row with its final values and the number of updates it took. Updates that
+    Returns every stored row with its final values and the number of new updates it took. Updates that
     are malformed, name an unknown leader or pick no row are quarantined.
     """
     space, spec = Workspace(spark, data_dir, out), OPERATION_ONGOING
-    label = space.label("merge", batch, [WRITE_REQUEST])
-    updates = requested_rows(space.submitted(WRITE_REQUEST), spec, "update")
-    parents = space.parent_keys([TEAM_LEADER])
-    _merge(space, spec, _stored_rows(space, spec), updates, spec.updatable, parents, label)
+
+    def merge(requests: DataFrame, label: str) -> None:
+        parents = space.parent_keys([TEAM_LEADER])
+        _merge(space, spec, _stored_rows(space, spec), as_rows(requests, spec), spec.updatable, parents, label)
+
+    submitted = requests_for(space.submitted(WRITE_REQUEST), spec, "update")
+    label = apply_once(space, "merge", submitted, [spec], merge, batch).label
     return space.table(spec).written(label, extra="n_updates bigint").select("row_id", *spec.updatable, "n_updates")
 
 
@@ -42,11 +46,13 @@ def scorecard_after_corrections(
     A correction is an update that names ``success``; whatever else it names is left alone.
     """
     space, spec = Workspace(spark, data_dir, out), OPERATION_COMPLETED
-    label = space.label("correct", batch, [WRITE_REQUEST])
-    corrections = requested_rows(space.submitted(WRITE_REQUEST), spec, "update").where(names_column("success"))
-    rows = _stored_rows(space, spec).selectExpr("*", "success AS success_before")
-    _merge(space, spec, rows, corrections, ["success"], {}, label)
 
+    def correct(requests: DataFrame, label: str) -> None:
+        rows = _stored_rows(space, spec).selectExpr("*", "success AS success_before")
+        _merge(space, spec, rows, as_rows(requests, spec).where(names_column("success")), ["success"], {}, label)
+
+    submitted = requests_for(space.submitted(WRITE_REQUEST), spec, "update")
+    label = apply_once(space, "correct", submitted, [spec], correct, batch).label
     scorecard = (
         space.table(spec)
         .written(label, extra="success_before int")
@@ -58,7 +64,9 @@ def scorecard_after_corrections(
             success_label("success").alias("label_after"),
         )
     )
-    return space.save("corrected_scorecard", scorecard, label)
+    saved = space.derived("corrected_scorecard", scorecard)
+    saved.write(scorecard, Mode.SNAPSHOT, label)
+    return saved.written(label)
 
 
 def _stored_rows(space: Workspace, spec: TableSpec) -> DataFrame:

@@ -38,14 +38,14 @@ def full_run(
     Returns each stored agent's new salary, next to the scorecard of their number. All stages
     commit under the load's label, so a restart resumes where it stopped and never raises twice.
     """
-    space = Workspace(spark, data_dir, out)
-    load = load_tables(space, MODEL, run=run)
+    space, last_stage = Workspace(spark, data_dir, out), f"raise-{percent}-below-{below}"
+    load = load_tables(space, MODEL, run=run, last_stage=last_stage)
 
     publish = partial(publish_for_role, space, read=load.accepted, has_copies=False, label=load.label)
     score = partial(space.save, "agent_scorecard", score_numbers(load.accepted(OPERATION_COMPLETED)), load.label)
     scorecard, *_ = run_each(spark, lambda stage: stage(), [score, partial(publish, LEADER), partial(publish, AGENT)])
 
-    agents, raise_label = space.table(FIELD_AGENT), f"{load.label}-raise-{percent}-below-{below}"
+    agents, raise_label = space.table(FIELD_AGENT), f"{load.label}-{last_stage}"
     agents.write(raise_salaries(load.accepted(FIELD_AGENT), percent, below), Mode.SNAPSHOT, raise_label)
     return (
         agents.written(raise_label)

@@ -7,11 +7,18 @@ from pyspark.sql import DataFrame
 
 from tableguard.concurrency import run_parents_first, with_ancestors
 from tableguard.model.spec import TableSpec
+from tableguard.model.tables import MODEL
 from tableguard.operators.joins import distinct_keys
+from tableguard.operators.requests import IS_INSERT
 from tableguard.operators.validation import judge
+from tableguard.operators.verdicts import ACCEPTED
+from tableguard.scratch import materialize
 from tableguard.sources.commits import Mode
 from tableguard.sources.workspace import Workspace
 
+# A quarantined row that waits for a parent. A refused update is no row, and can never be released as one.
+IS_ORPHANED_ROW = f"(verdict = 'orphan' AND (request IS NULL OR {IS_INSERT}))"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -51,11 +58,13 @@ def load_tables(
     enforced: Collection[str] = (),
     run: str | None = None,
     keep_stored: bool = False,
+    last_stage: str = "",
 ) -> Load:
-    """Replace the given tables, and all they refer to, with the input's acceptable rows.
+    """Replace the given tables with the input's acceptable rows, and touch no others.
 
-    A table starts as soon as its parents are stored. If the load is stopped, calling it again on
-    the same input skips what was committed. A table is loaded afresh if it or the input has changed
+    Parents that are not among them are judged from the input too, but only their keys are kept, in
+    scratch. A table starts as soon as its parents are judged. If the load is stopped, calling it again
+    on the same input skips what was committed. A table is loaded afresh if it or the input has changed
     since, or under another ``run`` name.
 
     Args:
@@ -64,21 +73,33 @@ def load_tables(
         enforced: The ``<table>.<check>`` names of the checks that reject. The others only warn.
         run: A name for this load, in place of the one derived from the input files.
         keep_stored: Load only the tables that the root lacks, and leave the others as they are.
+        last_stage: A commit labelled ``<load's label>-<last_stage>`` is part of the load, not a change.
     """
-    specs = with_ancestors(specs)
-    require_known_checks(enforced, specs)
-    label = space.label("run", run, specs, sorted(enforced))
+    needed = with_ancestors(specs)
+    require_known_checks(enforced, needed)
+    label = space.label("run", run, needed, sorted(enforced))
 
     def load(spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
+        def judged() -> DataFrame:
+            rejecting = [check.name for check in spec.checks if f"{spec.name}.{check.name}" in enforced]
+            return judge(space.submitted(spec), spec, parents, enforced=rejecting)
+
+        if spec not in specs:
+            return materialize(judged().where(ACCEPTED).select(*spec.key))
         table = space.table(spec)
-        if not table.commits.is_as_loaded(label):
+        if not table.commits.is_as_loaded(label, apart_from=f"{label}-{last_stage}"):
             if keep_stored and table.exists():
                 return distinct_keys(table.read(), spec.key)
-            rejecting = [check.name for check in spec.checks if f"{spec.name}.{check.name}" in enforced]
-            table.write(judge(space.submitted(spec), spec, parents, enforced=rejecting), Mode.LOAD, label)
+            table.write(judged(), Mode.LOAD, label)
         accepted = table.written(label)
         space.log_inserts(spec, accepted, Mode.LOAD, label)
         return accepted
 
-    run_parents_first(space.spark, load, specs)
+    run_parents_first(space.spark, load, needed)
     return Load(space, label)
+
+
+def ensure_loaded(space: Workspace) -> None:
+    """Load the tables of the model that the root lacks, and leave the others as they are."""
+    if not all(space.table(spec).exists() for spec in MODEL):
+        load_tables(space, MODEL, keep_stored=True)

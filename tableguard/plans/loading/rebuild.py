@@ -5,13 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableguard.functions.predicates import literal
-from tableguard.model.spec import TableSpec
 from tableguard.model.tables import INCIDENT, MODEL
-from tableguard.operators.keys import first_per_key
 from tableguard.operators.unions import stack, stack_by_table, table_placeholders
 from tableguard.operators.verdicts import ACCEPTED
-from tableguard.plans.loading.loader import Load, check_names, load_tables, require_known_checks
+from tableguard.plans.loading.loader import check_names, load_tables, require_known_checks
 from tableguard.sources.workspace import Workspace
 
 
@@ -47,42 +44,3 @@ def rebuild_dataset_strict(
     require_known_checks(warn_only, MODEL)
     load = load_tables(Workspace(spark, data_dir, out), MODEL, enforced=check_names(MODEL) - set(warn_only))
     return stack_by_table(MODEL, lambda spec: load.refused(spec).selectExpr("row_id", "verdict AS reason"))
-
-
-def load_warnings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Reload all tables, and count per check the stored rows that enforcing it would turn away."""
-    load = load_tables(Workspace(spark, data_dir, out), MODEL)
-
-    def failures(spec: TableSpec) -> DataFrame:
-        warned = load.space.table(spec).warnings().where(ACCEPTED)
-        return warned.selectExpr("row_id", "explode(split(failed_checks, ',')) AS check_name")
-
-    return (
-        stack_by_table([spec for spec in MODEL if spec.checks], failures)
-        .groupBy("table_name", "check_name")
-        .agg(F.count("*").alias("n_rows"), F.min("row_id").alias("first_row_id"))
-    )
-
-
-def rejected_parent_impact(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Reload all tables, and list the rejected parent rows by how many children they took along.
-
-    Correcting the rows with the highest ``n_children`` frees the most of the quarantine. A key
-    that was rejected several times is listed under its first attempt.
-    """
-    load = load_tables(Workspace(spark, data_dir, out), MODEL)
-    parents = [spec for spec in MODEL if any(spec in child.parents for child in MODEL)]
-    return stack_by_table(parents, lambda parent: _children_lost(load, parent))
-
-
-def _children_lost(load: Load, parent: TableSpec) -> DataFrame:
-    lacks_parent = f"array_contains(split(reasons, ','), {literal(f'orphan:{parent.name}')})"
-    children = stack(
-        load.refused(child).where(lacks_parent).select(*parent.key) for child in MODEL if parent in child.parents
-    )
-    lost = children.groupBy(*parent.key).agg(F.count("*").alias("n_children"))
-    return (
-        first_per_key(load.refused(parent), parent.key)
-        .join(lost, list(parent.key))
-        .select("row_id", "verdict", "n_children")
-    )

@@ -2,6 +2,7 @@
 
 from tableguard.plans.reports.equipment import (
     agent_equipment_detail,
+    equipment_double_booking,
     equipment_type_scorecard,
     favourite_equipment_usage,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "all_operations",
     "approx_duration_quantiles",
     "approx_leader_reach",
+    "equipment_double_booking",
     "equipment_type_scorecard",
     "favourite_equipment_usage",
     "incident_dossier",

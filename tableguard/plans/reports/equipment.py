@@ -3,9 +3,11 @@
 Where a register repeats a key, its first row speaks for it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tableguard.functions.dates import add_weeks
+from tableguard.functions.predicates import all_present
 from tableguard.model.spec import TableSpec
 from tableguard.model.tables import (
     AGENT_EQUIPMENT,
@@ -14,6 +16,7 @@ from tableguard.model.tables import (
     EQUIPMENT_TYPE,
     FIELD_AGENT,
     ITEM_KEY,
+    MAX_OPERATION_WEEKS,
     OPERATION_COMPLETED,
     OPERATION_KEY,
     TYPE_KEY,
@@ -21,7 +24,7 @@ from tableguard.model.tables import (
 from tableguard.operators.joins import distinct_keys, lookup
 from tableguard.operators.keys import first_per_key
 from tableguard.operators.unions import stack
-from tableguard.plans.operation_rows import SUCCEEDED, read_all_rows, read_completed
+from tableguard.plans.operation_rows import SUCCEEDED, latest_status, read_all_rows, read_completed, read_operations
 from tableguard.sources.files import read_table
 
 
@@ -74,5 +77,34 @@ def equipment_type_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def equipment_double_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per item the days it was in use, those on which several operations had it, and its busiest day.
+
+    An operation occupies its items from its start until the day before its latest end date, or for five
+    weeks if it has none. Completed rows override ongoing ones. Only the days on which an item's load
+    changes are sorted, so the calendar bounds the rows of even the busiest item.
+    """
+    version = (*OPERATION_KEY, "status")
+    uses = read_operations(spark, data_dir).groupBy(*version, *ITEM_KEY).agg(F.expr("max(end_date) AS end_date"))
+    until = f"coalesce(max(end_date), {add_weeks('start_date', MAX_OPERATION_WEEKS)}) AS until"
+    operations = latest_status(uses.groupBy(*version).agg(F.expr(until))).where("until > start_date")
+    by_day = Window.partitionBy(*ITEM_KEY).orderBy("day")
+    return (
+        lookup(uses.where(all_present(ITEM_KEY)), operations, version, "inner")
+        .selectExpr(*ITEM_KEY, "stack(2, start_date, 1, until, -1) AS (day, change)")
+        .groupBy(*ITEM_KEY, "day")
+        .agg(F.expr("sum(change) AS change"), F.expr("count_if(change > 0) AS started"))
+        .withColumns({"load": F.sum("change").over(by_day), "days": F.datediff(F.lead("day").over(by_day), "day")})
+        .groupBy(*ITEM_KEY)
+        .agg(
+            F.expr("sum(started) AS n_operations"),
+            F.expr("sum(IF(load > 0, days, 0)) AS days_used"),
+            F.expr("sum(IF(load > 1, days, 0)) AS days_double_booked"),
+            F.expr("max(load) AS peak_operations"),
+            F.expr("min_by(day, struct(-load, day)) AS peak_date"),
+        )
+    )
+
+
 def _register(spark: SparkSession, data_dir: str, spec: TableSpec, *columns: str) -> DataFrame:
     return first_per_key(read_table(spark, data_dir, spec), spec.key).selectExpr(*spec.key, *columns)

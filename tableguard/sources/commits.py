@@ -73,18 +73,27 @@ class CommitLog:
         """Every folder that was ever started, finished or not."""
         return sorted(Commit.at(path) for path in self.folder.glob("[0-9]*-*-*"))
 
-    def superseded(self) -> list[Commit]:
-        """The folders that nothing reads any more: those before the last load, and abandoned ones."""
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer needs.
+
+        Those are the commits before the last load, abandoned ones, and the rows that a snapshot has
+        replaced. The rest of a replaced commit, its label and its quarantine, still counts.
+        """
         current = self.history()
-        return [old for old in self.attempts() if current and old < current[-1] and old not in current]
+        unread = [old.path for old in self.attempts() if current and old < current[-1] and old not in current]
+        replaced = {old.path for old in current} - {live.path for live in since_last(current, {Mode.SNAPSHOT})}
+        return unread + [path for path in self.folder.glob("*/part=rows") if path.rpartition("/")[0] in replaced]
+
+    def last_load(self) -> int:
+        """The number of the commit that last started the table afresh, or 0."""
+        return next((commit.number for commit in self.history() if commit.mode is Mode.LOAD), 0)
 
     def find(self, label: str) -> Commit | None:
         return next((commit for commit in self.history() if commit.label == label), None)
 
-    def is_as_loaded(self, label: str) -> bool:
-        """Whether the last load has this label, and only stages labelled ``<label>-...`` followed it."""
-        labels = [commit.label for commit in self.history()]
-        return labels[:1] == [label] and all(later.startswith(f"{label}-") for later in labels[1:])
+    def is_as_loaded(self, label: str, apart_from: str | None = None) -> bool:
+        """Whether the last load has this label, and nothing has followed it ``apart_from`` one other."""
+        return [commit.label for commit in self.history() if commit.label != apart_from] == [label]
 
     def commit(self, mode: Mode, label: str | None, write: Callable[[Commit], None]) -> None:
         """Have ``write`` fill a new folder, unless the work with this label is done.

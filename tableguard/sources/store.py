@@ -4,7 +4,9 @@
                                        part=quarantine/
                                        part=warnings/
 
-One pass over the judged rows fills all three parts, and they become visible together.
+One pass over the judged rows fills all three parts, and they become visible together. Beside them,
+``_MANIFEST`` lists the folders that hold the table's rows from then on, for readers of plain Parquet.
+While upserts are waiting to be merged there is no such list; ``compact`` brings it back.
 """
 
 from collections.abc import Sequence
@@ -53,14 +55,17 @@ class StoredTable:
         """Whether the work with this label is done."""
         return self.commits.find(label) is not None
 
-    def read(self, before: str | None = None, extra: str = "", keys_of: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: str | None = None, extra: str = "", keys_of: DataFrame | None = None, where: str = "true"
+    ) -> DataFrame:
         """The rows as they are now, or as they were before the label ``before`` was committed.
 
-        With ``keys_of``, only the rows whose key occurs in that frame are kept and merged.
+        With ``keys_of``, only the rows whose key occurs in that frame are kept and merged. ``where``
+        is a condition on key columns that is tested in the scan.
         """
 
         def scan(commits: Sequence[Commit], *extras: str) -> DataFrame:
-            rows = self._scan(commits, "rows", extra, *extras)
+            rows = self._scan(commits, "rows", extra, *extras).where(where)
             return rows if keys_of is None else with_match(rows, keys_of, self.key)
 
         base, upserts = self._live_commits(before)
@@ -80,6 +85,10 @@ class StoredTable:
         commits = since_last(self.commits.history(before), _REPLACE_QUARANTINE)
         return self._scan(commits, "quarantine", _JUDGEMENT)
 
+    def row_ids(self) -> DataFrame:
+        """Every ``row_id`` in use, by stored rows or by refused ones that may yet be released."""
+        return self.read().select("row_id").union(self.quarantine().where("verdict = 'orphan'").select("row_id"))
+
     def warnings(self) -> DataFrame:
         """The rows, accepted or not, that failed a check; ``failed_checks`` names which."""
         return self._scan(self.commits.history(), "warnings", _JUDGEMENT)
@@ -105,9 +114,24 @@ class StoredTable:
         """
         if mode is Mode.UPSERT and not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        self.commits.commit(mode, label, lambda commit: _write_parts(rows, commit, sorted_by))
 
-    def compact_if_due(self) -> None:
+        def fill(commit: Commit) -> None:
+            _write_parts(rows, commit, sorted_by)
+            live = [commit] if mode in _REPLACE_ROWS else [*since_last(self.commits.history(), _REPLACE_ROWS), commit]
+            if all(each.mode is not Mode.UPSERT for each in live):
+                names = {each.path.rpartition("/")[2] for each in live}
+                filled = (path.split("/")[-2] for path in self.commits.folder.glob("*/part=rows"))
+                listing = "".join(f"{name}/part=rows\n" for name in filled if name in names)
+                Folder(self.spark, commit.path).write_text("_MANIFEST", listing)
+
+        self.commits.commit(mode, label, fill)
+
+    def compact(self, sorted_by: str | None = None) -> None:
+        """Fold the upserts, if there are any, into a snapshot."""
+        if self._live_commits()[1]:
+            self.write(self.read(), Mode.SNAPSHOT, sorted_by=sorted_by)
+
+    def compact_if_due(self, sorted_by: str | None = None) -> None:
         """Fold upserts into a snapshot once they outweigh the rows they apply to.
 
         Waiting that long keeps the cost of compaction proportional to the data written.
@@ -115,7 +139,7 @@ class StoredTable:
         base, upserts = self._live_commits()
         is_due = upserts and len(upserts) % UPSERTS_PER_COMPACTION == 0
         if is_due and self._bytes(upserts) >= self._bytes(base):
-            self.write(self.read(), Mode.SNAPSHOT)
+            self.compact(sorted_by)
 
     def _commit(self, label: str) -> Commit:
         commit = self.commits.find(label)

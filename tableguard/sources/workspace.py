@@ -36,6 +36,10 @@ class Workspace:
         """A table of the output root."""
         return StoredTable.of(self.spark, self.root, spec)
 
+    def waiting(self, spec: TableSpec) -> StoredTable:
+        """A quarantine of its own for the rows of a table that a later arrival on a stream may still release."""
+        return StoredTable(self.spark, f"{self.root}/{spec.name}_waiting", spec.stored_schema)
+
     def current(self, spec: TableSpec, prepare: Prepare | None = None) -> DataFrame:
         """The rows that a change applies to: the stored ones, or else the input's after ``prepare``."""
         table = self.table(spec)

@@ -5,6 +5,7 @@ again with the same ``out`` picks up only new files. With ``every``, it keeps ru
 """
 
 from tableguard.streaming.ingest import stream_ingest, stream_route_requests
+from tableguard.streaming.linked import stream_linked_ingest
 from tableguard.streaming.notices import stream_audit, stream_historic_incidents
 from tableguard.streaming.register import stream_agent_upserts
 from tableguard.streaming.totals import stream_agent_scorecard, stream_daily_violations, stream_incident_mean_grade
@@ -17,5 +18,6 @@ __all__ = [
     "stream_historic_incidents",
     "stream_incident_mean_grade",
     "stream_ingest",
+    "stream_linked_ingest",
     "stream_route_requests",
 ]

@@ -11,12 +11,13 @@ from tableguard.model.spec import TableSpec
 from tableguard.model.tables import MODEL, OPERATION_ONGOING, WRITE_REQUEST, table_named
 from tableguard.operators.requests import as_rows, requests_for
 from tableguard.operators.unions import stack
-from tableguard.operators.validation import missing_values, refuse_duplicates, repair, screen
+from tableguard.operators.validation import missing_values, repair, screen
 from tableguard.operators.verdicts import REFUSED, as_accepted, refuse, with_verdict
 from tableguard.sources.commits import Mode
 from tableguard.sources.files import stream_table
 from tableguard.sources.store import StoredTable
 from tableguard.sources.workspace import Workspace
+from tableguard.streaming.keyed import claim_keys, parents_named_in
 from tableguard.streaming.runner import BATCH_BYTES, as_batch_job, once_per_key, run_stream
 
 _KNOWN_TARGET = one_of("target_table", (spec.name for spec in MODEL))
@@ -27,32 +28,28 @@ def stream_ingest(
     data_dir: str,
     out: str | None = None,
     *,
+    table: str = OPERATION_ONGOING.name,
     every: str | None = None,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Repair and judge ongoing-operation rows as they arrive, and return every row's verdict so far.
+    """Repair and judge a table's rows as they arrive, and return each one's repaired values and verdict so far.
 
     A key belongs to its lowest ``row_id`` even if that is delivered late. The row that held the
     key until then moves to the quarantine, so the outcome does not depend on the order of arrival.
+    That takes a table with exactly one key.
     """
-    space, spec = Workspace(spark, data_dir, out), OPERATION_ONGOING
+    space, spec = Workspace(spark, data_dir, out), table_named(table)
+    if len(spec.keys) != 1:
+        raise ValueError(f"{table} must have exactly one key to be ingested out of order")
     arrivals = once_per_key(stream_table(spark, data_dir, spec, batch_bytes))
-    run_stream(space, "ingest", arrivals, as_batch_job(spark, partial(_ingest, space, spec)), every)
+    run_stream(space, f"ingest-{table}", arrivals, as_batch_job(spark, partial(_ingest, space, spec)), every)
 
-    table = space.table(spec)
-    return stack([as_accepted(table.read()), table.quarantine()]).select("row_id", "end_date", "verdict")
+    stored, repaired = space.table(spec), (rule.column for rule in spec.repairs)
+    return stack([as_accepted(stored.read()), stored.quarantine()]).select("row_id", *repaired, "verdict")
 
 
 def _ingest(space: Workspace, spec: TableSpec, batch: DataFrame, label: str) -> None:
-    table = space.table(spec)
-    arrivals = screen(batch, spec, space.parent_keys(spec.parents))
-    contenders = arrivals.selectExpr("*", "true AS is_new")
-    if table.exists():
-        holders = table.read(keys_of=batch)
-        contenders = stack([contenders, holders.selectExpr("*", "'' AS reasons", "false AS is_new")])
-    judged = with_verdict(refuse_duplicates(contenders, spec, offered=batch))
-    table.write(judged.where(f"is_new OR {REFUSED}").drop("is_new"), Mode.UPSERT, label)
-    table.compact_if_due()
+    claim_keys(space, spec, screen(batch, spec, parents_named_in(space, spec.parents, batch)), batch, label)
 
 
 def stream_route_requests(

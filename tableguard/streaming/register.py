@@ -2,7 +2,8 @@
 
 Each agent's row remembers the request that inserted it and the one that last set each column, so
 a late request finds its place without a replay of history. An update that comes before its agent
-waits in the quarantine, and is applied if an earlier insert turns up.
+waits in ``field_agent_waiting``, apart from the requests that are refused for good, and is applied if an
+earlier insert turns up.
 """
 
 from functools import partial
@@ -10,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableguard.functions.predicates import all_present
 from tableguard.model.tables import AGENT_KEY, FIELD_AGENT, WRITE_REQUEST
 from tableguard.operators.joins import lookup, with_match, without_match
 from tableguard.operators.requests import IS_INSERT, IS_UPDATE, as_rows, past_stored_rows, requests_for
@@ -22,11 +24,11 @@ from tableguard.plans.changes.payroll import agent_register
 from tableguard.scratch import staged
 from tableguard.sources.commits import Mode
 from tableguard.sources.files import stream_table
-from tableguard.sources.store import StoredTable
 from tableguard.sources.workspace import Workspace
 from tableguard.streaming.runner import BATCH_BYTES, as_batch_job, once_per_key, run_stream
 
 _COLUMNS = FIELD_AGENT.updatable
+_CAN_WAIT = f"verdict = 'unmatched' AND {all_present(AGENT_KEY)}"
 _BOOKKEEPING = f"request_id bigint, {patch_schema(_COLUMNS)}"
 
 
@@ -46,15 +48,19 @@ def stream_agent_upserts(
     table = space.seeded(FIELD_AGENT, prepare=agent_register)
     requests = requests_for(stream_table(spark, data_dir, WRITE_REQUEST, batch_bytes), FIELD_AGENT, "insert", "update")
     typed = as_rows(once_per_key(requests), FIELD_AGENT)
-    run_stream(space, "agent-upserts", typed, as_batch_job(spark, partial(_merge_batch, table)), every)
+    run_stream(space, "agent-upserts", typed, as_batch_job(spark, partial(_merge_batch, space)), every)
     return table.read(extra=_BOOKKEEPING).selectExpr(
         *AGENT_KEY, "CAST(salary AS INT) AS salary", "competence", "specialty", "coalesce(n_updates, 0) AS n_updates"
     )
 
 
-def _merge_batch(table: StoredTable, batch: DataFrame, label: str) -> None:
+def _merge_batch(space: Workspace, batch: DataFrame, label: str) -> None:
+    table, waiting = space.table(FIELD_AGENT), space.waiting(FIELD_AGENT)
     register = table.read(before=label, extra=_BOOKKEEPING)
-    with staged(table.spark, _judge(batch, register, table.quarantine(before=label))) as judged:
+    # Only an insert can release an update, so other batches don't read those that wait.
+    held = waiting.quarantine(before=label)
+    releasable = held.limit(0) if batch.where(IS_INSERT).isEmpty() else held
+    with staged(space.spark, _judge(batch, register, releasable)) as judged:
         applied = judged.where(ACCEPTED)
         inserted = past_stored_rows(applied.where(IS_INSERT), register.where("request_id IS NULL"))
         inserted = inserted.select(*FIELD_AGENT.columns, "request_id", "reasons", "failed_checks")
@@ -66,14 +72,17 @@ def _merge_batch(table: StoredTable, batch: DataFrame, label: str) -> None:
 
         patches = as_patches(applied.where(IS_UPDATE), AGENT_KEY, _COLUMNS)
         agents = apply_patches(agents, stack([patches, register.select(*patches.columns)]), AGENT_KEY, _COLUMNS)
-        table.write(stack([agents, judged.where(f"is_new AND {REFUSED}").drop("is_new")]), Mode.SNAPSHOT, label)
+        refused = judged.where(f"is_new AND {REFUSED}").drop("is_new")
+        table.write(stack([agents, refused.where(f"NOT ({_CAN_WAIT})")]), Mode.SNAPSHOT, label)
 
-        released = applied.where("NOT is_new")
-        if not released.isEmpty():
-            table.write(without_match(table.quarantine(), released, ["request_id"]), Mode.RETRY, f"{label}-retry")
+        released, early = applied.where("NOT is_new"), refused.where(_CAN_WAIT)
+        if released.isEmpty():
+            waiting.write(early, Mode.APPEND, label)
+        else:
+            waiting.write(stack([without_match(held, released, ["request_id"]), early]), Mode.RETRY, label)
 
 
-def _judge(batch: DataFrame, register: DataFrame, quarantine: DataFrame) -> DataFrame:
+def _judge(batch: DataFrame, register: DataFrame, held: DataFrame) -> DataFrame:
     """Judge the new requests, and once more the waiting updates of agents who are now being inserted."""
     batch = screen_requests(batch, FIELD_AGENT, parents={})
     inserts = batch.where(f"{IS_INSERT} AND {UNFAULTED}")
@@ -82,7 +91,7 @@ def _judge(batch: DataFrame, register: DataFrame, quarantine: DataFrame) -> Data
         .groupBy(*AGENT_KEY)
         .agg(F.expr(f"min(coalesce(request_id, {FROM_THE_START})) AS since"))
     )
-    waiting = with_match(quarantine.where("verdict = 'unmatched'"), inserts, AGENT_KEY)
+    waiting = with_match(held, inserts, AGENT_KEY)
     waiting = waiting.withColumn("reasons", F.lit("")).selectExpr(*batch.columns, "false AS is_new")
     requests = batch.selectExpr("*", "true AS is_new").unionByName(waiting)
     return with_verdict(refuse_out_of_turn(requests, keys, FIELD_AGENT))

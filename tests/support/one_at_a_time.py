@@ -21,6 +21,28 @@ def replay(tables, requests):
     return {row_id: _apply(tables, distinct[row_id]) for row_id in sorted(distinct)}
 
 
+def load(tables, submitted):
+    """Insert each table's distinct rows in order, and return them by table, each with its verdict."""
+    judged = {}
+    for name, rows in submitted.items():
+        spec, distinct = _SPECS[name], {row["row_id"]: row for row in rows}
+        judged[name] = [(row, _offer(tables, spec, row)) for row in map(distinct.get, sorted(distinct))]
+    return judged
+
+
+def missing_parents(tables, spec, row):
+    return sorted(parent.name for parent in spec.parents if _is_orphan(tables, parent, row))
+
+
+def _offer(tables, spec, row):
+    for field in spec.all_fields:
+        value = row[field.name]
+        too_long = field.width and len(value or "") > field.width
+        if too_long or (field.bits and not -(2 ** (field.bits - 1)) <= (value or 0) < 2 ** (field.bits - 1)):
+            return "limit"
+    return _insert(tables, spec, {name: row[name] for name in spec.declared})
+
+
 def _apply(tables, request):
     role, verb, target = _ROLES.get(request["actor_role"]), request["verb"], request["target_table"]
     if not role or not (role.unrestricted or target in {"insert": role.inserts, "update": role.updates}.get(verb, ())):

@@ -1,6 +1,7 @@
-"""A tiny, valid organisation whose results can be worked out by hand. Everyone in it is made up."""
+"""A tiny harbour patrol whose results can be worked out by hand. Everyone and everything in it is made up."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 from tests.support.tables import cells, in_order
 
@@ -8,7 +9,7 @@ ENTERED = datetime(2024, 5, 1, 12, 30, 15, 987654)
 
 
 def operation(code, start, end, incident, leader, agent, item, **others):
-    """An operation row. Staff and items are given as a letter and a number, such as ``"A12"``."""
+    """An operation row. Staff and items are given as a letter and a number, such as ``"H3"``."""
     return {
         "code_name": code,
         "operation_type": "watch",
@@ -37,55 +38,111 @@ def incident(name, number):
     return {"incident_name": name, "incident_no": number, "place": "pier", "actor": "made.up", "entered_at": ENTERED}
 
 
+def leader(key, salary, **others):
+    return _key("leader_letter", "leader_no", key) | {"salary": salary} | others
+
+
+def agent(key, salary, competence, specialty="maps", **others):
+    skills = {"competence": competence, "specialty": specialty}
+    return _key("agent_letter", "agent_no", key) | {"salary": salary, "user_name": f"agent.{key[0]}"} | skills | others
+
+
+def item(key, type_code, ordinal):
+    return _key("item_name", "item_no", key) | {"type_code": type_code, "ordinal": ordinal}
+
+
+def favourite(agent_key, item_key):
+    return _key("agent_letter", "agent_no", agent_key) | _key("item_name", "item_no", item_key)
+
+
+def report(day, title, agent_key, incident_name, **others):
+    subject = {"report_date": date.fromisoformat(day), "title": title, "incident_name": incident_name}
+    return subject | _key("agent_letter", "agent_no", agent_key) | others
+
+
 def small_tables():
-    """41 rows that all load. Two salaries are too low, and no code name has the right form."""
-    types = [(5566, 1), (5566, 2), (23, 1), (120, 1), (45, 1), (120, 2)]
-    items = ["a423", "a425", "b156", "c1010", "d189", "c1011"]
-    reports = [("2011-06-29", "R6", "I2"), ("2011-07-17", "G89", "I3"), ("2014-01-09", "G88", "I4")]
+    """33 rows that all load. One salary is too high, one too low, one code name is odd, and L10 runs too long."""
     tables = {
-        "incident": [incident("I1", 5), incident("I2", 1888), incident("I3", 1566), incident("I4", 1288)],
-        "team_leader": [
-            _key("leader_letter", "leader_no", key) | {"salary": salary}
-            for key, salary in [("A12", 26000), ("B2", 29000), ("T8", 8000), ("E14", 29550)]
-        ],
+        "incident": [incident("beacon", 301), incident("drift", 302), incident("squall", 310)],
+        "team_leader": [leader("H3", 31000), leader("M40", 18000), leader("W7", 36000)],
         "field_agent": [
-            _key("agent_letter", "agent_no", key)
-            | {"salary": salary, "competence": level, "specialty": "diving", "user_name": f"agent.{key[0]}"}
-            for key, salary, level in [
-                ("D18", 15500, "high"),
-                ("C4", 16000, "low"),
-                ("R6", 5000, "medium"),
-                ("G89", 22300, "high"),
-                ("G88", 20100, "medium"),
-            ]
+            agent("K21", 14200, "skilled"),
+            agent("K52", 24000, "novice", "radio"),
+            agent("P9", 7000, "expert"),
+            agent("S64", 19005, "novice", "radio"),
+        ],
+        "equipment_type": [
+            {"type_code": code, "ordinal": ordinal, "type_name": name}
+            for code, ordinal, name in [(70, 1, "line"), (70, 3, "hawser"), (88, 2, "lamp")]
         ],
-        "equipment_type": [{"type_code": code, "ordinal": ordinal} for code, ordinal in types],
         "equipment": [
-            _key("item_name", "item_no", item) | {"type_code": code, "ordinal": ordinal}
-            for item, (code, ordinal) in zip(items, types)
+            item(*values) for values in [("r11", 70, 1), ("r12", 70, 3), ("t30", 88, 2), ("v44", 88, 2), ("z50", 70, 1)]
         ],
         "agent_equipment": [
-            _key("item_name", "item_no", item) | _key("agent_letter", "agent_no", agent)
-            for item, agent in zip(items, ["D18", "C4", "R6", "R6", "G89", "G88"])
+            favourite(*pair) for pair in [("K21", "r11"), ("K21", "t30"), ("K52", "v44"), ("P9", "r12")]
         ],
         "operation_ongoing": [
-            operation("ABD", "2017-01-01", "2017-05-05", "I1", "A12", "D18", "a423"),
-            operation("ABC", "2017-01-01", "2017-02-05", "I1", "B2", "C4", "a425"),
+            operation("L10", "2022-03-06", "2022-06-30", "beacon", "H3", "K21", "r11"),
+            operation("L10", "2022-03-06", "2022-06-30", "beacon", "H3", "P9", "r12"),
+            operation("lx9", "2022-09-04", "2022-10-15", "beacon", "M40", "K52", "v44"),
         ],
         "operation_completed": [
-            operation("DRR", "2011-06-22", "2011-06-29", "I2", "T8", "R6", "b156", success=1),
-            operation("DRR", "2011-06-22", "2011-06-29", "I2", "T8", "R6", "c1010", success=1),
-            operation("TRI", "2016-07-15", "2016-07-16", "I3", "E14", "G89", "d189", success=1),
-            operation("TRI", "2016-07-15", "2016-07-16", "I3", "E14", "G88", "c1011", success=1),
-            operation("XXT", "2013-12-24", "2014-01-02", "I4", "E14", "G88", "c1011", success=0),
+            operation("B07", "2020-02-10", "2020-02-14", "drift", "H3", "P9", "r12", success=1),
+            operation("B07", "2020-02-10", "2020-02-14", "drift", "H3", "P9", "t30", success=1),
+            operation("B07", "2020-02-10", "2020-02-14", "drift", "H3", "S64", "t30", success=1),
+            operation("F33", "2019-11-04", "2019-11-25", "squall", "M40", "P9", "z50", success=0),
+            operation("N58", "2021-12-20", "2022-02-28", "squall", "H3", "K21", "r11", success=1),
+            operation("N58", "2021-12-20", "2022-02-28", "squall", "H3", "S64", "v44", success=0),
         ],
         "final_report": [
-            {"report_date": date.fromisoformat(day), "title": name, "incident_name": name}
-            | _key("agent_letter", "agent_no", agent)
-            for day, agent, name in reports
+            report("2020-02-20", "Towed", "P9", "drift", n_lines=5),
+            report("2019-10-30", "Lost", "P9", "squall"),
         ],
     }
-    return {name: in_order({"entered_at": ENTERED} | row for row in rows) for name, rows in tables.items()}
+    return _numbered(tables, start=1)
+
+
+def flawed_tables():
+    """The small tables and, numbered from 101, one row for each kind of fault, some copies and a few requests."""
+    towed = {"report_date": date(2020, 2, 20), "title": "Towed"}
+    late = operation("G15", "2023-05-01", "2023-05-03", "drift", "H3", "P9", "r11", success=1)
+    flaws = {
+        "incident": [incident("beacon", 320), incident("wreck", 302), incident("wreck", 320), incident("fog", None)],
+        "team_leader": [leader("H13", None)],
+        "field_agent": [
+            agent("A9", None, "skilled", first_name="Ysmer", last_name="Kvoldrath"),
+            agent("K21", 15000, "novice"),
+            agent("U5", 15000, None),
+        ],
+        "equipment_type": [{"type_code": 91, "ordinal": 16, "type_name": "x" * 21}],
+        "equipment": [item("w60", 91, 16), item("w61", 91, 16), item("w61", 91, 16)],
+        "agent_equipment": [favourite("P9", "w60")],
+        "operation_ongoing": [operation("Y02", "2023-01-20", "2023-02-05", "fog", "H3", "U5", "w60")],
+        "operation_completed": [operation("C44", "2023-03-05", "2023-02-20", "drift", "M40", "A9", "w61", success=0)],
+        "final_report": [
+            report("2020-02-20", "Towed", "S64", "drift", report_type="memo"),
+            report("2020-03-01", "x" * 31, "Q1", "ghost"),
+        ],
+        "report_entry": [towed | {"entry_kind": kind} for kind in ("line", "line", "follow_up", "note")],
+        "observation": [{"incident_no": 302, "grade": grade} for grade in (Decimal(1), Decimal(2), Decimal(2), None)],
+        "write_request": [
+            request("insert", "operation_completed", **late | {"end_date": "2023-9-1", "agent_no": "+009"}),
+            request("insert", "operation_completed", **late),
+            request("insert", "operation_completed", **late | {"success": 128, "end_date": "2023-02-30"}),
+            request("insert", "incident", incident_name="flare", incident_no=330, place="quay"),
+            request("insert", "incident", incident_name="smoke", incident_no=310, place="quay"),
+            request("insert", "final_report", title="Extra", n_lines=2),
+        ],
+    }
+    tables = small_tables()
+    for name, rows in _numbered(flaws, start=101).items():
+        copies = [] if name in ("team_leader", "field_agent", "equipment_type") else rows[:1]
+        tables[name] = [*rows, *tables.get(name, []), *copies]
+    return tables
+
+
+def _numbered(tables, start):
+    return {name: in_order(({"entered_at": ENTERED} | row for row in rows), start) for name, rows in tables.items()}
 
 
 def _key(text_column, number_column, short):

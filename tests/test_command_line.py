@@ -21,22 +21,23 @@ def test_help_lists_every_job(capsys):
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, small_dir, out, tmp_path):
     saved = str(tmp_path / "saved")
-    main(["apply_raise", small_dir, "--out", out, "--percent", "50", "--below", "6000", "--save", saved])
-    assert by_key(spark.read.parquet(saved).where("raised"), "agent_no", "new_salary") == {6: 7500}
+    main(["apply_raise", small_dir, "--out", out, "--percent", "50", "--below", "8000", "--save", saved])
+    assert by_key(spark.read.parquet(saved).where("raised"), "agent_no", "new_salary") == {9: 10500}
 
 
 @pytest.mark.usefixtures("spark")
 def test_sql_sees_views_warnings_and_functions(small_dir, out, capsys):
-    main(["load_operations", small_dir, "--out", out])
+    main(["rebuild_dataset", small_dir, "--out", out])
     statement = """
         SELECT concat_ws('/',
-            (SELECT success_label FROM agent_scorecard WHERE agent_no = 88),
+            (SELECT success_label FROM agent_scorecard WHERE agent_no = 64),
             (SELECT count(*) FROM historic_incidents), (SELECT count(*) FROM incident_log),
+            (SELECT count(*) FROM my_equipment),
             add_percent(salary, 10), percent_label(23, 40), sunday_week(add_weeks(DATE '2017-01-01', 5)))
         FROM field_agent_warnings
     """
-    main(["sql", out, "--statement", statement])
-    assert "50 %/5/4/5500/58 %/6" in capsys.readouterr().out
+    main(["sql", out, "--statement", statement, "--user", "agent.K"])
+    assert "50 %/6/3/3/7700/58 %/6" in capsys.readouterr().out
 
 
 @pytest.mark.usefixtures("spark")
@@ -45,4 +46,4 @@ def test_replaced_editions_are_listed_for_retention(small_dir, out, capsys):
         main(["publish_agent_role", small_dir, "--out", out])
     main(["superseded", out])
     listed = capsys.readouterr().out
-    assert "roles/agent/000001-load" in listed and "000002" not in listed
+    assert "editions/agent/000001-load" in listed and "000002" not in listed

@@ -1,21 +1,25 @@
 """The bulk replay against applying each request in turn."""
 
 import random
+from collections import Counter
+from copy import deepcopy
 
 import pyarrow.parquet as pq
 import pytest
 
-from tableguard.model.tables import FIELD_AGENT, INCIDENT, MODEL, WRITE_REQUEST
+from tableguard.model.tables import FIELD_AGENT, FINAL_REPORT, INCIDENT, MODEL, PARENT_TABLES, WRITE_REQUEST
+from tableguard.operators import in_order as in_order_module
 from tableguard.operators.requests import as_rows
 from tableguard.operators.sequences import judge_in_sequence, screen_requests
-from tableguard.plans.changes import apply_raise, replay_write_requests
+from tableguard.plans.changes import apply_raise, replay_write_requests, retry_quarantine
+from tableguard.plans.loading import rejected_parent_impact
 from tableguard.plans.loading.loader import load_tables
 from tableguard.scratch import materialize
 from tableguard.sources.files import read_table
 from tableguard.sources.workspace import Workspace
 from tests.support import one_at_a_time
 from tests.support.compare import bag, by_key
-from tests.support.faults import stopped_at
+from tests.support.faults import files_under, stopped_at
 from tests.support.organisation import operation, request, small_tables
 from tests.support.tables import add_file, in_order, write_tables
 
@@ -27,8 +31,8 @@ def rows_by_key(frame, spec):
     return keyed
 
 
-def sent_requests(data_dir):
-    return pq.read_table(f"{data_dir}/write_request.parquet").to_pylist()
+def submitted(data_dir, table):
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
 @pytest.mark.parametrize("data", ["messy_dir", "sample_dir"])
@@ -36,16 +40,16 @@ def test_replay_agrees_with_one_request_at_a_time(spark, out, request, data):
     space = Workspace(spark, request.getfixturevalue(data), out)
     load_tables(space, MODEL)
     tables = {spec.name: rows_by_key(space.table(spec).read(), spec) for spec in MODEL}
-    expected = one_at_a_time.replay(tables, sent_requests(space.data_dir))
-
-    assert by_key(replay_write_requests(spark, space.data_dir, out), "row_id", "verdict") == expected
+    for feed in ("write_request", "correction_request"):
+        expected = one_at_a_time.replay(tables, submitted(space.data_dir, feed))
+        assert by_key(replay_write_requests(spark, space.data_dir, out, feed=feed), "row_id", "verdict") == expected
     for spec in MODEL:
         assert rows_by_key(space.table(spec).read(), spec) == tables[spec.name]
     assert bag(space.log(INCIDENT).read(), "incident_name") == dict.fromkeys(tables["incident"], 1)
 
 
 def test_each_request_sees_only_what_came_before_it(spark, tmp_path, out):
-    row = operation("Q42", "2025-01-01", "2025-01-09", "new", "A12", "N1", "a423")
+    row = operation("Q42", "2025-01-01", "2025-01-09", "new", "H3", "N1", "r11")
     newcomer = {"agent_letter": "N", "agent_no": 1}
     story = [
         ("unmatched", request("update", "field_agent", **newcomer, salary=20000)),
@@ -60,11 +64,11 @@ def test_each_request_sees_only_what_came_before_it(spark, tmp_path, out):
         ("unsupported", request("delete", "operation_ongoing", **row)),
     ]
     data_dir = write_tables(tmp_path / "in", **small_tables(), write_request=in_order(sent for _, sent in story))
-    apply_raise(spark, data_dir, out, percent=20, below=6000)
+    apply_raise(spark, data_dir, out, percent=-15, below=8000)
     verdicts = by_key(replay_write_requests(spark, data_dir, out), "row_id", "verdict")
     assert verdicts == dict(enumerate((verdict for verdict, _ in story), start=1))
     salaries = by_key(read_table(spark, out, FIELD_AGENT), "agent_no", "salary")
-    assert (salaries[6], salaries[1], salaries[18]) == (13200, 14300, 15500)
+    assert (salaries[9], salaries[1], salaries[21]) == (13090, 14300, 14200)
 
 
 def test_a_raise_counts_once_across_stops_and_a_growing_log_but_again_after_a_reload(spark, tmp_path, out):
@@ -74,7 +78,7 @@ def test_a_raise_counts_once_across_stops_and_a_growing_log_but_again_after_a_re
 
     def salary_after_replay():
         replay_write_requests(spark, data_dir, out)
-        return by_key(read_table(spark, out, FIELD_AGENT), "agent_no", "salary")[6]
+        return by_key(read_table(spark, out, FIELD_AGENT), "agent_no", "salary")[9]
 
     data_dir = write_tables(tmp_path / "in", **small_tables())
     space = Workspace(spark, data_dir, out)
@@ -83,28 +87,98 @@ def test_a_raise_counts_once_across_stops_and_a_growing_log_but_again_after_a_re
     with stopped_at("field_agent", committed=True):
         replay_write_requests(spark, data_dir, out)
     send_raise(2)
-    assert salary_after_replay() == salary_after_replay() == 20000
+    assert salary_after_replay() == salary_after_replay() == 28000
 
     load_tables(space, MODEL)
-    assert by_key(read_table(spark, out, FIELD_AGENT), "agent_no", "salary")[6] == 5000
-    assert salary_after_replay() == 20000
+    assert by_key(read_table(spark, out, FIELD_AGENT), "agent_no", "salary")[9] == 7000
+    assert salary_after_replay() == 28000
 
 
-def test_renumbering_incidents_is_exact_across_blocks(spark, tmp_path):
+def test_renumbering_incidents_is_exact_across_pages(spark, tmp_path):
     chance = random.Random(5)
     sent = in_order(
         request(
             chance.choice(["insert", "update", "update"]),
             "incident",
-            incident_name=chance.choice(["I1", "I2", "I3", "x", "y"]),
-            incident_no=chance.choice([5, 1888, 1288, 1, 2, 3, 4]),
+            incident_name=chance.choice(["beacon", "drift", "squall", "x", "y"]),
+            incident_no=chance.choice([301, 302, 310, 1, 2, 3, 4]),
             place="pier",
         )
         for _ in range(60)
     )
-    data_dir = write_tables(tmp_path, **small_tables(), write_request=sent)
-    stored = read_table(spark, data_dir, INCIDENT)
-    expected = one_at_a_time.replay({"incident": rows_by_key(stored, INCIDENT)}, sent)
+    assert_judged_as_one_at_a_time(spark, tmp_path, INCIDENT, sent, page_rows=25)
+
+
+def test_half_references_are_exact_across_pages(spark, tmp_path):
+    chance = random.Random(6)
+    pools = {"agent_letter": "KKPS", "agent_no": [21, 52, 9], "leader_letter": "HM", "leader_no": [3, 40]}
+
+    def some_cells():
+        named = chance.sample(list(pools), chance.choice([1, 1, 1, 2, 3]))
+        return {name: chance.choice([*pools[name], None]) for name in named}
+
+    sent = in_order(
+        request(verb, "final_report", report_date="2020-02-20", title=chance.choice(["Towed", "New"]), **some_cells())
+        for verb in chance.choices(["update", "insert"], [15, 1], k=200)
+    )
+    assert_judged_as_one_at_a_time(spark, tmp_path, FINAL_REPORT, sent, page_rows=30)
+
+
+def test_one_half_reference_among_very_many_updates_of_a_row_takes_one_pass(spark, tmp_path, monkeypatch):
+    cells = [{"leader_letter": "H", "leader_no": 3}, {"n_lines": 1}, {"agent_letter": "K", "agent_no": 21}] * 10_000
+    cells[20_000] = {"agent_no": 52}
+    sent = in_order(request("update", "final_report", report_date="2020-02-20", title="Towed", **own) for own in cells)
+    pages, folded = [], in_order_module._folded
+    monkeypatch.setattr(in_order_module, "_folded", lambda page, *rest: pages.append(page.count()) or folded(page, *rest))
+    assert_judged_as_one_at_a_time(spark, tmp_path, FINAL_REPORT, sent, page_rows=5)
+    assert pages == [1]
+
+
+def assert_judged_as_one_at_a_time(spark, folder, spec, sent, page_rows):
+    data_dir = write_tables(folder, **small_tables(), write_request=sent)
+    tables = {each: read_table(spark, data_dir, each) for each in (spec, *spec.parents)}
+    expected = one_at_a_time.replay({each.name: rows_by_key(rows, each) for each, rows in tables.items()}, sent)
+
+    parents = {parent.name: tables[parent].selectExpr(*parent.key, "0L AS since") for parent in spec.parents}
+    screened = materialize(screen_requests(as_rows(read_table(spark, data_dir, WRITE_REQUEST), spec), spec, parents))
+    assert by_key(judge_in_sequence(screened, spec, tables[spec], parents, page_rows), "row_id", "verdict") == expected
+
+
+@pytest.mark.parametrize("data", ["messy_dir", "sample_dir"])
+def test_retry_and_its_forecast_agree_with_one_row_at_a_time(spark, out, request, data):
+    space = Workspace(spark, request.getfixturevalue(data), out)
+    tables = {spec.name: {} for spec in MODEL}
+    orphans = one_at_a_time.load(tables, {spec.name: submitted(space.data_dir, spec.name) for spec in MODEL})
+    orphans = {name: [row for row, verdict in judged if verdict == "orphan"] for name, judged in orphans.items()}
+
+    forecasts = rejected_parent_impact(spark, space.data_dir, out).orderBy("n_freed", "row_id").collect()
+    for parent in PARENT_TABLES:
+        keys = {row["row_id"]: tuple(map(row.get, parent.key)) for row in submitted(space.data_dir, parent.name)}
+        listed = [forecast for forecast in forecasts if forecast.table_name == parent.name]
+        for forecast in listed[:3] + listed[-3:]:
+            corrected = {name: dict(rows) for name, rows in tables.items()}
+            corrected[parent.name][keys[forecast.row_id]] = {}
+            retried = one_at_a_time.load(corrected, deepcopy(orphans)).values()
+            assert sum(verdict == "accepted" for judged in retried for _, verdict in judged) == forecast.n_freed
+
+    expected, corrections = Counter(), submitted(space.data_dir, "correction_request")
+    for spec in MODEL:
+        own = [sent for sent in corrections if (sent["verb"], sent["target_table"]) == ("insert", spec.name)]
+        one_at_a_time.replay(tables, [sent | {"actor_role": "owner"} for sent in own if spec in PARENT_TABLES])
+        for row, verdict in one_at_a_time.load(tables, {spec.name: orphans[spec.name]})[spec.name]:
+            outcome = {"accepted": "released", "orphan": "waiting"}.get(verdict, verdict)
+            expected[spec.name, row["row_id"], outcome, ",".join(one_at_a_time.missing_parents(tables, spec, row))] += 1
+
+    with stopped_at("equipment", committed=True):
+        retry_quarantine(spark, space.data_dir, out)
+    assert bag(retry_quarantine(spark, space.data_dir, out)) == expected
+    written = files_under(out)
+    assert bag(retry_quarantine(spark, space.data_dir, out)) == expected and files_under(out) == written
+    for spec in MODEL:
+        assert rows_by_key(space.table(spec).read(), spec) == tables[spec.name]
+    assert bag(space.log(INCIDENT).read(), "incident_name") == dict.fromkeys(tables["incident"], 1)
+
 
-    screened = materialize(screen_requests(as_rows(read_table(spark, data_dir, WRITE_REQUEST), INCIDENT), INCIDENT, {}))
-    assert by_key(judge_in_sequence(screened, INCIDENT, stored, {}, block_rows=25), "row_id", "verdict") == expected
+@pytest.mark.parametrize("job", [replay_write_requests, retry_quarantine, rejected_parent_impact])
+def test_empty_tables_give_no_rows(spark, empty_dir, job):
+    assert job(spark, empty_dir).isEmpty()

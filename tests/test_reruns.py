@@ -1,29 +1,33 @@
 """What the writing jobs leave behind, and that stopping or repeating them does no harm."""
 
+import shutil
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
-from tableguard.model.roles import AGENT
+from tableguard.model.roles import AGENT, LEADER
 from tableguard.model.tables import (
     FIELD_AGENT,
     FINAL_REPORT,
     INCIDENT,
     MODEL,
+    OBSERVATION,
     OPERATION_COMPLETED,
     OPERATION_ONGOING,
     WRITE_REQUEST,
 )
 from tableguard.operators.requests import requests_for
 from tableguard.plans import access, changes, loading, quality
-from tableguard.plans.access.publishing import open_role
+from tableguard.plans.access.publishing import open_role, role_root
 from tableguard.plans.full_run import full_run
 from tableguard.plans.loading.loader import load_tables
 from tableguard.sources.workspace import Workspace
 from tests.support.compare import assert_matches_sql, bag, by_key
 from tests.support.faults import files_under, stopped_at
-from tests.support.organisation import ENTERED, incident, small_tables
+from tests.support.messy import messy_tables
+from tests.support.organisation import ENTERED, flawed_tables, incident, small_tables
 from tests.support.tables import add_file, in_order, write_tables
 
 
@@ -33,7 +37,7 @@ def space(spark, messy_dir, out):
 
 
 def test_full_run_resumes_after_a_stop_at_any_stage(spark, messy_dir, out, space):
-    for stage in ("incident_log", "operation_completed", "roles/agent"):
+    for stage in ("incident_log", "operation_completed", "editions/agent"):
         with stopped_at(stage):
             full_run(spark, messy_dir, out)
     assert_matches_sql(full_run(spark, messy_dir, out).toArrow(), messy_dir, "full_run")
@@ -59,7 +63,7 @@ def test_each_check_can_reject_or_warn(spark, small_dir, out):
     load_tables(space, [FIELD_AGENT])
     assert by_key(space.table(FIELD_AGENT).warnings(), "verdict", "failed_checks") == {"accepted": "salary"}
     load_tables(space, [FIELD_AGENT], enforced=["field_agent.salary"])
-    assert by_key(space.table(FIELD_AGENT).quarantine(), "agent_no", "reasons") == {6: "check:salary"}
+    assert by_key(space.table(FIELD_AGENT).quarantine(), "agent_no", "reasons") == {9: "check:salary"}
     with pytest.raises(ValueError, match="unknown checks"):
         load_tables(space, [FIELD_AGENT], enforced=["field_agent.height"])
 
@@ -84,20 +88,72 @@ def test_a_load_of_changed_input_replaces_table_log_and_quarantine(spark, tmp_pa
         (changes.append_rows, "final_report"),
         (changes.merge_operation_updates, "operation_ongoing"),
         (changes.scorecard_after_corrections, "corrected_scorecard"),
+        (changes.merge_incident_spellings, "incident_merges"),
         (changes.apply_raise, "field_agent"),
         (changes.salary_history_replay, "field_agent"),
         (loading.late_parent_retry, "final_report"),
     ],
 )
-def test_a_change_takes_effect_once_despite_stops_and_repeats(spark, messy_dir, out, job, last_folder):
+def test_a_change_takes_effect_once_despite_stops_and_redeliveries(spark, messy_dir, tmp_path, out, job, last_folder):
+    def deliver_again(name):
+        if job is loading.late_parent_retry:
+            return messy_dir
+        return str(shutil.copytree(messy_dir, tmp_path / name, copy_function=shutil.copyfile, dirs_exist_ok=True))
+
     with stopped_at(last_folder):
         job(spark, messy_dir, out)
-    job(spark, messy_dir, out)
+    job(spark, deliver_again("elsewhere"), out)
     written = files_under(out)
-    assert_matches_sql(job(spark, messy_dir, out).toArrow(), messy_dir, job.__name__)
+    assert_matches_sql(job(spark, deliver_again("elsewhere"), out).toArrow(), messy_dir, job.__name__)
     assert files_under(out) == written
 
 
+@pytest.mark.parametrize(
+    ("job", "spec", "last_folder"),
+    [
+        (changes.ingest_batch, OPERATION_COMPLETED, "intake/insert-operations"),
+        (changes.audit_incident_inserts, INCIDENT, "incident_log"),
+        (changes.append_rows, FINAL_REPORT, "intake/append"),
+        (changes.merge_operation_updates, OPERATION_ONGOING, "operation_ongoing"),
+        (changes.scorecard_after_corrections, OPERATION_COMPLETED, "corrected_scorecard"),
+        (changes.salary_history_replay, FIELD_AGENT, "field_agent"),
+    ],
+)
+def test_overlapping_batches_leave_what_one_batch_would(spark, messy_dir, tmp_path, out, job, spec, last_folder):
+    tables = messy_tables(seed=1)
+    tables["write_request"] = [sent for sent in tables["write_request"] if sent["row_id"] < 2**33 + 3000]
+    earlier_dir = write_tables(tmp_path / "earlier", **tables)
+    with stopped_at(last_folder, committed=last_folder.startswith("intake")):
+        job(spark, earlier_dir, out)
+    stepwise, at_once = (Workspace(spark, messy_dir, root) for root in (out, tmp_path / "at_once"))
+    results = [bag(job(spark, messy_dir, space.root)) for space in (stepwise, at_once)]
+
+    assert bag(stepwise.table(spec).read(), *spec.declared) == bag(at_once.table(spec).read(), *spec.declared)
+    assert bag(stepwise.table(spec).quarantine(), "request_id") == bag(at_once.table(spec).quarantine(), "request_id")
+    assert bag(stepwise.log(INCIDENT).read()) == bag(at_once.log(INCIDENT).read())
+    assert results[0].total() == results[1].total()
+
+
+def test_only_a_rebuild_resets_the_tables_that_a_load_was_not_asked_for(spark, tmp_path, out):
+    space = Workspace(spark, write_tables(tmp_path / "in", **flawed_tables()), out)
+    full_run(spark, space.data_dir, out)
+    changes.audit_incident_inserts(spark, space.data_dir, out)
+
+    def state():
+        salary = space.table(FIELD_AGENT).read().where("agent_no = 52").first().salary
+        return salary, space.table(INCIDENT).read().count(), space.log(INCIDENT).read().count()
+
+    for load in (loading.load_equipment, loading.load_final_reports, loading.load_operations):
+        load(spark, space.data_dir, out)
+    written = files_under(out)
+    for review in (loading.load_warnings, loading.rejected_parent_impact):
+        assert not review(spark, space.data_dir, out).isEmpty()
+    assert files_under(out) == written and state() == (26400, 5, 5)
+
+    loading.rebuild_dataset(spark, space.data_dir, out)
+    assert state() == (24000, 4, 4)
+
+
 def test_ingest_appends_after_the_stored_rows_and_quarantines_the_original_text(spark, messy_dir, out, space):
     verdicts = changes.ingest_batch(spark, messy_dir, out).where("target_table = 'operation_completed'")
     verdicts = by_key(verdicts, "row_id", "verdict")
@@ -126,12 +182,33 @@ def test_append_sets_malformed_requests_aside(spark, messy_dir, out, space):
     assert bag(space.table(FINAL_REPORT).quarantine(), "verdict") == {("malformed",): sent - appended}
 
 
+def test_merging_spellings_rewrites_the_incidents_and_all_that_refers_to_them(spark, tmp_path, out):
+    tables = small_tables()
+    first = tables["operation_completed"][0]
+    tables["incident"] += in_order([incident("Drift ", 999), incident("DRIFT", None)], start=10)
+    tables["operation_completed"] += [
+        first | {"row_id": 0, "incident_name": "DRIFT"},
+        first | {"row_id": 9, "incident_name": "Drift ", "item_no": 11},
+    ]
+    tables["observation"] = in_order({"incident_no": number} for number in (999, 302, 5, None))
+    space = Workspace(spark, write_tables(tmp_path / "in", **tables), out)
+    changes.merge_incident_spellings(spark, space.data_dir, out)
+
+    assert set(by_key(space.table(INCIDENT).read(), "row_id", "place")) == {1, 2, 3, 11}
+    assert by_key(spark.read.parquet(f"{out}/incident_merges/*/part=rows"), "row_id", "survivor_id") == {10: 2}
+    assert by_key(space.table(OBSERVATION).read(), "row_id", "incident_no") == {1: 302, 2: 302, 3: 5, 4: None}
+    completed = space.table(OPERATION_COMPLETED)
+    assert bag(completed.read(), "incident_name") == {("drift",): 4, ("squall",): 3}
+    assert by_key(completed.quarantine(), "row_id", "reasons") == {0: "duplicate:key"}
+    assert bag(space.table(FINAL_REPORT).read()) == bag(space.submitted(FINAL_REPORT))
+
+
 def test_a_raise_compounds_only_under_a_new_name(spark, small_dir, out):
     for batch in (None, None, "again"):
-        changes.apply_raise(spark, small_dir, out, percent=50, below=10000, batch=batch)
+        changes.apply_raise(spark, small_dir, out, percent=50, below=11000, batch=batch)
     space = Workspace(spark, small_dir, out)
     stored, submitted = space.table(FIELD_AGENT).read(), space.submitted(FIELD_AGENT)
-    assert by_key(stored, "agent_no", "salary") == by_key(submitted, "agent_no", "salary") | {6: 11250}
+    assert by_key(stored, "agent_no", "salary") == by_key(submitted, "agent_no", "salary") | {9: 15750}
     assert bag(stored.drop("salary")) == bag(submitted.drop("salary"))
 
 
@@ -141,24 +218,34 @@ def test_waiting_rows_are_released_once_when_their_incident_comes(spark, tmp_pat
     data_dir = write_tables(tmp_path / "in", **tables)
     table = Workspace(spark, data_dir, out).table(OPERATION_ONGOING)
 
-    assert bag(loading.late_parent_retry(spark, data_dir, out), "outcome") == {("waiting",): 2}
-    assert (table.read().count(), table.quarantine().count()) == (0, 2)
+    assert bag(loading.late_parent_retry(spark, data_dir, out), "outcome") == {("waiting",): 3}
+    assert (table.read().count(), table.quarantine().count()) == (0, 3)
 
     add_file(data_dir, "incident", [late])
-    assert bag(loading.late_parent_retry(spark, data_dir, out), "released_at") == {(late["entered_at"],): 2}
+    assert bag(loading.late_parent_retry(spark, data_dir, out), "released_at") == {(late["entered_at"],): 3}
     add_file(data_dir, "incident", [late])
     assert loading.late_parent_retry(spark, data_dir, out).isEmpty()
-    assert (table.read().count(), table.quarantine().count()) == (2, 0)
+    assert (table.read().count(), table.quarantine().count()) == (3, 0)
 
 
-def test_publishing_again_withdraws_what_the_policy_no_longer_grants(spark, small_dir, out):
-    access.publish_agent_role(spark, small_dir, out)
-    assert spark.sql("SELECT count(*) FROM agent_role_operation_history").first()[0] == 5
-
-    listing = access.publish_agent_role(spark, small_dir, out, role=replace(AGENT, reads=("leader_names",)))
-    assert bag(listing) == {("leader_names", "leader_letter", 4): 1}
-    assert list(open_role(spark, out, "agent")) == ["leader_names"]
-    assert not spark.catalog.tableExists("agent_role_operation_history")
+@pytest.mark.parametrize(
+    ("job", "role", "kept"),
+    [(access.publish_agent_role, AGENT, "leader_names"), (access.publish_leader_role, LEADER, "leader_stats")],
+)
+def test_publishing_again_withdraws_what_the_policy_no_longer_grants(spark, small_dir, out, job, role, kept):
+    def datasets_under(root):
+        return {path.relative_to(root).parts[0] for path in root.rglob("*.parquet")}
+
+    job(spark, small_dir, out)
+    old_root = Path(role_root(spark, out, role.name).removeprefix("file:"))
+    assert datasets_under(old_root) == set(role.reads)
+    assert spark.table(f"{role.name}_role_final_report").count() == 2
+
+    assert bag(job(spark, small_dir, out, role=replace(role, reads=(kept,))), "dataset", "n_rows") == {(kept, 3): 1}
+    assert datasets_under(Path(role_root(spark, out, role.name).removeprefix("file:"))) == {kept}
+    assert old_root.stat().st_mode & 0o077 == 0
+    assert list(open_role(spark, out, role.name)) == [kept]
+    assert not spark.catalog.tableExists(f"{role.name}_role_final_report")
 
 
 def test_allowed_and_denied_requests_go_to_separate_folders(spark, messy_dir, out, space):

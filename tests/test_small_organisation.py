@@ -4,73 +4,251 @@ from collections import Counter
 from datetime import date
 from decimal import Decimal
 
-from tableguard.model.tables import INCIDENT, OPERATION_ONGOING
+import pytest
+
+from tableguard.jobs import JOBS
+from tableguard.model.tables import INCIDENT, OPERATION_ONGOING, TEAM_LEADER
 from tableguard.plans import access, changes, layout, loading, reports
+from tableguard.plans.reports import staff
 from tableguard.sources.workspace import Workspace
 from tests.support.compare import bag, by_key
-from tests.support.organisation import ENTERED
-
-AGENT = "agent_letter || agent_no"
-
-
-def test_rebuild_accepts_everything_with_nine_warnings_and_one_repair(spark, small_dir, out):
+from tests.support.organisation import ENTERED, agent, flawed_tables, request, small_tables
+from tests.support.tables import add_file, in_order, write_tables
+
+AGENT, ITEM = "agent_letter || agent_no", "item_name || item_no"
+LOGGED = ENTERED.replace(microsecond=0)
+
+# For each job: the columns to look at, and their rows on the small tables.
+ON_SMALL_TABLES = {
+    "table_scan": (["code_name", "success"], [("B07", 1)] * 3 + [("F33", 0), ("N58", 1), ("N58", 0)]),
+    "all_operations": (["status"], [("ongoing",)] * 3 + [("completed",)] * 6),
+    "leader_names_view": ([], [("H",), ("M",), ("W",)]),
+    "leader_stats_view": ([], [(letter, None, None, None) for letter in "HMW"]),
+    "operation_history_view": (["code_name", "leader_letter"], [("B07", "H")] * 3 + [("F33", "M")] + [("N58", "H")] * 2),
+    "historic_incidents": ([], [("drift", "drift")] * 3 + [("squall", "squall")] * 3),
+    "publish_agent_role": (
+        ["dataset", "n_rows"],
+        [("final_report", 2), ("leader_names", 3), ("operation_history", 6), ("historic_incidents", 6)],
+    ),
+    "agent_scorecard": ([], [("P", 9, "67 %", 3), ("S", 64, "50 %", 2), ("K", 21, "100 %", 1)]),
+    "agent_operation_stats": ([], [("K", 21, 2, 1, 1), ("K", 52, 1, 0, 0), ("P", 9, 3, 2, 1), ("S", 64, 2, 2, 1)]),
+    "agent_equipment_detail": (
+        [AGENT, ITEM, "type_name"],
+        [("K21", "r11", "line"), ("K21", "t30", "lamp"), ("K52", "v44", "lamp"), ("P9", "r12", "hawser")],
+    ),
+    "operation_agent_bridge": (
+        [f"code_name || ' ' || {AGENT}"],
+        [(pair,) for pair in ("L10 K21", "L10 P9", "lx9 K52", "B07 P9", "B07 S64", "F33 P9", "N58 K21", "N58 S64")],
+    ),
+    "operation_item_bridge": (
+        [f"code_name || ' ' || {ITEM}"],
+        [(pair,) for pair in ("L10 r11", "L10 r12", "lx9 v44", "B07 r12", "B07 t30", "F33 z50", "N58 r11", "N58 v44")],
+    ),
+    "normalize_operations": (
+        ["code_name", "status", "success", "n_agents", "n_items", "conflicting"],
+        [
+            ("L10", "ongoing", None, 2, 2, False),
+            ("lx9", "ongoing", None, 1, 1, False),
+            ("B07", "completed", 1, 2, 2, False),
+            ("F33", "completed", 0, 1, 1, False),
+            ("N58", "completed", 0, 2, 2, True),
+        ],
+    ),
+    "own_operations_view": (
+        ["user_name", "code_name", "n_items", "n_favourite_items", "n_teammates"],
+        [("agent.K", "L10", 1, 1, 1), ("agent.K", "lx9", 1, 1, 0), ("agent.K", "N58", 1, 1, 1)]
+        + [("agent.P", "L10", 1, 1, 1), ("agent.P", "B07", 2, 1, 1), ("agent.P", "F33", 1, 0, 0)]
+        + [("agent.S", "B07", 1, 0, 1), ("agent.S", "N58", 1, 0, 1)],
+    ),
+    "clamp_end_date": (
+        ["start_week", "end_week", "string(end_by_week)", "string(end_by_days)"],
+        [(10, 26, "2022-04-10", "2022-04-10")] * 2
+        + [(36, 41, "2022-10-15", "2022-10-09"), (44, 47, "2019-11-25", "2019-11-25")]
+        + [(6, 6, "2020-02-14", "2020-02-14")] * 3
+        + [(51, 9, "2022-02-28", "2022-01-24")] * 2,
+    ),
+    "apply_raise": ([AGENT, "new_salary"], [("K21", 15620), ("K52", 26400), ("P9", 7700), ("S64", 20906)]),
+    "agents_by_competence": (["sort_no", AGENT], [(1, "P9"), (2, "K52"), (3, "S64"), (4, "K21")]),
+    "operations_by_end_date": (["sort_no", "code_name"], list(enumerate(["F33", *["B07"] * 3, "N58", "N58"], 1))),
+    "clustered_write_operations": (["end_month", "n_rows"], [("2019-11", 1), ("2020-02", 3), ("2022-02", 2)]),
+    "reports_before_operations": ([], [(2, "too_early", date(2019, 11, 4), 5)]),
+    "stream_audit": (["logged_at", "incident_no"], [(LOGGED, 301), (LOGGED, 302), (LOGGED, 310)]),
+}
+
+ON_FLAWED_TABLES = {
+    "check_not_null": ([], [("incident", 104, "incident_no"), ("field_agent", 103, "competence")]),
+    "check_declared_limits": ([], [("equipment_type", 101, "type_name", 21), ("final_report", 102, "title", 31)]),
+    "check_range": (
+        ["table_name", "bad_value", "side"],
+        [("team_leader", 36000, "high"), ("field_agent", 7000, "low"), ("equipment_type", 16, "high")],
+    ),
+    "check_range_excluding": ([], [("team_leader", 101, "leader_no", 13)]),
+    "check_denylist": ([], [("field_agent", 101, "Ysmer", "Kvoldrath")]),
+    "check_pattern": ([], [("operation_ongoing", 3, "lx9")]),
+    "check_allowed_values": (["row_id", "report_type"], [(101, "memo")]),
+    "check_date_order": (
+        ["table_name", "row_id", "fails_calendar", "fails_day_year"],
+        [("operation_ongoing", 101, False, True), ("operation_completed", 101, True, False)],
+    ),
+    "check_primary_key": (
+        ["table_name", "row_id", "n_holders", "first_row_id"],
+        [(table, row_id, 2, 1) for table in ("incident", "final_report") for row_id in (1, 101)]
+        + [("field_agent", 1, 2, 1), ("field_agent", 102, 2, 1)]
+        + [("equipment", 102, 2, 102), ("equipment", 103, 2, 102)],
+    ),
+    "check_unique": (
+        [],
+        [(2, 302, "drift", 2, 2), (102, 302, "wreck", 2, 2), (101, 320, "beacon", 2, 2), (103, 320, "wreck", 2, 2)],
+    ),
+    "check_foreign_key": ([], [("final_report", 102, "field_agent"), ("final_report", 102, "incident")]),
+    "agent_scorecard": ([], [("A", 9, "40 %", 5), ("S", 64, "50 %", 2), ("K", 21, "100 %", 1)]),
+    "report_counts": (
+        ["left(title, 5)", "line_count", "follow_up_count", "stated_lines"],
+        [("Towed", 2, 1, 5), ("Lost", 0, 0, None), ("xxxxx", 0, 0, None)],
+    ),
+    "incident_mean_grade": (
+        [],
+        [(301, "beacon", 0, 0, None), (302, "drift", 4, 3, Decimal("1.666667"))]
+        + [(310, "squall", 0, 0, None), (320, "beacon", 0, 0, None)],
+    ),
+    "incident_dossier": (
+        ["incident_name", "n_completed", "n_ongoing", "n_agents", "string(first_start)", "n_reports", "mean_grade"],
+        [
+            ("beacon", 0, 2, 3, "2022-03-06", 0, None),
+            ("drift", 2, 0, 3, "2020-02-10", 1, Decimal("1.666667")),
+            ("squall", 2, 0, 3, "2019-11-04", 1, None),
+            ("wreck", 0, 0, 0, None, 0, Decimal("1.666667")),
+            ("fog", 0, 1, 1, "2023-01-20", 0, None),
+        ],
+    ),
+    "load_staff": (
+        ["letter || staff_no", "salary", "verdict"],
+        [(key, pay, "accepted") for key, pay in [("H3", 31000), ("M40", 18000), ("W7", 36000), ("H13", 13000)]]
+        + [(key, pay, "accepted") for key, pay in [("K21", 14200), ("K52", 24000), ("P9", 7000), ("S64", 19005)]]
+        + [("A9", 13000, "accepted"), ("K21", 15000, "duplicate"), ("U5", 15000, "missing")],
+    ),
+    "load_incidents": (
+        ["row_id", "verdict"],
+        [(row_id, "accepted") for row_id in (1, 2, 3, 103)]
+        + [(101, "duplicate_name"), (102, "duplicate_no"), (104, "missing")],
+    ),
+    "load_final_reports": (
+        [],
+        [(1, True, ""), (2, True, ""), (101, False, "duplicate"), (102, False, "limit,no_agent,no_incident")],
+    ),
+    "conform_schema": (
+        ["row_id", "string(end_date)", "success", "agent_no", "bad_columns"],
+        [(101, "2023-09-01", 1, 9, ""), (102, "2023-05-03", 1, 9, ""), (103, None, None, 9, "end_date,success")],
+    ),
+    "ingest_batch": (
+        ["row_id", "verdict", "end_date"],
+        [(101, "accepted", date(2023, 6, 5)), (102, "duplicate", None), (103, "malformed", None)],
+    ),
+    "audit_incident_inserts": ([], [("made.up", LOGGED, "flare", 330, "quay")]),
+    "append_rows": (["origin", "row_id"], [("stored", row_id) for row_id in (1, 2, 101, 102)] + [("appended", 106)]),
+    "stream_ingest": (
+        ["string(end_date)", "verdict"],
+        [(end, "accepted") for end in ("2022-04-10", "2022-04-10", "2022-10-15", "2023-02-05")],
+    ),
+}
+
+
+@pytest.fixture(scope="module")
+def flawed_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("flawed"), **flawed_tables())
+
+
+@pytest.mark.parametrize("name", ON_SMALL_TABLES)
+def test_on_the_small_tables(spark, small_dir, name):
+    columns, rows = ON_SMALL_TABLES[name]
+    assert bag(JOBS[name](spark, small_dir), *columns) == Counter(rows)
+
+
+@pytest.mark.parametrize("name", ON_FLAWED_TABLES)
+def test_on_the_flawed_tables(spark, flawed_dir, name):
+    columns, rows = ON_FLAWED_TABLES[name]
+    assert bag(JOBS[name](spark, flawed_dir), *columns) == Counter(rows)
+
+
+def test_rebuild_accepts_everything_with_three_warnings_and_two_repairs(spark, small_dir, out):
     counts = loading.rebuild_dataset(spark, small_dir, out).where("table_name != 'incident_log'")
-    assert counts.groupBy().sum("n_offered", "n_accepted", "n_warned", "n_repaired").first() == (41, 41, 9, 1)
+    assert counts.groupBy().sum("n_offered", "n_accepted", "n_warned", "n_repaired").first() == (33, 33, 3, 2)
 
     space = Workspace(spark, small_dir, out)
-    ends = by_key(space.table(OPERATION_ONGOING).read(), "code_name", "end_date")
-    assert ends == {"ABD": date(2017, 2, 5), "ABC": date(2017, 2, 5)}
-    assert bag(space.log(INCIDENT).read(), "actor", "logged_at") == {("made.up", ENTERED.replace(microsecond=0)): 4}
+    ends = bag(space.table(OPERATION_ONGOING).read(), "code_name", "end_date")
+    assert ends == {("L10", date(2022, 4, 10)): 2, ("lx9", date(2022, 10, 15)): 1}
+    assert bag(space.log(INCIDENT).read(), "actor", "logged_at") == {("made.up", LOGGED): 3}
     assert bag(reports.agent_scorecard(spark, out)) == bag(reports.agent_scorecard(spark, small_dir))
-
-
-def test_scorecard_counts_rows(spark, small_dir):
-    expected = [("R", 6, "100 %", 2), ("G", 88, "50 %", 2), ("G", 89, "100 %", 1)]
-    assert bag(reports.agent_scorecard(spark, small_dir)) == Counter(expected)
-
-
-def test_staff_statistics_count_operations(spark, small_dir):
-    counts = "struct(n_total, n_completed, n_successful)"
-    assert by_key(reports.agent_operation_stats(spark, small_dir), AGENT, counts) == {
-        "D18": (1, 0, 0),
-        "C4": (1, 0, 0),
-        "R6": (1, 1, 1),
-        "G89": (1, 1, 1),
-        "G88": (2, 2, 1),
-    }
+    assert bag(loading.load_warnings(spark, out)) == Counter(
+        [("team_leader", "salary", 1, 3), ("field_agent", "salary", 1, 3), ("operation_ongoing", "code_name", 1, 3)]
+    )
 
 
 def test_leader_statistics_refresh_the_register(spark, small_dir, out):
     reports.leader_operation_stats(spark, small_dir, out)
     assert bag(access.leader_stats_view(spark, out)) == Counter(
-        [("A", 0, 1, None), ("B", 0, 1, None), ("T", 1, 1, Decimal("1.00")), ("E", 1, 2, Decimal("0.50"))]
+        [("H", 1, 3, Decimal("0.50")), ("M", 0, 2, Decimal("0.00")), ("W", 0, 0, None)]
     )
     before, after = (layout.table_scan(spark, folder, table="team_leader") for folder in (small_dir, out))
     assert bag(before, "leader_no", "salary") == bag(after, "leader_no", "salary")
 
 
-def test_standard_raise(spark, small_dir):
-    expected = {"D18": 17050, "C4": 17600, "R6": 5500, "G89": 24530, "G88": 22110}
-    assert by_key(changes.apply_raise(spark, small_dir), AGENT, "new_salary") == expected
-
-
-def test_history_views_keep_lookalike_rows(spark, small_dir):
-    assert bag(access.historic_incidents(spark, small_dir), "incident_name") == {("I2",): 2, ("I3",): 2, ("I4",): 1}
-    assert sorted(bag(access.operation_history_view(spark, small_dir)).values()) == [1, 2, 2]
-
-
-def test_listings(spark, small_dir):
-    agents = by_key(layout.agents_by_competence(spark, small_dir), "sort_no", AGENT)
-    assert agents == dict(enumerate(["D18", "G89", "C4", "G88", "R6"], start=1))
-    operations = by_key(layout.operations_by_end_date(spark, small_dir), "sort_no", "code_name")
-    assert operations == dict(enumerate(["DRR", "DRR", "XXT", "TRI", "TRI"], start=1))
+def test_a_leaders_count_beyond_32_bits_is_stored(spark, small_dir, out, monkeypatch):
+    counts = f"'H' AS leader_letter, 3L AS leader_no, {2**33} AS n_total, {2**33} AS n_completed, {2**32} AS n_successful"
+    monkeypatch.setattr(staff, "count_operations", lambda *_: spark.sql(f"SELECT {counts}"))
+    reports.leader_operation_stats(spark, small_dir, out)
+    stored = Workspace(spark, small_dir, out).table(TEAM_LEADER).read().where("leader_no = 3")
+    assert bag(stored, "n_operations", "n_successful") == {(2**33, 2**32): 1}
 
 
-def test_report_dated_five_years_early_is_found(spark, small_dir):
-    assert bag(reports.reports_before_operations(spark, small_dir)) == {(2, "too_early", date(2016, 7, 15), 1825): 1}
+def test_overlapping_bookings_count_by_day(spark, tmp_path):
+    tables = small_tables()
+    first = tables["operation_completed"][0]
+    spans = [("B08", 12, 20), ("B09", 13, 14), ("B10", 20, 22), ("B11", 25, 25)]
+    tables["operation_completed"] += in_order(
+        first | {"row_id": start, "code_name": code, "start_date": date(2020, 2, start), "end_date": date(2020, 2, end)}
+        for code, start, end in spans
+    )
+    booked = reports.equipment_double_booking(spark, write_tables(tmp_path, **tables)).where("item_no = 12")
+    assert bag(booked) == {("r", 12, 5, 12 + 116, 2, 3, date(2020, 2, 13)): 1}
 
 
-def test_a_user_gets_only_their_own_agents_equipment(spark, small_dir):
-    own = access.own_equipment_rows(spark, small_dir, user="agent.G")
-    assert by_key(own, AGENT, "item_no") == {"G89": 189, "G88": 1011}
+def test_a_user_sees_only_what_their_own_agents_have_and_did(spark, small_dir, tmp_path):
+    own = access.own_equipment_rows(spark, small_dir, user="agent.K")
+    assert bag(own, AGENT, "item_no") == Counter([("K21", 11), ("K21", 30), ("K52", 44)])
     assert access.own_equipment_rows(spark, small_dir, user="x' OR 'a'='a").isEmpty()
+
+    def seen_in_sql(folder, user=None):
+        access.own_operations_view(spark, folder, user=user)
+        return set(bag(spark.sql("SELECT code_name FROM my_operations UNION SELECT item_name FROM my_equipment")))
+
+    assert seen_in_sql(small_dir, "agent.P") == {("L10",), ("B07",), ("F33",), ("r",)}
+    assert seen_in_sql(small_dir) == set()
+    tables, session_user = small_tables(), spark.sql("SELECT current_user()").first()[0]
+    tables["field_agent"] += in_order([agent("K52", 1, "novice", user_name=session_user)], start=9)
+    assert seen_in_sql(write_tables(tmp_path, **tables)) == {("lx9",), ("v",)}
+
+
+def test_correcting_a_type_frees_its_items_and_their_rows_as_the_report_predicted(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path / "in", **flawed_tables())
+    impact = loading.rejected_parent_impact(spark, data_dir, out)
+    assert bag(impact, "parent_key", "reasons", "n_children", "n_freed") == Counter(
+        [
+            ("91/16", "limit:type_name", 3, 4),
+            ("w/60", "orphan:equipment_type", 2, 1),
+            ("w/61", "orphan:equipment_type", 1, 1),
+            ("U/5", "missing:competence", 1, 0),
+            ("fog", "missing:incident_no", 1, 0),
+        ]
+    )
+    add_file(data_dir, "correction_request", in_order([request("insert", "equipment_type", type_code=91, ordinal=16)]))
+    assert bag(changes.retry_quarantine(spark, data_dir, out)) == Counter(
+        [
+            ("equipment", 101, "released", ""),
+            ("equipment", 102, "released", ""),
+            ("equipment", 103, "duplicate", ""),
+            ("agent_equipment", 101, "released", ""),
+            ("operation_completed", 101, "released", ""),
+            ("operation_ongoing", 101, "waiting", "field_agent,incident"),
+        ]
+    )

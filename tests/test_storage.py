@@ -141,3 +141,26 @@ def test_a_listing_is_written_in_order_across_files(spark, messy_dir, out):
     files = sorted(Path(out).rglob("part-*.parquet"))
     numbers = [n for path in files for n in pq.ParquetFile(path).read()["sort_no"].to_pylist()]
     assert len(files) > 1 and numbers == list(range(1, 701))
+
+
+def test_a_plain_reader_gets_the_current_rows_from_the_manifest(table, pairs):
+    def read_plainly():
+        latest = max(Path(table.path).glob("*/_COMMITTED")).parent
+        folders = (latest / "_MANIFEST").read_text().split()
+        return sorted(v for folder in folders for v in pq.read_table(latest.parent / folder)["v"].to_pylist())
+
+    table.write(pairs("(1, 'a', 'accepted'), (2, 'b', 'limit')", "k, v, verdict"), Mode.LOAD)
+    table.write(pairs("(3, 'c')"), Mode.APPEND)
+    assert read_plainly() == ["a", "c"]
+    table.write(pairs("(1, 'x')"), Mode.UPSERT)
+    with pytest.raises(FileNotFoundError):
+        read_plainly()
+    table.compact()
+    assert read_plainly() == ["c", "x"]
+
+
+def test_the_rows_of_replaced_snapshots_are_listed_for_retention(table, pairs):
+    for number, mode in enumerate([Mode.LOAD, Mode.APPEND, Mode.SNAPSHOT, Mode.SNAPSHOT, Mode.APPEND]):
+        table.write(pairs("(1, 'a')"), mode, f"step{number}")
+        listed = [path.partition("step")[2] for path in table.commits.superseded()]
+        assert listed == [f"{old}/part=rows" for old in range([0, 0, 2, 3, 3][number])]

@@ -8,13 +8,14 @@ from datetime import date
 import pytest
 
 from tableguard import streaming
-from tableguard.model.tables import FIELD_AGENT, OPERATION_ONGOING
+from tableguard.model.tables import FIELD_AGENT, OPERATION_COMPLETED, OPERATION_ONGOING
 from tableguard.sources.files import read_table
+from tableguard.sources.store import StoredTable
 from tableguard.sources.workspace import Workspace
 from tests.support.compare import assert_matches_sql, bag, by_key, query, tuples
 from tests.support.faults import stopped_at
 from tests.support.messy import messy_tables
-from tests.support.organisation import operation, request, small_tables
+from tests.support.organisation import agent, operation, request, small_tables
 from tests.support.tables import add_file, in_order, write_tables
 
 FIT_INCIDENTS = """
@@ -49,6 +50,7 @@ def deliver_in_three_parts(spark, job, streamed, folder, tmp_path):
         (streaming.stream_incident_mean_grade, ["observation"], "live_mean_grade"),
         (streaming.stream_historic_incidents, ["incident", "operation_completed"], "announced_incidents"),
         (streaming.stream_ingest, ["operation_ongoing"], "operation_ongoing"),
+        (streaming.stream_linked_ingest, ["team_leader", "field_agent", "operation_completed"], "operation_completed"),
         (streaming.stream_route_requests, ["write_request"], "routed/incident"),
         (streaming.stream_agent_upserts, ["write_request"], "field_agent"),
     ],
@@ -71,7 +73,7 @@ def test_a_backlog_is_taken_in_several_batches(spark, tmp_path, out):
     for row in small_tables()["operation_completed"][:3]:
         add_file(tmp_path, "operation_completed", [row])
     scorecard = streaming.stream_agent_scorecard(spark, tmp_path, out, batch_bytes=1)
-    assert by_key(scorecard, "agent_no", "n_operations") == {6: 2, 89: 1}
+    assert by_key(scorecard, "agent_no", "n_operations") == {9: 2, 64: 1}
     assert len(list((tmp_path / "out" / "live_scorecard").iterdir())) == 3
     assert any((tmp_path / "out" / "_checkpoints").rglob("*.changelog"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
@@ -91,7 +93,7 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, out
                 running.processAllAvailable()
             finally:
                 running.stop()
-        assert by_key(log.result(), "incident_name", "incident_no") == {"I1": 5, "I2": 1888}
+        assert by_key(log.result(), "incident_name", "incident_no") == {"beacon": 301, "drift": 302}
 
 
 def test_a_late_insert_takes_over_and_releases_the_updates_that_waited_for_it(spark, tmp_path, out):
@@ -106,21 +108,80 @@ def test_a_late_insert_takes_over_and_releases_the_updates_that_waited_for_it(sp
         ]
     )
     data_dir = write_tables(tmp_path / "in", write_request=[too_early, *others])
-    table = Workspace(spark, data_dir, out).table(FIELD_AGENT)
+    space = Workspace(spark, data_dir, out)
+    table, waiting = space.table(FIELD_AGENT), space.waiting(FIELD_AGENT)
 
     assert bag(streaming.stream_agent_upserts(spark, data_dir, out)) == {("N", 1, 2, "none", "radio", 1): 1}
-    assert by_key(table.quarantine(), "request_id", "verdict") == {1: "unmatched", 3: "unmatched"}
+    assert by_key(waiting.quarantine(), "request_id", "verdict") == {1: "unmatched", 3: "unmatched"}
 
     add_file(data_dir, "write_request", [late_insert])
     assert bag(streaming.stream_agent_upserts(spark, data_dir, out)) == {("N", 1, 13000, "high", "radio", 2): 1}
-    assert by_key(table.quarantine(), "request_id", "verdict") == {1: "unmatched", 4: "duplicate"}
+    assert by_key(waiting.quarantine(), "request_id", "verdict") == {1: "unmatched"}
+    assert by_key(table.quarantine(), "request_id", "verdict") == {4: "duplicate"}
 
 
 def test_routed_rows_are_typed_and_repaired(spark, tmp_path, out):
     sent = [
         request("insert", "field_agent", agent_letter="N", agent_no="007", competence="low", specialty="maps"),
-        request("insert", "operation_ongoing", **operation("Q42", "2017-01-01", "2017-05-05", "I1", "A1", "N7", "a1")),
+        request("insert", "operation_ongoing", **operation("Q42", "2022-03-06", "2022-06-30", "x", "A1", "N7", "a1")),
     ]
     streaming.stream_route_requests(spark, write_tables(tmp_path / "in", write_request=in_order(sent)), out)
     assert bag(read_table(spark, f"{out}/routed", FIELD_AGENT), "agent_no", "salary") == {(7, 13000): 1}
-    assert bag(read_table(spark, f"{out}/routed", OPERATION_ONGOING), "end_date") == {(date(2017, 2, 5),): 1}
+    assert bag(read_table(spark, f"{out}/routed", OPERATION_ONGOING), "end_date") == {(date(2022, 4, 10),): 1}
+
+
+def test_agents_and_completed_operations_can_be_streamed_too(spark, tmp_path, out):
+    tables = small_tables()
+    tables["field_agent"] = in_order([agent("P9", 20000, "expert"), agent("S64", 1, None)], start=5)
+    data_dir = write_tables(tmp_path / "in", **tables)
+    streaming.stream_ingest(spark, data_dir, out, table="field_agent")
+    add_file(data_dir, "field_agent", in_order([agent("P9", None, "novice")]))
+    agents = streaming.stream_ingest(spark, data_dir, out, table="field_agent")
+    assert set(bag(agents)) == {(1, 13000, "accepted"), (5, 20000, "duplicate"), (6, 1, "missing")}
+
+    operations = streaming.stream_ingest(spark, data_dir, out, table="operation_completed")
+    assert bag(operations, "verdict", "row_id IN (1, 2, 4)") == {("accepted", True): 3, ("orphan", False): 3}
+    with pytest.raises(ValueError, match="exactly one key"):
+        streaming.stream_ingest(spark, data_dir, out, table="incident")
+
+
+def test_a_batch_reads_only_its_own_months_of_the_stored_table(spark, tmp_path, out, monkeypatch):
+    tables = small_tables()
+    first = tables.pop("operation_ongoing")[0]
+    for name, rows in tables.items():
+        add_file(tmp_path / "in", name, rows)
+    for number, month in enumerate([1, 2, 3, 4, 5, 2]):
+        days = (first | {"row_id": 100 * number + day, "start_date": date(2022, month, day)} for day in range(1, 21))
+        add_file(tmp_path / "in", "operation_ongoing", list(days))
+        time.sleep(0.01)
+
+    scanned, read = [], StoredTable.read
+
+    def read_and_measure(table, *arguments, **options):
+        if "where" in options:
+            months = table._scan(table.commits.history(), "rows").where(options["where"])
+            months.collect()
+            scan = months._jdf.queryExecution().executedPlan().collectLeaves().head()
+            scanned.append(scan.metrics().apply("numOutputRows").value())
+        return read(table, *arguments, **options)
+
+    monkeypatch.setattr(StoredTable, "read", read_and_measure)
+    verdicts = streaming.stream_ingest(spark, tmp_path / "in", out, batch_bytes=1)
+    assert bag(verdicts, "verdict") == {("accepted",): 100, ("duplicate",): 20}
+    assert scanned == [0, 0, 0, 0, 20]
+
+
+def test_an_operation_is_held_until_both_its_agent_and_its_leader_are_stored(spark, tmp_path, out):
+    tables = small_tables()
+    staff = {name: tables.pop(name) for name in ("field_agent", "team_leader")}
+    space = Workspace(spark, write_tables(tmp_path / "in", **tables), out)
+
+    def after_streaming():
+        streaming.stream_linked_ingest(spark, space.data_dir, out)
+        held = bag(space.waiting(OPERATION_COMPLETED).quarantine(), "reasons")
+        return space.table(OPERATION_COMPLETED).read().count(), held
+
+    assert after_streaming() == (0, {("orphan:field_agent,orphan:team_leader",): 6})
+    add_file(space.data_dir, "field_agent", staff["field_agent"])
+    add_file(space.data_dir, "team_leader", staff["team_leader"][:1])
+    assert after_streaming() == (5, {("orphan:team_leader",): 1})
