@@ -3,7 +3,7 @@
 Two kinds of update make a verdict depend on the verdicts before it: one that names half of a reference
 and keeps the row's other half, and one that moves a unique value and so frees another. Requests that
 can affect one another form a *chain*. Chains are folded side by side with SQL's ``aggregate``, and a
-long one a bounded page at a time. A fold notes one letter per request, which stands for its outcome.
+long one a bounded page at a time. A fold notes one mark per request, which stands for its outcome.
 """
 
 from collections.abc import Mapping
@@ -28,7 +28,7 @@ from tableguard.scratch import materialize
 # The most requests of one chain that are folded within one row.
 PAGE_ROWS = 10_000
 
-_PASSED = "-"
+_PASSES = "mark = '-'"
 
 
 def depends_on_order(spec: TableSpec) -> str:
@@ -53,14 +53,14 @@ def judge_half_references(
     for parent, key in references.items():
         for given, kept in (key, key[::-1]):
             # The width of the kept column bounds how many parents can share the given one.
-            partners = parents[parent].groupBy(given).agg(F.expr(f"collect_list(struct({kept}, since)) AS {given}_with"))
-            steps = lookup(steps, partners, [given])
+            partners = F.expr(f"collect_list(struct({kept}, since)) AS {given}_with")
+            steps = lookup(steps, parents[parent].groupBy(given).agg(partners), [given])
         fails[f"orphan:{parent}"] = any_of(
             f"e.{given} IS NOT NULL AND NOT e.sets_{kept} AND {_before_half(kept)} IS NOT NULL AND"
             f" exists(e.{given}_with, p -> p.{kept} = {_before_half(kept)} AND p.since <= e.row_id) IS NOT TRUE"
             for given, kept in (key, key[::-1])
         )
-    values = (f"IF(passed AND e.sets_{name}, e.{name}, {_before_half(name)}) AS {name}" for name in columns)
+    values = (f"IF({_PASSES} AND e.sets_{name}, e.{name}, {_before_half(name)}) AS {name}" for name in columns)
     fold = _fold("held", fails, f"struct({', '.join(values)})")
 
     carried = steps.selectExpr("chain", f"struct({', '.join(columns)}) AS held").limit(0)
@@ -92,7 +92,7 @@ def judge_moved_values(requests: DataFrame, spec: TableSpec, stored: DataFrame,
         f"duplicate:{value}": f"exists(state.held, r -> r.{value} = e.{value} AND r.key != e.key)",
     }
     moved = f"array_append(filter(state.held, r -> r.key != e.key), struct(e.key AS key, e.{value} AS {value}))"
-    fold = _fold("coalesce(held, array())", fails, f"IF(passed, {moved}, state.held)")
+    fold = _fold("coalesce(held, array())", fails, f"IF({_PASSES}, {moved}, state.held)")
 
     versions, folded = [stored.selectExpr(*tracked, "0 AS version")], []
     for page in _pages(numbered(tangled.selectExpr("*", key), "chain", "row_id", name="turn"), page_rows):
@@ -162,11 +162,14 @@ def _pages(steps: DataFrame, page_rows: int) -> list[DataFrame]:
 
 
 def _fold(start: str, fails: Mapping[str, str], held_after: str) -> str:
-    """SQL that folds ``events``. Conditions see ``state.held`` and the event ``e``; ``held_after`` also ``passed``."""
+    """SQL that folds ``events``. Conditions see ``state.held`` and the event ``e``; ``held_after`` also its mark.
+
+    A mark is the number of the first condition in ``fails`` that holds, or a dash.
+    """
     cases = " ".join(f"WHEN {test} THEN '{number}'" for number, test in enumerate(fails.values()))
-    after = f"struct({held_after} AS held, state.marks || mark AS marks)".replace("passed", f"mark = '{_PASSED}'")
-    step = f"transform(array(CASE {cases} ELSE '{_PASSED}' END), mark -> {after})[0]"
-    return f"aggregate(events, struct({start} AS held, nullif('', '{_PASSED}') AS marks), (state, e) -> {step})"
+    after = f"struct({held_after} AS held, state.marks || mark AS marks)"
+    step = f"transform(array(CASE {cases} ELSE '-' END), mark -> {after})[0]"
+    return f"aggregate(events, struct({start} AS held, '' AS marks), (state, e) -> {step})"
 
 
 def _folded(page: DataFrame, carried: DataFrame, fold: str) -> DataFrame:

@@ -21,7 +21,8 @@ def numbered(rows: DataFrame, *order: str, name: str = "sort_no") -> DataFrame:
     """
     ordered = materialize_in_order(rows.orderBy(*map(F.expr, order)))
     sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
-    return ordered.selectExpr(f"{_sum_before(sizes, 'spark_partition_id()')} + {_PLACE_IN_PARTITION} + 1 AS {name}", "*")
+    start = _sum_before(sizes, "spark_partition_id()")
+    return ordered.selectExpr(f"{start} + {_PLACE_IN_PARTITION} + 1 AS {name}", "*")
 
 
 def with_counts_before(rows: DataFrame, conditions: Mapping[str, str], *order: str) -> DataFrame:

@@ -49,9 +49,10 @@ def judge_in_sequence(
     order_matters = not requests.where(depends_on_order(spec)).isEmpty()
     if spec.unique:
         moves = judge_moved_values(requests, spec, stored, page_rows) if order_matters else None
-        requests = materialize(_settle_unique_values(requests, spec, stored, moves))
+        requests = materialize(_settle_both_keys(requests, spec, stored, moves))
     judged = refuse_out_of_turn(requests, keys_since(stored, requests, spec), spec)
     if order_matters and not spec.unique:
+        judged = materialize(judged)
         halves = judge_half_references(judged, spec, stored, parents, page_rows)
         judged = judged.join(halves.withColumnRenamed("reasons", "folded"), "row_id", "left")
         judged = judged.withColumn("reasons", F.coalesce("folded", "reasons")).drop("folded")
@@ -74,7 +75,7 @@ def refuse_out_of_turn(requests: DataFrame, keys: DataFrame, spec: TableSpec) ->
     return refuse(lookup(requests, keys, spec.key), faults).drop("since")
 
 
-def _settle_unique_values(requests: DataFrame, spec: TableSpec, stored: DataFrame, moves: DataFrame | None) -> DataFrame:
+def _settle_both_keys(requests: DataFrame, spec: TableSpec, stored: DataFrame, moves: DataFrame | None) -> DataFrame:
     """Decide which inserts get both their keys. ``moves`` has the reasons of the requests judged in order."""
     settled = []
     if moves is not None:

@@ -81,15 +81,15 @@ def refuse_with_references(
 ) -> DataFrame:
     """Refuse rows for the given faults, and for each null-free reference that finds no parent.
 
-    Joining a large parent would shuffle the whole rows. Only their distinct references go to meet it
-    instead, and the few that it lacks are stored, so that Spark knows their size when it joins them back.
+    Joining many rows to a large parent would shuffle them whole. Only their distinct references go to meet
+    it instead, and the few that it lacks are stored, so that Spark knows their size when it joins them back.
     """
     faults, helpers, flagged = dict(faults), [], rows
     for spec in specs:
         parent, helper = parents[spec.name], f"{spec.name}_found"
         since = "since" if "since" in parent.columns else FROM_THE_START
         keys = parent.selectExpr(*spec.key, f"{since} AS {helper}")
-        if since != FROM_THE_START or fits_a_broadcast(keys):
+        if since != FROM_THE_START or fits_a_broadcast(keys) or fits_a_broadcast(rows):
             flagged = lookup(flagged, keys, spec.key)
             faults[f"orphan:{spec.name}"] = f"{all_present(spec.key)} AND ({helper} <= row_id) IS NOT TRUE"
         else:

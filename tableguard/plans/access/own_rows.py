@@ -63,7 +63,8 @@ def _operations(spark: SparkSession, data_dir: str, identities: DataFrame) -> Da
             F.count_distinct(*AGENT_KEY).alias("n_own_agents"),
         )
     )
-    crews = rows.groupBy(*OPERATION_KEY).agg(F.expr("min(status) AS status"), F.count_distinct(*AGENT_KEY).alias("crew"))
+    crew = F.count_distinct(*AGENT_KEY).alias("crew")
+    crews = rows.groupBy(*OPERATION_KEY).agg(F.expr("min(status) AS status"), crew)
     return lookup(own, crews, OPERATION_KEY, "inner").selectExpr(
         "user_name", *OPERATION_KEY, "status", "n_items", "n_favourite_items", "crew - n_own_agents AS n_teammates"
     )

@@ -106,7 +106,12 @@ def _insert_batch(space: Workspace, job: str, specs: Sequence[TableSpec], batch:
 
     run_each(space.spark, space.seeded, specs)
     labels = apply_once(space, job, submitted, specs, insert, batch).all_labels
-    outcomes = stack_by_table(specs, lambda spec: stack(map(space.table(spec).outcome, labels)))
+
+    def decided(spec: TableSpec) -> DataFrame:
+        table = space.table(spec)
+        return stack(table.outcome(commit.label) for commit in table.commits.history() if commit.label in labels)
+
+    outcomes = stack_by_table(specs, decided)
     if len(labels) == 1:
         return outcomes
     return with_match(outcomes, submitted.withColumnRenamed("row_id", "request_id"), ["request_id", "entered_at"])

@@ -68,7 +68,8 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _key_digest(spec: TableSpec, key: Key) -> str:
     """SQL for 128 bits that stand for a key's value, too many for two values to share; null if any part is."""
-    halves = (f"xxhash64({literal(f'{half} {spec.name} {key}')}, {', '.join(key)}) AS {half}" for half in ("low", "high"))
+    columns = ", ".join(key)
+    halves = (f"xxhash64({literal(f'{half} {spec.name} {columns}')}, {columns}) AS {half}" for half in ("low", "high"))
     return f"IF({all_present(key)}, struct({', '.join(halves)}), NULL)"
 
 

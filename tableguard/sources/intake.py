@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tableguard.functions.predicates import literal
 from tableguard.model.spec import TableSpec
 from tableguard.model.tables import WRITE_REQUEST
 from tableguard.operators.keys import drop_copies
@@ -19,6 +20,8 @@ from tableguard.sources.workspace import Workspace
 
 # Feeds may number their requests alike, so a request is the same only if all its columns are.
 _DIGEST = f"xxhash64({', '.join(WRITE_REQUEST.columns)}) AS digest"
+# The load of its target table that a request was applied to.
+_LOAD_NO = "load_no int"
 
 
 class Batch(NamedTuple):
@@ -42,25 +45,29 @@ def apply_once(
         space: Where the record is kept.
         job: The name of the record.
         requests: The batch, with or without copies.
-        targets: The tables that the requests change. Loading one of them afresh clears the record.
+        targets: The tables that the requests change. Loading one afresh makes the requests for it new again.
         apply: Must skip whatever is already committed under the label, as it may be called again.
         name: A name for the batch, in place of the one derived from its content.
     """
     record = StoredTable(space.spark, f"{space.root}/intake/{job}", WRITE_REQUEST.schema)
-    loads = ".".join(str(space.table(spec).commits.last_load()) for spec in targets)
-    if not record.has(f"loads-{loads}"):
-        record.commits.commit(Mode.LOAD, f"loads-{loads}", write=lambda _: None)
+    loads = {spec.name: space.table(spec).commits.last_load() for spec in targets}
+    load_no = f"decode(target_table, {', '.join(f'{literal(table)}, {number}' for table, number in loads.items())}, 0)"
 
-    label = f"{job}-{name or content_name(requests)}-on-{loads}"
-    labels = [commit.label for commit in record.commits.history()[1:]]
+    def in_force(recorded: DataFrame) -> DataFrame:
+        return recorded.where(f"load_no = {load_no}").drop("load_no")
+
+    label = f"{job}-{name or content_name(requests)}-on-{'.'.join(map(str, loads.values()))}"
+    labels = [commit.label for commit in record.commits.history()]
     if labels:
-        apply(record.written(labels[-1]), labels[-1])
+        latest = in_force(record.written(labels[-1], _LOAD_NO))
+        if labels[-1] == label or not latest.isEmpty():
+            apply(latest, labels[-1])
     if label not in labels:
         unseen = drop_copies(requests)
         if labels:
-            seen = record.read().selectExpr("row_id", _DIGEST)
+            seen = in_force(record.read(extra=_LOAD_NO)).selectExpr("row_id", _DIGEST)
             unseen = unseen.selectExpr("*", _DIGEST).join(seen, ["row_id", "digest"], "left_anti").drop("digest")
-        record.write(unseen, Mode.APPEND, label, sorted_by="target_table")
+        record.write(unseen.selectExpr("*", f"{load_no} AS load_no"), Mode.APPEND, label, sorted_by="target_table")
         apply(record.written(label), label)
         labels.append(label)
     return Batch(label, labels)

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tableguard.model.tables import FIELD_AGENT, FINAL_REPORT, INCIDENT, MODEL, PARENT_TABLES, WRITE_REQUEST
-from tableguard.operators import in_order as in_order_module
+from tableguard.operators import in_order as folding
 from tableguard.operators.requests import as_rows
 from tableguard.operators.sequences import judge_in_sequence, screen_requests
 from tableguard.plans.changes import apply_raise, replay_write_requests, retry_quarantine
@@ -88,6 +88,8 @@ def test_a_raise_counts_once_across_stops_and_a_growing_log_but_again_after_a_re
         replay_write_requests(spark, data_dir, out)
     send_raise(2)
     assert salary_after_replay() == salary_after_replay() == 28000
+    load_tables(space, [FINAL_REPORT], run="again")
+    assert salary_after_replay() == 28000
 
     load_tables(space, MODEL)
     assert by_key(read_table(spark, out, FIELD_AGENT), "agent_no", "salary")[9] == 7000
@@ -128,8 +130,8 @@ def test_one_half_reference_among_very_many_updates_of_a_row_takes_one_pass(spar
     cells = [{"leader_letter": "H", "leader_no": 3}, {"n_lines": 1}, {"agent_letter": "K", "agent_no": 21}] * 10_000
     cells[20_000] = {"agent_no": 52}
     sent = in_order(request("update", "final_report", report_date="2020-02-20", title="Towed", **own) for own in cells)
-    pages, folded = [], in_order_module._folded
-    monkeypatch.setattr(in_order_module, "_folded", lambda page, *rest: pages.append(page.count()) or folded(page, *rest))
+    pages, folded = [], folding._folded
+    monkeypatch.setattr(folding, "_folded", lambda page, *rest: pages.append(page.count()) or folded(page, *rest))
     assert_judged_as_one_at_a_time(spark, tmp_path, FINAL_REPORT, sent, page_rows=5)
     assert pages == [1]
 

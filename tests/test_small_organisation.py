@@ -11,7 +11,7 @@ from tableguard.model.tables import INCIDENT, OPERATION_ONGOING, TEAM_LEADER
 from tableguard.plans import access, changes, layout, loading, reports
 from tableguard.plans.reports import staff
 from tableguard.sources.workspace import Workspace
-from tests.support.compare import bag, by_key
+from tests.support.compare import bag
 from tests.support.organisation import ENTERED, agent, flawed_tables, request, small_tables
 from tests.support.tables import add_file, in_order, write_tables
 
@@ -24,7 +24,10 @@ ON_SMALL_TABLES = {
     "all_operations": (["status"], [("ongoing",)] * 3 + [("completed",)] * 6),
     "leader_names_view": ([], [("H",), ("M",), ("W",)]),
     "leader_stats_view": ([], [(letter, None, None, None) for letter in "HMW"]),
-    "operation_history_view": (["code_name", "leader_letter"], [("B07", "H")] * 3 + [("F33", "M")] + [("N58", "H")] * 2),
+    "operation_history_view": (
+        ["code_name", "leader_letter"],
+        [("B07", "H")] * 3 + [("F33", "M")] + [("N58", "H")] * 2,
+    ),
     "historic_incidents": ([], [("drift", "drift")] * 3 + [("squall", "squall")] * 3),
     "publish_agent_role": (
         ["dataset", "n_rows"],
@@ -194,8 +197,9 @@ def test_leader_statistics_refresh_the_register(spark, small_dir, out):
 
 
 def test_a_leaders_count_beyond_32_bits_is_stored(spark, small_dir, out, monkeypatch):
-    counts = f"'H' AS leader_letter, 3L AS leader_no, {2**33} AS n_total, {2**33} AS n_completed, {2**32} AS n_successful"
-    monkeypatch.setattr(staff, "count_operations", lambda *_: spark.sql(f"SELECT {counts}"))
+    columns = "leader_letter, leader_no, n_total, n_completed, n_successful"
+    counts = spark.sql(f"VALUES ('H', 3L, {2**33}, {2**33}, {2**32}) AS counts({columns})")
+    monkeypatch.setattr(staff, "count_operations", lambda *_: counts)
     reports.leader_operation_stats(spark, small_dir, out)
     stored = Workspace(spark, small_dir, out).table(TEAM_LEADER).read().where("leader_no = 3")
     assert bag(stored, "n_operations", "n_successful") == {(2**33, 2**32): 1}
