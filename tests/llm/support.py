@@ -76,3 +76,9 @@ def odd_rows():
         (None, None, None, None),
         (2**63 - 1, prose(7, 55, "ou"), "ou", "\U0001f600"),
     ]
+
+
+def _with_clashes(table):
+    for name in CLASHING:
+        table = table.append_column(name, pa.array([name] * len(table), pa.string()))
+    return table

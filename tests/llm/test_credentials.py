@@ -44,7 +44,7 @@ def test_the_report_equals_a_plain_scan(spark, any_corpus):
 def test_spans_count_code_points_and_failed_matches_still_use_up_their_text(spark, tmp_path):
     texts = [
         f'😀 ä TOKEN = "{HEX}" and {ACCESS_KEY}, ApiKey\': \'made-up\'',
-        f"token=token = made.up secret:short passwd=sixsix ſecret=made-up toKen=made-up",
+        "token=token = made.up secret:short passwd=sixsix ſecret=made-up toKen=made-up",
         f"{ACCESS_KEY[:-1]} {HEX[:23]} {HEX[:24]} AKIA{ACCESS_KEY}",
         f"{HEX} " * 3000,
         HEX,

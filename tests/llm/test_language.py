@@ -41,8 +41,8 @@ def test_scores_of_single_words_say_how_often_they_are_right(spark, sample_corpu
     singles = [(word, lang) for _, text, lang, _ in rows[600:] for word in text.split()[:8] if word.isalpha()]
     predicted = identify_languages(corpus(spark, [(n, word) for n, (word, _) in enumerate(singles)]), learned).collect()
     for rejected in (True, False):
-        outcomes = [(row.score, row.lang_pred == singles[row.doc_id][1]) for row in predicted if row.rejected == rejected]
-        score, accuracy = np.mean(outcomes, axis=0)
+        rows = [row for row in predicted if row.rejected == rejected]
+        score, accuracy = np.mean([(row.score, row.lang_pred == singles[row.doc_id][1]) for row in rows], axis=0)
         assert score == pytest.approx(accuracy, abs=0.12)
 
 
@@ -54,7 +54,8 @@ def test_held_out_labels_and_row_order_do_not_reach_the_predictions(spark, tmp_p
 
 def test_the_whole_text_decides_and_an_unknown_script_is_rejected(spark, model):
     long_text = prose(1, 50_000, "ka") + " " + prose(2, 120_000, "ou")
-    predicted = identify_languages(corpus(spark, [(1, long_text), (2, "это совсем другой язык и другие буквы")]), model)
+    docs = corpus(spark, [(1, long_text), (2, "это совсем другой язык и другие буквы")])
+    predicted = identify_languages(docs, model)
     assert by_key(predicted, "doc_id", "IF(rejected, NULL, lang_pred)") == {1: "ou", 2: None}
 
 

@@ -25,7 +25,8 @@ def reshared_targets(sizes):
 
 
 def test_sources_come_near_their_reshared_targets(spark, any_corpus):
-    docs = {doc_id: (len(words(text)), source) for doc_id, text, _, source in read_rows(any_corpus) if doc_id is not None}
+    docs = {doc_id: (len(words(text)), source) for doc_id, text, _, source in read_rows(any_corpus)}
+    docs.pop(None, None)
     sizes, taken = Counter(), Counter()
     for size, source in docs.values():
         sizes[source] += size

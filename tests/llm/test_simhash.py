@@ -80,7 +80,7 @@ def test_unrelated_fingerprints_seldom_share_a_key():
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 3000)
-    docs = corpus(spark, [(3, text), (2, text.upper() + " end"), (2, text.upper() + " end"), (5, prose(2, 50)), (None, "")])
+    docs = corpus(spark, [(3, text), *[(2, text.upper() + " end")] * 2, (5, prose(2, 50)), (None, "")])
     assert bag(drop_near_copies(docs)) == bag(docs.where("doc_id IN (2, 5)").distinct())
 
 
