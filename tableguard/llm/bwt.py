@@ -1,7 +1,7 @@
 """The Burrows-Wheeler transform and common prefixes of many short strings, built column by column.
 
 This is the construction of Bauer, Cox and Rosone ("Lightweight LCP construction for next-generation
-sequencing datasets", 2012). Round j inserts each string's suffix of j bytes among the shorter suffixes.
+sequencing datasets", 2012). Each round inserts one more symbol of every string, from last to first.
 The transform and the common prefix lengths so far lie in a file, which a round reads once from front
 to back while it writes the next. Memory holds one page of it and a few numbers per string.
 """
@@ -24,7 +24,7 @@ _NOBODY = -1
 
 
 class SuffixOrder(NamedTuple):
-    """The sorted suffixes of a collection. Its first rows are the empty suffixes, one per string."""
+    """The sorted suffixes of a collection. Its first rows are the empty suffixes, those of longer strings first."""
 
     # For each byte of the collection, the row of the suffix that starts there.
     rows: np.ndarray
@@ -55,28 +55,30 @@ def round_files(shared_folder: str) -> Iterator[FileSystem]:
 
 
 def sort_suffixes(data: np.ndarray, offsets: np.ndarray, files: FileSystem, page_rows: int = PAGE_ROWS) -> SuffixOrder:
-    """Sort all suffixes of the strings that ``offsets`` cut out of UTF-8 ``data``. Equal ones go by string."""
-    lengths, n_strings = np.diff(offsets), len(offsets) - 1
+    """Sort all suffixes of the strings that ``offsets`` cut out of UTF-8 ``data``. Equal ones go as the empty ones.
+
+    Shorter strings join in later rounds, so that all end together and no round copies a finished one.
+    """
+    by_length = np.argsort(-np.diff(offsets), kind="stable")
+    starts, lengths = offsets[by_length], np.diff(offsets)[by_length]
     longest = int(lengths.max(initial=0))
-    everyone, nothing = np.arange(n_strings), np.zeros(n_strings, np.min_scalar_type(longest + 1))
-    pending, n_rows = _Insertions(everyone, everyone, nothing, nothing), 0
-    files.open_output_stream("0").close()
-    for column in range(longest + 1):
-        before = offsets[pending.strings + 1] - column - 1
-        symbols = np.full(len(before), _START, np.uint8)
-        unfinished = lengths[pending.strings] > column
-        symbols[unfinished] = data[before[unfinished]]
-        n_rows += len(symbols)
-        survey = _Survey(n_strings, nothing.dtype)
-        with files.open_input_stream(f"{column % 2}") as old, files.open_output_stream(f"{1 - column % 2}") as new:
-            for page in _merge(_Pages(old, nothing.dtype), pending, symbols, n_rows, page_rows):
+    length_type = np.min_scalar_type(longest + 1)
+    strings, symbols, n_rows = np.empty(0, np.int64), np.empty(0, np.uint8), 0
+    survey = _Survey(len(starts), length_type)
+    files.open_output_stream(f"{longest + 1}").close()
+    for column in reversed(range(longest + 1)):
+        pending = survey.next_round(strings, symbols, n_joined=np.count_nonzero(lengths >= column))
+        strings, n_rows, survey = pending.strings, n_rows + len(pending.strings), _Survey(len(starts), length_type)
+        symbols = data[starts[strings] + column - 1] if column else np.full(len(strings), _START, np.uint8)
+        with files.open_input_stream(f"{column + 1}") as old, files.open_output_stream(f"{column}") as new:
+            for page in _merge(_Pages(old, length_type), pending, symbols, n_rows, page_rows):
                 _Pages.write(new, *page[:2])
                 survey.scan(*page)
-        pending = survey.next_round(pending.strings[unfinished], symbols[unfinished])
+        files.delete_file(f"{column + 1}")
 
-    with files.open_input_stream(f"{1 - longest % 2}") as last:
-        transform, common = _Pages(last, nothing.dtype).take(n_rows)
-    return SuffixOrder(_rows_by_place(transform, offsets), common)
+    with files.open_input_stream("0") as last:
+        transform, common = _Pages(last, length_type).take(n_rows)
+    return SuffixOrder(_rows_by_place(transform, starts, starts + lengths), common)
 
 
 class _Pages:
@@ -156,10 +158,12 @@ class _Survey:
         self._carried = symbols[last], np.minimum.reduceat(common, np.append(0, last[:-1] + 1)), owners[last]
         self._seen += counts
 
-    def next_round(self, strings: np.ndarray, symbols: np.ndarray) -> _Insertions:
-        by_row = np.argsort(symbols, kind="stable")
-        strings, first_row = strings[by_row], len(self._rank) + np.cumsum(self._seen) - self._seen
-        rows = first_row[symbols[by_row]] + self._rank[strings]
+    def next_round(self, strings: np.ndarray, symbols: np.ndarray, n_joined: int) -> _Insertions:
+        """The next suffix of each string, after the empty suffixes of those that join now."""
+        by_row, joining = np.argsort(symbols, kind="stable"), np.arange(len(strings), n_joined)
+        first_row = n_joined + np.cumsum(self._seen) - self._seen
+        rows = np.append(joining, first_row[symbols[by_row]] + self._rank[strings[by_row]])
+        strings = np.append(joining, strings[by_row])
         return _Insertions(strings, rows, self._above[strings], self._below[strings])
 
 
@@ -174,13 +178,13 @@ def _shared(common: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndar
     return shared
 
 
-def _rows_by_place(transform: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _rows_by_place(transform: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Walk every string backwards through the transform, from its empty suffix to its first byte."""
-    n_strings = len(offsets) - 1
+    n_strings = len(starts)
     longer = np.empty(len(transform), np.int32)
     longer[np.argsort(transform, kind="stable")] = np.arange(n_strings, n_strings + len(transform), dtype=np.int32)
-    by_place = np.empty(offsets[-1], np.int32)
-    rows, starts, places = np.arange(n_strings), offsets[:-1], offsets[1:]
+    by_place = np.empty(len(transform) - n_strings, np.int32)
+    rows, places = np.arange(n_strings), ends
     while (more := places > starts).any():
         rows, starts, places = longer[rows[more]], starts[more], places[more] - 1
         by_place[places] = rows

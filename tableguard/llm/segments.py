@@ -37,11 +37,8 @@ def segments_of(docs: DataFrame, window: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_bytes(batch["text"])
-            view = memoryview(data)
             for starts, ends, leads, anchors in _runs(data, offsets, window):
                 doc = np.searchsorted(offsets, starts, "right") - 1
-                spans = map(slice, starts.tolist(), (ends + window - 1).tolist())
-                digests = np.fromiter(map(xxh3_64_intdigest, map(view.__getitem__, spans)), np.uint64)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"].take(doc),
@@ -49,13 +46,19 @@ def segments_of(docs: DataFrame, window: int) -> DataFrame:
                         "n_windows": (ends - starts).astype(np.int32),
                         "lead": leads.astype(np.int32),
                         "anchor": anchors.view(np.int64),
-                        "digest": digests.view(np.int64),
+                        "digest": hash_spans(data, starts, ends + window - 1),
                     }
                 )
 
     return docs.mapInArrow(describe, "doc_id bigint, start int, n_windows int, lead int, anchor bigint, digest bigint")
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A signed 64-bit hash of the bytes from each start to its end."""
+    spans = map(memoryview(data).__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    return np.fromiter(map(xxh3_64_intdigest, spans), np.uint64).view(np.int64)
+
+
 def _runs(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The first window, the one after the last, the lead and the anchor of each segment, a stretch at a time."""
     length, base, n_windows = anchor_length(window), 0, len(data) - window + 1

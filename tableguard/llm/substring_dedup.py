@@ -21,10 +21,11 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableguard.llm.blocks import even_cuts, flat_bytes, places_within
+from tableguard.folders import Folder
+from tableguard.llm.blocks import even_cuts, flat_bytes, offsets_of, places_within
 from tableguard.llm.bwt import round_files, sort_suffixes
 from tableguard.llm.corpus import DOC_ID, TEXT
-from tableguard.llm.segments import anchor_length, segments_of
+from tableguard.llm.segments import anchor_length, hash_spans, segments_of
 from tableguard.llm.totals import lottery
 from tableguard.operators.joins import lookup
 from tableguard.scratch import materialize, shared_folder, shuffles_released
@@ -140,20 +141,36 @@ def _by_offset_range(segments: DataFrame, window: int, stride: int) -> DataFrame
 
 
 def _sort_for_repeats(segments: DataFrame, window: int) -> DataFrame:
-    folder = shared_folder(segments.sparkSession)
+    folder = Folder(segments.sparkSession, shared_folder(segments.sparkSession)).uri()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with round_files(folder) as files:
             for batch in batches:
-                groups = batch["members"]
+                groups = _with_a_partner(batch["members"], window)
                 for start, end in even_cuts(groups.value_lengths().to_numpy(), _COLLECTION_SEGMENTS):
                     yield _repeats(groups[start:end].flatten(), window, files)
 
-    groups = segments.groupBy("anchor").agg(F.expr("collect_list(struct(doc_id, start, bytes)) AS members"))
+    groups = segments.groupBy("anchor").agg(F.expr("collect_list(struct(doc_id, start, lead, bytes)) AS members"))
     shared = groups.where("size(members) > 1").select("members")
     return shared.mapInArrow(search, "doc_id bigint, start int, n_windows int")
 
 
+def _with_a_partner(groups: pa.ListArray, window: int) -> pa.ListArray:
+    """Spare the sort the segments that cannot match: no other has the common bytes of any of their offset ranges."""
+    segments, stride = groups.flatten(), -(-window // _FAN_OUT)
+    data, offsets = flat_bytes(segments.field("bytes"))
+    lead = segments.field("lead").to_numpy()
+    n_ranges = lead // stride - (lead + window - np.diff(offsets)) // stride + 1
+    owner = np.repeat(np.arange(len(segments)), n_ranges)
+    begins = (offsets[:-1] + lead % stride)[owner] + stride * places_within(n_ranges)
+    _, core, holders = np.unique(
+        hash_spans(data, begins, begins + window - stride + 1), return_inverse=True, return_counts=True
+    )
+    kept = np.bincount(owner[holders[core] > 1], minlength=len(segments)) > 0
+    bounds = offsets_of(kept)[offsets_of(groups.value_lengths().to_numpy())]
+    return pa.ListArray.from_arrays(np.unique(bounds), segments.filter(kept))
+
+
 def _repeats(segments: pa.StructArray, window: int, files: FileSystem) -> pa.RecordBatch:
     """The runs of windows in a collection of segments that equal an earlier window in it."""
     data, offsets = flat_bytes(segments.field("bytes"))

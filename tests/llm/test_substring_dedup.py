@@ -3,6 +3,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -47,10 +48,10 @@ def test_rounds_sort_the_suffixes_and_measure_their_common_prefixes(tmp_path_fac
     with round_files(folder.as_uri()) as files:
         order = sort_suffixes(data, offsets, files, page_rows)
 
-    suffixes = [(string[start:], n) for n, string in enumerate(strings) for start in range(len(string) + 1)]
+    suffixes = [(own[start:], -len(own), n) for n, own in enumerate(strings) for start in range(len(own) + 1)]
     ordered = sorted(suffixes)
     assert order.rows.tolist() == [ordered.index(suffix) for suffix in suffixes if suffix[0]]
-    assert order.common.tolist() == [0, *(len(os.path.commonprefix([a[0], b[0]])) for a, b in zip(ordered, ordered[1:]))]
+    assert order.common.tolist() == [0, *(len(os.path.commonprefix([a[0], b[0]])) for a, b in pairwise(ordered))]
     assert not list(folder.iterdir())
 
 
@@ -76,4 +77,5 @@ def test_passages_that_most_documents_share_are_split_without_losing_a_match(spa
         start = chance.randrange(40)
         quoted = common[start : start + chance.randrange(window // 2, 2 * window)]
         rows.append((doc_id, prose(doc_id % 40, 8) + quoted + prose(doc_id % 7, 25)))
-    assert_equals_plain_search(spark, [*rows, *rows[:5], *((2000 + n, common) for n in range(70))], window, group_segments=5)
+    rows += [*rows[:5], *((2000 + n, common) for n in range(70))]
+    assert_equals_plain_search(spark, rows, window, group_segments=5)
