@@ -21,7 +21,7 @@ from tableguard.model.spec import Key
 from tableguard.operators.components import BLOCK_ROWS
 from tableguard.operators.joins import lookup
 from tableguard.operators.keys import first_per_key, possibly_contested_on_any
-from tableguard.operators.tangles import earliest_blocks, in_blocks, tangles
+from tableguard.operators.tangles import in_blocks, tangles
 from tableguard.operators.unions import stack
 from tableguard.scratch import materialize
 
@@ -47,21 +47,32 @@ def _winners(claims: DataFrame, keys: Sequence[Key], block_rows: int) -> DataFra
     won: list[DataFrame] = []
     columns, n_open = claims.columns, claims.count()
     while n_open > block_rows:
-        winners = _earliest_on_every_key(claims.select(*columns), keys)
-        if "block" in claims.columns:
-            winners = winners.unionByName(_play_blocks(earliest_blocks(claims), keys).select(*columns)).distinct()
-        won.append(materialize(winners))
-
+        won.append(materialize(_earliest_on_every_key(claims, keys)))
         claims = materialize(_still_open(claims, won[-1], keys))
         n_before, n_open = n_open, claims.count()
-        if n_open > max(block_rows, _STALLED_SHARE * n_before) and "block" not in claims.columns:
-            claims = materialize(in_blocks(tangles(claims, keys, block_rows), block_rows))
+        if n_open > max(block_rows, _STALLED_SHARE * n_before):
+            return stack([*won, *_play_in_passes(claims, keys, block_rows)]).select(*columns)
 
     # What is left has been counted, and fits in one block.
     last_block = claims.coalesce(1).withColumn("block", F.lit(0))
     return stack([*won, materialize(_play_blocks(last_block, keys).select(*columns))])
 
 
+def _play_in_passes(claims: DataFrame, keys: Sequence[Key], block_rows: int) -> list[DataFrame]:
+    """The winners of each pass. A pass reads its own claims, and the earlier winners whose keys come up again."""
+    lined_up = planned = in_blocks(tangles(claims, keys, block_rows), block_rows)
+    lasts = [f"last_pass_{index}" for index in range(len(keys))]
+    for key, last in zip(keys, lasts):
+        planned = lookup(planned, lined_up.groupBy(*key).agg(F.max("pass_no").alias(last)), key)
+    planned = materialize(planned.sortWithinPartitions("pass_no"))
+
+    won, carried = [], planned.limit(0)
+    for number in range(planned.agg(F.max("pass_no")).first()[0] + 1):
+        won.append(materialize(_play_blocks(_still_open(planned.where(f"pass_no = {number}"), carried, keys), keys)))
+        carried = materialize(stack([carried, won[-1]]).where(any_of(f"{last} > {number}" for last in lasts)))
+    return won
+
+
 def _earliest_on_every_key(claims: DataFrame, keys: Sequence[Key]) -> DataFrame:
     winners = first_per_key(claims, keys[0])
     for key in keys[1:]:

@@ -34,13 +34,10 @@ def tangles(rows: DataFrame, keys: Sequence[Key], block_rows: int = BLOCK_ROWS)
 def in_blocks(tangled: DataFrame, block_rows: int) -> DataFrame:
     """Line the tangles up, each in ``row_id`` order, and add ``block``: a bounded stretch of that line.
 
-    A block holds many small tangles, and a large tangle runs through many blocks.
+    A block holds many small tangles, and a large tangle runs through many blocks. ``pass_no`` counts the
+    earlier blocks of a row's tangle, which are all that can affect it from outside its own.
     """
     lined_up = numbered(tangled, "tangle", "row_id", name="place_in_line")
-    return lined_up.selectExpr(*tangled.columns, f"(place_in_line - 1) DIV {block_rows} AS block")
-
-
-def earliest_blocks(blocked: DataFrame) -> DataFrame:
-    """The rows of each tangle that lie in its lowest block. No other row can affect them."""
-    earliest = blocked.groupBy("tangle").agg(F.min("block").alias("block"))
-    return lookup(blocked, earliest, ["tangle", "block"], "left_semi")
+    blocked = materialize(lined_up.selectExpr(*tangled.columns, f"(place_in_line - 1) DIV {block_rows} AS block"))
+    firsts = blocked.groupBy("tangle").agg(F.min("block").alias("first_block"))
+    return lookup(blocked, firsts, ["tangle"]).selectExpr(*blocked.columns, "block - first_block AS pass_no")
