@@ -1,11 +1,33 @@
 """Array helpers for tasks that work on Arrow batches."""
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import gc
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow``, with the worker's free memory handed back to the system after each task.
+
+    Workers outlive their tasks, and would otherwise sit on their peak while the executor needs it to sort.
+    """
+
+    def work_and_release(batches: Batches) -> Batches:
+        yield from work(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
+
+    return rows.mapInArrow(work_and_release, schema)
 
 
 def even_cuts(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

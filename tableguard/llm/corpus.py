@@ -25,3 +25,8 @@ def with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows, unchanged, whose ``doc_id`` occurs in ``chosen``. A null id occurs nowhere."""
     wanted = chosen.select("doc_id").alias("chosen")
     return docs.alias("docs").join(wanted, F.col("docs.doc_id") == F.col("chosen.doc_id"), "left_semi")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session is sized for, before adaptive execution merges any."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableguard.llm.blocks import Batches, map_batches
 from tableguard.llm.corpus import DOC_ID, texts, with_ids
 from tableguard.llm.totals import lottery
 from tableguard.operators.joins import lookup
@@ -112,7 +113,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     """
     names = pa.array([*model.languages, UNDETERMINED])
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(batches: Batches) -> Batches:
         subwords = Subwords()
         for batch in batches:
             sums, counts = np.zeros((len(batch), _DIMENSIONS)), np.zeros(len(batch))
@@ -130,7 +131,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
                 {"doc_id": batch["doc_id"], "lang_pred": names.take(best), "score": score, "rejected": rejected}
             )
 
-    return texts(docs).mapInArrow(predict, "doc_id bigint, lang_pred string, score double, rejected boolean")
+    return map_batches(texts(docs), predict, "doc_id bigint, lang_pred string, score double, rejected boolean")
 
 
 def _sample(labelled: DataFrame, max_documents: int, seed: int) -> DataFrame:
@@ -150,7 +151,7 @@ def _examples(sample: DataFrame) -> DataFrame:
         {"doc_id": pa.int64(), "lang": pa.string(), "n_words": pa.int64(), "buckets": numbers, "counts": numbers}
     )
 
-    def count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_subwords(batches: Batches) -> Batches:
         subwords = Subwords()
         for batch in batches:
             rows = []
@@ -164,8 +165,8 @@ def _examples(sample: DataFrame) -> DataFrame:
                         rows.append({**doc, "n_words": length, "buckets": buckets, "counts": counts})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return sample.mapInArrow(
-        count_subwords, "doc_id bigint, lang string, n_words bigint, buckets array<int>, counts array<int>"
+    return map_batches(
+        sample, count_subwords, "doc_id bigint, lang string, n_words bigint, buckets array<int>, counts array<int>"
     )
 
 

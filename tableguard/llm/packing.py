@@ -5,13 +5,11 @@ length form a bucket. Every piece is a sequence of its own. Batches drawn from o
 no padding, and attention never crosses from one document into another.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tableguard.llm.blocks import as_binary, offsets_of, text_blocks
+from tableguard.llm.blocks import Batches, as_binary, map_batches, offsets_of, text_blocks
 from tableguard.llm.corpus import texts
 from tableguard.llm.tokenizer import BLOCK_BYTES, load_tokenizer
 from tableguard.llm.totals import lottery, with_running_total
@@ -39,7 +37,7 @@ def decompose(
     tokenizer = load_tokenizer(tokenizer_path)
     powers = max_length >> np.arange(max_length.bit_length())
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         for block in text_blocks(batches, BLOCK_BYTES):
             ids, offsets = tokenizer.encode(block["text"])
             doc_tokens = np.diff(offsets) + 1
@@ -57,7 +55,7 @@ def decompose(
                 }
             )
 
-    return texts(docs).mapInArrow(cut, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint")
+    return map_batches(texts(docs), cut, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint")
 
 
 def into_buckets(pieces: DataFrame, seed: int = 0) -> DataFrame:

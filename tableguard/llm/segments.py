@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from tableguard.llm.blocks import flat_bytes
+from tableguard.llm.blocks import Batches, flat_bytes, map_batches
 
 # Small enough for the working arrays to stay in the processor's cache.
 _WINDOWS_AT_ONCE = 2**16
@@ -34,7 +34,7 @@ def segments_of(docs: DataFrame, window: int) -> DataFrame:
     ``lead`` bytes in, and ``digest`` that of the whole segment.
     """
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Batches) -> Batches:
         for batch in batches:
             data, offsets = flat_bytes(batch["text"])
             for starts, ends, leads, anchors in _runs(data, offsets, window):
@@ -50,7 +50,8 @@ def segments_of(docs: DataFrame, window: int) -> DataFrame:
                     }
                 )
 
-    return docs.mapInArrow(describe, "doc_id bigint, start int, n_windows int, lead int, anchor bigint, digest bigint")
+    schema = "doc_id bigint, start int, n_windows int, lead int, anchor bigint, digest bigint"
+    return map_batches(docs, describe, schema)
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

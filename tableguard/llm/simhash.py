@@ -4,7 +4,6 @@ Equal fingerprints are merged first. Each distinct one then gets its fuzzy keys,
 key are compared bit by bit, and the links that hold are closed into connected components.
 """
 
-from collections.abc import Iterator
 from itertools import count, repeat
 
 import numpy as np
@@ -13,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tableguard.llm.blocks import places_within
-from tableguard.llm.corpus import DOC_ID, TEXT, with_ids
+from tableguard.llm.blocks import Batches, map_batches, places_within
+from tableguard.llm.corpus import DOC_ID, TEXT, shuffle_partitions, with_ids
 from tableguard.llm.golay import MAX_DISTANCE, fuzzy_keys
 from tableguard.operators.components import connected_components
 from tableguard.operators.joins import lookup
@@ -78,35 +77,36 @@ def drop_near_copies(
 def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile: int = TILE) -> DataFrame:
     """Links ``a``, ``b`` that connect the same distinct fingerprints as all pairs within the distance would."""
 
-    def spell_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spell_keys(batches: Batches) -> Batches:
         for batch in batches:
             yield pa.record_batch(list(fuzzy_keys(batch["fingerprint"].to_numpy())), ["key", "fingerprint"])
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def verify(batches: Batches) -> Batches:
         for batch in batches:
             yield pa.record_batch(list(_spanning_links(batch["members"], max_distance)), ["a", "b"])
 
-    keyed = fingerprints.mapInArrow(spell_keys, "key bigint, fingerprint bigint")
+    # A row becomes fifty, so partitions that were sized by their bytes would be too few.
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints), "fingerprint")
+    keyed = map_batches(spread, spell_keys, "key bigint, fingerprint bigint")
     shared = keyed.groupBy("key").count().where("count > 1").selectExpr("key", f"ceil(count / {tile}) AS tiles")
-    return (
+    buckets = (
         lookup(keyed, shared, ["key"], "inner")
         .selectExpr("*", "pmod(xxhash64(fingerprint), tiles) AS own", "explode(sequence(0, tiles - 1)) AS other")
         .where("tiles = 1 OR own != other")
         .groupBy("key", F.least("own", "other"), F.greatest("own", "other"))
         .agg(F.expr("collect_list(fingerprint) AS members"))
-        .select("members")
-        .mapInArrow(verify, "a bigint, b bigint")
     )
+    return map_batches(buckets.select("members"), verify, "a bigint, b bigint")
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compute(batches: Batches) -> Batches:
         for batch in batches:
             prints = pa.array((fingerprint(text.as_py(), shingle_words) for text in batch["text"]), pa.int64())
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": prints})
 
     encoded = docs.selectExpr(DOC_ID, f"CAST({TEXT} AS BINARY) AS text")
-    return encoded.mapInArrow(compute, "doc_id bigint, fingerprint bigint")
+    return map_batches(encoded, compute, "doc_id bigint, fingerprint bigint")
 
 
 def _spanning_links(buckets: pa.ListArray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:

@@ -12,7 +12,6 @@ windows lie in segments with the same anchor, and the segments are dealt out by
 4. The repeats go back to their documents, which are cut.
 """
 
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableguard.folders import Folder
-from tableguard.llm.blocks import even_cuts, flat_bytes, offsets_of, places_within
+from tableguard.llm.blocks import Batches, even_cuts, flat_bytes, map_batches, offsets_of, places_within
 from tableguard.llm.bwt import round_files, sort_suffixes
 from tableguard.llm.corpus import DOC_ID, TEXT
 from tableguard.llm.segments import anchor_length, hash_spans, segments_of
@@ -143,7 +142,7 @@ def _by_offset_range(segments: DataFrame, window: int, stride: int) -> DataFrame
 def _sort_for_repeats(segments: DataFrame, window: int) -> DataFrame:
     folder = Folder(segments.sparkSession, shared_folder(segments.sparkSession)).uri()
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Batches) -> Batches:
         with round_files(folder) as files:
             for batch in batches:
                 groups = _with_a_partner(batch["members"], window)
@@ -152,7 +151,7 @@ def _sort_for_repeats(segments: DataFrame, window: int) -> DataFrame:
 
     groups = segments.groupBy("anchor").agg(F.expr("collect_list(struct(doc_id, start, lead, bytes)) AS members"))
     shared = groups.where("size(members) > 1").select("members")
-    return shared.mapInArrow(search, "doc_id bigint, start int, n_windows int")
+    return map_batches(shared, search, "doc_id bigint, start int, n_windows int")
 
 
 def _with_a_partner(groups: pa.ListArray, window: int) -> pa.ListArray:

@@ -5,7 +5,7 @@ encoding of the whole, and it can fall as well as rise. The table that the prefi
 stored as ``token_steps``: one signed byte per code point, whose running sum is the count so far.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableguard.llm.blocks import as_binary, text_blocks
+from tableguard.llm.blocks import Batches, as_binary, map_batches, text_blocks
 from tableguard.llm.corpus import texts
 from tableguard.llm.tokenizer import BLOCK_BYTES, load_tokenizer
 
@@ -29,7 +29,7 @@ def count_prefix_tokens(docs: DataFrame, limit: int, tokenizer_path: str | None
     """
     tokenizer = load_tokenizer(tokenizer_path)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         for block in text_blocks(batches, BLOCK_BYTES):
             steps, offsets = tokenizer.steps(block["text"])
             tables = (prefix_counts(steps[start:end]) for start, end in pairwise(offsets.tolist()))
@@ -46,7 +46,7 @@ def count_prefix_tokens(docs: DataFrame, limit: int, tokenizer_path: str | None
             )
 
     columns = "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean, fitting_chars bigint"
-    return texts(docs).mapInArrow(count, f"{columns}, token_steps binary")
+    return map_batches(texts(docs), count, f"{columns}, token_steps binary")
 
 
 def prefix_counts(token_steps: bytes | np.ndarray) -> np.ndarray:

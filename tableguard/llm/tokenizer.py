@@ -25,7 +25,7 @@ from tableguard.llm.bpe import Prefix, PrefixTable, Vocabulary
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 # Larger blocks of text share more of their chunks, and need about twenty times their size in memory.
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 6 * 2**20
 
 # The normaliser and the split pattern of the tokenizers that are supported.
 _NORMALIZERS = ["NFC", "Replace", "Lowercase"]

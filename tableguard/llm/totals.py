@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableguard.llm.corpus import shuffle_partitions
+
 _FEWEST_SLICES = 4096
 
 
@@ -22,7 +24,7 @@ def with_running_total(
     and then offset by the slices before them, so no task sees a whole group. ``by`` must hold no null.
     The rows are read twice, so they should be materialized.
     """
-    slices = max(_FEWEST_SLICES, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    slices = max(_FEWEST_SLICES, 4 * shuffle_partitions(rows))
     sliced = rows.selectExpr("*", f"floor({place} * {slices}) AS slice")
     earlier = Window.partitionBy(*by).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -31,7 +33,5 @@ def with_running_total(
         .select(*by, "slice", F.coalesce(F.sum("slice_total").over(earlier), F.lit(0)).alias("slice_offset"))
     )
     so_far = Window.partitionBy(*by, "slice").orderBy(F.expr(place), *ties).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.join(offsets, [*by, "slice"])
-        .select(*rows.columns, (F.col("slice_offset") + F.sum(F.expr(amount)).over(so_far)).alias(name))
-    )
+    total = F.col("slice_offset") + F.sum(F.expr(amount)).over(so_far)
+    return sliced.join(offsets, [*by, "slice"]).select(*rows.columns, total.alias(name))
