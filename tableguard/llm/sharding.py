@@ -19,8 +19,11 @@ from tableguard.scratch import materialize
 
 ROW_BYTES = f"CAST(octet_length({TEXT}) AS BIGINT)"
 
-_HASH_BITS = 62
+# An address starts with bits of the key's hash. The text's follow, to split a key that is too large for one shard.
+_KEY_BITS, _TEXT_BITS = 42, 20
+_HASH_BITS = _KEY_BITS + _TEXT_BITS
 # A pass looks this many bits deeper than an even spread would need, so one pass is nearly always enough.
+# Each further pass, over the rows of the buckets that still overflow, at least doubles the depth.
 _SPARE_BITS = 3
 
 
@@ -52,10 +55,10 @@ class Directory:
 def build_directory(docs: DataFrame, max_bytes: int, key: Sequence[str] = ("doc_id",)) -> Directory:
     """Split buckets until each holds at most ``max_bytes`` of UTF-8 text.
 
-    A null text has no bytes, and a null key hashes like any other value. Rows with the same key,
-    repeated rows among them, all count and stay together. A key that exceeds the limit by itself gets a
-    shard of its own, the only kind that can be oversized. An empty table has no shards. Other columns
-    are not read.
+    A null text has no bytes, and a null key hashes like any other value. Rows with the same key stay
+    together unless they exceed the limit by themselves, and are then split by their texts. Only a single
+    text that exceeds it, alone or as repeated rows, makes an oversized shard, which holds nothing else.
+    An empty table has no shards. Other columns are not read.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
@@ -63,7 +66,7 @@ def build_directory(docs: DataFrame, max_bytes: int, key: Sequence[str] = ("doc_
     largest = rows.agg(F.sum("n_bytes")).first()[0] or 0
     fitting, shallowest, global_depth = [], 0, 0
     while True:
-        deepest = min(shallowest + (largest // max_bytes).bit_length() + _SPARE_BITS, _HASH_BITS)
+        deepest = min(2 * shallowest + (largest // max_bytes).bit_length() + _SPARE_BITS, _HASH_BITS)
         buckets = materialize(_weigh_buckets(pending, shallowest, deepest, max_bytes))
         fitting.append(buckets.where("NOT splits"))
         last_split = buckets.where("splits").agg(F.max(F.struct("local_depth", "shard_bytes"))).first()[0]
@@ -90,7 +93,8 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int, key: Sequence[str]
 
 def _address(key: Sequence[str]) -> str:
     """The name of the deepest bucket that a row could be in."""
-    return f"(shiftrightunsigned(xxhash64({', '.join(key)}), {64 - _HASH_BITS}) | {1 << _HASH_BITS}L)"
+    by_key = f"shiftleft(shiftrightunsigned(xxhash64({', '.join(key)}), {64 - _KEY_BITS}), {_TEXT_BITS})"
+    return f"({1 << _HASH_BITS}L | {by_key} | shiftrightunsigned(xxhash64({TEXT}), {64 - _TEXT_BITS}))"
 
 
 def _bucket(address: str, depth: int) -> str:

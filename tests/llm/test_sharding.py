@@ -13,17 +13,18 @@ from tests.support.compare import bag, by_key
 def split_one_bit_at_a_time(rows, max_bytes):
     """(doc_id, n_bytes, prefix, shard_bytes) for each row."""
 
-    def bits(doc_id):
-        return f"{42 if doc_id is None else xxh64_intdigest(doc_id.to_bytes(8, 'little', signed=True), 42):064b}"
+    def address(doc_id, text):
+        by_key = 42 if doc_id is None else xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42)
+        return f"{by_key:064b}"[:42] + f"{xxh64_intdigest(text, 42):064b}"[:20]
 
     def place(members, prefix):
-        total = sum(size for _, size in members)
-        if total <= max_bytes or len({doc_id for doc_id, _ in members}) == 1:
-            return [(*member, prefix, total) for member in members]
-        halves = ((prefix + bit, [m for m in members if bits(m[0])[len(prefix)] == bit]) for bit in "01")
+        total = sum(len(text) for _, text in members)
+        if total <= max_bytes or len(set(members)) == 1:
+            return [(doc_id, len(text), prefix, total) for doc_id, text in members]
+        halves = ((prefix + bit, [m for m in members if address(*m)[len(prefix)] == bit]) for bit in "01")
         return [row for longer, half in halves for row in place(half, longer)]
 
-    return place([(row[0], len((row[1] or "").encode())) for row in rows], "")
+    return place([(row[0], (row[1] or "").encode()) for row in rows], "")
 
 
 def test_files_hold_the_shards_that_splitting_bit_by_bit_gives(spark, any_corpus, out):
@@ -55,3 +56,11 @@ def test_a_full_shard_does_not_split_and_growth_splits_only_the_one_that_overflo
     assert set(shards(rows[:10]).values()) == {1}
     before, after = shards(rows), shards([*rows, (60, "x" * 100)])
     assert len({before[doc_id] for doc_id in before if before[doc_id] != after[doc_id]}) == 1
+
+
+def test_a_key_that_holds_a_third_of_the_rows_is_split_and_the_others_stay_whole(spark):
+    docs = corpus(spark, [(n, f"{n:010d}", None, "hot" if n % 3 == 0 else f"source{n % 40}") for n in range(300)])
+    directory = build_directory(docs, max_bytes=200, key=["source"])
+    placed = bag(directory.assign(docs), "source", "shard_id")
+    assert max(by_key(directory.shards(), "shard_id", "shard_bytes").values()) <= 200 and placed.total() == 300
+    assert [source for source, n in Counter(source for source, _ in placed).items() if n > 1] == ["hot"]
