@@ -1,6 +1,8 @@
 """From raw documents to training sequences: identify languages, drop copies and near copies, mix and pack.
 
-Every stage takes what the one before it kept. All but the last return the columns of ``documents``.
+Every stage takes what the one before it kept. All but the last return the columns of ``documents``,
+extra ones included, whatever their names. Every stage reads texts whole, however long, and turns an empty
+table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,23 +22,35 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the texts that differ only in white space keep one row: the longest, then the smallest id."""
+    """Of the texts that differ only in white space keep one row: the longest, then the smallest id.
+
+    Null and blank texts are one group, a repeated row stays once, and rows without an id go.
+    """
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group whose three-word SimHash fingerprints link within three bits, keep the smallest id."""
+    """Of each group whose three-word SimHash fingerprints link within three bits, keep the smallest id.
+
+    Null and blank texts are one group, a repeated row stays once, and rows without an id go.
+    """
     return simhash.drop_near_copies(docs, shingle_words=3, max_distance=3)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it: twice, once or, as for all without words, not at all."""
+    """Each document as often as the mix takes it, twice at most, in the order of the mix.
+
+    A null source is a source, a repeated row is one document, and rows without words or without an id go.
+    """
     return jobs.production_mix(docs).apply(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per sequence, with its token ids. A document that the mix repeats is packed each time."""
-    return packing.into_buckets(packing.decompose(docs))
+    """One row per sequence, with its token ids and their checksum.
+
+    Every row is packed, a repeated one each time. A null or empty text gives just the end token.
+    """
+    return packing.into_buckets(packing.decompose(docs)).selectExpr("*", "crc32(ids) AS ids_crc32")
 
 
 STAGES = [

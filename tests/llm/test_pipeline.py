@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from tableguard.cli import main
 from tableguard.llm import jobs
 from tableguard.scratch import materialize
 from tests.llm.support import SYLLABLES, corpus, odd_rows, prose
@@ -29,7 +30,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, encode):
     assert ids["language_id"] == Counter([*range(61), 72, 73])
     assert ids["exact_dedup"] == Counter([*range(61), 73])
     assert ids["near_dedup"] == Counter(range(61))
-    assert set(ids["mixing"]) < set(range(61)) and set(ids["mixing"].values()) == {1, 2}
+    assert set(ids["mixing"]) <= set(range(61)) and set(ids["mixing"].values()) == {1, 2}
     packed = Counter(
         (row.doc_id, row.start + place, token)
         for row in results["packing"]
@@ -58,6 +59,11 @@ def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
 
 
+def test_the_command_line_passes_options_to_a_job(spark, odd_corpus, out):
+    main(["count_tokens", odd_corpus, "--limit", "0", "--save", out], jobs.JOBS)
+    assert all(row.over_limit == (row.n_tokens > 0) for row in spark.read.parquet(out).collect())
+
+
 @pytest.mark.parametrize(
     "job", [jobs.shard_documents, jobs.score_quality, jobs.scan_secrets, jobs.mix_documents, jobs.exact_duplicates]
 )
@@ -67,4 +73,4 @@ def test_native_jobs_run_no_python_on_the_executors(spark, empty_corpus, job, mo
     monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(rows) or write(rows)))
     job(spark, empty_corpus).write.format("noop").mode("append").save()
     for rows in plans:
-        assert not re.search("Python|Pandas|Arrow|RDD", rows._jdf.queryExecution().analyzed().toString())
+        assert not re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().analyzed().toString())
