@@ -42,8 +42,8 @@ class _ScratchFolder(Folder):
         super().__init__(spark, fresh_path(spark, "scratch"))
         self._spark = spark
 
-    def hold(self, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(self.path)
+    def hold(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
+        rows.write.parquet(self.path, compression=compression)
         return self._spark.read.schema(rows.schema).parquet(self.path)
 
     def remove(self) -> None:
@@ -53,7 +53,7 @@ class _ScratchFolder(Folder):
         self._system.deleteOnExit(self._location)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once, keep them as Parquet until the application ends, and read them back.
 
     Besides cutting the lineage, this gives later steps column pruning and the true size, which
@@ -61,7 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = _ScratchFolder(rows.sparkSession)
     try:
-        return folder.hold(rows)
+        return folder.hold(rows, compression)
     finally:
         folder.remove_on_exit()
 
