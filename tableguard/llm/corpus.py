@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableguard.folders import Folder
+
 # Pieces of Spark SQL. White space is the ASCII space, tab, line feed, vertical tab, form feed and carriage return.
 SPACES = r"r'[\x20\x09-\x0D]+'"
 WORD = r"r'[^\x20\x09-\x0D]+'"
@@ -10,10 +12,20 @@ DOC_ID = "CAST(doc_id AS BIGINT) AS doc_id"
 TEXT = "coalesce(text, '')"
 WORDS = f"regexp_extract_all({TEXT}, {WORD}, 0)"
 
+# The usual size of the smallest part of a Parquet file that a task can read by itself.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus in a folder of tables: ``doc_id``, ``text``, ``lang``, ``source`` and whatever else it has."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    """The corpus in a folder of tables: ``doc_id``, ``text``, ``lang``, ``source`` and whatever else it has.
+
+    Texts are slow to process for their size, so a few small files are spread over all cores.
+    """
+    folder, cores = Folder(spark, f"{data_dir}/documents.parquet"), spark.sparkContext.defaultParallelism
+    docs = spark.read.parquet(folder.path)
+    if 2 * len(docs.inputFiles()) <= cores and folder.size() < cores * _ROW_GROUP_BYTES:
+        return docs.repartition(cores, "doc_id")
+    return docs
 
 
 def texts(docs: DataFrame) -> DataFrame:
