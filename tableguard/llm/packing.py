@@ -66,7 +66,9 @@ def into_buckets(pieces: DataFrame, seed: int = 0) -> DataFrame:
     ``doc_id``, ``start`` and ``seed`` only; pieces that tie on those, as repeated rows do, are neighbours.
     """
     shuffled = lottery("doc_id", "start", seed)
-    ranked = with_running_total(materialize(pieces), "rank", "1", shuffled, ties=["doc_id", "start"], by=["length"])
+    # Half the bytes of token ids are zero, which an entropy coder gets rid of and the default codec does not.
+    stored = materialize(pieces, compression="zstd")
+    ranked = with_running_total(stored, "rank", "1", shuffled, ties=["doc_id", "start"], by=["length"])
     bucket = "CAST(bit_count(length - 1) AS BIGINT)"
     return ranked.selectExpr(
         *pieces.columns,
