@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableguard.llm.corpus import DOC_ID, WORD, WORDS, texts
-from tableguard.operators.joins import lookup
 from tableguard.scratch import materialize
 
 BUCKETS = 2**16
@@ -20,7 +19,7 @@ MIN_SCORE = -0.15
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # Up to this many trusted ids are broadcast, which spares the texts a shuffle. More are joined by one.
-BROADCAST_IDS = 5_000_000
+BROADCAST_IDS = 1_000_000
 
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # Log ratios are whole millionths, so that their sums do not depend on the order of addition.
@@ -48,7 +47,7 @@ def fit_ratios(
     ``smoothing`` is added to both, so rare buckets say little. Without trusted text every ratio is 1.
     """
     ids = materialize(trusted.selectExpr(DOC_ID, "true AS trusted").distinct())
-    marked = lookup(texts(docs), F.broadcast(ids) if ids.count() <= broadcast_ids else ids, ["doc_id"])
+    marked = texts(docs).join(F.broadcast(ids) if ids.count() <= broadcast_ids else ids, "doc_id", "left")
     counts = materialize(
         _with_buckets(marked.selectExpr("trusted", f"{WORDS} AS words"), buckets)
         .selectExpr("trusted", "stack(2, word_bucket, pair_bucket) AS bucket")
