@@ -97,7 +97,7 @@ ON_FLAWED_TABLES = {
         ["table_name", "row_id", "n_holders", "first_row_id"],
         [(table, row_id, 2, 1) for table in ("incident", "final_report") for row_id in (1, 101)]
         + [("field_agent", 1, 2, 1), ("field_agent", 102, 2, 1)]
-        + [("equipment", 102, 2, 102), ("equipment", 103, 2, 102)],
+        + [(table, row_id, 2, 102) for table in ("incident", "equipment") for row_id in (102, 103)],
     ),
     "check_unique": (
         [],
