@@ -195,14 +195,21 @@ def _repeats(segments: pa.StructArray, window: int, files: FileSystem) -> pa.Rec
 
 
 def _spans(runs: DataFrame, window: int) -> DataFrame:
-    """Merge each document's repeats into maximal spans. Runs share no window, so they end in the order they start."""
-    covered = f"struct(start, start + n_windows + {window - 1} AS end)"
-    starts = "filter(runs, (run, i) -> i = 0 OR run.start > get(runs, i - 1).end).start"
-    ends = "filter(runs, (run, i) -> i = size(runs) - 1 OR run.end < get(runs, i + 1).start).end"
+    """Merge each document's repeats into maximal spans. Runs share no window, so they end in the order they start.
+
+    Monotonous text has a run for every byte, so only the runs that open or close a span are gathered.
+    """
+    in_order = "OVER (PARTITION BY doc_id ORDER BY start, end)"
     return (
-        runs.groupBy("doc_id")
-        .agg(F.expr(f"sort_array(collect_list({covered})) AS runs"))
-        .selectExpr("doc_id", f"{starts} AS start", f"{ends} AS end")
+        runs.selectExpr("doc_id", "start", f"start + n_windows + {window - 1} AS end")
+        .selectExpr(
+            "doc_id",
+            f"IF(lag(end) {in_order} >= start, NULL, start) AS opens",
+            f"IF(lead(start) {in_order} <= end, NULL, end) AS closes",
+        )
+        .where("opens IS NOT NULL OR closes IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(F.expr("sort_array(collect_list(opens)) AS start"), F.expr("sort_array(collect_list(closes)) AS end"))
         .select("doc_id", F.arrays_zip("start", "end").alias("spans"))
     )
 
