@@ -2,9 +2,15 @@
 
 Equal fingerprints are merged first. Each distinct one then gets its fuzzy keys, those that share a
 key are compared bit by bit, and the links that hold are closed into connected components.
+
+One family of near copies can crowd a key with any number of fingerprints. A link that only crowded keys
+would show has both its ends among those, so they alone are keyed again, by more of their bits. The
+longest keys leave twelve bits open, which bounds every bucket and keeps the work linear in the corpus.
 """
 
-from itertools import count, repeat
+from collections.abc import Callable
+from functools import partial, reduce
+from itertools import combinations, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +26,15 @@ from tableguard.operators.joins import lookup
 from tableguard.scratch import materialize
 
 SHINGLE_WORDS = 3
-# A key with more fingerprints than this is cut into tiles of about this many, compared two tiles at a time.
-TILE = 1024
+# A key is crowded if it has more fingerprints than this.
+BUCKET_SIZE = 1024
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 65_536
+_FINGERPRINTS_AT_ONCE = 2048
+
+# Gives the keys of some fingerprints, and beside each key its fingerprint.
+_KeyScheme = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -45,7 +55,10 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def find_near_copies(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, tile: int = TILE
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that links lead to.
 
@@ -58,7 +71,7 @@ def find_near_copies(
         raise ValueError(f"shingle_words must be positive, and max_distance from 0 to {MAX_DISTANCE}")
     prints = materialize(_fingerprints(docs.where("doc_id IS NOT NULL"), shingle_words))
     nodes = materialize(prints.groupBy("fingerprint").agg(F.expr("min(doc_id) AS first_id")))
-    links = near_links(nodes.select("fingerprint"), max_distance, tile)
+    links = near_links(nodes.select("fingerprint"), max_distance, bucket_size)
     linked = connected_components(links).withColumnRenamed("node", "fingerprint")
     members = nodes.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     names = members.groupBy("component").agg(F.expr("min(first_id) AS component_id"))
@@ -74,29 +87,60 @@ def drop_near_copies(
     return with_ids(docs, firsts).dropDuplicates(["doc_id"])
 
 
-def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile: int = TILE) -> DataFrame:
+def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """Links ``a``, ``b`` that connect the same distinct fingerprints as all pairs within the distance would."""
 
-    def spell_keys(batches: Batches) -> Batches:
-        for batch in batches:
-            yield pa.record_batch(list(fuzzy_keys(batch["fingerprint"].to_numpy())), ["key", "fingerprint"])
-
     def verify(batches: Batches) -> Batches:
         for batch in batches:
             yield pa.record_batch(list(_spanning_links(batch["members"], max_distance)), ["a", "b"])
 
-    # A row becomes fifty, so partitions that were sized by their bytes would be too few.
-    spread = fingerprints.repartition(shuffle_partitions(fingerprints), "fingerprint")
-    keyed = map_batches(spread, spell_keys, "key bigint, fingerprint bigint")
-    shared = keyed.groupBy("key").count().where("count > 1").selectExpr("key", f"ceil(count / {tile}) AS tiles")
-    buckets = (
-        lookup(keyed, shared, ["key"], "inner")
-        .selectExpr("*", "pmod(xxhash64(fingerprint), tiles) AS own", "explode(sequence(0, tiles - 1)) AS other")
-        .where("tiles = 1 OR own != other")
-        .groupBy("key", F.least("own", "other"), F.greatest("own", "other"))
-        .agg(F.expr("collect_list(fingerprint) AS members"))
+    return map_batches(candidate_buckets(fingerprints, bucket_size), verify, "a bigint, b bigint")
+
+
+def candidate_buckets(fingerprints: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+    """Lists of ``members``, such that any two distinct fingerprints within three bits are together in one.
+
+    A list has at most ``bucket_size`` members, or else 4,096 that differ in the same twelve bits only.
+    """
+    levels = (
+        (fuzzy_keys, f"count > {bucket_size}"),
+        (partial(masked_keys, n_blocks=8), f"count > {bucket_size}"),
+        (partial(masked_keys, n_blocks=16), "false"),
     )
-    return map_batches(buckets.select("members"), verify, "a bigint, b bigint")
+    buckets = []
+    for scheme, is_crowded in levels:
+        keyed = _keyed(fingerprints, scheme)
+        shared = materialize(keyed.groupBy("key").count().where("count > 1"))
+        fitting, crowded = shared.where(f"NOT ({is_crowded})"), shared.where(is_crowded)
+        members = lookup(keyed, fitting, ["key"], "left_semi")
+        buckets.append(members.groupBy("key").agg(F.expr("collect_list(fingerprint) AS members")))
+        if crowded.isEmpty():
+            break
+        fingerprints = materialize(lookup(keyed, crowded, ["key"], "left_semi").select("fingerprint").distinct())
+    return reduce(DataFrame.union, buckets).select("members")
+
+
+def masked_keys(fingerprints: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """A key for each way to ignore three of a fingerprint's blocks, one of which hides any three differing bits."""
+    width = 64 // n_blocks
+    blocks = [(1 << width) - 1 << width * place for place in range(n_blocks)]
+    masks = np.array([sum(ignored) for ignored in combinations(blocks, MAX_DISTANCE)], np.uint64)
+    # Salts keep the keys of different masks apart.
+    salts = np.array([xxh64_intdigest(mask.to_bytes(8)) for mask in masks.tolist()], np.uint64)
+    keys = (fingerprints.view(np.uint64)[:, None] | masks) ^ salts
+    return keys.view(np.int64).ravel(), np.repeat(fingerprints, len(masks))
+
+
+def _keyed(fingerprints: DataFrame, scheme: _KeyScheme) -> DataFrame:
+    def spell_keys(batches: Batches) -> Batches:
+        for batch in batches:
+            prints = batch["fingerprint"].to_numpy()
+            for start in range(0, len(prints), _FINGERPRINTS_AT_ONCE):
+                yield pa.record_batch([*scheme(prints[start : start + _FINGERPRINTS_AT_ONCE])], ["key", "fingerprint"])
+
+    # A row becomes fifty or more, so partitions that were sized by their bytes would be too few.
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints), "fingerprint")
+    return map_batches(spread, spell_keys, "key bigint, fingerprint bigint")
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

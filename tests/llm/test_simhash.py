@@ -1,7 +1,9 @@
 import random
 import re
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pytest
@@ -9,7 +11,14 @@ from xxhash import xxh64_intdigest
 
 from tableguard.llm import jobs
 from tableguard.llm.golay import decode, fuzzy_keys
-from tableguard.llm.simhash import drop_near_copies, find_near_copies, fingerprint, near_links
+from tableguard.llm.simhash import (
+    candidate_buckets,
+    drop_near_copies,
+    find_near_copies,
+    fingerprint,
+    masked_keys,
+    near_links,
+)
 from tests.llm.support import corpus, prose, read_rows, words
 from tests.support.compare import bag
 
@@ -38,11 +47,14 @@ def test_the_code_is_perfect():
     assert set(np.bincount(decode(np.arange(2**23)))) == {2**11}
 
 
-@pytest.mark.parametrize("seed", range(8))
-def test_every_change_of_up_to_three_bits_keeps_a_key(seed):
+@pytest.mark.parametrize(
+    ("scheme", "seed"),
+    [*((fuzzy_keys, seed) for seed in range(8)), *((partial(masked_keys, n_blocks=n), n) for n in (8, 16))],
+)
+def test_every_change_of_up_to_three_bits_keeps_a_key(scheme, seed):
     flips = [sum(1 << bit for bit in bits) for n in range(4) for bits in combinations(range(64), n)]
     prints = (np.array(flips, np.uint64) ^ np.uint64(seed and random.Random(seed).getrandbits(64))).view(np.int64)
-    keys, owners = fuzzy_keys(prints)
+    keys, owners = scheme(prints)
     assert set(owners[np.isin(keys, keys[owners == prints[0]])]) == set(prints)
 
 
@@ -59,18 +71,25 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, any_corpus):
     assert bag(jobs.near_duplicates(spark, any_corpus)) == expected
 
 
-@pytest.mark.parametrize(("distance", "tile"), [(3, 1024), (3, 4), (1, 4)])
-def test_chains_and_crowds_lose_no_link(spark, distance, tile):
+@pytest.mark.parametrize(("distance", "bucket_size"), [(3, 1024), (3, 4), (1, 4)])
+def test_chains_and_crowds_lose_no_link(spark, distance, bucket_size):
     chance, prints = random.Random(1), {0}
     walker = centre = chance.getrandbits(64)
     for _ in range(300):
         walker ^= sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 4)))
         prints |= {walker, centre ^ sum(1 << bit for bit in chance.sample(range(0, 64, 3), chance.randint(1, 6)))}
     prints = [bits - 2**63 for bits in prints]
-    links = near_links(spark.createDataFrame([(bits,) for bits in prints], "fingerprint bigint"), distance, tile)
+    links = near_links(spark.createDataFrame([(bits,) for bits in prints], "fingerprint bigint"), distance, bucket_size)
     assert groups_of(prints, links.collect()) == groups_of(prints, close_pairs(prints, distance))
 
 
+def test_a_crowd_that_agrees_in_two_whole_segments_is_not_compared_pair_by_pair(spark):
+    crowd = spark.range(4000).selectExpr("shiftleft(xxhash64(id), 43) AS fingerprint").distinct()
+    sizes = [size for (size,) in bag(candidate_buckets(crowd, bucket_size=50), "size(members)").elements()]
+    assert max(sizes) <= 50
+    assert sum(comb(size, 2) for size in sizes) < comb(4000, 2) / 5
+
+
 def test_unrelated_fingerprints_seldom_share_a_key():
     holders = defaultdict(set)
     for key, owner in zip(*fuzzy_keys(np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 5000))):
