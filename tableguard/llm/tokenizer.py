@@ -34,8 +34,8 @@ _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _HEAD = 3
 
 _UNSEEN, _LETTER, _DIGIT, _SIGN, _IRREGULAR = range(5)
-# Arrays advance a position at a time, so a longer chunk is quicker to read by itself.
-_LONGEST_PLAIN_CHUNK = 128
+# Arrays advance a position of all words at a time, so a chunk with a longer word is quicker to read by itself.
+_LONGEST_PLAIN_WORD = 128
 
 
 class _Words(NamedTuple):
@@ -128,10 +128,11 @@ class WordTokenizer:
 
     def _are_plain(self, chunks: pa.Array) -> np.ndarray:
         joined, points, bounds = _code_points(chunks)
-        special = pc.match_substring_regex(chunks, self._special.pattern).to_numpy(zero_copy_only=False)
-        plain = (np.diff(bounds) <= _LONGEST_PLAIN_CHUNK) & ~special
+        plain = ~pc.match_substring_regex(chunks, self._special.pattern).to_numpy(zero_copy_only=False)
         kinds, _ = self._describe(points)
-        plain[np.searchsorted(bounds, np.flatnonzero(kinds == _IRREGULAR), "right") - 1] = False
+        starts = np.flatnonzero(_starts_word(kinds, bounds))
+        long_words = starts[np.diff(starts, append=len(points)) > _LONGEST_PLAIN_WORD]
+        plain[np.searchsorted(bounds, np.append(long_words, np.flatnonzero(kinds == _IRREGULAR)), "right") - 1] = False
         if not unicodedata.is_normalized("NFC", joined):
             plain &= [unicodedata.is_normalized("NFC", chunk) for chunk in chunks.to_pylist()]
         return plain
@@ -139,8 +140,7 @@ class WordTokenizer:
     def _solve(self, chunks: pa.Array) -> _Words:
         _, points, bounds = _code_points(chunks)
         kinds, lowered = self._describe(points)
-        starts_word = (np.diff(kinds, prepend=np.uint8(_UNSEEN)) != 0) | (kinds == _DIGIT)
-        starts_word[bounds[bounds < len(points)]] = True
+        starts_word = _starts_word(kinds, bounds)
         word_bounds = np.append(np.flatnonzero(starts_word), len(points))
 
         data = np.frombuffer(str(lowered, "utf-32-le").encode(), np.uint8)
@@ -236,6 +236,12 @@ def _code_points(chunks: pa.Array) -> tuple[str, np.ndarray, np.ndarray]:
     return joined, np.frombuffer(joined.encode("utf-32-le"), "<u4"), offsets_of(pc.utf8_length(chunks).to_numpy())
 
 
+def _starts_word(kinds: np.ndarray, chunk_bounds: np.ndarray) -> np.ndarray:
+    starts = (np.diff(kinds, prepend=np.uint8(_UNSEEN)) != 0) | (kinds == _DIGIT)
+    starts[chunk_bounds[chunk_bounds < len(kinds)]] = True
+    return starts
+
+
 def _starts_cluster(cluster: str, char: str) -> bool:
     """Whether normalisation leaves everything before this character alone, whatever comes after it."""
     if char.isascii():

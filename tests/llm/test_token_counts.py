@@ -44,6 +44,15 @@ def test_ids_are_the_librarys(tokenizer, encode, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == [encode(text) for text in texts]
 
 
+@pytest.mark.parametrize("phrase", ["今日は雨、明日は晴れ。", "aGVsbG8+d29y/GQ=", "f(x1,Y2){return/*sum*/x1+Y2};"])
+def test_long_text_without_spaces_is_solved_in_arrays(tokenizer, encode, monkeypatch, phrase):
+    monkeypatch.setattr(tokenizer, "_counts", lambda chunk: pytest.fail(f"{chunk!r} was read by itself"))
+    text = phrase * 30
+    steps, _ = tokenizer.steps(pa.array([text]))
+    assert prefix_counts(steps).tolist() == [len(encode(text[:n])) for n in range(len(text) + 1)]
+    assert tokenizer.encode(pa.array([text]))[0].tolist() == encode(text)
+
+
 def test_whole_texts_are_counted(spark, any_corpus, encode):
     counted = ((doc_id, len((text or "").encode()), len(encode(text))) for doc_id, text, *_ in read_rows(any_corpus))
     expected = Counter((*row, row[-1] > 2048) for row in counted)
