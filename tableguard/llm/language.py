@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableguard.llm.blocks import Batches, map_batches
@@ -23,6 +23,8 @@ from tableguard.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_DOCUMENTS = 2000
+# A count takes eight bytes. Only a sample of very long documents comes near this many.
+MAX_COUNTS = 2**25
 MIN_SCORE = 0.6
 
 _BUCKET_BITS, _DIMENSIONS, _LONGEST_SUBWORD = 17, 16, 4
@@ -81,14 +83,17 @@ class _Example(NamedTuple):
     n_subwords: int
 
 
-def fit_language_model(labelled: DataFrame, max_documents: int = MAX_DOCUMENTS, seed: int = 0) -> LanguageModel:
+def fit_language_model(
+    labelled: DataFrame, max_documents: int = MAX_DOCUMENTS, seed: int = 0, max_counts: int = MAX_COUNTS
+) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``max_documents`` rows, about equally many per language.
 
     The sample is drawn by a hash of ``doc_id``, so the model does not depend on partitioning. Rows with a
     null id, text or language, and texts without a letter, teach nothing; a repeated id counts once. Only
-    bucket counts are collected, so a long text takes no more room than there are buckets.
+    bucket counts are collected, so a long text takes no more room than there are buckets. Texts are never
+    cut: the sample takes no further document once those it has could fill ``max_counts`` counts.
     """
-    rows = _examples(_sample(labelled, max_documents, seed)).toArrow()
+    rows = _examples(draw_sample(labelled, max_documents, max_counts, seed)).toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("n_words", "ascending")])
     languages, labels = np.unique(rows["lang"].to_numpy(), return_inverse=True)
     examples = []
@@ -134,12 +139,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     return map_batches(texts(docs), predict, "doc_id bigint, lang_pred string, score double, rejected boolean")
 
 
-def _sample(labelled: DataFrame, max_documents: int, seed: int) -> DataFrame:
-    """A document's lot times the size of its language is about its rank there, so the lowest are balanced."""
+def draw_sample(labelled: DataFrame, max_documents: int, max_counts: int, seed: int = 0) -> DataFrame:
+    """The ``doc_id``, ``lang`` and whole ``text`` of the documents that ``fit_language_model`` learns from.
+
+    A document's lot times the size of its language is about its rank there, so the lowest are balanced.
+    """
     usable = labelled.selectExpr(DOC_ID, "CAST(lang AS STRING) AS lang", "CAST(text AS STRING) AS text").dropna()
-    labels = materialize(usable.where(r"text RLIKE r'\p{L}'").select("doc_id", "lang"))
+    room = f"least({_LONGEST_SUBWORD - 1}L * octet_length(text), {1 << _BUCKET_BITS}) AS room"
+    labels = materialize(usable.where(r"text RLIKE r'\p{L}'").selectExpr("doc_id", "lang", room))
     sized = lookup(labels, labels.groupBy("lang").count(), ["lang"])
-    drawn = sized.orderBy(F.expr(f"count * {lottery('doc_id', seed)}"), "doc_id").limit(max_documents)
+    by_lot = F.expr(f"count * {lottery('doc_id', seed)}"), "doc_id"
+    filled = F.sum("room").over(Window.orderBy(*by_lot)) - F.col("room")
+    drawn = sized.orderBy(*by_lot).limit(max_documents).withColumn("filled", filled).where(f"filled < {max_counts}")
     once = with_ids(usable, F.broadcast(drawn)).groupBy("doc_id").agg(F.expr("min(struct(lang, text)) AS doc"))
     return once.select("doc_id", "doc.*")
 

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tableguard.llm import jobs
-from tableguard.llm.language import Subwords, fit_language_model, identify_languages
+from tableguard.llm.language import Subwords, draw_sample, fit_language_model, identify_languages
 from tests.llm.support import SYLLABLES, corpus, prose, read_rows, write_corpus
 from tests.support.compare import bag, by_key
 
@@ -73,3 +73,11 @@ def test_without_labels_everything_is_undetermined(spark):
     docs = corpus(spark, [(1, "no label"), (2, "123", "ka")])
     predicted = identify_languages(docs, fit_language_model(docs), min_score=0)
     assert bag(predicted) == {(1, "und", 0, True): 1, (2, "und", 0, True): 1}
+
+
+def test_long_documents_make_the_sample_smaller_but_are_not_cut(spark):
+    rows = [(doc_id, "ab" * 500, ("ka", "bl")[doc_id % 2]) for doc_id in range(100)]
+    docs = corpus(spark, rows)
+    roomy, tight = (bag(draw_sample(docs, 40, counts), "doc_id", "text", "lang") for counts in (10**6, 30_000))
+    assert (roomy.total(), tight.total()) == (40, 10)
+    assert set(tight) < set(roomy) < set(rows)
