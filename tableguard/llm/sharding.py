@@ -6,13 +6,16 @@ more bit and no other bucket does, so when a corpus grows only the shards that o
 A bucket is named by its prefix with a 1 in front: the root is 1, and n splits into 2n and 2n + 1.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tableguard.folders import Folder
 from tableguard.llm.corpus import TEXT
 from tableguard.operators.joins import lookup
 from tableguard.scratch import materialize
@@ -25,6 +28,8 @@ _HASH_BITS = _KEY_BITS + _TEXT_BITS
 # A pass looks this many bits deeper than an even spread would need, so one pass is nearly always enough.
 # Each further pass, over the rows of the buckets that still overflow, at least doubles the depth.
 _SPARE_BITS = 3
+# A search names up to this many shards to the scan. One that needs more reads them all.
+_MOST_NAMED_SHARDS = 10_000
 
 
 @dataclass(frozen=True)
@@ -40,7 +45,7 @@ class Directory:
     entries: DataFrame
 
     def assign(self, docs: DataFrame) -> DataFrame:
-        """The rows with their ``shard_id``, which replaces an input column of that name."""
+        """The rows that the directory was built for, with ``shard_id`` in place of any input column of that name."""
         slotted = docs.selectExpr("struct(*) AS doc", f"{_bucket(_address(self.key), self.global_depth)} AS slot")
         found = lookup(slotted, self.entries.select("slot", "shard_id"), ["slot"])
         kept = [name for name in docs.columns if name.lower() != "shard_id"]
@@ -51,6 +56,31 @@ class Directory:
         prefix = "substring(bin(shard_id), 2) AS prefix"
         return self.entries.selectExpr("shard_id", prefix, "local_depth", "shard_bytes").distinct()
 
+    def shards_of(self, keys: DataFrame) -> DataFrame:
+        """Each ``shard_id`` that can hold one of the keys: one per key, unless the key had to be split."""
+        depth = min(self.global_depth, _KEY_BITS)
+        wanted = keys.selectExpr(f"{_bucket(_key_address(self.key), depth)} AS slot").distinct()
+        entries = self.entries.selectExpr(f"shiftright(slot, {self.global_depth - depth}) AS slot", "shard_id")
+        return lookup(entries, wanted, ["slot"], "left_semi").select("shard_id").distinct()
+
+
+@dataclass(frozen=True)
+class ShardedCorpus:
+    """What ``write_shards`` wrote: all rows with their ``shard_id``, and the directory that leads to them."""
+
+    rows: DataFrame
+    directory: Directory
+
+    def find(self, keys: DataFrame) -> DataFrame:
+        """The rows whose key occurs in ``keys``, read from only the shards that can hold them. Null finds null."""
+        key, schema = self.directory.key, self.rows.schema
+        # A value hashes differently in another type.
+        keys = keys.select(*(F.col(name).cast(schema[name].dataType) for name in key))
+        needed = [row.shard_id for row in self.directory.shards_of(keys).take(_MOST_NAMED_SHARDS + 1)]
+        rows = self.rows.where(F.col("shard_id").isin(needed)) if len(needed) <= _MOST_NAMED_SHARDS else self.rows
+        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in key]
+        return rows.alias("stored").join(keys.alias("wanted"), same_key, "left_semi")
+
 
 def build_directory(docs: DataFrame, max_bytes: int, key: Sequence[str] = ("doc_id",)) -> Directory:
     """Split buckets until each holds at most ``max_bytes`` of UTF-8 text.
@@ -83,18 +113,34 @@ def build_directory(docs: DataFrame, max_bytes: int, key: Sequence[str] = ("doc_
 def write_shards(docs: DataFrame, path: str, max_bytes: int, key: Sequence[str] = ("doc_id",)) -> Directory:
     """Write a Parquet file per shard under ``path/shards/shard_id=N``, and the directory to ``path/directory``.
 
-    Neither may exist yet. All input columns are kept, except one named ``shard_id``.
+    Neither may exist yet. All input columns are kept, except one named ``shard_id``. ``path/layout.json``
+    has the key, the global depth and the schema. It is written last, so it also marks the corpus as complete.
     """
     directory = build_directory(docs, max_bytes, key)
-    directory.assign(docs).repartition("shard_id").write.partitionBy("shard_id").parquet(f"{path}/shards")
-    directory.entries.withColumn("global_depth", F.lit(directory.global_depth)).write.parquet(f"{path}/directory")
+    assigned = directory.assign(docs)
+    assigned.repartition("shard_id").write.partitionBy("shard_id").parquet(f"{path}/shards")
+    directory.entries.write.parquet(f"{path}/directory")
+    layout = {"key": list(key), "global_depth": directory.global_depth, "schema": assigned.schema.jsonValue()}
+    Folder(docs.sparkSession, path).write_text("layout.json", json.dumps(layout))
     return directory
 
 
+def read_shards(spark: SparkSession, path: str) -> ShardedCorpus:
+    """Open a corpus that ``write_shards`` has finished."""
+    layout = json.loads(spark.read.text(f"{path}/layout.json").first().value)
+    rows = spark.read.schema(StructType.fromJson(layout["schema"])).parquet(f"{path}/shards")
+    entries = spark.read.parquet(f"{path}/directory")
+    return ShardedCorpus(rows, Directory(layout["key"], layout["global_depth"], entries))
+
+
+def _key_address(key: Sequence[str]) -> str:
+    by_key = f"shiftleft(shiftrightunsigned(xxhash64({', '.join(key)}), {64 - _KEY_BITS}), {_TEXT_BITS})"
+    return f"({1 << _HASH_BITS}L | {by_key})"
+
+
 def _address(key: Sequence[str]) -> str:
     """The name of the deepest bucket that a row could be in."""
-    by_key = f"shiftleft(shiftrightunsigned(xxhash64({', '.join(key)}), {64 - _KEY_BITS}), {_TEXT_BITS})"
-    return f"({1 << _HASH_BITS}L | {by_key} | shiftrightunsigned(xxhash64({TEXT}), {64 - _TEXT_BITS}))"
+    return f"({_key_address(key)} | shiftrightunsigned(xxhash64({TEXT}), {64 - _TEXT_BITS}))"
 
 
 def _bucket(address: str, depth: int) -> str:

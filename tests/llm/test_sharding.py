@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 from xxhash import xxh64_intdigest
 
 from tableguard.llm import jobs
-from tableguard.llm.sharding import build_directory
+from tableguard.llm.sharding import build_directory, read_shards, write_shards
 from tests.llm.support import corpus, read_rows
 from tests.support.compare import bag, by_key
 
@@ -64,3 +64,27 @@ def test_a_key_that_holds_a_third_of_the_rows_is_split_and_the_others_stay_whole
     placed = bag(directory.assign(docs), "source", "shard_id")
     assert max(by_key(directory.shards(), "shard_id", "shard_bytes").values()) <= 200 and placed.total() == 300
     assert [source for source, n in Counter(source for source, _ in placed).items() if n > 1] == ["hot"]
+
+
+def test_a_search_opens_only_the_shards_of_its_keys(spark, out):
+    docs = corpus(spark, [(doc_id, "x" * 10) for doc_id in [*range(200), 7, None]])
+    write_shards(docs, out, max_bytes=200)
+    stored = read_shards(spark, out)
+    expected = bag(stored.rows.where("doc_id IN (7, 150) OR doc_id IS NULL"))
+    needed = {f"shard_id={row[-1]}" for row in expected}
+    others = [path for path in Path(out).glob("shards/*/*.parquet") if path.parent.name not in needed]
+    # Corrupted on purpose, so that opening one of them fails the test.
+    for path in others:
+        path.write_bytes(b"not parquet")
+
+    wanted = spark.createDataFrame([(7,), (150,), (150,), (None,)], "doc_id int")
+    assert bag(stored.find(wanted)) == expected
+    assert expected.total() == 4 and len(others) > 8
+
+
+def test_a_search_finds_every_part_of_a_split_key_and_nothing_in_an_empty_corpus(spark, tmp_path):
+    docs = corpus(spark, [(n, f"{n:010d}", None, "hot" if n % 3 == 0 else f"source{n % 40}") for n in range(150)])
+    wanted = spark.createDataFrame([("hot",), ("unknown",)], "source string")
+    for name, rows, found in [("full", docs, range(0, 150, 3)), ("empty", docs.limit(0), [])]:
+        write_shards(rows, f"{tmp_path}/{name}", max_bytes=200, key=["source"])
+        assert bag(read_shards(spark, f"{tmp_path}/{name}").find(wanted), "doc_id") == Counter(zip(found))
