@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from tableguard.llm.blocks import Batches, as_binary, map_batches, offsets_of, text_blocks
 from tableguard.llm.corpus import texts
-from tableguard.llm.tokenizer import BLOCK_BYTES, load_tokenizer
+from tableguard.llm.encoders import load_encoder
+from tableguard.llm.tokenizer import BLOCK_BYTES
 from tableguard.llm.totals import lottery, with_running_total
 from tableguard.scratch import materialize
 
@@ -34,12 +35,12 @@ def decompose(
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
-    tokenizer = load_tokenizer(tokenizer_path)
+    encoder = load_encoder(tokenizer_path)
     powers = max_length >> np.arange(max_length.bit_length())
 
     def cut(batches: Batches) -> Batches:
         for block in text_blocks(batches, BLOCK_BYTES):
-            ids, offsets = tokenizer.encode(block["text"])
+            ids, offsets = encoder.encode(block["text"])
             doc_tokens = np.diff(offsets) + 1
             digits = doc_tokens[:, None] // powers
             digits[:, 1:] %= 2

@@ -66,10 +66,7 @@ class WordTokenizer:
 
     def __init__(self, definition: str) -> None:
         parsed = json.loads(definition)
-        normalizers = [step["type"] for step in (parsed["normalizer"] or {}).get("normalizers", ())]
-        patterns = [step.get("pattern") for step in (parsed["pre_tokenizer"] or {}).get("pretokenizers", ())]
-        supported = normalizers == _NORMALIZERS and patterns == [{"Regex": _SPLIT_PATTERN}, None]
-        if not (supported and parsed["model"].get("end_of_word_suffix")):
+        if not is_word_bpe(parsed):
             raise ValueError("only lower-casing byte-level BPE with an end-of-word suffix is supported")
         self._definition = definition
         self._vocabulary = Vocabulary(parsed["model"])
@@ -222,13 +219,26 @@ class WordTokenizer:
         return _Reading(settled, head, prefix, previous_settled, previous_head)
 
 
+def is_word_bpe(parsed: dict) -> bool:
+    """Whether a parsed ``tokenizers`` file is of the kind that ``WordTokenizer`` takes."""
+    normalizers = [step["type"] for step in (parsed["normalizer"] or {}).get("normalizers", ())]
+    patterns = [step.get("pattern") for step in (parsed["pre_tokenizer"] or {}).get("pretokenizers", ())]
+    splits_alike = normalizers == _NORMALIZERS and patterns == [{"Regex": _SPLIT_PATTERN}, None]
+    return splits_alike and bool(parsed["model"].get("end_of_word_suffix"))
+
+
+def tokenizer_file(path: str | None = None) -> Path:
+    """The given file, or else the default vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    if path is not None:
+        return Path(path)
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("give the path of a tokenizer file, or set TOKENIZER_DIR")
+    return Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+
+
 def load_tokenizer(path: str | None = None) -> WordTokenizer:
-    """Read a tokenizer file, by default from the folder that ``TOKENIZER_DIR`` names. Executors need no copy."""
-    if path is None:
-        if "TOKENIZER_DIR" not in os.environ:
-            raise ValueError("give the path of a tokenizer file, or set TOKENIZER_DIR")
-        path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    return WordTokenizer(Path(path).read_text(encoding="utf-8"))
+    """Read a tokenizer file. It travels with the tasks, so executors need no copy."""
+    return WordTokenizer(tokenizer_file(path).read_text(encoding="utf-8"))
 
 
 def _code_points(chunks: pa.Array) -> tuple[str, np.ndarray, np.ndarray]:

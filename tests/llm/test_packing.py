@@ -1,12 +1,15 @@
+import os
 import struct
 import zlib
 from collections import Counter
 
 import pytest
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from tableguard.llm import jobs
 from tableguard.llm.packing import decompose, into_buckets
-from tests.llm.support import corpus, prose, read_rows
+from tests.llm.support import corpus, odd_rows, prose, read_rows
 from tests.support.compare import bag
 
 
@@ -39,6 +42,19 @@ def test_pieces_carry_the_ids_at_and_around_the_longest_length(spark, encode):
     assert bag(pieces, "doc_id", "start", "length", "ids") == Counter(expected)
 
 
+@pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_other_vocabularies_give_the_ids_of_their_own_library(spark, vocabulary):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
+    doc_ids, texts = zip(*((doc_id, text or "") for doc_id, text, *_ in odd_rows()))
+    if vocabulary.endswith(".model"):
+        encoded = SentencePieceProcessor(model_file=path).encode(list(texts))
+    else:
+        encoded = [each.ids for each in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    pieces = decompose(corpus(spark, odd_rows()).coalesce(2), max_length=512, tokenizer_path=path)
+    expected = ((doc_id, *piece) for doc_id, ids in zip(doc_ids, encoded) for piece in binary_pieces([*ids, 2], 512))
+    assert bag(pieces, "doc_id", "start", "length", "ids") == Counter(expected)
+
+
 def test_the_order_in_a_bucket_follows_the_seed_and_not_the_partitioning(spark):
     pieces = decompose(corpus(spark, [(n, prose(n, 20)) for n in range(40)]).coalesce(2))
     assert bag(into_buckets(pieces)) == bag(into_buckets(pieces.repartition(5))) != bag(into_buckets(pieces, seed=1))
