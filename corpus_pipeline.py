@@ -5,11 +5,13 @@ extra ones included, whatever their names. Every stage reads texts whole, howeve
 table into an empty one.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tableguard.llm import exact_dedup, jobs, packing, simhash
 from tableguard.llm.corpus import read_documents, with_ids
-from tableguard.scratch import materialize
+from tableguard.scratch import materialize, staged
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +65,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to shared storage and read again."""
+    """Apply the stages to the folder's documents. Each result is written to shared storage and read again.
+
+    A result is given up once the next one is written, so no more than two are stored at a time.
+    """
+    *leading, (_, last) = STAGES
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as stored:
+        for _, stage in leading:
+            with stored.pop_all():
+                docs = stored.enter_context(staged(spark, stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))

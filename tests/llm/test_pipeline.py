@@ -1,5 +1,7 @@
 import re
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -59,6 +61,20 @@ def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
 
 
+def test_a_stored_result_is_given_up_once_the_next_is_written(spark, odd_corpus, monkeypatch):
+    inputs, still_there = [], []
+
+    def stage(spark, docs, data_dir):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        still_there.append([file.exists() for file in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", stage)] * 4)
+    assert corpus_pipeline.run(spark, odd_corpus).count() == len(odd_rows())
+    assert still_there[-1] == [True, False, False, True]
+    assert [file.exists() for file in inputs] == [True, False, False, False]
+
+
 def test_the_command_line_passes_options_to_a_job(spark, odd_corpus, out):
     main(["count_tokens", odd_corpus, "--limit", "0", "--save", out], jobs.JOBS)
     assert all(row.over_limit == (row.n_tokens > 0) for row in spark.read.parquet(out).collect())
