@@ -9,8 +9,8 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableguard.llm import exact_dedup, jobs, packing, simhash
-from tableguard.llm.corpus import read_documents, with_ids
+from tableguard.llm import exact_dedup, jobs, language, packing, simhash
+from tableguard.llm.corpus import read_documents
 from tableguard.scratch import materialize, staged
 
 
@@ -20,7 +20,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     That includes null texts, texts without a letter and rows without an id, and everything if no row has
     a label. A null label is no reason to go. Repeated rows share their fate.
     """
-    return with_ids(docs, jobs.production_languages(docs).where("NOT rejected"))
+    return language.drop_rejected(docs.where("doc_id IS NOT NULL"), jobs.production_language_model(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

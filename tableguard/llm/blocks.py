@@ -15,21 +15,26 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow``, with the worker's free memory handed back to the system after each task.
-
-    Workers outlive their tasks, and would otherwise sit on their peak while the executor needs it to sort.
-    """
+    """``mapInArrow``, with the worker's free memory released after each task."""
 
     def work_and_release(batches: Batches) -> Batches:
         yield from work(batches)
-        gc.collect()
-        pa.default_memory_pool().release_unused()
-        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
-            trim(0)
+        release_memory()
 
     return rows.mapInArrow(work_and_release, schema)
 
 
+def release_memory() -> None:
+    """Hand the worker's free memory back to the system.
+
+    Workers outlive their tasks, and would otherwise sit on their peak while the executor needs it to sort.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def even_cuts(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut consecutive items into ranges of similar total size: at most ``limit`` plus one item."""
     if len(sizes):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableguard.folders import Folder
+from tableguard.scratch import materialize
 
 # Pieces of Spark SQL. White space is the ASCII space, tab, line feed, vertical tab, form feed and carriage return.
 SPACES = r"r'[\x20\x09-\x0D]+'"
@@ -12,6 +13,9 @@ DOC_ID = "CAST(doc_id AS BIGINT) AS doc_id"
 TEXT = "coalesce(text, '')"
 WORDS = f"regexp_extract_all({TEXT}, {WORD}, 0)"
 
+# Up to this many ids to drop are broadcast, which spares the texts a shuffle. More are joined by one.
+BROADCAST_DROPS = 2_000_000
+
 # The usual size of the smallest part of a Parquet file that a task can read by itself.
 _ROW_GROUP_BYTES = 128 * 2**20
 
@@ -35,10 +39,30 @@ def texts(docs: DataFrame) -> DataFrame:
 
 def with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows, unchanged, whose ``doc_id`` occurs in ``chosen``. A null id occurs nowhere."""
-    wanted = chosen.select("doc_id").alias("chosen")
-    return docs.alias("docs").join(wanted, F.col("docs.doc_id") == F.col("chosen.doc_id"), "left_semi")
+    return _join_ids(docs, chosen, "left_semi")
+
+
+def keep_once(docs: DataFrame, verdicts: DataFrame, broadcast_drops: int = BROADCAST_DROPS) -> DataFrame:
+    """One unchanged row for each kept id. ``verdicts`` has ``doc_id`` and ``kept`` for every row of ``docs``.
+
+    Most documents stay and occur once, so only the others' ids are joined to the texts, and only the rows
+    of a repeated id are ever grouped. Rows without an id go.
+    """
+    by_id = verdicts.where("doc_id IS NOT NULL").groupBy("doc_id")
+    tallied = by_id.agg(F.expr("bool_or(kept) AS kept"), F.expr("count(*) AS n_rows"))
+    unusual = materialize(tallied.where("NOT kept OR n_rows > 1").select("doc_id", "kept"))
+    n_unusual, n_repeated = unusual.selectExpr("count(*)", "count_if(kept)").first()
+    if n_unusual <= broadcast_drops:
+        unusual = F.broadcast(unusual)
+    single = _join_ids(docs.where("doc_id IS NOT NULL"), unusual, "left_anti")
+    return single.union(with_ids(docs, unusual.where("kept")).dropDuplicates(["doc_id"])) if n_repeated else single
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session is sized for, before adaptive execution merges any."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _join_ids(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
+    ids = chosen.select("doc_id").alias("chosen")
+    return docs.alias("docs").join(ids, F.col("docs.doc_id") == F.col("chosen.doc_id"), how)

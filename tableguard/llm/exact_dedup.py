@@ -8,7 +8,7 @@ settled where they are read. All other digests are shuffled in the ordinary way.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableguard.llm.corpus import DOC_ID, SPACES, TEXT, with_ids
+from tableguard.llm.corpus import DOC_ID, SPACES, TEXT, keep_once
 from tableguard.operators.joins import lookup
 from tableguard.scratch import materialize
 
@@ -17,6 +17,7 @@ from tableguard.scratch import materialize
 HEAVY_SHARE = 0.001
 
 _DIGEST = f"sha2(regexp_replace({TEXT}, {SPACES}, ''), 256) AS text_sha256"
+_VERDICT = ("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "text_sha256")
 
 
 def find_copies(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
@@ -29,18 +30,14 @@ def find_copies(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
     """
     digests = _digests(docs)
     heavy = heavy_groups(digests, heavy_share)
-    light = _without(digests, heavy)
-    settled_in_place = digests.join(F.broadcast(heavy), "text_sha256")
-    shuffled = lookup(light, _groups(light), ["text_sha256"], "inner")
-    return settled_in_place.unionByName(shuffled).selectExpr(
-        "doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "text_sha256"
-    )
+    return _heavy_verdicts(digests, heavy).union(_light_verdicts(digests, heavy))
 
 
 def drop_copies(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
     """The documents that ``find_copies`` keeps, with all their columns, and a repeated row only once.
 
-    The losers of heavy groups are removed in the scan, so their texts are never shuffled.
+    The losers of heavy groups are removed in the scan by their digest, however many they are, and the
+    other losers by their id.
     """
     digests = _digests(docs)
     heavy = heavy_groups(digests, heavy_share)
@@ -50,8 +47,7 @@ def drop_copies(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
         .where("keep_id IS NULL OR keep_id = doc.doc_id")
         .select("doc.*")
     )
-    winners = heavy.unionByName(_groups(_without(digests, heavy)))
-    return with_ids(thinned, winners.selectExpr("keep_id AS doc_id")).dropDuplicates(["doc_id"])
+    return keep_once(thinned, _heavy_verdicts(digests, heavy).where("kept").union(_light_verdicts(digests, heavy)))
 
 
 def heavy_groups(digests: DataFrame, heavy_share: float) -> DataFrame:
@@ -73,5 +69,10 @@ def _groups(digests: DataFrame) -> DataFrame:
     )
 
 
-def _without(digests: DataFrame, heavy: DataFrame) -> DataFrame:
-    return digests.join(F.broadcast(heavy), "text_sha256", "left_anti")
+def _heavy_verdicts(digests: DataFrame, heavy: DataFrame) -> DataFrame:
+    return digests.join(F.broadcast(heavy), "text_sha256").selectExpr(*_VERDICT)
+
+
+def _light_verdicts(digests: DataFrame, heavy: DataFrame) -> DataFrame:
+    light = digests.join(F.broadcast(heavy), "text_sha256", "left_anti")
+    return lookup(light, _groups(light), ["text_sha256"], "inner").selectExpr(*_VERDICT)

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableguard.llm.blocks import Batches, map_batches
-from tableguard.llm.corpus import DOC_ID, texts, with_ids
+from tableguard.llm.blocks import Batches, map_batches, release_memory
+from tableguard.llm.corpus import DOC_ID, TEXT, texts, with_ids
 from tableguard.llm.totals import lottery
 from tableguard.operators.joins import lookup
 from tableguard.scratch import materialize
@@ -121,17 +121,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     def predict(batches: Batches) -> Batches:
         subwords = Subwords()
         for batch in batches:
-            sums, counts = np.zeros((len(batch), _DIMENSIONS)), np.zeros(len(batch))
-            for row, text in enumerate(batch["text"]):
-                for buckets in subwords.buckets(text.as_py()):
-                    sums[row] += np.einsum("ij->j", model.embeddings.take(buckets, axis=0))
-                    counts[row] += len(buckets)
-            best, score = np.full(len(batch), len(model.languages)), np.zeros(len(batch))
-            if model.languages:
-                known = counts > 0
-                chances = model.probabilities(sums[known] / counts[known, None], counts[known])
-                best[known], score[known] = chances.argmax(axis=1), chances.max(axis=1)
-            rejected = (score == 0) | (score < min_score)
+            best, score, rejected = _predict(batch["text"], model, subwords, min_score)
             yield pa.record_batch(
                 {"doc_id": batch["doc_id"], "lang_pred": names.take(best), "score": score, "rejected": rejected}
             )
@@ -139,6 +129,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     return map_batches(texts(docs), predict, "doc_id bigint, lang_pred string, score double, rejected boolean")
 
 
+def drop_rejected(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
+    """The rows that ``identify_languages`` does not reject, with all their columns.
+
+    Each row is judged by its own text where it is read, so nothing is shuffled and no id is needed.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_rejected(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        subwords = Subwords()
+        for batch in batches:
+            *_, rejected = _predict(batch, model, subwords, min_score)
+            yield pa.array(rejected)
+        release_memory()
+
+    return docs.where(~is_rejected(F.expr(TEXT)))
+
+
 def draw_sample(labelled: DataFrame, max_documents: int, max_counts: int, seed: int = 0) -> DataFrame:
     """The ``doc_id``, ``lang`` and whole ``text`` of the documents that ``fit_language_model`` learns from.
 
@@ -155,6 +162,23 @@ def draw_sample(labelled: DataFrame, max_documents: int, max_counts: int, seed:
     return once.select("doc_id", "doc.*")
 
 
+def _predict(
+    batch: pa.Array, model: LanguageModel, subwords: Subwords, min_score: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's language, as an index that is one past the last if undetermined, its score and its rejection."""
+    sums, counts = np.zeros((len(batch), _DIMENSIONS)), np.zeros(len(batch))
+    for row, text in enumerate(batch):
+        for buckets in subwords.buckets(text.as_py()):
+            sums[row] += np.einsum("ij->j", model.embeddings.take(buckets, axis=0))
+            counts[row] += len(buckets)
+    best, score = np.full(len(batch), len(model.languages)), np.zeros(len(batch))
+    if model.languages:
+        known = counts > 0
+        chances = model.probabilities(sums[known] / counts[known, None], counts[known])
+        best[known], score[known] = chances.argmax(axis=1), chances.max(axis=1)
+    return best, score, (score == 0) | (score < min_score)
+
+
 def _examples(sample: DataFrame) -> DataFrame:
     """Subword counts of each whole text, and of excerpts from places that its id picks."""
     numbers = pa.list_(pa.int32())

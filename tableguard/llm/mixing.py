@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableguard.llm.corpus import DOC_ID, TEXT, WORD
+from tableguard.llm.corpus import DOC_ID, TEXT, WORD, keep_once, shuffle_partitions
 from tableguard.llm.totals import lottery, with_running_total
 from tableguard.operators.joins import lookup
 from tableguard.operators.ordering import numbered
@@ -58,10 +58,15 @@ class Mix:
         return self.offered.join(taken, "doc_id", "left").fillna(0, ["taken"])
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The documents with all their columns, in the order of the mix and as often as it takes them."""
-        whole = docs.selectExpr(DOC_ID, "struct(*) AS doc")
-        taken = whole.join(self.schedule, "doc_id").dropDuplicates(["doc_id", "position"])
-        return taken.orderBy("position").select("doc.*")
+        """The documents with all their columns, in the order of the mix and as often as it takes them.
+
+        Positions have no gaps, so the ranges of the sort are known without a sampling pass over the texts.
+        """
+        once = keep_once(docs, docs.selectExpr(DOC_ID, "true AS kept"))
+        taken = once.selectExpr(DOC_ID, "struct(*) AS doc").join(self.schedule, "doc_id").select("position", "doc")
+        n_ranges = shuffle_partitions(docs)
+        range_no = F.expr(f"CAST((position - 1) * {n_ranges} div {max(self.schedule.count(), 1)} AS INT)")
+        return taken.repartitionById(n_ranges, range_no).sortWithinPartitions("position").select("doc.*")
 
 
 def mix_sources(docs: DataFrame, weigh: Weigher, budget_share: float = 1.0, max_epochs: int = 1, seed: int = 0) -> Mix:
@@ -120,4 +125,5 @@ def _cut(timed: DataFrame, budget: float) -> DataFrame:
     """Range-sort by finish time, and keep the longest start of that order that fits the budget."""
     ordered = materialize(numbered(timed, "finish", "doc_id", "epoch", name="position"))
     summed = with_running_total(ordered, "so_far", "size", f"(position / {max(ordered.count(), 1)})")
-    return summed.where(F.col("so_far") <= budget).drop("so_far")
+    last = summed.where(F.col("so_far") <= budget).agg(F.max("position")).first()[0]
+    return ordered.where(F.col("position") <= (last or 0))

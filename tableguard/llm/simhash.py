@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tableguard.llm.blocks import Batches, map_batches, places_within
-from tableguard.llm.corpus import DOC_ID, TEXT, shuffle_partitions, with_ids
+from tableguard.llm.corpus import DOC_ID, TEXT, keep_once, shuffle_partitions
 from tableguard.llm.golay import MAX_DISTANCE, fuzzy_keys
 from tableguard.operators.components import connected_components
 from tableguard.operators.joins import lookup
@@ -83,8 +83,8 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """The document with the smallest id of each group, with all its columns, and a repeated row only once."""
-    firsts = find_near_copies(docs, shingle_words, max_distance).where("doc_id = component_id")
-    return with_ids(docs, firsts).dropDuplicates(["doc_id"])
+    groups = find_near_copies(docs, shingle_words, max_distance)
+    return keep_once(docs, groups.selectExpr("doc_id", "doc_id = component_id AS kept"))
 
 
 def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE) -> DataFrame:

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tableguard.llm import jobs
-from tableguard.llm.language import Subwords, draw_sample, fit_language_model, identify_languages
+from tableguard.llm.language import Subwords, draw_sample, drop_rejected, fit_language_model, identify_languages
 from tests.llm.support import SYLLABLES, corpus, prose, read_rows, write_corpus
 from tests.support.compare import bag, by_key
 
@@ -59,6 +59,14 @@ def test_the_whole_text_decides_and_an_unknown_script_is_rejected(spark, model):
     assert by_key(predicted, "doc_id", "IF(rejected, NULL, lang_pred)") == {1: "ou", 2: None}
 
 
+def test_rows_are_dropped_by_their_own_text_without_a_shuffle(spark, model, capsys):
+    docs = corpus(spark, [(1, prose(1, 60), "ka"), (1, "12 34"), (None, prose(2, 60), "ka"), (2, None), (3, "")])
+    kept = drop_rejected(docs, model)
+    assert kept.columns == docs.columns and bag(kept) == bag(docs.where("lang = 'ka'"))
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_no_subword_is_lost_where_a_long_text_is_read_in_parts():
     text = prose(3, 100_000)
     assert sum(map(len, Subwords().buckets(text))) == sum(3 * len(word) for word in text.split())
