@@ -58,6 +58,7 @@ def find_secrets(
     Returns ``doc_id``, ``kind``, ``start`` and ``end`` (code points from 0, end exclusive), ``value_sha256``,
     ``n_repositories``, ``n_owners`` and ``verdict``. The verdict is ``example`` for a value found in at
     least ``example_repositories`` repositories of at least ``example_owners`` owners, and else ``live``.
+    ``start`` is that of the value. Last comes ``match_start``, which takes in what leads up to it, such as ``token=``.
 
     Texts are scanned whole; null and empty ones, like an empty table, hold nothing. A null owner or
     repository counts as one more, and a null id is reported like any other. Repeated rows count and are
@@ -82,7 +83,9 @@ def find_secrets(
         lookup(_located(matches), spread, ["value_sha256"], "inner")
         .withColumn("verdict", F.expr(f"IF({copied}, 'example', 'live')"))
         .where("sure OR verdict = 'live'")
-        .select("doc_id", "kind", "start", "end", "value_sha256", "n_repositories", "n_owners", "verdict")
+        .select(
+            "doc_id", "kind", "start", "end", "value_sha256", "n_repositories", "n_owners", "verdict", "match_start"
+        )
     )
 
 
@@ -113,6 +116,7 @@ def _describe(detector: Detector, found: Column) -> Column:
             ordinal.alias("ordinal"),
             (F.length(part["gap"]) + F.length(part["whole"])).alias("advance"),
             F.length(part["value"]).alias("length"),
+            F.length(part["whole"]).alias("match_length"),
             part["value"].rlike(detector.requires).alias("valid"),
             F.sha2(part["value"], 256).alias("value_sha256"),
         ),
@@ -126,5 +130,6 @@ def _located(matches: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("end", F.sum("advance").over(in_text))
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
         .where("valid")
     )

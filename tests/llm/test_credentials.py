@@ -22,7 +22,7 @@ SURE_KINDS = {
 
 def scan(text):
     spans = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, (pattern, group, shortest)) in enumerate(SURE_KINDS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -52,6 +52,14 @@ def test_spans_count_code_points_and_failed_matches_still_use_up_their_text(spar
     assert_equals_plain_scan(spark, write_corpus(tmp_path, [*enumerate(texts), (0, texts[0]), (None, HEX)]))
 
 
+def test_an_assignment_is_reported_from_its_keyword_and_its_value_is_still_located(spark, tmp_path):
+    rows = [(1, f'😀 token = "{HEX}"')]
+    spans = by_key(jobs.scan_secrets(spark, write_corpus(tmp_path, rows)), "doc_id", "spans")
+    assert spans == {1: "assign:2:43,hex:11:43"}
+    found = find_secrets(corpus(spark, rows), repository="doc_id", owner="source")
+    assert bag(found, "kind", "match_start", "start", "end") == {("assign", 2, 11, 43): 1, ("hex", 11, 11, 43): 1}
+
+
 def test_a_value_is_an_example_only_if_enough_repositories_and_owners_hold_it(spark):
     holders = {"example": "aabc" + "-", "one_owner": "aaaaaaa", "few_repositories": "abcd"}
     rows = [
