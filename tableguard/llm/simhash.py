@@ -23,6 +23,7 @@ from tableguard.llm.corpus import DOC_ID, TEXT, keep_once, shuffle_partitions
 from tableguard.llm.golay import MAX_DISTANCE, fuzzy_keys
 from tableguard.operators.components import connected_components
 from tableguard.operators.joins import lookup
+from tableguard.operators.sieve import join_few
 from tableguard.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -112,11 +113,12 @@ def candidate_buckets(fingerprints: DataFrame, bucket_size: int = BUCKET_SIZE) -
         keyed = _keyed(fingerprints, scheme)
         shared = materialize(keyed.groupBy("key").count().where("count > 1"))
         fitting, crowded = shared.where(f"NOT ({is_crowded})"), shared.where(is_crowded)
-        members = lookup(keyed, fitting, ["key"], "left_semi")
+        members = join_few(keyed, fitting.select("key"), ["key"], "left_semi")
         buckets.append(members.groupBy("key").agg(F.expr("collect_list(fingerprint) AS members")))
         if crowded.isEmpty():
             break
-        fingerprints = materialize(lookup(keyed, crowded, ["key"], "left_semi").select("fingerprint").distinct())
+        in_crowds = join_few(keyed, crowded.select("key"), ["key"], "left_semi")
+        fingerprints = materialize(in_crowds.select("fingerprint").distinct())
     return reduce(DataFrame.union, buckets).select("members")
 
 

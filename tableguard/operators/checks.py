@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tableguard.functions.predicates import all_present, any_of, literal
 from tableguard.model.rules import Check
 from tableguard.model.spec import Key, TableSpec
-from tableguard.operators.joins import lookup, without_match
+from tableguard.operators.joins import distinct_keys, fits_a_broadcast, lookup
 from tableguard.operators.keys import drop_copies, possibly_contested
+from tableguard.operators.sieve import join_few, lookup_few, measured
 from tableguard.operators.unions import stack, stack_by_table
 
 
@@ -83,5 +84,24 @@ def orphans_by_table(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]
 
 
 def orphans(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose reference matches no parent row. A reference with any null passes."""
-    return without_match(rows.where(all_present(key)), parent, key)
+    """The rows whose reference matches no parent row. A reference with any null passes.
+
+    Only the distinct references go to meet a large parent, so no task gathers the rows of a much-used one.
+    """
+    referring, keys = rows.where(all_present(key)), distinct_keys(parent, key)
+    if fits_a_broadcast(keys):
+        return lookup(referring, F.broadcast(keys), key, "left_anti").select(*rows.columns)
+    return join_few(referring, measured(_unknown_references(rows, keys, key)), key, "left_semi").select(*rows.columns)
+
+
+def with_parent(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose reference matches a parent row. Only those that may be orphans are shuffled."""
+    referring, keys = rows.where(all_present(key)), distinct_keys(parent, key)
+    if fits_a_broadcast(keys):
+        return lookup(referring, F.broadcast(keys), key, "left_semi").select(*rows.columns)
+    unknown = _unknown_references(rows, keys, key).selectExpr("*", "true AS is_orphan")
+    return lookup_few(referring, [(unknown, key)]).where("is_orphan IS NULL").select(*rows.columns)
+
+
+def _unknown_references(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    return distinct_keys(rows, key).join(keys, list(key), "left_anti")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tableguard.model.spec import TableSpec
 from tableguard.operators.in_order import PAGE_ROWS, depends_on_order, judge_half_references, judge_moved_values
-from tableguard.operators.joins import lookup, with_match
+from tableguard.operators.joins import fits_a_broadcast, lookup
 from tableguard.operators.keys import drop_copies
 from tableguard.operators.requests import IS_INSERT, IS_UPDATE
+from tableguard.operators.sieve import lookup_few, measured, with_rare_match
 from tableguard.operators.unions import stack
 from tableguard.operators.updates import screen_updates
 from tableguard.operators.validation import FROM_THE_START, refuse_duplicates, refuse_stored_keys, screen
@@ -29,7 +30,7 @@ def screen_requests(requests: DataFrame, spec: TableSpec, parents: Mapping[str,
 
 def rows_concerned(stored: DataFrame, requests: DataFrame, spec: TableSpec) -> DataFrame:
     """The stored rows that share a key or a unique value with any request."""
-    matches = [with_match(stored, requests, key) for key in spec.keys.values()]
+    matches = [with_rare_match(stored, requests, key) for key in spec.keys.values()]
     return matches[0] if len(matches) == 1 else drop_copies(stack(matches))
 
 
@@ -54,7 +55,7 @@ def judge_in_sequence(
     if order_matters and not spec.unique:
         judged = materialize(judged)
         halves = judge_half_references(judged, spec, stored, parents, page_rows)
-        judged = judged.join(halves.withColumnRenamed("reasons", "folded"), "row_id", "left")
+        judged = lookup_few(judged, [(measured(halves.withColumnRenamed("reasons", "folded")), ["row_id"])])
         judged = judged.withColumn("reasons", F.coalesce("folded", "reasons")).drop("folded")
     return with_verdict(judged)
 
@@ -72,7 +73,13 @@ def refuse_out_of_turn(requests: DataFrame, keys: DataFrame, spec: TableSpec) ->
         "duplicate:key": f"{IS_INSERT} AND since < row_id",
         "unmatched:key": f"{IS_UPDATE} AND (since < row_id) IS NOT TRUE",
     }
-    return refuse(lookup(requests, keys, spec.key), faults).drop("since")
+    if fits_a_broadcast(requests):
+        return refuse(lookup(requests, keys, spec.key), faults).drop("since")
+    # The text of a request is most of its size, and need not travel to meet its key.
+    bare = requests.where(UNFAULTED).selectExpr("row_id", *spec.key, "struct(request.verb AS verb) AS request")
+    refused = refuse(lookup(bare, keys, spec.key), faults).where(f"NOT {UNFAULTED}")
+    marked = lookup_few(requests, [(materialize(refused.selectExpr("row_id", "reasons AS fault")), ["row_id"])])
+    return marked.withColumn("reasons", F.coalesce("fault", "reasons")).drop("fault")
 
 
 def _settle_both_keys(requests: DataFrame, spec: TableSpec, stored: DataFrame, moves: DataFrame | None) -> DataFrame:

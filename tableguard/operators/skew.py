@@ -13,6 +13,8 @@ Route = Callable[[DataFrame], DataFrame]
 HOT_ROWS = 10_000
 # Past this many hot keys, each further one holds under a ten-thousandth of the table.
 MOST_HOT_KEYS = 10_000
+# About this many rows go to each task that they are dealt to.
+ROWS_PER_TASK = 250_000
 _SIGHTINGS = 20
 
 
@@ -36,6 +38,15 @@ def by_route(rows: DataFrame, is_hot: str | None, ordinary: Route, hot: Route) -
     return ordinary(rows.where(f"NOT {is_hot}")).unionByName(hot(rows.where(is_hot)))
 
 
+def dealing_by(rows: DataFrame, key: Sequence[str]) -> Route:
+    """A shuffle by a key that is not hot, into enough tasks that their size does not grow with ``rows``.
+
+    Any grouping that includes the key can follow without another shuffle.
+    """
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_TASK)
+    return lambda part: part.repartition(n_tasks, *key)
+
+
 def aggregate_with_distinct_counts(
     rows: DataFrame, key: Sequence[str], counted: Mapping[str, str], *measures: Column, hot_rows: int = HOT_ROWS
 ) -> DataFrame:

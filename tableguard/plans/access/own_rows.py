@@ -1,11 +1,14 @@
 """What a field agent may see of their own work. A user owns every agent that is registered under their login."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableguard.functions.predicates import all_present
 from tableguard.model.tables import AGENT_EQUIPMENT, AGENT_KEY, FIELD_AGENT, ITEM_KEY, OPERATION_KEY, OPERATION_TABLES
 from tableguard.operators.joins import distinct_keys, lookup
+from tableguard.operators.skew import Route, by_route, dealing_by, hot_key_test
 from tableguard.plans.operation_rows import read_operations
 from tableguard.sources.files import has_table, read_table
 
@@ -22,7 +25,10 @@ def own_operations_view(spark: SparkSession, data_dir: str, *, user: str | None
     user's, and the number of other agents. The views of ``offer_own_views`` are made available too.
     """
     offer_own_views(spark, data_dir, user)
-    return _operations(spark, data_dir, _identities(spark, data_dir, user))
+    rows, equipment = read_operations(spark, data_dir), read_table(spark, data_dir, AGENT_EQUIPMENT)
+    sum_up = partial(_sum_up, equipment=equipment, identities=_identities(spark, data_dir, user))
+    ordinary = partial(sum_up, deal=dealing_by(rows, OPERATION_KEY))
+    return by_route(rows, hot_key_test(rows, OPERATION_KEY), ordinary, hot=sum_up)
 
 
 def offer_own_views(spark: SparkSession, data_dir: str, user: str | None = None) -> list[str]:
@@ -51,20 +57,34 @@ def _equipment(spark: SparkSession, data_dir: str, identities: DataFrame) -> Dat
 
 
 def _operations(spark: SparkSession, data_dir: str, identities: DataFrame) -> DataFrame:
-    rows, user_item = read_operations(spark, data_dir), ("user_name", *ITEM_KEY)
-    favoured = lookup(read_table(spark, data_dir, AGENT_EQUIPMENT), identities, AGENT_KEY, "inner")
+    return _sum_up(read_operations(spark, data_dir), read_table(spark, data_dir, AGENT_EQUIPMENT), identities)
+
+
+def _sum_up(rows: DataFrame, equipment: DataFrame, identities: DataFrame, deal: Route | None = None) -> DataFrame:
+    """One row per user and operation.
+
+    If ``deal`` gives each operation to one task, its items and agents are counted there, in sets. Without it
+    an operation may be of any size, but Spark copies each row once per count and shuffles the copies twice.
+    """
+
+    def n_distinct(*columns: str) -> Column:
+        if deal is None:
+            return F.count_distinct(*columns)
+        return F.expr(f"bigint(size(collect_set(IF({all_present(columns)}, struct({', '.join(columns)}), NULL))))")
+
+    user_item = ("user_name", *ITEM_KEY)
+    favoured = lookup(equipment, identities, AGENT_KEY, "inner")
     favourites = distinct_keys(favoured, user_item).selectExpr("*", "true AS is_favourite")
-    own = (
-        lookup(lookup(rows.where(all_present(AGENT_KEY)), identities, AGENT_KEY, "inner"), favourites, user_item)
-        .groupBy("user_name", *OPERATION_KEY)
-        .agg(
-            F.count_distinct(*ITEM_KEY).alias("n_items"),
-            F.count_distinct(*ITEM_KEY, "is_favourite").alias("n_favourite_items"),
-            F.count_distinct(*AGENT_KEY).alias("n_own_agents"),
-        )
+    owned = lookup(lookup(rows.where(all_present(AGENT_KEY)), identities, AGENT_KEY, "inner"), favourites, user_item)
+    if deal:
+        rows, owned = deal(rows), deal(owned)
+    own = owned.groupBy(*OPERATION_KEY, "user_name").agg(
+        n_distinct(*ITEM_KEY).alias("n_items"),
+        n_distinct(*ITEM_KEY, "is_favourite").alias("n_favourite_items"),
+        n_distinct(*AGENT_KEY).alias("n_own_agents"),
     )
-    crew = F.count_distinct(*AGENT_KEY).alias("crew")
-    crews = rows.groupBy(*OPERATION_KEY).agg(F.expr("min(status) AS status"), crew)
-    return lookup(own, crews, OPERATION_KEY, "inner").selectExpr(
+    crews = rows.groupBy(*OPERATION_KEY).agg(F.expr("min(status) AS status"), n_distinct(*AGENT_KEY).alias("crew"))
+    joined = own.join(crews, list(OPERATION_KEY)) if deal else lookup(own, crews, OPERATION_KEY, "inner")
+    return joined.selectExpr(
         "user_name", *OPERATION_KEY, "status", "n_items", "n_favourite_items", "crew - n_own_agents AS n_teammates"
     )

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableguard.model.spec import TableSpec
 from tableguard.model.tables import INCIDENT, MODEL, OPERATION_COMPLETED, OPERATION_KEY, TEAM_LEADER
-from tableguard.operators.joins import distinct_keys, with_match
-from tableguard.operators.keys import drop_copies
+from tableguard.operators.checks import with_parent
+from tableguard.operators.joins import distinct_keys
+from tableguard.operators.sieve import drop_rare_copies
 from tableguard.sources.files import read_table
 
 TableReader = Callable[[TableSpec], DataFrame]
@@ -25,11 +26,11 @@ class View:
 
     def rows(self, read: TableReader, *, without_copies: bool = False) -> DataFrame:
         """The view over the tables that ``read`` supplies."""
-        rows = read(self.source)
+        rows = source = read(self.source)
         if self.known_in:
-            rows = with_match(rows, read(self.known_in), self.known_in.key)
+            rows = with_parent(rows, read(self.known_in), self.known_in.key)
         if without_copies:
-            return drop_copies(rows, *self.columns).drop("row_id")
+            return drop_rare_copies(rows.selectExpr("row_id", *self.columns), keys_from=source).drop("row_id")
         return rows.selectExpr(*self.columns)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:

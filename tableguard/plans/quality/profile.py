@@ -7,7 +7,7 @@ from tableguard.functions.predicates import all_present, any_missing, any_of, li
 from tableguard.functions.text import joined
 from tableguard.model.spec import Key, TableSpec
 from tableguard.model.tables import AGENT_KEY, INCIDENT_KEY, ITEM_KEY, LEADER_KEY, MODEL, OPERATION_COMPLETED
-from tableguard.operators.joins import lookup
+from tableguard.operators.sieve import join_few
 from tableguard.operators.sketches import count_digests, heavy_values, value_digest
 from tableguard.operators.unions import stack, stack_by_table, table_placeholders
 from tableguard.scratch import materialize
@@ -23,8 +23,8 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike a load, this repairs nothing and judges each kind on its own. A row may count under
     several, and a faulty row still holds its key and still serves as a parent.
 
-    Each table is scanned twice. The first scan finds the few keys that are referred to but not held, or
-    held more than once. The second flags the rows, and only their ids and flags are shuffled.
+    Two scans of the key columns find the few keys that are referred to but not held, or held more than
+    once, and the rows behind them. A last scan tests the values, and only ids and flags are shuffled.
     """
     tables = read_tables(spark, data_dir, MODEL)
     held = [f"held_{n}" for n in range(max(len(spec.keys) for spec in MODEL))]
@@ -41,20 +41,13 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     rows = stack_by_table(MODEL, describe)
-    uses = [f"{slot}, row_id" for slot in held] + [f"{slot}, bigint(NULL)" for slot in named]
-    troubled = materialize(
-        rows.selectExpr(f"stack({len(uses)}, {', '.join(uses)}) AS (digest, holder)")
-        .where("digest IS NOT NULL")
-        .groupBy("digest")
-        .agg(F.expr("min(holder) AS first_holder"), F.expr("max(holder) AS last_holder"))
-        .where("first_holder IS NULL OR first_holder < last_holder")
+    slots = [f"{slot}, row_id" for slot in held] + [f"{slot}, bigint(NULL)" for slot in named]
+    uses = rows.selectExpr("table_name", "row_id", f"stack({len(slots)}, {', '.join(slots)}) AS (digest, holder)")
+    once = (
+        stack([rows.drop(*held, *named), _key_faults(uses)])
+        .groupBy("table_name", "row_id")
+        .agg(*(F.expr(f"bool_or(has_{kind} IS TRUE) AS has_{kind}") for kind in _FAULT_KINDS))
     )
-    for slot in (*held, *named):
-        rows = lookup(rows, troubled.selectExpr(f"digest AS {slot}", f"struct(first_holder) AS {slot}_trouble"), [slot])
-    is_orphan = any_of(f"{slot}_trouble IS NOT NULL AND {slot}_trouble.first_holder IS NULL" for slot in named)
-    is_repeated = any_of(f"{slot}_trouble.first_holder < row_id" for slot in held)
-    flagged = rows.selectExpr("*", f"{is_orphan} AS has_orphan", f"{is_repeated} IS TRUE AS has_repeated")
-    once = flagged.select("table_name", "row_id", *(f"has_{kind}" for kind in _FAULT_KINDS)).distinct()
     return (
         stack([once, table_placeholders(spark, MODEL)])
         .groupBy("table_name")
@@ -66,6 +59,22 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _key_faults(uses: DataFrame) -> DataFrame:
+    """The uses of a key that make their row an orphan or a repeat. One without a ``holder`` is a reference."""
+    uses = uses.where("digest IS NOT NULL").selectExpr("*", "digest.*", "holder IS NULL AS is_reference").drop("digest")
+    troubled = materialize(
+        uses.groupBy("low", "high")
+        .agg(F.expr("min(holder) AS first_holder"), F.expr("max(holder) AS last_holder"))
+        .where("first_holder IS NULL OR first_holder < last_holder")
+        .selectExpr("low", "high", "first_holder IS NULL AS is_reference", "first_holder")
+    )
+    return materialize(
+        join_few(uses, troubled, ["low", "high", "is_reference"])
+        .where("is_reference OR first_holder < holder")
+        .selectExpr("table_name", "row_id", "is_reference AS has_orphan", "NOT is_reference AS has_repeated")
+    )
+
+
 def _key_digest(spec: TableSpec, key: Key) -> str:
     """SQL for 128 bits that stand for a key's value, too many for two values to share; null if any part is."""
     columns = ", ".join(key)

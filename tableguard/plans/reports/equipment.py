@@ -17,14 +17,14 @@ from tableguard.model.tables import (
     FIELD_AGENT,
     ITEM_KEY,
     MAX_OPERATION_WEEKS,
-    OPERATION_COMPLETED,
     OPERATION_KEY,
     TYPE_KEY,
 )
 from tableguard.operators.joins import distinct_keys, lookup
 from tableguard.operators.keys import first_per_key
+from tableguard.operators.skew import by_route, dealing_by, hot_key_test
 from tableguard.operators.unions import stack
-from tableguard.plans.operation_rows import SUCCEEDED, latest_status, read_all_rows, read_completed, read_operations
+from tableguard.plans.operation_rows import SUCCEEDED, latest_status, read_completed, read_operations
 from tableguard.sources.files import read_table
 
 
@@ -40,12 +40,18 @@ def agent_equipment_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def favourite_equipment_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per agent how many favourites lie unused, and how many uses fall on favourites."""
     pair = (*AGENT_KEY, *ITEM_KEY)
-    favourites = distinct_keys(read_table(spark, data_dir, AGENT_EQUIPMENT), pair)
-    uses = distinct_keys(read_all_rows(spark, data_dir), OPERATION_COMPLETED.key)
+    favourites = read_table(spark, data_dir, AGENT_EQUIPMENT).selectExpr(*pair, "false AS is_use")
+    uses = read_operations(spark, data_dir).selectExpr(*pair, *OPERATION_KEY, "true AS is_use")
+    rows = stack([favourites, uses]).where(all_present(pair))
+    deal = dealing_by(rows, pair)
+
+    def tally(part: DataFrame) -> DataFrame:
+        by_pair = part.distinct().groupBy(*pair)
+        return by_pair.agg(F.expr("bool_or(NOT is_use) AS is_favourite"), F.count_if("is_use").alias("uses"))
+
+    # Few uses repeat, so merging them ahead of the shuffle would only hold a whole input split in memory.
     return (
-        stack([favourites.selectExpr(*pair, "false AS is_use"), uses.selectExpr(*pair, "true AS is_use")])
-        .groupBy(*pair)
-        .agg(F.expr("bool_or(NOT is_use) AS is_favourite"), F.count_if("is_use").alias("uses"))
+        by_route(rows, hot_key_test(rows, pair), ordinary=lambda part: tally(deal(part)), hot=tally)
         .groupBy(*AGENT_KEY)
         .agg(
             F.expr("count_if(is_favourite) AS n_favourites"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tableguard.functions.predicates import literal
 from tableguard.model.spec import TableSpec
 from tableguard.model.tables import WRITE_REQUEST
-from tableguard.operators.keys import drop_copies
+from tableguard.operators.sieve import drop_rare_copies
 from tableguard.sources.commits import Mode
 from tableguard.sources.store import StoredTable
 from tableguard.sources.workspace import Workspace
@@ -63,7 +63,7 @@ def apply_once(
         if labels[-1] == label or not latest.isEmpty():
             apply(latest, labels[-1])
     if label not in labels:
-        unseen = drop_copies(requests)
+        unseen = drop_rare_copies(requests)
         if labels:
             seen = in_force(record.read(extra=_LOAD_NO)).selectExpr("row_id", _DIGEST)
             unseen = unseen.selectExpr("*", _DIGEST).join(seen, ["row_id", "digest"], "left_anti").drop("digest")

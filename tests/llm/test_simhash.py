@@ -21,6 +21,7 @@ from tableguard.llm.simhash import (
 )
 from tests.llm.support import corpus, prose, read_rows, words
 from tests.support.compare import bag
+from tests.support.shuffles import run_as_if_large
 
 
 def plain_fingerprint(text):
@@ -90,6 +91,13 @@ def test_a_crowd_that_agrees_in_two_whole_segments_is_not_compared_pair_by_pair(
     assert sum(comb(size, 2) for size in sizes) < comb(4000, 2) / 5
 
 
+def test_only_shared_keys_are_shuffled_with_their_fingerprints(spark):
+    prints = spark.range(2001).selectExpr("xxhash64(id % 2000) ^ (id DIV 2000) AS fingerprint")
+    links, n_shuffled = run_as_if_large(spark, lambda: near_links(prints).distinct(), "key", "fingerprint")
+    assert [link["a"] ^ link["b"] for link in links.to_pylist()] == [1]
+    assert n_shuffled < 2000
+
+
 def test_unrelated_fingerprints_seldom_share_a_key():
     holders = defaultdict(set)
     for key, owner in zip(*fuzzy_keys(np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 5000))):
