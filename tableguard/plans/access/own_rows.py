@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tableguard.functions.predicates import all_present
 from tableguard.model.tables import AGENT_EQUIPMENT, AGENT_KEY, FIELD_AGENT, ITEM_KEY, OPERATION_KEY, OPERATION_TABLES
 from tableguard.operators.joins import distinct_keys, lookup
+from tableguard.operators.sieve import lookup_few
 from tableguard.operators.skew import Route, by_route, dealing_by, hot_key_test
 from tableguard.plans.operation_rows import read_operations
 from tableguard.sources.files import has_table, read_table
@@ -75,7 +76,8 @@ def _sum_up(rows: DataFrame, equipment: DataFrame, identities: DataFrame, deal:
     user_item = ("user_name", *ITEM_KEY)
     favoured = lookup(equipment, identities, AGENT_KEY, "inner")
     favourites = distinct_keys(favoured, user_item).selectExpr("*", "true AS is_favourite")
-    owned = lookup(lookup(rows.where(all_present(AGENT_KEY)), identities, AGENT_KEY, "inner"), favourites, user_item)
+    owned = lookup(rows.where(all_present(AGENT_KEY)), identities, AGENT_KEY, "inner")
+    owned = lookup_few(owned, [(favourites, user_item)])
     if deal:
         rows, owned = deal(rows), deal(owned)
     own = owned.groupBy(*OPERATION_KEY, "user_name").agg(

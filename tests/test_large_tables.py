@@ -135,6 +135,19 @@ def test_own_operations_are_not_copied_once_per_count(spark, tidy_dir, messy_dir
     assert_holds_without_broadcasts(spark, messy_dir, "own_operations_view")
 
 
+def test_only_uses_of_favourites_are_shuffled_to_meet_them(spark, tmp_path):
+    agent = {"agent_letter": "A", "agent_no": 1}
+    operation = {"code_name": "A01", "operation_type": "watch", "start_date": date(2024, 3, 1), "incident_name": "fog"}
+    items = [agent | {"item_name": "rope", "item_no": n} for n in range(N_ROWS)]
+    data_dir = write_tables(
+        tmp_path,
+        field_agent=in_order([agent | {"user_name": "ann"}]),
+        agent_equipment=in_order(items[:3]),
+        operation_completed=in_order(operation | item for item in items),
+    )
+    assert rows_shuffled(spark, data_dir, "own_operations_view", "user_name", "code_name") < N_ROWS + FEW
+
+
 def test_only_broken_references_are_shuffled_row_by_row(spark, tidy_dir, messy_dir):
     assert rows_shuffled(spark, tidy_dir, "check_foreign_key", "row_id") < FEW
     assert_holds_without_broadcasts(spark, messy_dir, "check_foreign_key")
