@@ -9,10 +9,12 @@ from tableguard.model.spec import Key, TableSpec
 from tableguard.model.tables import AGENT_KEY, INCIDENT_KEY, ITEM_KEY, LEADER_KEY, MODEL, OPERATION_COMPLETED
 from tableguard.operators.sieve import join_few
 from tableguard.operators.sketches import count_digests, heavy_values, value_digest
+from tableguard.operators.skew import by_route, dealing_by, hot_key_test
 from tableguard.operators.unions import stack, stack_by_table, table_placeholders
 from tableguard.scratch import materialize
 from tableguard.sources.files import read_table, read_tables
 
+_ROW = ("table_name", "row_id")
 _FAULT_KINDS = ("limit", "missing", "check", "orphan", "repeated")
 _REFERENCES = {"incident": INCIDENT_KEY, "item": ITEM_KEY, "agent": AGENT_KEY, "leader": LEADER_KEY}
 
@@ -43,11 +45,9 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = stack_by_table(MODEL, describe)
     slots = [f"{slot}, row_id" for slot in held] + [f"{slot}, bigint(NULL)" for slot in named]
     uses = rows.selectExpr("table_name", "row_id", f"stack({len(slots)}, {', '.join(slots)}) AS (digest, holder)")
-    once = (
-        stack([rows.drop(*held, *named), _key_faults(uses)])
-        .groupBy("table_name", "row_id")
-        .agg(*(F.expr(f"bool_or(has_{kind} IS TRUE) AS has_{kind}") for kind in _FAULT_KINDS))
-    )
+    flags, deal = stack([rows.drop(*held, *named), _key_faults(uses)]), dealing_by(rows, _ROW)
+    # Ids and flags compress so well that a task sized by their bytes would have to hold millions of them.
+    once = by_route(flags, hot_key_test(rows, _ROW), lambda part: _faults_per_row(deal(part)), hot=_faults_per_row)
     return (
         stack([once, table_placeholders(spark, MODEL)])
         .groupBy("table_name")
@@ -59,6 +59,10 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _faults_per_row(flags: DataFrame) -> DataFrame:
+    return flags.groupBy(*_ROW).agg(*(F.expr(f"bool_or(has_{kind} IS TRUE) AS has_{kind}") for kind in _FAULT_KINDS))
+
+
 def _key_faults(uses: DataFrame) -> DataFrame:
     """The uses of a key that make their row an orphan or a repeat. One without a ``holder`` is a reference."""
     uses = uses.where("digest IS NOT NULL").selectExpr("*", "digest.*", "holder IS NULL AS is_reference").drop("digest")

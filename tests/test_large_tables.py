@@ -1,5 +1,6 @@
 """When nothing can be broadcast, jobs still shuffle little but the rows they are about."""
 
+import re
 from datetime import date, datetime
 from functools import partial
 
@@ -66,6 +67,14 @@ def test_the_quality_summary_shuffles_each_row_id_once(spark, tidy_dir):
     assert rows_shuffled(spark, tidy_dir, "data_quality_summary", "row_id") < N_ROWS + FEW
 
 
+def test_the_quality_summary_deals_rows_to_more_tasks_as_they_grow(spark, tidy_dir, messy_dir, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", N_ROWS // 100)
+    JOBS["data_quality_summary"](spark, tidy_dir).explain()
+    assert re.search(r"hashpartitioning\(table_name#\d+, row_id#\d+L, 100\)", capsys.readouterr().out)
+    monkeypatch.setattr(skew.hot_key_test, "__defaults__", (2,))
+    assert_holds_without_broadcasts(spark, messy_dir, "data_quality_summary")
+
+
 @pytest.mark.parametrize("n_words", [1, 16, sieve.SIEVE_WORDS])
 def test_results_do_not_depend_on_how_full_a_sieve_is(spark, monkeypatch, n_words):
     monkeypatch.setattr(sieve, "SIEVE_WORDS", n_words)
