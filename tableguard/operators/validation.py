@@ -105,7 +105,9 @@ def refuse_with_references(
             doubts.append((lacking.selectExpr("*", f"true AS {doubted}"), spec.key))
             faults[f"orphan:{spec.name}"] = f"{doubted} AND {is_absent}"
         helpers += [found, doubted]
-    return refuse(lookup_few(flagged, doubts), faults).drop(*helpers)
+    refused = refuse(lookup_few(flagged, doubts), faults).drop(*helpers)
+    # Each join moves its key to the front, and the order of the joins depends on the parents' sizes.
+    return refused.selectExpr(*dict.fromkeys([*rows.columns, *refused.columns]))
 
 
 def refuse_stored_keys(rows: DataFrame, spec: TableSpec, stored: DataFrame, offered: DataFrame) -> DataFrame:
