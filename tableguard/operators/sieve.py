@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tableguard.functions.predicates import any_of
 from tableguard.operators.joins import distinct_keys, fits_a_broadcast, lookup
 from tableguard.operators.keys import drop_copies
-from tableguard.operators.skew import Route
+from tableguard.operators.skew import Route, by_route, dealing_by, hot_key_test
 from tableguard.operators.unions import stack
 from tableguard.scratch import materialize
 
@@ -87,11 +87,21 @@ def among_repeats(rows: DataFrame, key: Sequence[str], settle: Route, keys_from:
     if fits_a_broadcast(source):
         return settle(rows)
     digest = f"xxhash64({', '.join(key)}) AS repeat_digest"
-    repeated = materialize(source.groupBy(F.expr(digest)).count().where("count > 1").drop("count"))
+    repeated = materialize(_repeated_keys(source.selectExpr(digest), ["repeat_digest"]))
     caught, others = sift(rows.selectExpr("*", digest), [(repeated, ["repeat_digest"])])
     return others.drop("repeat_digest").unionByName(settle(caught.drop("repeat_digest")))
 
 
+def _repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Few keys repeat, so counting any but hot ones ahead of the shuffle would only hold a whole split in memory."""
+    deal = dealing_by(rows, key)
+
+    def repeated(part: DataFrame) -> DataFrame:
+        return part.groupBy(*key).count().where("count > 1").drop("count")
+
+    return by_route(rows, hot_key_test(rows, key), ordinary=lambda part: repeated(deal(part)), hot=repeated)
+
+
 def drop_rare_copies(rows: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """``drop_copies`` for when most rows come once."""
     return among_repeats(rows, ["row_id"], lambda repeats: measured(drop_copies(repeats)), keys_from)

@@ -73,9 +73,14 @@ def _late_incidents(arrivals: DataFrame, known: DataFrame) -> DataFrame:
 
 def release_held_rows(table: StoredTable, known: DataFrame, label: str) -> None:
     """Move held rows whose incident is now known from the quarantine to the table, in one commit."""
-    retried = (
-        lookup(table.quarantine(), known, INCIDENT.key)
-        .withColumn("released_at", F.expr("IF(verdict = 'held', known_at, NULL)"))
-        .withColumn("reasons", F.expr("IF(released_at IS NULL, reasons, '')"))
+    quarantined = table.quarantine()
+    is_hot = None if fits_a_broadcast(known) else hot_key_test(quarantined, INCIDENT.key)
+    timed = by_route(
+        quarantined,
+        is_hot,
+        ordinary=lambda part: lookup(part, known, INCIDENT.key),
+        hot=lambda part: lookup(part, F.broadcast(known.where(is_hot)), INCIDENT.key),
     )
+    released = timed.withColumn("released_at", F.expr("IF(verdict = 'held', known_at, NULL)"))
+    retried = released.withColumn("reasons", F.expr("IF(released_at IS NULL, reasons, '')"))
     table.write(with_verdict(retried.drop("known_at")), Mode.RETRY, label)

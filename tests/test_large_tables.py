@@ -10,8 +10,10 @@ from tableguard.jobs import JOBS
 from tableguard.model.tables import OPERATION_COMPLETED
 from tableguard.operators import sieve, skew
 from tableguard.operators.joins import lookup
+from tableguard.operators.keys import drop_copies
 from tableguard.operators.sequences import rows_concerned
 from tableguard.operators.validation import judge, refuse_stored_keys, refuse_with_references
+from tableguard.scratch import materialize
 from tableguard.sources.commits import Mode
 from tableguard.sources.files import read_table, read_tables
 from tableguard.sources.store import StoredTable
@@ -51,6 +53,14 @@ def tidy_dir(tmp_path_factory):
     )
 
 
+def operations_on_one_incident(folder, incident):
+    """Many operations on the incident "fog", entered in January, beside a register of just the given incident."""
+    row = {"incident_name": "fog", "entered_at": datetime(2024, 1, 1)}
+    registered = {"incident_name": incident, "actor": "ann", "entered_at": datetime(2024, 2, 1)}
+    rows = in_order([*[row] * N_ROWS, row | {"incident_name": "hail"}, row | {"incident_name": None}])
+    return write_tables(folder, incident=in_order([registered]), operation_completed=[*rows, rows[5]])
+
+
 def rows_shuffled(spark, data_dir, name, *columns):
     """The rows that a job shuffles with these columns. Its result must match its SQL."""
     result, n_rows = run_as_if_large(spark, partial(JOBS[name], spark, data_dir), *columns)
@@ -128,6 +138,36 @@ def test_rows_of_a_late_and_much_used_incident_are_not_shuffled(spark, tidy_dir,
     assert rows_shuffled(spark, tidy_dir, "late_parent_retry", "incident_name") < FEW
 
 
+@pytest.mark.parametrize("registered", ["fog", "hail"])
+def test_a_retry_does_not_gather_the_held_rows_of_an_incident(spark, tmp_path, monkeypatch, registered):
+    monkeypatch.setattr(skew.hot_key_test, "__defaults__", (N_ROWS // 4,))
+    data_dir = operations_on_one_incident(tmp_path, registered)
+    assert rows_shuffled(spark, data_dir, "late_parent_retry", "incident_name") < FEW
+
+
+def test_copies_are_sought_in_more_tasks_as_rows_grow(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", N_ROWS // 100)
+    monkeypatch.setattr(sieve, "materialize", explained)
+    rows = spark.range(N_ROWS).selectExpr(f"id % {N_ROWS - 3} AS row_id")
+    with settings(spark, NO_BROADCASTS):
+        assert bag(sieve.among_repeats(rows, ["row_id"], drop_copies)) == bag(rows.distinct())
+    first_shuffle = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert ", 100)" in first_shuffle and "Aggregate" not in first_shuffle
+
+
+@pytest.mark.parametrize("hot_key", ["0L", "NULL"])
+def test_a_much_repeated_key_is_counted_ahead_of_the_shuffle(spark, monkeypatch, hot_key):
+    monkeypatch.setattr(skew.hot_key_test, "__defaults__", (N_ROWS // 4,))
+    rows = spark.range(N_ROWS, numPartitions=4).selectExpr(f"IF(id < 10, id % 8 + 1, {hot_key}) AS row_id")
+    kept, n_shuffled = run_as_if_large(spark, partial(sieve.drop_rare_copies, rows), "repeat_digest")
+    assert kept.num_rows == len(set(kept["row_id"].to_pylist())) == 9
+    assert n_shuffled < FEW
+
+
 def test_corrections_shuffle_only_the_rows_they_pick(spark, tidy_dir, messy_dir):
     assert rows_shuffled(spark, tidy_dir, "scorecard_after_corrections", "code_name") < FEW
     assert_holds_without_broadcasts(spark, messy_dir, "scorecard_after_corrections")
