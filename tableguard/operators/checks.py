@@ -12,6 +12,7 @@ from tableguard.model.spec import Key, TableSpec
 from tableguard.operators.joins import distinct_keys, fits_a_broadcast, lookup
 from tableguard.operators.keys import drop_copies, possibly_contested
 from tableguard.operators.sieve import join_few, lookup_few, measured
+from tableguard.operators.skew import by_route, hot_key_test
 from tableguard.operators.unions import stack, stack_by_table
 
 
@@ -95,12 +96,18 @@ def orphans(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame
 
 
 def with_parent(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose reference matches a parent row. Only those that may be orphans are shuffled."""
+    """The rows whose reference matches a parent row. Only possible orphans whose key is not hot are shuffled."""
     referring, keys = rows.where(all_present(key)), distinct_keys(parent, key)
     if fits_a_broadcast(keys):
         return lookup(referring, F.broadcast(keys), key, "left_semi").select(*rows.columns)
     unknown = _unknown_references(rows, keys, key).selectExpr("*", "true AS is_orphan")
-    return lookup_few(referring, [(unknown, key)]).where("is_orphan IS NULL").select(*rows.columns)
+    is_hot = hot_key_test(referring, key)
+    return by_route(
+        referring,
+        is_hot,
+        ordinary=lambda part: lookup_few(part, [(unknown, key)]).where("is_orphan IS NULL").drop("is_orphan"),
+        hot=lambda part: lookup(part, F.broadcast(keys.where(is_hot)), key, "left_semi"),
+    ).select(*rows.columns)
 
 
 def _unknown_references(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -216,6 +216,13 @@ def test_publishing_does_not_gather_the_rows_of_an_incident(spark, tidy_dir, mes
     assert_holds_without_broadcasts(spark, messy_dir, "historic_incidents")
 
 
+@pytest.mark.parametrize("registered", ["fog", "hail"])
+def test_a_much_used_incident_is_not_gathered_even_if_unknown(spark, tmp_path, monkeypatch, registered):
+    monkeypatch.setattr(skew.hot_key_test, "__defaults__", (N_ROWS // 4,))
+    data_dir = operations_on_one_incident(tmp_path, registered)
+    assert rows_shuffled(spark, data_dir, "publish_agent_role", "incident_name") < FEW
+
+
 def test_uses_of_equipment_are_dealt_to_more_tasks_as_they_grow(spark, tidy_dir, messy_dir, monkeypatch, capsys):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", N_ROWS // 400)
     JOBS["favourite_equipment_usage"](spark, tidy_dir).explain()
